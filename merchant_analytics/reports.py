@@ -11,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from merchant_analytics.operators import (
+    anonymize,
+    approximate,
+    decline_model as decline_models,
     kpis,
     merchants,
     overview,
+    pricing,
+    profiles,
+    profiling,
     profitability,
+    quality,
     trends,
 )
 from merchant_analytics.sources.tables import Tables
@@ -238,3 +245,72 @@ def monthly_volume_by_pricing_model(spark: SparkSession, tables_dir: str) -> Dat
 
 def repricing_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profitability.repricing_candidates(_t(spark, tables_dir).transactions)
+
+
+# Pricing, profiles and profiling
+
+
+def decline_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.decline_risk(_t(spark, tables_dir).transactions)
+
+
+def fee_rule_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return pricing.fee_rule_variance(t.transactions, t.merchants)
+
+
+def current_price_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.current_price_profiles(_t(spark, tables_dir).price_profiles)
+
+
+def profile_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return profiles.profile_mismatches(t.price_profiles, t.merchants)
+
+
+def value_counts(spark: SparkSession, tables_dir: str, table: str = "merchants", column: str = "merchant_tier") -> DataFrame:
+    return profiling.value_counts(_t(spark, tables_dir).read(table), column)
+
+
+def crosstab_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.crosstab_shares(
+        _t(spark, tables_dir).merchants, "merchant_tier", "pricing_model", ["SmartCharge", "SFR"]
+    )
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.data_quality_report(
+        {
+            "merchants": t.merchants,
+            "terminals": t.terminals,
+            "price_profiles": t.price_profiles,
+            "transactions": t.transactions,
+        }
+    )
+
+
+# Approximate aggregates and the decline model
+
+
+def approx_active_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_active_merchants(_t(spark, tables_dir).transactions)
+
+
+def approx_amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_amount_percentiles(_t(spark, tables_dir).transactions)
+
+
+def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_top_merchants(_t(spark, tables_dir).transactions)
+
+
+def decline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decline_models.decline_model(_t(spark, tables_dir).transactions)
+
+
+# External report
+
+
+def external_report_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anonymize.external_report_by_industry(_t(spark, tables_dir).external_report)

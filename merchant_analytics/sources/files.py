@@ -25,6 +25,12 @@ CSV_OPTIONS = {
 }
 
 
+# The CSV parser reports an unquoted empty field as its "null value"; with a
+# marker that never occurs in data, a quoted empty field ("") stays an empty
+# string while an unquoted empty field is null.
+READ_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` when nothing is stored yet."""
     try:
@@ -54,5 +60,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Fields are read as text first, so a file whose columns come in another
     order still lands in the right columns; extra columns are dropped.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    raw = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", READ_NULL_MARKER)
+        .csv(path)
+    )
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

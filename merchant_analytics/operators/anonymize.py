@@ -95,6 +95,28 @@ def pseudonymize(report: DataFrame, mapping: DataFrame) -> DataFrame:
     return joined.select(F.col("new_mid").alias("mid"), F.col("new_name").alias("trading_name"), *others)
 
 
+# Headers of the report file as received, and their table column names.
+REPORT_HEADERS = {
+    "MID": "mid",
+    "Trading name": "trading_name",
+    "Value of Transactions": "value_of_transactions",
+    "MSF Margin": "msf_margin",
+    "Merchant service fee": "merchant_service_fee",
+    "Number of Transactions": "number_of_transactions",
+    "Average Transaction": "average_transaction",
+    "Mcc": "mcc",
+    "Industry": "industry",
+    "Month": "month",
+}
+
+
+def normalize_report(raw: DataFrame) -> DataFrame:
+    """Rename the received headers to the table's snake-case names; other columns are dropped."""
+    present = {c: REPORT_HEADERS.get(c, c) for c in raw.columns}
+    renamed = raw.withColumnsRenamed({k: v for k, v in present.items() if k != v})
+    return renamed.select(*[F.col(c).cast("string").alias(c) for c in REPORT_HEADERS.values()])
+
+
 def clean_report(report: DataFrame, month_format: str = "yyyy-MM-dd") -> DataFrame:
     """Parse money, counts and month; a non-null month that does not parse fails the job."""
     month_text = F.col("month")

@@ -66,12 +66,16 @@ def _report_rows(counts: DataFrame, table: str, keys: list[tuple[str, str]]) ->
     return counts.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
-def column_rule_counts(df: DataFrame, table: str) -> DataFrame:
-    rules = column_rules(table)
+def _rule_rows(df: DataFrame, table: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
     counts = df.agg(*[F.count_if(pred).alias(f"{rule}:{c}") for rule, c, pred in rules])
     return _report_rows(counts, table, [(rule, c) for rule, c, _ in rules])
 
 
+def column_rule_counts(df: DataFrame, table: str) -> DataFrame:
+    """All single-column rules of a table, counted in one pass."""
+    return _rule_rows(df, table, column_rules(table))
+
+
 def duplicate_key_rows(df: DataFrame, key: str) -> DataFrame:
     """Rows beyond the first per non-null key value, as a one-row aggregate."""
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -114,3 +118,37 @@ def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def check_not_null(df: DataFrame, table: str) -> DataFrame:
+    """Null counts of every required column of ``table``."""
+    return _rule_rows(df, table, [r for r in column_rules(table) if r[0] == "not_null"])
+
+
+def check_domains(df: DataFrame, table: str) -> DataFrame:
+    """Values outside the exact value lists of ``table``'s checked columns."""
+    return _rule_rows(df, table, [r for r in column_rules(table) if r[0] == "domain"])
+
+
+def check_types(df: DataFrame, table: str) -> DataFrame:
+    """Malformed ids and over-long text of ``table``."""
+    return _rule_rows(df, table, [r for r in column_rules(table) if r[0] in ("uuid", "max_length")])
+
+
+def check_primary_key(df: DataFrame, table: str, existing: DataFrame | None = None) -> DataFrame:
+    """Rows beyond the first per key, in the batch and against already stored rows."""
+    key = PRIMARY_KEYS[table]
+    rows = df.select(key) if existing is None else df.select(key).unionByName(existing.select(key))
+    return _labelled(duplicate_key_rows(rows, key), table, "primary_key", key)
+
+
+def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphan counts of the four references between the tables."""
+    parts = [
+        _labelled(orphan_rows(tables[child], column, tables[parent], parent_column), child, "foreign_key", column)
+        for child, column, parent, parent_column in FOREIGN_KEYS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

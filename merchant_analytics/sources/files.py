@@ -67,3 +67,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .csv(path)
     )
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def create_tables(spark: SparkSession, root: str, schemas: dict[str, T.StructType]) -> dict[str, str]:
+    """Create an empty Parquet table per name under ``root`` unless it already exists.
+
+    Existing tables are left untouched; returns the table paths by name.
+    """
+    paths = {}
+    for name, schema in schemas.items():
+        path = f"{root.rstrip('/')}/{name}"
+        existing = read_parquet_or_empty(spark, path, schema)
+        if not existing.inputFiles():
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        paths[name] = path
+    return paths

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from merchant_analytics.functions.columns import AMOUNT, APPROVED, month_start, status_is
 
 
-def approx_active_merchants(tx: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct merchants with an approved row per month."""
+def approx_active_merchants(tx: DataFrame, relative_error: float = 0.015) -> DataFrame:
+    """Approximate distinct merchants with an approved row per month.
+
+    A relative standard error of 1.5% keeps a 5% error bound more than four
+    standard errors away, with 8192 registers per month.
+    """
     rows = tx.where(
         status_is(APPROVED) & F.col("merchant_id").isNotNull() & F.col("transaction_timestamp").isNotNull()
     )

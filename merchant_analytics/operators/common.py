@@ -10,12 +10,9 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a global (ungrouped) aggregate to every row.
 
     ``totals`` must be an aggregate without grouping keys, so it has exactly
-    one row; it is broadcast and matched on a constant key, so no row of
-    ``df`` moves.
+    one row.  It becomes an uncorrelated scalar subquery: Spark runs it once
+    and inlines its value into the expressions, so no join is planned and
+    no row of ``df`` moves.
     """
-    key = "_totals_key"
-    return (
-        df.withColumn(key, F.lit(0))
-        .join(F.broadcast(totals.withColumn(key, F.lit(0))), key)
-        .drop(key)
-    )
+    packed = totals.select(F.struct(*totals.columns).alias("_totals")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in totals.columns])

@@ -4,9 +4,9 @@ The model is a hierarchical (empirical-Bayes) rate table: the decline rate
 of each payment method x channel cell, shrunk towards the overall rate, and
 refined by amount band, shrunk towards its cell.  Training is one grouped
 count over the training rows; scoring is an equi-join of each scored row to
-the rate table on its cell key.  The table has at most one row per
-(method, channel, band) value, a fixed bound, so it is broadcast and the
-skewed scored rows never move.  Nothing is collected.
+the rate table on its cell key.  The table has exactly one row per possible
+(method, channel, band) value - 5 x 3 x 43 rows, a fixed bound - so it is
+broadcast and the skewed scored rows never move.  Nothing is collected.
 
 Amount bands are powers of two of the amount, so they need no pass over the
 data to define.
@@ -15,12 +15,11 @@ data to define.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchant_analytics.functions.columns import AMOUNT, DECLINED, EVENT_TIME, status_is
 from merchant_analytics.functions.validation import DOMAINS
-from merchant_analytics.operators.common import with_totals
 
 CELL_COLUMNS = ["payment_method", "transaction_channel"]
 CELL = [f"_key_{c}" for c in CELL_COLUMNS]
@@ -49,38 +48,50 @@ def _shrunk(declines: Column, rows: Column, prior: Column, strength: float) -> C
     return (declines + F.lit(strength) * prior) / (rows + F.lit(strength))
 
 
-def train_decline_rates(train: DataFrame, cell_strength: float = 50.0, band_strength: float = 200.0) -> DataFrame:
-    """The rate table: one row per (payment method, channel, amount band) seen in training."""
-    rows = _features(train)
-    finest = rows.groupBy(*CELL, BAND).agg(F.count(F.lit(1)).alias("_n"), F.sum("_label").alias("_d"))
-    overall = finest.agg((F.sum("_d") / F.sum("_n")).alias("_p0"))
-    cells = finest.groupBy(*CELL).agg(F.sum("_n").alias("_cn"), F.sum("_d").alias("_cd"))
-    cells = with_totals(cells, overall).select(
-        *CELL, "_p0", _shrunk(F.col("_cd"), F.col("_cn"), F.col("_p0"), cell_strength).alias("_cell_rate")
+def key_grid(spark) -> DataFrame:
+    """Every possible cell key: known values plus ``other`` for each text feature, every band."""
+    methods = F.array(*[F.lit(v) for v in DOMAINS["payment_method"] + ["other"]])
+    channels = F.array(*[F.lit(v) for v in DOMAINS["transaction_channel"] + ["other"]])
+    bands = F.sequence(F.lit(-2), F.lit(MAX_BAND))
+    return (
+        spark.range(1)
+        .select(F.explode(methods).alias(CELL[0]))
+        .select("*", F.explode(channels).alias(CELL[1]))
+        .select("*", F.explode(bands).alias(BAND))
     )
-    return finest.join(cells, CELL).select(
+
+
+def train_decline_rates(train: DataFrame, cell_strength: float = 50.0, band_strength: float = 200.0) -> DataFrame:
+    """The rate table: one row for every possible (payment method, channel, amount band).
+
+    The training rows are aggregated once into at most one row per key; the
+    cell and overall rates are windows over that small table, so the whole
+    model costs one pass over the training rows.
+    """
+    finest = _features(train).groupBy(*CELL, BAND).agg(F.count(F.lit(1)).alias("_n"), F.sum("_label").alias("_d"))
+    grid = key_grid(train.sparkSession).join(finest, CELL + [BAND], "left").na.fill(0, ["_n", "_d"])
+    by_cell = Window.partitionBy(*CELL)
+    everything = Window.partitionBy(F.lit(0))
+    with_sums = grid.select(
         *CELL,
         BAND,
-        "_p0",
-        "_cell_rate",
-        _shrunk(F.col("_d"), F.col("_n"), F.col("_cell_rate"), band_strength).alias("_band_rate"),
+        "_n",
+        "_d",
+        F.sum("_n").over(by_cell).alias("_cn"),
+        F.sum("_d").over(by_cell).alias("_cd"),
+        F.sum("_n").over(everything).alias("_tn"),
+        F.sum("_d").over(everything).alias("_td"),
     )
+    p0 = F.when(F.col("_tn") > 0, F.col("_td") / F.col("_tn")).otherwise(F.lit(0.0))
+    cell_rate = _shrunk(F.col("_cd"), F.col("_cn"), p0, cell_strength)
+    return with_sums.select(*CELL, BAND, _shrunk(F.col("_d"), F.col("_n"), cell_rate, band_strength).alias("_rate"))
 
 
 def score_declines(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Attach ``decline_probability``; unseen cells fall back to the cell, then the overall rate."""
+    """Attach ``decline_probability`` from the rate table (which covers every key)."""
     feats = _features(rows)
-    band_rates = rates.select(*[F.col(c).alias(f"_r_{c}") for c in CELL + [BAND]], "_band_rate")
-    cell_rates = rates.select(*[F.col(c).alias(f"_c_{c}") for c in CELL], "_cell_rate").distinct()
-    overall = rates.agg(F.max("_p0").alias("_p0"))
-    on_band = [F.col(c) == F.col(f"_r_{c}") for c in CELL + [BAND]]
-    on_cell = [F.col(c) == F.col(f"_c_{c}") for c in CELL]
-    joined = feats.join(F.broadcast(band_rates), on_band, "left").join(F.broadcast(cell_rates), on_cell, "left")
-    scored = with_totals(joined, overall).drop(
-        *[f"_r_{c}" for c in CELL + [BAND]], *[f"_c_{c}" for c in CELL], *CELL
-    )
-    prob = F.coalesce("_band_rate", "_cell_rate", "_p0").cast("double")
-    return scored.withColumn("decline_probability", prob).drop("_band_rate", "_cell_rate", "_p0", BAND)
+    scored = feats.join(F.broadcast(rates), CELL + [BAND], "left")
+    return scored.withColumn("decline_probability", F.col("_rate").cast("double")).drop("_rate", BAND, *CELL)
 
 
 def decline_model(tx: DataFrame, train_months: tuple[int, int] = (1, 9), score_months: tuple[int, int] = (10, 12)) -> DataFrame:

@@ -9,7 +9,8 @@ Instead the rank is built from three bounded pieces:
    range is ranked by its own window, in parallel, and gets an offset equal
    to the rows in all larger ranges (a table of one row per range, at most
    ``ranges`` rows, which is broadcast);
-3. a join of the ranked values back to the rows on the value itself.
+3. a join of the ranked values back to the rows on the value itself (rows
+   with a null value skip the join).
 
 Equal values always fall in the same range, so ties share a rank and leave a
 gap, exactly like SQL ``RANK() OVER (ORDER BY value DESC)``.
@@ -71,6 +72,12 @@ def rank_descending(
         F.col(value).alias("_value"),
         (F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1).alias("_rank"),
     )
-    # Null-safe equality so the null value finds its rank too.
-    joined = rows.join(ranked_values, F.col(value).eqNullSafe(F.col("_value")), "left")
-    return joined.select(*df.columns, F.col("_rank").cast("int").alias(rank_col))
+    # Rows with a null value need no lookup (their rank is 1, or null), so the
+    # join back never meets the null key, however many rows carry it; a hot
+    # non-null value is left to adaptive skew-join splitting.
+    present = rows.where(F.col(value).isNotNull())
+    joined = present.join(ranked_values, F.col(value) == F.col("_value"), "left")
+    ranked = joined.select(*df.columns, F.col("_rank").cast("int").alias(rank_col))
+    null_rank = F.lit(1 if nulls == "first" else None).cast("int")
+    missing = rows.where(F.col(value).isNull()).select(*df.columns, null_rank.alias(rank_col))
+    return ranked.unionByName(missing)

@@ -129,6 +129,32 @@ def executive_dashboard(tx: DataFrame) -> DataFrame:
     ).orderBy(F.col("month").asc_nulls_last())
 
 
+def payment_method_profitability(tx: DataFrame) -> DataFrame:
+    """Per month and payment method: approved value, fee revenue and fees as a fraction of value.
+
+    Shows which card schemes earn the most per dollar processed; the fee
+    rate is rounded half away from zero to 6 places and null when the value
+    is 0 or null.
+    """
+    monthly = (
+        tx.where(status_is(APPROVED))
+        .groupBy(month_start().alias("month"), "payment_method")
+        .agg(
+            F.count(F.lit(1)).alias("approved_count"),
+            money_sum(AMOUNT).alias("approved_value"),
+            money_sum(FEE).alias("fee_revenue"),
+        )
+    )
+    return monthly.select(
+        "month",
+        "payment_method",
+        "approved_count",
+        "approved_value",
+        "fee_revenue",
+        F.round(F.try_divide(F.col("fee_revenue"), F.col("approved_value")), 6).cast("decimal(38,6)").alias("fee_rate"),
+    ).orderBy(F.col("month").asc_nulls_last(), F.col("payment_method").asc_nulls_last())
+
+
 def late_arrival_months(tx: DataFrame) -> DataFrame:
     """Per event month, rows that arrived after the month closed.
 
@@ -222,3 +248,16 @@ SELECT date_trunc('month', transaction_timestamp)::DATE AS month,
        max(received_at) AS last_received_at
 FROM transactions WHERE transaction_timestamp IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+PAYMENT_METHOD_PROFITABILITY_SQL = """
+WITH s AS (
+  SELECT date_trunc('month', transaction_timestamp)::DATE AS month, payment_method, count(*)::BIGINT AS approved_count,
+         sum(transaction_amount)::DECIMAL(20,2) AS approved_value, sum(fee_amount)::DECIMAL(20,2) AS fee_revenue
+  FROM transactions WHERE transaction_status = 'Approved' GROUP BY 1, 2
+), c AS (SELECT *, (fee_revenue * 100)::HUGEINT AS f, (approved_value * 100)::HUGEINT AS v FROM s)
+SELECT month, payment_method, approved_count, approved_value, fee_revenue,
+       CASE WHEN v IS NULL OR v = 0 THEN NULL
+            ELSE (sign(f) * sign(v) * ((2 * abs(f) * 1000000 + abs(v)) // (2 * abs(v))))::DECIMAL(38,0) / 1000000
+       END::DECIMAL(38,6) AS fee_rate
+FROM c ORDER BY month, payment_method
+"""

@@ -121,6 +121,10 @@ def executive_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.executive_dashboard(_t(spark, tables_dir).transactions)
 
 
+def payment_method_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.payment_method_profitability(_t(spark, tables_dir).transactions)
+
+
 def late_arrival_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.late_arrival_months(_t(spark, tables_dir).transactions)
 

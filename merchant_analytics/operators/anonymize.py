@@ -20,7 +20,7 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchant_analytics.functions.money import MONEY_TYPE, parse_count, parse_money
+from merchant_analytics.functions.money import parse_count, parse_money
 from merchant_analytics.operators.ranking import rank_descending
 
 # Word lists of the fake business names: adjective, then noun.
@@ -55,8 +55,14 @@ def pseudonym_mapping(report: DataFrame, salt: str) -> DataFrame:
     """
     pairs = report.select(*IDENTITY).distinct()
     hashed = F.sha2(
-        F.concat_ws("\u0001", F.lit(salt), F.coalesce("mid", F.lit("\u0000")), F.coalesce("trading_name", F.lit("\u0000")),
-                    F.col("mid").isNull().cast("string"), F.col("trading_name").isNull().cast("string")),
+        F.concat_ws(
+            "\u0001",
+            F.lit(salt),
+            F.coalesce("mid", F.lit("\u0000")),
+            F.coalesce("trading_name", F.lit("\u0000")),
+            F.col("mid").isNull().cast("string"),
+            F.col("trading_name").isNull().cast("string"),
+        ),
         256,
     )
     high = F.conv(F.substring("_h", 1, 15), 16, 10).cast("decimal(38,0)")
@@ -125,18 +131,16 @@ def clean_report(report: DataFrame, month_format: str = "yyyy-MM-dd") -> DataFra
         month_text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparseable report month: "), month_text)),
     ).otherwise(parsed)
-    return report.select(
-        "mid",
-        "trading_name",
-        parse_money(F.col("value_of_transactions")).alias("value_of_transactions"),
-        parse_money(F.col("msf_margin")).alias("msf_margin"),
-        parse_money(F.col("merchant_service_fee")).alias("merchant_service_fee"),
-        parse_count(F.col("number_of_transactions")).alias("number_of_transactions"),
-        parse_money(F.col("average_transaction")).alias("average_transaction"),
-        "mcc",
-        "industry",
-        month.cast("timestamp_ntz").alias("month"),
-    )
+    def parsed_column(name: str) -> F.Column:
+        if name in MONEY_COLUMNS:
+            return parse_money(F.col(name)).alias(name)
+        if name == "number_of_transactions":
+            return parse_count(F.col(name)).alias(name)
+        if name == "month":
+            return month.cast("timestamp_ntz").alias(name)
+        return F.col(name)
+
+    return report.select(*[parsed_column(c) for c in REPORT_HEADERS.values()])
 
 
 def external_report_by_industry(report: DataFrame) -> DataFrame:
@@ -151,12 +155,3 @@ def external_report_by_industry(report: DataFrame) -> DataFrame:
         F.sum("number_of_transactions").cast("bigint").alias("total_transactions"),
     )
 
-
-__all__ = [
-    "MONEY_COLUMNS",
-    "MONEY_TYPE",
-    "clean_report",
-    "external_report_by_industry",
-    "pseudonym_mapping",
-    "pseudonymize",
-]

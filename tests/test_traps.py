@@ -120,7 +120,7 @@ def test_streaks_are_nested(spark):
     two_by_streak = {(r.merchant_id, r.month) for r in trends.decline_streak(tx, 2).collect()}
     assert two == two_by_streak
     assert three <= two
-    assert sorted(m.month for _, m in [(0, r) for r in trends.decline_streak(tx, 3).collect()]) == [
+    assert sorted(r.month for r in trends.decline_streak(tx, 3).collect()) == [
         dt.date(2025, 4, 1),
         dt.date(2025, 5, 1),
         dt.date(2025, 9, 1),
@@ -308,3 +308,62 @@ def test_high_refund_uses_the_pooled_rate(spark):
     rows = merchants.high_refund_merchants(tx, m).collect()
     assert [r.merchant_id for r in rows] == [M1]
     assert rows[0].avg_refund_rate == pytest.approx(0.2)
+
+
+def test_report_headers_are_normalized(spark):
+    from merchant_analytics.operators.anonymize import REPORT_HEADERS, normalize_report
+
+    # A made-up report row with the headers as received, plus an extra column.
+    raw = spark.createDataFrame([tuple(f"v{i}" for i in range(11))], [*REPORT_HEADERS, "Notes"])
+    out = normalize_report(raw)
+    assert out.columns == list(REPORT_HEADERS.values())
+    assert out.first().mid == "v0"
+
+
+def test_named_constraint_checks_agree_with_the_report(spark):
+    from conftest import tables_dir
+    from merchant_analytics.operators import quality
+    from merchant_analytics.sources.tables import Tables
+
+    t = Tables(spark, tables_dir("odd"))
+    tables = {"merchants": t.merchants, "terminals": t.terminals, "price_profiles": t.price_profiles, "transactions": t.transactions}
+    report = {(r.table_name, r.rule, r.column_name): r.violations for r in quality.data_quality_report(tables).collect()}
+    parts = [
+        quality.check_not_null(t.transactions, "transactions"),
+        quality.check_domains(t.transactions, "transactions"),
+        quality.check_types(t.merchants, "merchants"),
+        quality.check_primary_key(t.transactions, "transactions"),
+        quality.check_foreign_keys(tables),
+    ]
+    for part in parts:
+        for r in part.collect():
+            assert report[(r.table_name, r.rule, r.column_name)] == r.violations
+    doubled = quality.check_primary_key(t.merchants, "merchants", existing=t.merchants).first()
+    assert doubled.violations == t.merchants.count()
+
+
+def test_create_tables_makes_empty_typed_tables_once(spark, scratch):
+    import os
+
+    from merchant_analytics.sources.files import create_tables, read_parquet_or_empty
+    from merchant_analytics.sources.schemas import TABLE_SCHEMAS
+
+    root = os.path.join(scratch, "catalog")
+    paths = create_tables(spark, root, TABLE_SCHEMAS)
+    for name, path in paths.items():
+        df = read_parquet_or_empty(spark, path, TABLE_SCHEMAS[name])
+        assert df.count() == 0 and df.schema == TABLE_SCHEMAS[name]
+    assert create_tables(spark, root, TABLE_SCHEMAS) == paths
+
+
+def test_enrichment_keeps_unknown_terminals(spark):
+    from merchant_analytics.operators.pricing import compute_fees, enrich_transactions
+    from merchant_analytics.sources.schemas import TERMINALS
+
+    tx = tx_rows(spark, [("a", M1, "Approved", D("10.00"), D("9.99"), ts(1)), ("b", M2, "Declined", D("10.00"), None, ts(1))])
+    tx = tx.withColumn("terminal_id", F.when(F.col("transaction_id") == "a", F.lit("T1")).otherwise(F.lit("T-unknown")))
+    terms = spark.createDataFrame([("T1", M3, "Android", dt.date(2021, 1, 1))], TERMINALS)
+    m = merchant_rows(spark, [(M3, "three", "Gold", "SmartCharge", None)])
+    rows = {r.transaction_id: r for r in compute_fees(enrich_transactions(tx, terms, m)).collect()}
+    assert (rows["a"].merchant_id, rows["a"].pricing_model, rows["a"].fee_amount) == (M3, "SmartCharge", D("0.15"))
+    assert (rows["b"].merchant_id, rows["b"].pricing_model, rows["b"].fee_amount) == (None, None, D("0.07"))

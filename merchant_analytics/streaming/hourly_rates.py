@@ -4,7 +4,8 @@ Copies (rows equal in ``transaction_id`` and ``received_at``) are dropped by
 the streaming deduplication, and the remaining rows are counted per
 one-hour event-time window in a streaming aggregation.  No watermark is set,
 because a row must count however late it arrives; the price is that the
-deduplication keeps every (id, arrival) key in its state store.  Updated
+deduplication keeps every (id, arrival) key in its state store, unless an
+arrival horizon is given to bound it.  Updated
 windows are written per micro-batch and the reader keeps each window's most
 recent version.
 """
@@ -38,9 +39,27 @@ def start_hourly_rates(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    arrival_horizon: str | None = None,
 ):
+    """Start the hourly-rate stream.
+
+    ``arrival_horizon`` (e.g. ``"1 day"``) bounds the deduplication state by
+    arrival time: a copy arriving later than that after the newest arrival
+    seen is no longer recognised.  Left unset, every key is kept and the
+    count is exact however late a copy arrives.
+    """
     feed = read_feed(spark, feed_path, max_files_per_trigger).where(F.col("transaction_timestamp").isNotNull())
-    unique = feed.dropDuplicates(["transaction_id", "received_at"])
+    if arrival_horizon is None:
+        unique = feed.dropDuplicates(["transaction_id", "received_at"])
+    else:
+        # Copies share their arrival time, so keys only need keeping for as long
+        # as a copy can trail its original in the feed.
+        # Watermarks need a zoned timestamp; the arrival time is only compared
+        # with itself, so the session zone does not change the result.
+        arrivals = feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+        unique = arrivals.withWatermark("_arrival", arrival_horizon).dropDuplicatesWithinWatermark(
+            ["transaction_id", "received_at"]
+        )
     hourly = unique.groupBy(F.window("transaction_timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.count_if(status_is(APPROVED)).alias("approved_count"),

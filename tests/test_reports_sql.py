@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches DuckDB over the same tables, on regular and odd data."""
+"""Every report with expected-result SQL matches DuckDB over the same tables, on regular and odd data."""
 
 from __future__ import annotations
 

@@ -126,7 +126,8 @@ def normalize_report(raw: DataFrame) -> DataFrame:
 def clean_report(report: DataFrame, month_format: str = "yyyy-MM-dd") -> DataFrame:
     """Parse money, counts and month; a non-null month that does not parse fails the job."""
     month_text = F.col("month")
-    parsed = F.try_to_timestamp(month_text, F.lit(month_format)).cast("timestamp_ntz")
+    # Parsed as a date, so the result is midnight without any session time zone.
+    parsed = F.try_to_date(month_text, month_format).cast("timestamp_ntz")
     month = F.when(
         month_text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparseable report month: "), month_text)),
@@ -155,3 +156,31 @@ def external_report_by_industry(report: DataFrame) -> DataFrame:
         F.sum("number_of_transactions").cast("bigint").alias("total_transactions"),
     )
 
+
+
+def _money_text_sql(column: str) -> str:
+    """DuckDB expression with the same money-text rules as :func:`parse_money`."""
+    bare = f"replace(replace(regexp_replace({column}, '^\\s+|\\s+$', '', 'g'), '$', ''), ',', '')"
+    signed = (
+        f"CASE WHEN regexp_matches({bare}, '^\\(.*\\)$') "
+        f"THEN '-' || regexp_extract({bare}, '^\\((.*)\\)$', 1) ELSE {bare} END"
+    )
+    return (
+        f"CASE WHEN regexp_matches({signed}, '^-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+        f"THEN ({signed})::DECIMAL(18,4) END"
+    )
+
+
+_COUNT_TEXT_EXPR = (
+    "CASE WHEN regexp_matches(replace(regexp_replace(number_of_transactions, '^\\s+|\\s+$', '', 'g'), ',', ''), "
+    "'^-?[0-9]+$') THEN replace(regexp_replace(number_of_transactions, '^\\s+|\\s+$', '', 'g'), ',', '')::BIGINT END"
+)
+
+EXTERNAL_REPORT_BY_INDUSTRY_SQL = f"""
+SELECT industry, strptime(month, '%Y-%m-%d')::DATE AS month, count(*)::BIGINT AS report_rows,
+       sum({_money_text_sql("value_of_transactions")})::DECIMAL(28,4) AS total_value,
+       sum({_money_text_sql("merchant_service_fee")})::DECIMAL(28,4) AS total_service_fee,
+       sum({_money_text_sql("msf_margin")})::DECIMAL(28,4) AS total_msf_margin,
+       sum({_COUNT_TEXT_EXPR})::BIGINT AS total_transactions
+FROM external_profitability GROUP BY 1, 2
+"""

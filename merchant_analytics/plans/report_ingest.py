@@ -22,7 +22,7 @@ class ReportMonthError(ValueError):
 
 
 def check_months(report: DataFrame, month_format: str = "yyyy-MM-dd") -> None:
-    parsed = F.try_to_timestamp(F.col("month"), F.lit(month_format))
+    parsed = F.try_to_date(F.col("month"), month_format)
     bad = report.where(F.col("month").isNotNull() & parsed.isNull()).select("month").limit(5).collect()
     if bad:
         raise ReportMonthError(f"report months do not parse as {month_format}: {[r['month'] for r in bad]}")

@@ -8,6 +8,7 @@ from compare import assert_same_rows, rows_of_duck, rows_of_spark
 from conftest import duck_for, tables_dir
 from merchant_analytics import batch_jobs, reports
 from merchant_analytics.operators import (
+    anonymize,
     kpis,
     merchants,
     overview,
@@ -18,14 +19,14 @@ from merchant_analytics.operators import (
     trends,
 )
 
-SQL_MODULES = [overview, kpis, merchants, trends, profitability, pricing, profiles, profiling]
+SQL_MODULES = [overview, kpis, merchants, trends, profitability, pricing, profiles, profiling, anonymize]
 
 
 def _cases():
     cases = []
     for module in SQL_MODULES:
         for name in dir(module):
-            if name.endswith("_SQL"):
+            if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
                 runner = getattr(reports, query, None) or getattr(batch_jobs, query)
                 cases.append((query, runner, getattr(module, name)))

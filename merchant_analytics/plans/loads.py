@@ -110,9 +110,17 @@ def flag_violations(
 
     key = spec.key
     tagged = batch.withColumn("_row", F.monotonically_increasing_id())
-    first = tagged.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_row").alias("_first_row"))
-    stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_stored", F.lit(True))
-    keyed = tagged.join(first, key, "left").join(stored_keys, key, "left")
+    # One aggregation over batch and stored keys gives, per key, the batch's
+    # first row and whether the key is already stored.
+    batch_keys = tagged.select(key, "_row", F.lit(False).alias("_is_stored"))
+    stored_keys = stored.select(key, F.lit(None).cast("long").alias("_row"), F.lit(True).alias("_is_stored"))
+    per_key = (
+        batch_keys.unionByName(stored_keys)
+        .where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min("_row").alias("_first_row"), F.max("_is_stored").alias("_stored"))
+    )
+    keyed = tagged.join(per_key, key, "left")
     flags[f"primary_key:{key}"] = F.col(key).isNotNull() & (
         F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("_row") != F.col("_first_row"))
     )

@@ -272,6 +272,11 @@ def profile_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.profile_mismatches(t.price_profiles, t.merchants)
 
 
+def merchant_fee_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return profiles.merchant_fee_rate_drift(t.transactions, t.price_profiles)
+
+
 def value_counts(spark: SparkSession, tables_dir: str, table: str = "merchants", column: str = "merchant_tier") -> DataFrame:
     return profiling.value_counts(_t(spark, tables_dir).read(table), column)
 

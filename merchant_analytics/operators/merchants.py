@@ -238,6 +238,27 @@ def terminal_activity(tx: DataFrame, terminals: DataFrame) -> DataFrame:
     )
 
 
+def terminal_type_mix(tx: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Per month and terminal type: transactions and approved value.
+
+    Rows are summed per terminal and month first; the one-row-per-terminal
+    type is joined to those sums and rolled up, so dirty type text stays its
+    own group and transactions with an unknown terminal drop out.
+    """
+    per_terminal = tx.groupBy("terminal_id", month_start().alias("month")).agg(
+        _rows().alias("_rows"), sum_where(AMOUNT, status_is(APPROVED)).alias("_approved")
+    )
+    typed = per_terminal.join(terminals.select("terminal_id", "terminal_type"), "terminal_id")
+    return (
+        typed.groupBy("month", "terminal_type")
+        .agg(
+            F.sum("_rows").cast("bigint").alias("transaction_count"),
+            F.sum("_approved").cast("decimal(20,2)").alias("approved_value"),
+        )
+        .orderBy(F.col("month").asc_nulls_last(), F.col("terminal_type").asc_nulls_last())
+    )
+
+
 MERCHANT_COUNTS_SQL = """
 SELECT merchant_id, count(*)::BIGINT AS transaction_count FROM transactions
 GROUP BY merchant_id ORDER BY transaction_count DESC
@@ -359,3 +380,11 @@ SELECT te.terminal_id, te.merchant_id, te.terminal_type,
 FROM terminals te LEFT JOIN transactions t ON t.terminal_id = te.terminal_id
 GROUP BY te.terminal_id, te.merchant_id, te.terminal_type
 """
+
+TERMINAL_TYPE_MIX_SQL = """
+SELECT date_trunc('month', t.transaction_timestamp)::DATE AS month, te.terminal_type,
+       count(*)::BIGINT AS transaction_count,
+       sum(t.transaction_amount) FILTER (WHERE t.transaction_status = 'Approved')::DECIMAL(20,2) AS approved_value
+FROM transactions t JOIN terminals te ON t.terminal_id = te.terminal_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

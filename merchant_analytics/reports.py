@@ -190,6 +190,11 @@ def terminal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchants.terminal_activity(t.transactions, t.terminals)
 
 
+def terminal_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return merchants.terminal_type_mix(t.transactions, t.terminals)
+
+
 # Trends
 
 

@@ -31,6 +31,7 @@ def _rows() -> F.Column:
 
 
 def avg_approved_amount(tx: DataFrame) -> DataFrame:
+    """Mean of the non-null amounts of approved rows; null when there is none."""
     approved = tx.where(status_is(APPROVED))
     return approved.agg(
         mean_of(F.sum(AMOUNT), F.count(AMOUNT)).alias("avg_transaction_amount"),
@@ -48,6 +49,7 @@ def refund_share(tx: DataFrame) -> DataFrame:
 
 
 def monthly_count(tx: DataFrame) -> DataFrame:
+    """Rows per calendar month (month as a timestamp), every status."""
     return (
         tx.groupBy(month_start_ts().alias("month"))
         .agg(_rows().alias("transaction_count"))
@@ -66,6 +68,7 @@ def monthly_net_value(tx: DataFrame) -> DataFrame:
 
 
 def monthly_fees(tx: DataFrame) -> DataFrame:
+    """Fee sum per calendar month, every status."""
     return (
         tx.groupBy(month_start_ts().alias("month"))
         .agg(money_sum(FEE).alias("total_fee_revenue"))
@@ -90,6 +93,7 @@ def monthly_refund_impact(tx: DataFrame) -> DataFrame:
 
 
 def value_by_payment_method(tx: DataFrame) -> DataFrame:
+    """Approved and refunded value per payment method, largest first (null sums first)."""
     return (
         tx.where(status_is(APPROVED, REFUNDED))
         .groupBy("payment_method")
@@ -99,6 +103,7 @@ def value_by_payment_method(tx: DataFrame) -> DataFrame:
 
 
 def avg_value_by_channel(tx: DataFrame) -> DataFrame:
+    """Mean approved amount per channel, highest first (null means first)."""
     return (
         tx.where(status_is(APPROVED))
         .groupBy("transaction_channel")

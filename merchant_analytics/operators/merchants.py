@@ -38,6 +38,7 @@ def _rows() -> F.Column:
 
 
 def merchant_counts(tx: DataFrame) -> DataFrame:
+    """Rows per merchant id (null is a group), busiest first."""
     return (
         tx.groupBy("merchant_id")
         .agg(_rows().alias("transaction_count"))
@@ -46,6 +47,7 @@ def merchant_counts(tx: DataFrame) -> DataFrame:
 
 
 def merchant_values(tx: DataFrame) -> DataFrame:
+    """Value per merchant id over every status, largest first (null sums first)."""
     return (
         tx.groupBy("merchant_id")
         .agg(money_sum(AMOUNT).alias("total_transaction_value"))
@@ -107,6 +109,7 @@ def fees_by_pricing_model(tx: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def refund_rate_by_tier(tx: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Refunded share of the known merchants' rows per tier, to 4 places, highest first."""
     rolled = _by_merchant_attribute(
         tx,
         merchants,

@@ -36,14 +36,17 @@ def preview_merchants(merchants: DataFrame, n: int = 10) -> DataFrame:
 
 
 def transaction_count(tx: DataFrame) -> DataFrame:
+    """Rows of the feed, repeats included; 0 for an empty table."""
     return tx.agg(F.count(F.lit(1)).alias("transaction_count"))
 
 
 def count_by_status(tx: DataFrame) -> DataFrame:
+    """Rows per distinct status text (null is a group)."""
     return tx.groupBy(STATUS).agg(F.count(F.lit(1)).alias("transaction_count"))
 
 
 def count_by_channel(tx: DataFrame) -> DataFrame:
+    """Rows per distinct channel text (null is a group)."""
     return tx.groupBy("transaction_channel").agg(F.count(F.lit(1)).alias("transaction_count")).select(
         "transaction_count", "transaction_channel"
     )
@@ -85,10 +88,12 @@ def latest_transactions(tx: DataFrame, n: int = 10) -> DataFrame:
 
 
 def total_value(tx: DataFrame) -> DataFrame:
+    """Sum of amounts over every status; null when no amount is present."""
     return tx.agg(money_sum(AMOUNT).alias("total_transaction_value"))
 
 
 def total_fees(tx: DataFrame) -> DataFrame:
+    """Sum of fees over every status; null when no fee is present."""
     return tx.agg(money_sum(FEE).alias("total_fee_revenue"))
 
 
@@ -102,6 +107,7 @@ def status_counts_wide(tx: DataFrame) -> DataFrame:
 
 
 def value_by_status(tx: DataFrame) -> DataFrame:
+    """Sum of amounts per status text, sorted by status."""
     return (
         tx.groupBy(STATUS)
         .agg(money_sum(AMOUNT).alias("total_transaction_value"))
@@ -110,6 +116,7 @@ def value_by_status(tx: DataFrame) -> DataFrame:
 
 
 def fees_by_status(tx: DataFrame) -> DataFrame:
+    """Sum of fees per status text, sorted by status."""
     return tx.groupBy(STATUS).agg(money_sum(FEE).alias("total_fee_revenue")).orderBy(F.col(STATUS).asc_nulls_last())
 
 

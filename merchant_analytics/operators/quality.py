@@ -4,8 +4,9 @@ Parquet tables do not enforce ``NOT NULL``, keys, references or value lists,
 so each rule is counted as data.  All single-column rules of a table are
 counted in one pass (one ``count_if`` per rule in a single aggregation);
 key rules need one grouping per key; reference rules first count the child
-rows per key (partial aggregation absorbs a hot key) and then anti-join the
-distinct keys to the parent.
+rows per combination of its reference columns, in one pass per table
+(partial aggregation absorbs a hot key), and then anti-join the distinct
+keys to the parent.
 """
 
 from __future__ import annotations
@@ -82,14 +83,35 @@ def duplicate_key_rows(df: DataFrame, key: str) -> DataFrame:
     return per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"))
 
 
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-null ``column`` has no match in the parent, as a one-row aggregate."""
-    per_key = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+def orphan_rows(
+    child: DataFrame, column: str, parent: DataFrame, parent_column: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """Child rows whose non-null ``column`` has no match in the parent, as a one-row aggregate.
+
+    ``counted`` may hold the child already counted per key combination (a
+    ``_n`` column); several reference checks of one table then share a
+    single pass over it.
+    """
+    if counted is None:
+        counted = child.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = counted.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("_n").alias("_n"))
     parents = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
     missing = per_key.join(parents, column, "left_anti")
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
 
 
+def foreign_key_counts(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Orphan counts of every reference, one grouped pass per child table."""
+    parts = []
+    for child in dict.fromkeys(c for c, _, _, _ in FOREIGN_KEYS):
+        refs = [(col, parent, pcol) for c, col, parent, pcol in FOREIGN_KEYS if c == child]
+        counted = tables[child].groupBy(*[col for col, _, _ in refs]).agg(F.count(F.lit(1)).alias("_n"))
+        for column, parent, parent_column in refs:
+            counts = orphan_rows(tables[child], column, tables[parent], parent_column, counted)
+            parts.append(_labelled(counts, child, "foreign_key", column))
+    return parts
+
+
 def _labelled(one_row: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     return one_row.select(
         F.lit(table).alias("table_name"),
@@ -111,9 +133,7 @@ def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(column_rule_counts(df, table))
         key = PRIMARY_KEYS[table]
         parts.append(_labelled(duplicate_key_rows(df, key), table, "primary_key", key))
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        counts = orphan_rows(tables[child], column, tables[parent], parent_column)
-        parts.append(_labelled(counts, child, "foreign_key", column))
+    parts.extend(foreign_key_counts(tables))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -144,10 +164,7 @@ def check_primary_key(df: DataFrame, table: str, existing: DataFrame | None = No
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan counts of the four references between the tables."""
-    parts = [
-        _labelled(orphan_rows(tables[child], column, tables[parent], parent_column), child, "foreign_key", column)
-        for child, column, parent, parent_column in FOREIGN_KEYS
-    ]
+    parts = foreign_key_counts(tables)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -16,3 +16,33 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """
     packed = totals.select(F.struct(*totals.columns).alias("_totals")).scalar()
     return df.select("*", *[packed.getField(c).alias(c) for c in totals.columns])
+
+
+def with_reference_flags(rows: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Add ``_known_<column>`` (true when the value exists in its parent) for each reference.
+
+    ``references`` holds (column, parent table, parent column).  The lookups
+    run on the distinct combinations of the reference columns - a small
+    table - and the flags are joined back on the whole combination, so a
+    merchant with many terminals spreads its rows over many join keys instead
+    of one hot merchant key.
+    """
+    columns = [c for c, _, _ in references]
+    combos = rows.select(*columns).distinct()
+    for column, parent, parent_column in references:
+        known = (
+            parent.select(F.col(parent_column).alias(column))
+            .where(F.col(column).isNotNull())
+            .distinct()
+            .withColumn(f"_known_{column}", F.lit(True))
+        )
+        combos = combos.join(known, column, "left")
+    combos = combos.select(
+        *[F.col(c).alias(f"_ref_{c}") for c in columns],
+        *[F.coalesce(F.col(f"_known_{c}"), F.lit(False)).alias(f"_known_{c}") for c in columns],
+    )
+    on = None
+    for c in columns:
+        cond = F.col(c).eqNullSafe(F.col(f"_ref_{c}"))
+        on = cond if on is None else on & cond
+    return rows.join(combos, on, "left").drop(*[f"_ref_{c}" for c in columns])

@@ -10,7 +10,8 @@ Per-row rule flags are built from joins and aggregations only:
 * required, format, value-list and length rules are column expressions;
 * the key rule groups by key (partial aggregation absorbs a hot key) and
   joins the per-key first-row tag and "already stored" flag back to the rows;
-* reference rules left-join the batch to the distinct parent keys.
+* reference rules look up the distinct combinations of the reference
+  columns in the parents and join the flags back on the combination.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchant_analytics.functions.validation import DOMAINS, bad_uuid, outside_domain, too_long
+from merchant_analytics.operators.common import with_reference_flags
 from merchant_analytics.sources.files import append_parquet, read_parquet_or_empty
 from merchant_analytics.sources.schemas import MERCHANTS, TERMINALS, TRANSACTIONS
 
@@ -125,11 +127,10 @@ def flag_violations(
         F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("_row") != F.col("_first_row"))
     )
 
-    for column, parent in spec.references:
-        marker = f"_known_{column}"
-        parent_keys = parents[parent].select(F.col(column)).where(F.col(column).isNotNull()).distinct()
-        keyed = keyed.join(parent_keys.withColumn(marker, F.lit(True)), column, "left")
-        flags[f"foreign_key:{column}"] = F.col(column).isNotNull() & F.col(marker).isNull()
+    if spec.references:
+        keyed = with_reference_flags(keyed, [(column, parents[parent], column) for column, parent in spec.references])
+    for column, _ in spec.references:
+        flags[f"foreign_key:{column}"] = F.col(column).isNotNull() & ~F.col(f"_known_{column}")
 
     names = list(flags)
     flagged = keyed.select(*spec.schema.fieldNames(), *[flags[n].alias(n) for n in names])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchant_analytics.functions.validation import DOMAINS
-from merchant_analytics.operators.common import with_totals
+from merchant_analytics.operators.common import with_reference_flags, with_totals
 from merchant_analytics.sources.files import read_parquet_or_empty
 from merchant_analytics.sources.schemas import CLEAN_TRANSACTION_COLUMNS, TRANSACTIONS_FEED
 
@@ -41,12 +41,11 @@ def rule_checks(merchant_known: Column, terminal_known: Column) -> list[tuple[st
 
 def split_valid(feed: DataFrame, merchants: DataFrame, terminals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with a ``broken_rules`` array)."""
-    known_m = merchants.select("merchant_id").distinct().withColumn("_m_ok", F.lit(True))
-    known_t = terminals.select("terminal_id").distinct().withColumn("_t_ok", F.lit(True))
-    rows = feed.select(*CLEAN_TRANSACTION_COLUMNS).join(known_t, "terminal_id", "left").join(
-        known_m, "merchant_id", "left"
+    rows = with_reference_flags(
+        feed.select(*CLEAN_TRANSACTION_COLUMNS),
+        [("merchant_id", merchants, "merchant_id"), ("terminal_id", terminals, "terminal_id")],
     )
-    checks = rule_checks(F.col("_m_ok").isNotNull(), F.col("_t_ok").isNotNull())
+    checks = rule_checks(F.col("_known_merchant_id"), F.col("_known_terminal_id"))
     broken = F.filter(
         F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]), lambda x: x.isNotNull()
     )

@@ -101,6 +101,11 @@ def pseudonymize(report: DataFrame, mapping: DataFrame) -> DataFrame:
     return joined.select(F.col("new_mid").alias("mid"), F.col("new_name").alias("trading_name"), *others)
 
 
+def clean_currency(df: DataFrame, columns: list[str] = MONEY_COLUMNS) -> DataFrame:
+    """Parse the given money-text columns to ``decimal(18,4)`` in place; other columns are kept."""
+    return df.withColumns({c: parse_money(F.col(c)) for c in columns})
+
+
 # Headers of the report file as received, and their table column names.
 REPORT_HEADERS = {
     "MID": "mid",

@@ -79,7 +79,7 @@ TRANSACTION_SPEC = TableSpec(
 )
 
 
-def conform(batch: DataFrame, spec: TableSpec) -> DataFrame:
+def conform_to_schema(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the schema's columns by name and cast them; extra columns are dropped.
 
     A column absent from the batch takes its default (e.g. ``status`` is
@@ -152,7 +152,7 @@ def load_batch(
 ) -> LoadResult:
     """Validate ``batch`` and append it to the table at ``table_path`` only if every row passes."""
     parents = parents or {}
-    conformed = conform(batch, spec)
+    conformed = conform_to_schema(batch, spec)
     stored = read_parquet_or_empty(spark, table_path, spec.schema)
     rows_before = stored.count()
     flagged, rules = flag_violations(conformed, spec, stored, parents)

@@ -367,3 +367,12 @@ def test_enrichment_keeps_unknown_terminals(spark):
     rows = {r.transaction_id: r for r in compute_fees(enrich_transactions(tx, terms, m)).collect()}
     assert (rows["a"].merchant_id, rows["a"].pricing_model, rows["a"].fee_amount) == (M3, "SmartCharge", D("0.15"))
     assert (rows["b"].merchant_id, rows["b"].pricing_model, rows["b"].fee_amount) == (None, None, D("0.07"))
+
+
+def test_clean_currency_parses_only_the_money_columns(spark):
+    from merchant_analytics.operators.anonymize import clean_currency
+
+    # Made-up report values.
+    df = spark.createDataFrame([("$1,000.50", "($2.00)", "keep")], "a string, b string, c string")
+    row = clean_currency(df, ["a", "b"]).first()
+    assert (row.a, row.b, row.c) == (D("1000.5"), D("-2"), "keep")

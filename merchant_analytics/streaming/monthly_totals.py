@@ -2,38 +2,84 @@
 
 A transaction counts once, by its latest arrival, and only if that arrival is
 Approved, so a correction can move a transaction out of a total (a reversal)
-or change its amount.  The streaming step keeps, in the state store, the
-latest arrival per ``transaction_id`` (a streaming ``max`` over a struct led
-by ``received_at``, all in the JVM) and, in update mode, emits each
-micro-batch the ids whose latest arrival changed.  Those rows are written
-per batch; the totals are the approved latest rows summed per merchant and
-month.  The checkpoint and the batch-id folders make restarts exact.
+or change its amount.  The totals are kept incrementally, without Python:
+
+* a streaming aggregation keeps, per ``transaction_id``, the list of its
+  arrivals, each tagged with the time of the micro-batch that brought it
+  (``current_timestamp()`` is the batch time in a stream, and it is restored
+  with the batch when a batch is replayed);
+* in update mode each micro-batch emits the lists of the ids it touched;
+  the latest arrival before this batch and the latest arrival now give the
+  old and the new contribution of the id, and their difference (a
+  retraction and an addition) is summed per merchant and month;
+* each batch's signed sums are written to a folder named by the batch id
+  (replays rewrite the same folder), and the totals are the sums over all
+  batch folders.
+
+The checkpoint holds the arrival lists and the progress, so a restarted
+query resumes exactly.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchant_analytics.functions.columns import AMOUNT, APPROVED, FEE, month_start, status_is
+from merchant_analytics.functions.columns import AMOUNT, APPROVED, FEE, month_start
 from merchant_analytics.streaming.feed import read_batches, read_feed, run_to_end, write_batch
 
-LATEST_SCHEMA = T.StructType(
+DELTA_SCHEMA = T.StructType(
     [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("received_at", T.TimestampNTZType()),
         T.StructField("merchant_id", T.StringType()),
         T.StructField("month", T.DateType()),
-        T.StructField("transaction_status", T.StringType()),
-        T.StructField("transaction_amount", T.DecimalType(10, 2)),
-        T.StructField("fee_amount", T.DecimalType(10, 2)),
+        T.StructField("d_count", T.LongType()),
+        T.StructField("d_amount", T.DecimalType(30, 2)),
+        T.StructField("d_amount_rows", T.LongType()),
+        T.StructField("d_fee", T.DecimalType(30, 2)),
+        T.StructField("d_fee_rows", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
-VALUE_COLUMNS = ["merchant_id", "month", "transaction_status", AMOUNT, FEE]
+
+
+def _contribution(arrival: Column, sign: int) -> Column:
+    """The signed contribution of one arrival; null when it does not count."""
+    counts = arrival.isNotNull() & F.coalesce(arrival["transaction_status"] == F.lit(APPROVED), F.lit(False))
+    value = F.struct(
+        arrival["merchant_id"].alias("merchant_id"),
+        arrival["month"].alias("month"),
+        F.lit(sign).cast("long").alias("d_count"),
+        (arrival[AMOUNT] * F.lit(sign)).cast("decimal(30,2)").alias("d_amount"),
+        F.when(arrival[AMOUNT].isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("d_amount_rows"),
+        (arrival[FEE] * F.lit(sign)).cast("decimal(30,2)").alias("d_fee"),
+        F.when(arrival[FEE].isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("d_fee_rows"),
+    )
+    return F.when(counts, value)
+
+
+def batch_deltas(touched: DataFrame) -> DataFrame:
+    """Signed sums per merchant and month from the arrival lists of the ids a batch touched."""
+    arrivals = F.col("arrivals")
+    batch_time = F.array_max(F.transform(arrivals, lambda a: a["seen"]))
+    earlier = F.filter(arrivals, lambda a: a["seen"] < batch_time)
+    # Structs compare field by field, so the maximum is the latest arrival.
+    new_latest = F.array_max(arrivals)
+    old_latest = F.array_max(earlier)
+    changes = touched.select(
+        F.explode(
+            F.filter(F.array(_contribution(old_latest, -1), _contribution(new_latest, 1)), lambda c: c.isNotNull())
+        ).alias("c")
+    ).select("c.*")
+    return changes.groupBy("merchant_id", "month").agg(
+        F.sum("d_count").alias("d_count"),
+        F.sum("d_amount").cast("decimal(30,2)").alias("d_amount"),
+        F.sum("d_amount_rows").alias("d_amount_rows"),
+        F.sum("d_fee").cast("decimal(30,2)").alias("d_fee"),
+        F.sum("d_fee_rows").alias("d_fee_rows"),
+    )
 
 
 def start_monthly_totals(
@@ -44,15 +90,23 @@ def start_monthly_totals(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    feed = read_feed(spark, feed_path, max_files_per_trigger).select(
-        "transaction_id", "received_at", "merchant_id", month_start().alias("month"), "transaction_status", AMOUNT, FEE
+    # The batch time is projected first: an aggregate may only take
+    # deterministic arguments, and a column reference is one.
+    feed = read_feed(spark, feed_path, max_files_per_trigger).withColumn("_seen", F.current_timestamp())
+    arrival = F.struct(
+        F.col("received_at").alias("received_at"),
+        F.col("_seen").alias("seen"),
+        F.col("merchant_id").alias("merchant_id"),
+        month_start().alias("month"),
+        F.col("transaction_status").alias("transaction_status"),
+        F.col(AMOUNT).alias(AMOUNT),
+        F.col(FEE).alias(FEE),
     )
-    latest = feed.groupBy("transaction_id").agg(F.max(F.struct("received_at", *VALUE_COLUMNS)).alias("_r"))
-    changed = latest.select("transaction_id", *[F.col(f"_r.{c}").alias(c) for c in ["received_at", *VALUE_COLUMNS]])
-    root = os.path.join(target_dir, "latest")
+    lists = feed.groupBy("transaction_id").agg(F.collect_list(arrival).alias("arrivals"))
+    root = os.path.join(target_dir, "deltas")
     writer = (
-        changed.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, root, batch_id))
+        lists.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: write_batch(batch_deltas(df), root, batch_id))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -60,14 +114,21 @@ def start_monthly_totals(
 
 
 def read_monthly_totals(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Current totals: the latest arrival per id, approved ones summed per merchant and month."""
-    changes = read_batches(spark, os.path.join(target_dir, "latest"), LATEST_SCHEMA)
-    latest = changes.groupBy("transaction_id").agg(F.max(F.struct("received_at", *VALUE_COLUMNS)).alias("_r"))
-    rows = latest.select(*[F.col(f"_r.{c}").alias(c) for c in VALUE_COLUMNS]).where(status_is(APPROVED))
-    return rows.groupBy("merchant_id", "month").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum(AMOUNT).cast("decimal(20,2)").alias("total_transaction_value"),
-        F.sum(FEE).cast("decimal(20,2)").alias("total_fee"),
+    """Current totals: the signed sums of all batches, per merchant and month."""
+    deltas = read_batches(spark, os.path.join(target_dir, "deltas"), DELTA_SCHEMA)
+    sums = deltas.groupBy("merchant_id", "month").agg(
+        F.sum("d_count").alias("_count"),
+        F.sum("d_amount").alias("_amount"),
+        F.sum("d_amount_rows").alias("_amount_rows"),
+        F.sum("d_fee").alias("_fee"),
+        F.sum("d_fee_rows").alias("_fee_rows"),
+    )
+    return sums.where(F.col("_count") > 0).select(
+        "merchant_id",
+        "month",
+        F.col("_count").cast("bigint").alias("transaction_count"),
+        F.when(F.col("_amount_rows") > 0, F.col("_amount")).cast("decimal(20,2)").alias("total_transaction_value"),
+        F.when(F.col("_fee_rows") > 0, F.col("_fee")).cast("decimal(20,2)").alias("total_fee"),
     )
 
 

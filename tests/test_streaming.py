@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +152,41 @@ def test_hourly_rates_with_an_arrival_horizon_match_the_exact_count(spark, feed_
         spark, feed, os.path.join(exact_out, "table"), os.path.join(exact_out, "ckpt"), max_files_per_trigger=1
     )
     assert bounded == {r.window_start: tuple(r)[1:] for r in exact.collect()}
+
+
+def test_monthly_totals_replayed_batch_does_not_double(spark, feed_parts):
+    t, parts = feed_parts
+    feed = feed_folder(parts, 4)
+    out = tempfile.mkdtemp(prefix="ma-stream-out-")
+    target, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
+    first = multiset(monthly_totals.stream_monthly_totals(spark, feed, target, ckpt, max_files_per_trigger=1))
+    commits = sorted(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        path = os.path.join(ckpt, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    again = monthly_totals.stream_monthly_totals(spark, feed, target, ckpt, max_files_per_trigger=1)
+    assert multiset(again) == first
+
+
+def test_monthly_totals_retract_a_reversed_transaction(spark):
+    # Made-up feed: two approvals, then the reversal of the first in a later file.
+    first = [
+        ("t1", "m1", "x", "Visa", "InPerson", dt.datetime(2025, 3, 1, 10), D("10.00"), None, D("0.07"), "Approved", dt.datetime(2025, 3, 1, 10, 1)),
+        ("t2", "m1", "x", "Visa", "InPerson", dt.datetime(2025, 3, 2, 10), D("5.00"), None, D("0.04"), "Approved", dt.datetime(2025, 3, 2, 10, 1)),
+    ]
+    reversal = [("t1", "m1", "x", "Visa", "InPerson", dt.datetime(2025, 3, 1, 10), D("10.00"), None, D("0.07"), "Declined", dt.datetime(2025, 3, 9))]
+    staging = tempfile.mkdtemp(prefix="ma-stream-parts-")
+    parts = []
+    for i, rows in enumerate([first, reversal]):
+        path = os.path.join(staging, f"part{i}")
+        spark.createDataFrame(rows, TRANSACTIONS_FEED).coalesce(1).write.parquet(path)
+        parts.append(path)
+    feed = feed_folder(parts, 1)
+    out = tempfile.mkdtemp(prefix="ma-stream-out-")
+    target, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
+    before = monthly_totals.stream_monthly_totals(spark, feed, target, ckpt).collect()
+    assert [(r.transaction_count, r.total_transaction_value) for r in before] == [(2, D("15.00"))]
+    grow(feed, parts, 2)
+    after = monthly_totals.stream_monthly_totals(spark, feed, target, ckpt).collect()
+    assert [(r.transaction_count, r.total_transaction_value, r.total_fee) for r in after] == [(1, D("5.00"), D("0.04"))]

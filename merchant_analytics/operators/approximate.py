@@ -63,7 +63,8 @@ def approx_top_merchants(tx: DataFrame, k: int = 10) -> DataFrame:
 
 # Exact distinct counts, the yardstick of the approximate ones.
 EXACT_ACTIVE_MERCHANTS_SQL = """
-SELECT date_trunc('month', transaction_timestamp)::DATE AS month, count(DISTINCT merchant_id)::BIGINT AS active_merchants
+SELECT date_trunc('month', transaction_timestamp)::DATE AS month,
+       count(DISTINCT merchant_id)::BIGINT AS active_merchants
 FROM transactions
 WHERE transaction_status = 'Approved' AND merchant_id IS NOT NULL AND transaction_timestamp IS NOT NULL
 GROUP BY 1

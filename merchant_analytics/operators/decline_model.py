@@ -94,7 +94,9 @@ def score_declines(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return scored.withColumn("decline_probability", F.col("_rate").cast("double")).drop("_rate", BAND, *CELL)
 
 
-def decline_model(tx: DataFrame, train_months: tuple[int, int] = (1, 9), score_months: tuple[int, int] = (10, 12)) -> DataFrame:
+def decline_model(
+    tx: DataFrame, train_months: tuple[int, int] = (1, 9), score_months: tuple[int, int] = (10, 12)
+) -> DataFrame:
     """Train on the rows of ``train_months`` and score every row of ``score_months``.
 
     Returns transaction_id, received_at, is_declined and decline_probability

@@ -21,6 +21,7 @@ from merchant_analytics.functions.columns import (
     money_sum,
     month_start,
     month_start_ts,
+    rounded_ratio,
     status_is,
     sum_where,
 )
@@ -156,7 +157,7 @@ def payment_method_profitability(tx: DataFrame) -> DataFrame:
         "approved_count",
         "approved_value",
         "fee_revenue",
-        F.round(F.try_divide(F.col("fee_revenue"), F.col("approved_value")), 6).cast("decimal(38,6)").alias("fee_rate"),
+        rounded_ratio("fee_revenue", "approved_value", 6, "decimal(38,6)").alias("fee_rate"),
     ).orderBy(F.col("month").asc_nulls_last(), F.col("payment_method").asc_nulls_last())
 
 
@@ -216,7 +217,8 @@ FROM transactions GROUP BY 1 ORDER BY 1
 MONTHLY_REFUND_IMPACT_SQL = """
 SELECT date_trunc('month', transaction_timestamp)::TIMESTAMP AS month,
        sum(transaction_amount) FILTER (WHERE transaction_status = 'Refunded')::DECIMAL(20,2) AS refund_impact,
-       (sum(transaction_amount) - sum(transaction_amount) FILTER (WHERE transaction_status = 'Refunded'))::DECIMAL(21,2)
+       (sum(transaction_amount)
+        - sum(transaction_amount) FILTER (WHERE transaction_status = 'Refunded'))::DECIMAL(21,2)
            AS net_value
 FROM transactions GROUP BY 1 ORDER BY 1
 """

@@ -132,7 +132,8 @@ WITH m AS (
     FROM price_profiles
   ) WHERE rn = 1
 ), r AS (
-  SELECT m.*, c.profile_pricing_model, c.base_rate, (charged_fee * 100)::HUGEINT AS f, (approved_value * 100)::HUGEINT AS v
+  SELECT m.*, c.profile_pricing_model, c.base_rate,
+         (charged_fee * 100)::HUGEINT AS f, (approved_value * 100)::HUGEINT AS v
   FROM m LEFT JOIN c ON m.merchant_id = c.merchant_id
 ), e AS (
   SELECT *, CASE WHEN v = 0 THEN NULL

@@ -27,7 +27,9 @@ from merchant_analytics.operators.common import with_reference_flags
 from merchant_analytics.sources.files import append_parquet, read_parquet_or_empty
 from merchant_analytics.sources.schemas import MERCHANTS, TERMINALS, TRANSACTIONS
 
-SUMMARY_SCHEMA = "rows_before bigint, rows_received bigint, rows_violating bigint, rows_loaded bigint, rows_after bigint"
+SUMMARY_SCHEMA = (
+    "rows_before bigint, rows_received bigint, rows_violating bigint, rows_loaded bigint, rows_after bigint"
+)
 
 
 @dataclass

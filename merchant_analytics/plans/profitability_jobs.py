@@ -86,7 +86,9 @@ def _partition_path(table_path: str, month: dt.date) -> str:
     return f"{table_path.rstrip('/')}/month={month.isoformat()}"
 
 
-def replace_month(spark: SparkSession, tx: DataFrame, price_profiles: DataFrame, table_path: str, month: dt.date) -> DataFrame:
+def replace_month(
+    spark: SparkSession, tx: DataFrame, price_profiles: DataFrame, table_path: str, month: dt.date
+) -> DataFrame:
     """Recompute one month and replace exactly its partition; fail without change on a repeated key."""
     rows = merchant_monthly_profitability(tx, price_profiles, month_filter=month_range(month))
     _check_keys(rows, None)

@@ -282,7 +282,9 @@ def merchant_fee_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.merchant_fee_rate_drift(t.transactions, t.price_profiles)
 
 
-def value_counts(spark: SparkSession, tables_dir: str, table: str = "merchants", column: str = "merchant_tier") -> DataFrame:
+def value_counts(
+    spark: SparkSession, tables_dir: str, table: str = "merchants", column: str = "merchant_tier"
+) -> DataFrame:
     return profiling.value_counts(_t(spark, tables_dir).read(table), column)
 
 

@@ -83,39 +83,70 @@ def test_decline_model_beats_the_fixed_rule_on_later_months(spark, folder):
     assert model_auc >= rule_auc - 0.02
 
 
+SCHEMA_COLUMNS = {
+    "merchants": [
+        "merchant_id", "merchant_name", "industry", "city", "state",
+        "pricing_model", "merchant_tier", "start_date", "status",
+    ],
+    "terminals": ["terminal_id", "merchant_id", "terminal_type", "activation_date"],
+    "price_profiles": ["price_profile_id", "merchant_id", "pricing_model", "merchant_tier", "base_rate", "created_at"],
+    "transactions": [
+        "transaction_id", "merchant_id", "terminal_id", "payment_method", "transaction_channel",
+        "transaction_timestamp", "transaction_amount", "fee_amount", "transaction_status",
+    ],
+}
+ID_COLUMNS = {
+    "merchants": ["merchant_id"],
+    "terminals": ["terminal_id", "merchant_id"],
+    "price_profiles": ["price_profile_id", "merchant_id"],
+    "transactions": ["transaction_id", "merchant_id", "terminal_id"],
+}
+CHECKED_DOMAINS = {
+    "merchants": ["pricing_model", "merchant_tier"],
+    "terminals": ["terminal_type"],
+    "price_profiles": ["pricing_model"],
+    "transactions": ["payment_method", "transaction_channel", "transaction_status"],
+}
+KEYS = {
+    "merchants": "merchant_id",
+    "terminals": "terminal_id",
+    "price_profiles": "price_profile_id",
+    "transactions": "transaction_id",
+}
+
+
 def _brute_force_quality(folder):
-    frames = {t: pd.read_parquet(f"{folder}/{t}.parquet") for t in ["merchants", "terminals", "price_profiles", "transactions"]}
-    out = {}
-    schema_cols = {
-        "merchants": ["merchant_id", "merchant_name", "industry", "city", "state", "pricing_model", "merchant_tier", "start_date", "status"],
-        "terminals": ["terminal_id", "merchant_id", "terminal_type", "activation_date"],
-        "price_profiles": ["price_profile_id", "merchant_id", "pricing_model", "merchant_tier", "base_rate", "created_at"],
-        "transactions": ["transaction_id", "merchant_id", "terminal_id", "payment_method", "transaction_channel", "transaction_timestamp", "transaction_amount", "fee_amount", "transaction_status"],
-    }
-    ids = {"merchants": ["merchant_id"], "terminals": ["terminal_id", "merchant_id"], "price_profiles": ["price_profile_id", "merchant_id"], "transactions": ["transaction_id", "merchant_id", "terminal_id"]}
-    domains = {"merchants": ["pricing_model", "merchant_tier"], "terminals": ["terminal_type"], "price_profiles": ["pricing_model"], "transactions": ["payment_method", "transaction_channel", "transaction_status"]}
-    keys = {"merchants": "merchant_id", "terminals": "terminal_id", "price_profiles": "price_profile_id", "transactions": "transaction_id"}
+    """Every rule counted row by row in pandas."""
+    frames = {t: pd.read_parquet(f"{folder}/{t}.parquet") for t in SCHEMA_COLUMNS}
     uuid = re.compile(UUID_PATTERN)
+    out = {}
     for t, df in frames.items():
-        for c in schema_cols[t]:
+        for c in SCHEMA_COLUMNS[t]:
             if not (t == "merchants" and c in ("industry", "city", "state")):
                 out[(t, "not_null", c)] = int(df[c].isna().sum())
-        for c in ids[t]:
-            out[(t, "uuid", c)] = int(sum(1 for v in df[c] if v is not None and not uuid.match(v)))
-        for c in domains[t]:
-            out[(t, "domain", c)] = int(sum(1 for v in df[c] if v is not None and v not in DOMAINS[c]))
+        for c in ID_COLUMNS[t]:
+            out[(t, "uuid", c)] = sum(1 for v in df[c] if v is not None and not uuid.match(v))
+        for c in CHECKED_DOMAINS[t]:
+            out[(t, "domain", c)] = sum(1 for v in df[c] if v is not None and v not in DOMAINS[c])
         for c, limit in MAX_LENGTHS[t].items():
-            out[(t, "max_length", c)] = int(sum(1 for v in df[c] if v is not None and len(v) > limit))
-        k = df[keys[t]].dropna()
-        out[(t, "primary_key", keys[t])] = int(len(k) - k.nunique())
+            out[(t, "max_length", c)] = sum(1 for v in df[c] if v is not None and len(v) > limit)
+        keys = df[KEYS[t]].dropna()
+        out[(t, "primary_key", KEYS[t])] = int(len(keys) - keys.nunique())
     merchants = set(frames["merchants"]["merchant_id"].dropna())
     terminals = set(frames["terminals"]["terminal_id"].dropna())
-    for child, col, parent in [("terminals", "merchant_id", merchants), ("price_profiles", "merchant_id", merchants), ("transactions", "merchant_id", merchants), ("transactions", "terminal_id", terminals)]:
-        out[(child, "foreign_key", col)] = int(sum(1 for v in frames[child][col] if v is not None and v not in parent))
+    references = [
+        ("terminals", "merchant_id", merchants),
+        ("price_profiles", "merchant_id", merchants),
+        ("transactions", "merchant_id", merchants),
+        ("transactions", "terminal_id", terminals),
+    ]
+    for child, col, parent in references:
+        out[(child, "foreign_key", col)] = sum(1 for v in frames[child][col] if v is not None and v not in parent)
     return out
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quality_report_matches_brute_force(spark, folder):
-    got = {(r.table_name, r.rule, r.column_name): r.violations for r in reports.data_quality_report(spark, tables_dir(folder)).collect()}
+    report = reports.data_quality_report(spark, tables_dir(folder)).collect()
+    got = {(r.table_name, r.rule, r.column_name): r.violations for r in report}
     assert got == _brute_force_quality(tables_dir(folder))

@@ -32,11 +32,26 @@ def multiset(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def single_model_profiles(t):
+    """The profiles with, per merchant, only those of one pricing model, so the table key cannot repeat."""
+    one_model = t.price_profiles.groupBy("merchant_id").agg(F.max("pricing_model").alias("pm"))
+    return t.price_profiles.join(one_model, "merchant_id").where(F.col("pricing_model") == F.col("pm")).drop("pm")
+
+
+def month_rows(df, month: dt.date, equal: bool = True):
+    cond = F.col("month") == F.lit(month)
+    return df.where(cond if equal else ~cond)
+
+
 def test_load_is_all_or_nothing(spark, t):
     target = fresh("merchants")
-    clean = t.merchants.where(F.col("pricing_model").isin("SmartCharge", "SFR") & F.col("merchant_tier").isin("Silver", "Gold", "Platinum"))
-    clean = clean.where(F.length("merchant_name") <= 150).where(F.col("state").isNull() | (F.length("state") <= 10))
-    clean = clean.where(F.col("status").isNotNull())
+    clean = t.merchants.where(
+        F.col("pricing_model").isin("SmartCharge", "SFR")
+        & F.col("merchant_tier").isin("Silver", "Gold", "Platinum")
+        & (F.length("merchant_name") <= 150)
+        & (F.col("state").isNull() | (F.length("state") <= 10))
+        & F.col("status").isNotNull()
+    )
     first = loads.load_merchants(spark, clean, target).summary.first()
     n = clean.count()
     assert tuple(first) == (0, n, 0, n, n)
@@ -120,8 +135,7 @@ def test_materialize_refuses_repeated_keys_and_writes_nothing(spark, t):
 
 
 def test_materialize_writes_partitions_and_rejects_a_second_run(spark, t):
-    one_model = t.price_profiles.groupBy("merchant_id").agg(F.max("pricing_model").alias("pm"))
-    profiles = t.price_profiles.join(one_model, "merchant_id").where(F.col("pricing_model") == F.col("pm")).drop("pm")
+    profiles = single_model_profiles(t)
     tx = t.transactions.where(F.col("transaction_timestamp").isNotNull())
     table = fresh("mmp")
     written = profitability_jobs.materialize_profitability(spark, tx, profiles, table)
@@ -133,32 +147,36 @@ def test_materialize_writes_partitions_and_rejects_a_second_run(spark, t):
 
 
 def test_refresh_replaces_one_month_and_is_idempotent(spark, t):
-    one_model = t.price_profiles.groupBy("merchant_id").agg(F.max("pricing_model").alias("pm"))
-    profiles = t.price_profiles.join(one_model, "merchant_id").where(F.col("pricing_model") == F.col("pm")).drop("pm")
+    profiles = single_model_profiles(t)
     tx = t.transactions.where(F.col("transaction_timestamp").isNotNull())
     table = fresh("mmp")
     profitability_jobs.materialize_profitability(spark, tx, profiles, table)
-    before = spark.read.parquet(table)
-    others_before = multiset(before.where(F.col("month") != F.lit(dt.date(2025, 5, 1))).select(*profitability_jobs.PROFITABILITY_COLUMNS))
-    may_only = tx.where(~((F.col("transaction_timestamp") >= F.lit(dt.datetime(2025, 5, 20))) & (F.col("transaction_timestamp") < F.lit(dt.datetime(2025, 6, 1)))))
+    may = dt.date(2025, 5, 1)
+    columns = profitability_jobs.PROFITABILITY_COLUMNS
+    others_before = multiset(month_rows(spark.read.parquet(table), may, equal=False).select(*columns))
+    # Drop the last days of May from the input, so the refreshed month differs from the stored one.
+    late_may = (F.col("transaction_timestamp") >= F.lit(dt.datetime(2025, 5, 20))) & (
+        F.col("transaction_timestamp") < F.lit(dt.datetime(2025, 6, 1))
+    )
+    may_only = tx.where(~late_may)
     new_rows = profitability_jobs.refresh_profitability_month(spark, may_only, profiles, table, dt.date(2025, 6, 15))
-    expected = merchant_monthly_profitability(may_only, profiles).where(F.col("month") == F.lit(dt.date(2025, 5, 1)))
+    expected = month_rows(merchant_monthly_profitability(may_only, profiles), may)
     assert multiset(new_rows) == multiset(expected)
-    after = spark.read.parquet(table).select(*profitability_jobs.PROFITABILITY_COLUMNS)
-    assert multiset(after.where(F.col("month") != F.lit(dt.date(2025, 5, 1)))) == others_before
-    assert multiset(after.where(F.col("month") == F.lit(dt.date(2025, 5, 1)))) == multiset(expected)
+    after = spark.read.parquet(table).select(*columns)
+    assert multiset(month_rows(after, may, equal=False)) == others_before
+    assert multiset(month_rows(after, may)) == multiset(expected)
     after_rows = multiset(after)
     profitability_jobs.refresh_profitability_month(spark, may_only, profiles, table, dt.date(2025, 6, 15))
-    assert multiset(spark.read.parquet(table).select(*profitability_jobs.PROFITABILITY_COLUMNS)) == after_rows
+    assert multiset(spark.read.parquet(table).select(*columns)) == after_rows
     # A month that has become empty is replaced by nothing.
     no_may = tx.where(F.month("transaction_timestamp") != 5)
-    assert profitability_jobs.refresh_profitability_month(spark, no_may, profiles, table, dt.date(2025, 6, 2)).count() == 0
-    assert spark.read.parquet(table).where(F.col("month") == F.lit(dt.date(2025, 5, 1))).count() == 0
+    refreshed = profitability_jobs.refresh_profitability_month(spark, no_may, profiles, table, dt.date(2025, 6, 2))
+    assert refreshed.count() == 0
+    assert month_rows(spark.read.parquet(table), may).count() == 0
 
 
 def test_backfill_resumes_after_the_last_finished_month(spark, t):
-    one_model = t.price_profiles.groupBy("merchant_id").agg(F.max("pricing_model").alias("pm"))
-    profiles = t.price_profiles.join(one_model, "merchant_id").where(F.col("pricing_model") == F.col("pm")).drop("pm")
+    profiles = single_model_profiles(t)
     table = fresh("mmp")
     first = profitability_jobs.backfill_profitability(spark, t.transactions, profiles, table, dt.date(2025, 1, 1), dt.date(2025, 3, 1))
     assert profitability_jobs.finished_months(spark, table) == {dt.date(2025, m, 1) for m in (1, 2, 3)}

@@ -3,9 +3,9 @@
     python -m merchant_analytics REPORT TABLES_DIR OUTPUT [--format parquet|csv]
     python -m merchant_analytics --list
 
-The session comes from ``SparkSession.builder.getOrCreate()``, so it picks up
-``spark-submit`` settings; writing jobs also need ``spark.checkpoint.dir``
-on a cluster.
+Under ``spark-submit`` the session takes its settings from there (writing
+jobs also need ``spark.checkpoint.dir`` on a cluster); run directly, it
+starts a local session on all cores.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from merchant_analytics import batch_jobs, reports
+from merchant_analytics.session import local_session
 from merchant_analytics.sources.files import write_csv
 from merchant_analytics.streaming import jobs as stream_jobs
 
@@ -46,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.report and args.tables_dir and args.output) or args.report not in available:
         parser.error("give a known REPORT, a TABLES_DIR and an OUTPUT path (see --list)")
-    spark = SparkSession.builder.appName(f"merchant_analytics {args.report}").getOrCreate()
+    if SparkConf().contains("spark.master"):
+        spark = SparkSession.builder.appName(f"merchant_analytics {args.report}").getOrCreate()
+    else:
+        spark = local_session(app_name=f"merchant_analytics {args.report}")
     result = available[args.report](spark, args.tables_dir)
     if args.format == "csv":
         write_csv(result, args.output)

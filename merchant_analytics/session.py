@@ -16,8 +16,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app_name: str = "merchant_analytics") -> SparkSession:
-    """A local session tuned for laptop-sized runs and tests."""
+def local_session(cores: int | None = None, app_name: str = "merchant_analytics") -> SparkSession:
+    """A local session for single-machine runs: one shuffle partition per core, no web UI."""
+    cores = cores or os.cpu_count() or 1
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)

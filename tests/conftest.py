@@ -49,3 +49,32 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="ma-scratch-")
+
+
+@pytest.fixture(scope="session")
+def skewed_tables(spark, scratch):
+    """The sf0.01 tables with one merchant made to hold about half of all transactions.
+
+    The extra rows are copies of other merchants' rows moved to the busiest
+    merchant and one of its terminals, with new ids, so every query sees a
+    single hot key of the size real feeds can have.
+    """
+    from pyspark.sql import functions as F
+
+    source = tables_dir("sf0.01")
+    folder = os.path.join(scratch, "skewed")
+    for t in TABLES:
+        if t != "transactions":
+            spark.read.parquet(os.path.join(source, f"{t}.parquet")).write.parquet(os.path.join(folder, f"{t}.parquet"))
+    tx = spark.read.parquet(os.path.join(source, "transactions.parquet"))
+    busy = tx.groupBy("merchant_id").count().orderBy(F.col("count").desc()).first()["merchant_id"]
+    terminal = tx.where(F.col("merchant_id") == busy).select("terminal_id").first()["terminal_id"]
+    moved = tx.where(F.col("merchant_id") != busy).withColumns(
+        {
+            "merchant_id": F.lit(busy),
+            "terminal_id": F.lit(terminal),
+            "transaction_id": F.expr("uuid()"),
+        }
+    )
+    tx.unionByName(moved).write.parquet(os.path.join(folder, "transactions.parquet"))
+    return folder

@@ -47,3 +47,10 @@ def test_matches_sql(spark, folder, query, runner, sql):
 
 def test_every_report_has_a_case():
     assert len(CASES) >= 50
+
+
+@pytest.mark.parametrize("query,runner,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_with_one_hot_merchant(spark, skewed_tables, query, runner, sql):
+    actual = rows_of_spark(runner(spark, skewed_tables))
+    expected = rows_of_duck(duck_for(skewed_tables), sql)
+    assert_same_rows(actual, expected)

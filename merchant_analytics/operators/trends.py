@@ -94,6 +94,30 @@ def month_over_month(tx: DataFrame) -> DataFrame:
     ).orderBy(F.col("merchant_id").asc_nulls_first(), F.col("month").asc_nulls_last())
 
 
+def industry_month_over_month(tx: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Approved value per merchant industry and month, with the previous month present and the change.
+
+    Transactions are summed per merchant and month first, joined to the
+    merchants' industry (one row per merchant) and rolled up, so the window
+    runs over one row per industry and month; a null industry is a group and
+    transactions of unknown merchants drop out.
+    """
+    monthly = approved_monthly(tx).join(merchants.select("merchant_id", "industry"), "merchant_id")
+    by_industry = monthly.groupBy("industry", "month").agg(
+        F.sum("monthly_value").cast("decimal(20,2)").alias("monthly_value")
+    )
+    w = Window.partitionBy("industry").orderBy(F.col("month").asc_nulls_last())
+    with_prev = by_industry.withColumn("prev_month_value", F.lag("monthly_value").over(w))
+    return with_prev.select(
+        "industry",
+        "month",
+        "monthly_value",
+        "prev_month_value",
+        (F.col("monthly_value") - F.col("prev_month_value")).cast("decimal(21,2)").alias("change_value"),
+        percent_change("monthly_value", "prev_month_value").alias("change_pct"),
+    ).orderBy(F.col("industry").asc_nulls_first(), F.col("month").asc_nulls_last())
+
+
 def two_step_decline(tx: DataFrame) -> DataFrame:
     """Merchant-months that end two successive drops: value < previous < the one before."""
     monthly = approved_monthly(tx)
@@ -357,3 +381,23 @@ SELECT g.cohort_month, g.month, date_diff('month', g.cohort_month, g.month)::INT
        coalesce(n.active, 0)::DOUBLE / g.cohort_size AS retention_rate
 FROM g LEFT JOIN n ON g.cohort_month = n.cohort_month AND g.month = n.month
 """
+
+INDUSTRY_MONTH_OVER_MONTH_SQL = """
+WITH m AS (
+  SELECT mm.industry, date_trunc('month', t.transaction_timestamp)::DATE AS month,
+         sum(t.transaction_amount)::DECIMAL(20,2) AS monthly_value
+  FROM transactions t JOIN merchants mm ON t.merchant_id = mm.merchant_id
+  WHERE t.transaction_status = 'Approved' GROUP BY 1, 2
+), l AS (
+  SELECT *, lag(monthly_value) OVER (PARTITION BY industry ORDER BY month ASC NULLS LAST) AS prev_month_value FROM m
+), c AS (
+  SELECT *, (monthly_value - prev_month_value)::DECIMAL(21,2) AS change_value,
+         ((monthly_value - prev_month_value) * 100)::HUGEINT AS n, (prev_month_value * 100)::HUGEINT AS d
+  FROM l
+)
+SELECT industry, month, monthly_value, prev_month_value, change_value,
+       CASE WHEN d = 0 OR d IS NULL THEN NULL
+            ELSE (sign(n) * sign(d) * ((2 * abs(n) * 10000 + abs(d)) // (2 * abs(d))))::DECIMAL(38,0) / 100
+       END::DECIMAL(38,2) AS change_pct
+FROM c ORDER BY industry NULLS FIRST, month
+"""

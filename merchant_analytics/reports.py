@@ -215,6 +215,11 @@ def month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.month_over_month(_t(spark, tables_dir).transactions)
 
 
+def industry_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return trends.industry_month_over_month(t.transactions, t.merchants)
+
+
 def two_step_decline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.two_step_decline(_t(spark, tables_dir).transactions)
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchant_analytics.functions.money import parse_count, parse_money
+from merchant_analytics.operators.common import with_totals
 from merchant_analytics.operators.ranking import rank_descending
 
 # Word lists of the fake business names: adjective, then noun.
@@ -48,12 +49,28 @@ def _salt_constants(salt: str) -> tuple[int, int]:
     return a, b
 
 
-def pseudonym_mapping(report: DataFrame, salt: str) -> DataFrame:
+def pseudonym_mapping(report: DataFrame, salt: str, existing: DataFrame | None = None) -> DataFrame:
     """One row per distinct (mid, trading_name) with a unique fake mid and name.
 
-    The same salt and input always give the same mapping.
+    The same salt and input always give the same mapping.  With an
+    ``existing`` mapping (made with the same salt), only pairs it does not
+    hold are returned, with ordinals continuing after its largest one, so
+    pseudonyms stay stable from one monthly report to the next and fake
+    numbers stay unique across both.
     """
     pairs = report.select(*IDENTITY).distinct()
+    first_ordinal = F.lit(0).cast("bigint")
+    if existing is not None:
+        known = existing.select(F.col("mid").alias("_mid"), F.col("trading_name").alias("_name"))
+        same = F.col("mid").eqNullSafe(F.col("_mid")) & F.col("trading_name").eqNullSafe(F.col("_name"))
+        pairs = pairs.join(known, same, "left_anti")
+        used = existing.agg(
+            F.coalesce(F.max(F.regexp_extract("new_name", r"(\d+)$", 1).cast("bigint")) + 1, F.lit(0)).alias(
+                "_first_ordinal"
+            )
+        )
+        pairs = with_totals(pairs, used)
+        first_ordinal = F.col("_first_ordinal")
     hashed = F.sha2(
         F.concat_ws(
             "\u0001",
@@ -71,7 +88,7 @@ def pseudonym_mapping(report: DataFrame, salt: str) -> DataFrame:
         "_order", (high * F.lit(2**60).cast("decimal(38,0)") + low).cast("decimal(38,0)")
     )
     ranked = rank_descending(keyed, "_order", "_rank", nulls="none")
-    ordinal = (F.col("_rank") - 1).cast("bigint")
+    ordinal = (first_ordinal + F.col("_rank") - 1).cast("bigint")
     a, b = _salt_constants(salt)
     fake_number = ((ordinal.cast("decimal(20,0)") * F.lit(a) + F.lit(b)) % F.lit(MID_SPACE)).cast("bigint")
     adjective = F.element_at(

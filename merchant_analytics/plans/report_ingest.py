@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchant_analytics.operators.anonymize import clean_report, pseudonym_mapping, pseudonymize
-from merchant_analytics.sources.files import append_parquet
+from merchant_analytics.session import checkpoint_root
+from merchant_analytics.sources.files import append_parquet, read_parquet_or_empty
 
 
 class ReportMonthError(ValueError):
@@ -28,10 +29,23 @@ def check_months(report: DataFrame, month_format: str = "yyyy-MM-dd") -> None:
         raise ReportMonthError(f"report months do not parse as {month_format}: {[r['month'] for r in bad]}")
 
 
+MAPPING_SCHEMA = "mid string, trading_name string, new_mid string, new_name string"
+
+
 def write_pseudonym_mapping(spark: SparkSession, report: DataFrame, salt: str, mapping_path: str) -> DataFrame:
-    """Build the mapping and store it apart from the report; returns the stored mapping."""
-    pseudonym_mapping(report, salt).write.mode("errorifexists").parquet(mapping_path)
-    return spark.read.parquet(mapping_path)
+    """Add the report's new identities to the mapping stored apart from the report; returns the whole mapping.
+
+    Identities already stored keep their pseudonyms.  Rerunning after a stop
+    adds nothing twice, because the pairs written by the stopped run are then
+    already stored.
+    """
+    existing = read_parquet_or_empty(spark, mapping_path, MAPPING_SCHEMA)
+    # The additions are materialised before they are appended to the folder
+    # they were derived from.
+    checkpoint_root(spark)
+    additions = pseudonym_mapping(report, salt, existing).checkpoint(eager=True)
+    additions.write.mode("append").parquet(mapping_path)
+    return spark.read.schema(MAPPING_SCHEMA).parquet(mapping_path)
 
 
 def ingest_external_report(

@@ -376,3 +376,27 @@ def test_clean_currency_parses_only_the_money_columns(spark):
     df = spark.createDataFrame([("$1,000.50", "($2.00)", "keep")], "a string, b string, c string")
     row = clean_currency(df, ["a", "b"]).first()
     assert (row.a, row.b, row.c) == (D("1000.5"), D("-2"), "keep")
+
+
+def test_a_stored_mapping_is_extended_without_changing_old_pseudonyms(spark, scratch):
+    import os
+
+    from merchant_analytics.plans.report_ingest import write_pseudonym_mapping
+
+    # Made-up report identities for two months.
+    january = spark.createDataFrame(
+        [(f"{i:010d}", f"Shop {i}") for i in range(30)] + [(None, "No id")], "mid string, trading_name string"
+    )
+    february = spark.createDataFrame(
+        [(f"{i:010d}", f"Shop {i}") for i in range(20, 45)] + [(None, "No id"), ("0000000003", "Renamed")],
+        "mid string, trading_name string",
+    )
+    path = os.path.join(scratch, "mapping-extend")
+    first = {(r.mid, r.trading_name): (r.new_mid, r.new_name) for r in write_pseudonym_mapping(spark, january, "s", path).collect()}
+    both = write_pseudonym_mapping(spark, february, "s", path).collect()
+    again = write_pseudonym_mapping(spark, february, "s", path).collect()
+    mapping = {(r.mid, r.trading_name): (r.new_mid, r.new_name) for r in both}
+    assert len(both) == len(again) == 31 + 16
+    assert all(mapping[k] == v for k, v in first.items())
+    assert len({v[0] for v in mapping.values()}) == len(mapping)
+    assert sorted(int(v[1].rsplit(" ", 1)[1]) for v in mapping.values()) == list(range(len(mapping)))

@@ -30,7 +30,7 @@ from merchant_analytics.functions.columns import (
     sum_where,
 )
 from merchant_analytics.operators.common import with_totals
-from merchant_analytics.operators.ranking import rank_descending
+from merchant_analytics.operators.ranking import rank_descending, top_k_sum
 
 
 def _rows() -> F.Column:
@@ -262,6 +262,45 @@ def terminal_type_mix(tx: DataFrame, terminals: DataFrame) -> DataFrame:
     )
 
 
+def merchant_value_concentration(tx: DataFrame, fractions: tuple[float, float] = (0.01, 0.10)) -> DataFrame:
+    """Per month, the share of approved value held by the largest 1% and 10% of merchants.
+
+    Merchants with a non-null approved value in the month count; the top
+    fraction is the ``ceil(fraction * merchants)`` largest values.  The top
+    sums come from :func:`top_k_sum`, so no month is ordered in one task
+    however many merchants it has.  Shares are null when the month's value
+    is 0.
+    """
+    small, large = fractions
+    rows = tx.where(
+        status_is(APPROVED) & F.col("merchant_id").isNotNull() & F.col("transaction_timestamp").isNotNull()
+    )
+    per_merchant = (
+        rows.groupBy("merchant_id", month_start().alias("month"))
+        .agg(money_sum(AMOUNT).alias("value"))
+        .where(F.col("value").isNotNull())
+    )
+    months = per_merchant.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_merchants"), F.sum("value").cast("decimal(20,2)").alias("total_value")
+    )
+    sized = per_merchant.join(months, "month").withColumns(
+        {
+            "_k_small": F.ceil(F.col("active_merchants") * F.lit(small)).cast("bigint"),
+            "_k_large": F.ceil(F.col("active_merchants") * F.lit(large)).cast("bigint"),
+        }
+    )
+    top_small = top_k_sum(sized, "month", "value", "_k_small").withColumnRenamed("top_k_sum", "_top_small")
+    top_large = top_k_sum(sized, "month", "value", "_k_large").withColumnRenamed("top_k_sum", "_top_large")
+    joined = months.join(top_small, "month").join(top_large, "month")
+    return joined.select(
+        "month",
+        F.col("active_merchants").cast("bigint").alias("active_merchants"),
+        "total_value",
+        fraction("_top_small", "total_value").alias("top_1pct_share"),
+        fraction("_top_large", "total_value").alias("top_10pct_share"),
+    ).orderBy("month")
+
+
 MERCHANT_COUNTS_SQL = """
 SELECT merchant_id, count(*)::BIGINT AS transaction_count FROM transactions
 GROUP BY merchant_id ORDER BY transaction_count DESC
@@ -391,3 +430,19 @@ SELECT date_trunc('month', t.transaction_timestamp)::DATE AS month, te.terminal_
 FROM transactions t JOIN terminals te ON t.terminal_id = te.terminal_id
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+MERCHANT_VALUE_CONCENTRATION_SQL = """
+WITH v AS (
+  SELECT merchant_id, date_trunc('month', transaction_timestamp)::DATE AS month, sum(transaction_amount) AS value
+  FROM transactions
+  WHERE transaction_status = 'Approved' AND merchant_id IS NOT NULL AND transaction_timestamp IS NOT NULL
+  GROUP BY 1, 2 HAVING sum(transaction_amount) IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY value DESC) AS rn, count(*) OVER (PARTITION BY month) AS n
+  FROM v
+)
+SELECT month, max(n)::BIGINT AS active_merchants, sum(value)::DECIMAL(20,2) AS total_value,
+       (sum(value) FILTER (WHERE rn <= ceil(n * 0.01)))::DOUBLE / nullif(sum(value), 0)::DOUBLE AS top_1pct_share,
+       (sum(value) FILTER (WHERE rn <= ceil(n * 0.10)))::DOUBLE / nullif(sum(value), 0)::DOUBLE AS top_10pct_share
+FROM r GROUP BY month ORDER BY month
+"""

@@ -81,3 +81,45 @@ def rank_descending(
     null_rank = F.lit(1 if nulls == "first" else None).cast("int")
     missing = rows.where(F.col(value).isNull()).select(*df.columns, null_rank.alias(rank_col))
     return ranked.unionByName(missing)
+
+
+def top_k_sum(df: DataFrame, group: str, value: str, k_col: str, ranges: int = 1024) -> DataFrame:
+    """Per group, the sum of its ``k`` largest ``value`` (``k`` given per group in ``k_col``).
+
+    ``df`` has one row per item with ``group``, ``value`` (non-null) and the
+    group's ``k``.  The k-th largest value is found without ordering a whole
+    group in one task: the group's values are cut into ranges at approximate
+    quantiles, the range holding the k-th largest is found from per-range
+    counts (a table of at most ``ranges`` rows per group), and only that
+    range is ordered.  The sum is then the values strictly above that
+    threshold plus the threshold value for the remaining places, which is
+    exact also when values tie.  Returns ``group`` and ``top_k_sum``.
+    """
+    probabilities = [i / ranges for i in range(1, ranges)]
+    v = F.col(value).cast("double")
+    cuts = df.groupBy(group).agg(F.percentile_approx(v, probabilities, 4 * ranges).alias("_cuts"))
+    bucketed = df.join(cuts, group).withColumn("_b", F.size(F.filter("_cuts", lambda c: c < v))).drop("_cuts")
+
+    sizes = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    higher = Window.partitionBy(group).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_above", F.coalesce(F.sum("_cnt").over(higher), F.lit(0)))
+    ks = df.select(group, k_col).distinct()
+    target = (
+        sizes.join(ks, group)
+        .where((F.col("_above") < F.col(k_col)) & (F.col(k_col) <= F.col("_above") + F.col("_cnt")))
+        .select(group, "_b", (F.col(k_col) - F.col("_above")).alias("_place"))
+    )
+
+    in_range = bucketed.join(target, [group, "_b"])
+    order = Window.partitionBy(group).orderBy(F.col(value).desc())
+    threshold = (
+        in_range.withColumn("_rn", F.row_number().over(order))
+        .where(F.col("_rn") == F.col("_place"))
+        .select(group, F.col(value).alias("_kth"))
+    )
+    above = df.join(threshold, group).groupBy(group, k_col, "_kth").agg(
+        F.sum(F.when(F.col(value) > F.col("_kth"), F.col(value))).alias("_sum_gt"),
+        F.count_if(F.col(value) > F.col("_kth")).alias("_cnt_gt"),
+    )
+    total = F.coalesce(F.col("_sum_gt"), F.lit(0)) + (F.col(k_col) - F.col("_cnt_gt")) * F.col("_kth")
+    return above.select(group, total.alias("top_k_sum"))

@@ -190,6 +190,10 @@ def terminal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchants.terminal_activity(t.transactions, t.terminals)
 
 
+def merchant_value_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merchants.merchant_value_concentration(_t(spark, tables_dir).transactions)
+
+
 def terminal_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return merchants.terminal_type_mix(t.transactions, t.terminals)

@@ -400,3 +400,21 @@ def test_a_stored_mapping_is_extended_without_changing_old_pseudonyms(spark, scr
     assert all(mapping[k] == v for k, v in first.items())
     assert len({v[0] for v in mapping.values()}) == len(mapping)
     assert sorted(int(v[1].rsplit(" ", 1)[1]) for v in mapping.values()) == list(range(len(mapping)))
+
+
+def test_top_k_sum_matches_brute_force_with_ties(spark):
+    from merchant_analytics.operators.ranking import top_k_sum
+
+    rng = random.Random(9)
+    rows = []
+    for g in range(5):
+        size = rng.randint(1, 400)
+        values = [rng.choice([5, 5, 5, 0, -3]) if rng.random() < 0.5 else rng.randint(-100, 1000) for _ in range(size)]
+        k = rng.randint(1, size)
+        rows += [(g, D(v), k) for v in values]
+    df = spark.createDataFrame(rows, "g int, v decimal(20,2), k bigint")
+    got = {r.g: r.top_k_sum for r in top_k_sum(df, "g", "v", "k", ranges=8).collect()}
+    for g in range(5):
+        values = sorted((r[1] for r in rows if r[0] == g), reverse=True)
+        k = next(r[2] for r in rows if r[0] == g)
+        assert got[g] == sum(values[:k])

@@ -54,3 +54,22 @@ def test_matches_sql_with_one_hot_merchant(spark, skewed_tables, query, runner,
     actual = rows_of_spark(runner(spark, skewed_tables))
     expected = rows_of_duck(duck_for(skewed_tables), sql)
     assert_same_rows(actual, expected)
+
+
+@pytest.fixture
+def other_settings(spark):
+    """A session in another time zone with ANSI mode off, restored afterwards."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    yield spark
+    for k, v in saved.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("query,runner,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_in_another_zone_without_ansi(other_settings, query, runner, sql):
+    path = tables_dir("odd")
+    actual = rows_of_spark(runner(other_settings, path))
+    expected = rows_of_duck(duck_for(path), sql)
+    assert_same_rows(actual, expected)

@@ -8,8 +8,9 @@ are read from the stored table, so the report shows what really landed.
 Per-row rule flags are built from joins and aggregations only:
 
 * required, format, value-list and length rules are column expressions;
-* the key rule groups by key (partial aggregation absorbs a hot key) and
-  joins the per-key first-row tag and "already stored" flag back to the rows;
+* the key rule groups the batch by key (partial aggregation absorbs a hot
+  key), looks its keys up among the stored keys with a semi-join, and joins
+  the per-key first-row tag and "already stored" flag back to the rows;
 * reference rules look up the distinct combinations of the reference
   columns in the parents and join the flags back on the combination.
 """
@@ -114,16 +115,15 @@ def flag_violations(
 
     key = spec.key
     tagged = batch.withColumn("_row", F.monotonically_increasing_id())
-    # One aggregation over batch and stored keys gives, per key, the batch's
-    # first row and whether the key is already stored.
-    batch_keys = tagged.select(key, "_row", F.lit(False).alias("_is_stored"))
-    stored_keys = stored.select(key, F.lit(None).cast("long").alias("_row"), F.lit(True).alias("_is_stored"))
-    per_key = (
-        batch_keys.unionByName(stored_keys)
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min("_row").alias("_first_row"), F.max("_is_stored").alias("_stored"))
+    # Per batch key: its first row, and whether it is already stored.  Only
+    # stored keys that occur in the batch are looked up (a semi-join, which
+    # Spark can broadcast or pre-filter), so a large stored table is not
+    # regrouped for every load.
+    first = tagged.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_row").alias("_first_row"))
+    stored_hits = (
+        stored.select(key).join(first.select(key), key, "left_semi").distinct().withColumn("_stored", F.lit(True))
     )
+    per_key = first.join(stored_hits, key, "left")
     keyed = tagged.join(per_key, key, "left")
     flags[f"primary_key:{key}"] = F.col(key).isNotNull() & (
         F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("_row") != F.col("_first_row"))

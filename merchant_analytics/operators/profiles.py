@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from merchant_analytics.functions.columns import AMOUNT, APPROVED, FEE, money_sum, month_start, status_is
 
-PROFILE_COLUMNS = ["price_profile_id", "merchant_id", "pricing_model", "merchant_tier", "base_rate", "created_at"]
-
 
 def current_price_profiles(price_profiles: DataFrame) -> DataFrame:
     """Per merchant, the most recently created profile (ties: greatest profile id).

@@ -35,8 +35,6 @@ SCHEMA_COLUMNS = {
     "transactions": TRANSACTION_COLUMNS,
 }
 
-REPORT_COLUMNS = ["table_name", "rule", "column_name", "violations"]
-
 
 def column_rules(table: str) -> list[tuple[str, str, Column]]:
     """(rule, column, violation predicate) for every single-row rule of a table."""

@@ -289,15 +289,14 @@ def merchant_value_concentration(tx: DataFrame, fractions: tuple[float, float] =
             "_k_large": F.ceil(F.col("active_merchants") * F.lit(large)).cast("bigint"),
         }
     )
-    top_small = top_k_sum(sized, "month", "value", "_k_small").withColumnRenamed("top_k_sum", "_top_small")
-    top_large = top_k_sum(sized, "month", "value", "_k_large").withColumnRenamed("top_k_sum", "_top_large")
-    joined = months.join(top_small, "month").join(top_large, "month")
+    tops = top_k_sum(sized, "month", "value", ["_k_small", "_k_large"])
+    joined = months.join(tops, "month")
     return joined.select(
         "month",
         F.col("active_merchants").cast("bigint").alias("active_merchants"),
         "total_value",
-        fraction("_top_small", "total_value").alias("top_1pct_share"),
-        fraction("_top_large", "total_value").alias("top_10pct_share"),
+        fraction("top__k_small", "total_value").alias("top_1pct_share"),
+        fraction("top__k_large", "total_value").alias("top_10pct_share"),
     ).orderBy("month")
 
 

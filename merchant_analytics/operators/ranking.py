@@ -83,17 +83,18 @@ def rank_descending(
     return ranked.unionByName(missing)
 
 
-def top_k_sum(df: DataFrame, group: str, value: str, k_col: str, ranges: int = 1024) -> DataFrame:
-    """Per group, the sum of its ``k`` largest ``value`` (``k`` given per group in ``k_col``).
+def top_k_sum(df: DataFrame, group: str, value: str, k_cols: list[str], ranges: int = 256) -> DataFrame:
+    """Per group, the sum of its ``k`` largest ``value``, for each ``k`` column in ``k_cols``.
 
     ``df`` has one row per item with ``group``, ``value`` (non-null) and the
-    group's ``k``.  The k-th largest value is found without ordering a whole
-    group in one task: the group's values are cut into ranges at approximate
-    quantiles, the range holding the k-th largest is found from per-range
-    counts (a table of at most ``ranges`` rows per group), and only that
-    range is ordered.  The sum is then the values strictly above that
-    threshold plus the threshold value for the remaining places, which is
-    exact also when values tie.  Returns ``group`` and ``top_k_sum``.
+    group's ``k`` values.  The k-th largest value is found without ordering a
+    whole group in one task: the group's values are cut into ranges at
+    approximate quantiles (shared by all ``k``), the range holding the k-th
+    largest is found from per-range counts (a table of at most ``ranges``
+    rows per group), and only that range is ordered.  The sum is then the
+    values strictly above that threshold plus the threshold value for the
+    remaining places, which is exact also when values tie.  Returns
+    ``group`` and one ``top_<k column>`` sum per ``k`` column.
     """
     probabilities = [i / ranges for i in range(1, ranges)]
     v = F.col(value).cast("double")
@@ -103,23 +104,41 @@ def top_k_sum(df: DataFrame, group: str, value: str, k_col: str, ranges: int = 1
     sizes = bucketed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     higher = Window.partitionBy(group).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_above", F.coalesce(F.sum("_cnt").over(higher), F.lit(0)))
-    ks = df.select(group, k_col).distinct()
-    target = (
-        sizes.join(ks, group)
-        .where((F.col("_above") < F.col(k_col)) & (F.col(k_col) <= F.col("_above") + F.col("_cnt")))
-        .select(group, "_b", (F.col(k_col) - F.col("_above")).alias("_place"))
-    )
-
-    in_range = bucketed.join(target, [group, "_b"])
-    order = Window.partitionBy(group).orderBy(F.col(value).desc())
-    threshold = (
-        in_range.withColumn("_rn", F.row_number().over(order))
+    ks = df.select(group, *k_cols).distinct()
+    order = Window.partitionBy(group, "_which").orderBy(F.col(value).desc())
+
+    # One (group, k column) target range each; the rows of those ranges are
+    # ordered together, tagged by which k they serve.
+    targets = None
+    for i, k in enumerate(k_cols):
+        target = (
+            sizes.join(ks.select(group, F.col(k).alias("_k")), group)
+            .where((F.col("_above") < F.col("_k")) & (F.col("_k") <= F.col("_above") + F.col("_cnt")))
+            .select(group, "_b", F.lit(i).alias("_which"), (F.col("_k") - F.col("_above")).alias("_place"))
+        )
+        targets = target if targets is None else targets.unionByName(target)
+    thresholds = (
+        bucketed.join(targets, [group, "_b"])
+        .withColumn("_rn", F.row_number().over(order))
         .where(F.col("_rn") == F.col("_place"))
-        .select(group, F.col(value).alias("_kth"))
+        .groupBy(group)
+        .pivot("_which", list(range(len(k_cols))))
+        .agg(F.first(value))
+    )
+    kth = {k: F.col(f"`{i}`") for i, k in enumerate(k_cols)}
+    with_kth = df.join(thresholds, group)
+    sums = with_kth.groupBy(group).agg(
+        *[F.sum(F.when(F.col(value) > kth[k], F.col(value))).alias(f"_sum_{k}") for k in k_cols],
+        *[F.count_if(F.col(value) > kth[k]).alias(f"_cnt_{k}") for k in k_cols],
+        *[F.first(kth[k]).alias(f"_kth_{k}") for k in k_cols],
+        *[F.first(k).alias(f"_k_{k}") for k in k_cols],
     )
-    above = df.join(threshold, group).groupBy(group, k_col, "_kth").agg(
-        F.sum(F.when(F.col(value) > F.col("_kth"), F.col(value))).alias("_sum_gt"),
-        F.count_if(F.col(value) > F.col("_kth")).alias("_cnt_gt"),
+    return sums.select(
+        group,
+        *[
+            (
+                F.coalesce(F.col(f"_sum_{k}"), F.lit(0)) + (F.col(f"_k_{k}") - F.col(f"_cnt_{k}")) * F.col(f"_kth_{k}")
+            ).alias(f"top_{k}")
+            for k in k_cols
+        ],
     )
-    total = F.coalesce(F.col("_sum_gt"), F.lit(0)) + (F.col(k_col) - F.col("_cnt_gt")) * F.col("_kth")
-    return above.select(group, total.alias("top_k_sum"))

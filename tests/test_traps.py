@@ -413,8 +413,9 @@ def test_top_k_sum_matches_brute_force_with_ties(spark):
         k = rng.randint(1, size)
         rows += [(g, D(v), k) for v in values]
     df = spark.createDataFrame(rows, "g int, v decimal(20,2), k bigint")
-    got = {r.g: r.top_k_sum for r in top_k_sum(df, "g", "v", "k", ranges=8).collect()}
+    df = df.withColumn("k2", F.greatest(F.lit(1), F.col("k") - 3))
+    got = {r.g: (r.top_k, r.top_k2) for r in top_k_sum(df, "g", "v", ["k", "k2"], ranges=8).collect()}
     for g in range(5):
         values = sorted((r[1] for r in rows if r[0] == g), reverse=True)
         k = next(r[2] for r in rows if r[0] == g)
-        assert got[g] == sum(values[:k])
+        assert got[g] == (sum(values[:k]), sum(values[: max(1, k - 3)]))

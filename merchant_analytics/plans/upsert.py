@@ -39,8 +39,8 @@ def rule_checks(merchant_known: Column, terminal_known: Column) -> list[tuple[st
     return checks
 
 
-def split_valid(feed: DataFrame, merchants: DataFrame, terminals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, quarantined rows with a ``broken_rules`` array)."""
+def split_valid_rows(feed: DataFrame, merchants: DataFrame, terminals: DataFrame) -> DataFrame:
+    """The feed's table columns plus ``broken_rules``, the names of the rules each row breaks (empty if none)."""
     rows = with_reference_flags(
         feed.select(*CLEAN_TRANSACTION_COLUMNS),
         [("merchant_id", merchants, "merchant_id"), ("terminal_id", terminals, "terminal_id")],
@@ -49,7 +49,12 @@ def split_valid(feed: DataFrame, merchants: DataFrame, terminals: DataFrame) ->
     broken = F.filter(
         F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]), lambda x: x.isNotNull()
     )
-    marked = rows.select(*CLEAN_TRANSACTION_COLUMNS, broken.alias("broken_rules"))
+    return rows.select(*CLEAN_TRANSACTION_COLUMNS, broken.alias("broken_rules"))
+
+
+def split_valid(feed: DataFrame, merchants: DataFrame, terminals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantined rows with a ``broken_rules`` array)."""
+    marked = split_valid_rows(feed, merchants, terminals)
     valid = marked.where(F.size("broken_rules") == 0).select(*CLEAN_TRANSACTION_COLUMNS)
     quarantined = marked.where(F.size("broken_rules") > 0)
     return valid, quarantined

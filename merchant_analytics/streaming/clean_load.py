@@ -15,9 +15,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchant_analytics.plans.upsert import CLEAN_SCHEMA, latest_per_id, split_valid
+from merchant_analytics.plans.upsert import CLEAN_SCHEMA, latest_per_id, split_valid_rows
 from merchant_analytics.streaming.feed import read_batches, read_feed, run_to_end, write_batch
 
 BATCHED_CLEAN = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
@@ -38,9 +39,15 @@ def start_clean_load(
     quarantine = os.path.join(target_dir, "quarantine")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, quarantined = split_valid(batch, merchants, terminals)
-        write_batch(latest_per_id(valid), changes, batch_id)
-        write_batch(quarantined, quarantine, batch_id)
+        # Two sinks read the same checked rows, so they are computed once per
+        # micro-batch (the batch's size is bounded by the trigger).
+        checked = split_valid_rows(batch, merchants, terminals).persist()
+        try:
+            valid = checked.where(F.size("broken_rules") == 0).drop("broken_rules")
+            write_batch(latest_per_id(valid), changes, batch_id)
+            write_batch(checked.where(F.size("broken_rules") > 0), quarantine, batch_id)
+        finally:
+            checked.unpersist()
 
     writer = read_feed(spark, feed_path, max_files_per_trigger).writeStream.foreachBatch(per_batch).option(
         "checkpointLocation", checkpoint_dir

@@ -14,6 +14,11 @@ The table is a Parquet folder partitioned by ``month``.  Three jobs keep it:
 
 A month is selected with a half-open range on the event timestamp, which
 Spark pushes down to the Parquet scan; ``trunc(ts) = month`` would not be.
+
+Every transaction is paired with every profile of its merchant, so a
+merchant holding profiles under two pricing models makes the key repeat and
+the jobs refuse.  To keep one row per merchant and month, pass the profiles
+in force instead, ``current_price_profiles(price_profiles)``.
 """
 
 from __future__ import annotations

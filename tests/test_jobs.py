@@ -265,3 +265,22 @@ def test_report_ingest_fails_on_a_bad_month_before_writing(spark):
     with pytest.raises(report_ingest.ReportMonthError):
         report_ingest.ingest_external_report(spark, report, "s", mapping_path, table)
     assert not os.path.exists(mapping_path) and not os.path.exists(table)
+
+
+def test_current_profiles_make_the_table_key_unique(spark, t):
+    from merchant_analytics.operators.profiles import current_price_profiles
+
+    tx = t.transactions.where(F.col("transaction_timestamp").isNotNull())
+    table = fresh("mmp")
+    written = profitability_jobs.materialize_profitability(spark, tx, current_price_profiles(t.price_profiles), table)
+    assert written.count() == written.select("merchant_id", "month").distinct().count()
+
+
+def test_command_line_lists_and_runs_a_report(spark, capsys):
+    from merchant_analytics.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "executive_dashboard" in capsys.readouterr().out.split()
+    out = fresh("dashboard")
+    assert main(["executive_dashboard", tables_dir("sf0.01"), out, "--format", "csv"]) == 0
+    assert spark.read.option("header", "true").csv(out).count() == 13

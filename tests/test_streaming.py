@@ -190,3 +190,21 @@ def test_monthly_totals_retract_a_reversed_transaction(spark):
     grow(feed, parts, 2)
     after = monthly_totals.stream_monthly_totals(spark, feed, target, ckpt).collect()
     assert [(r.transaction_count, r.total_transaction_value, r.total_fee) for r in after] == [(1, D("5.00"), D("0.04"))]
+
+
+def test_compacted_clean_table_reads_the_same(spark, feed_parts):
+    t, parts = feed_parts
+    feed = feed_folder(parts, 2)
+    out = tempfile.mkdtemp(prefix="ma-stream-out-")
+    target, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
+    clean_load.stream_clean_load(spark, feed, t.merchants, t.terminals, target, ckpt, max_files_per_trigger=1)
+    first = os.path.join(out, "snapshot-1")
+    upto = clean_load.compact_clean_table(spark, target, first)
+    assert multiset(clean_load.read_clean_table(spark, target, first)) == multiset(clean_load.read_clean_table(spark, target))
+    grow(feed, parts, 4)
+    result = clean_load.stream_clean_load(spark, feed, t.merchants, t.terminals, target, ckpt, max_files_per_trigger=1)
+    second = os.path.join(out, "snapshot-2")
+    assert clean_load.compact_clean_table(spark, target, second, first) > upto
+    expected = multiset(result)
+    assert multiset(clean_load.read_clean_table(spark, target, first)) == expected
+    assert multiset(clean_load.read_clean_table(spark, target, second)) == expected

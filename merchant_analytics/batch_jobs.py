@@ -46,17 +46,8 @@ def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into an empty clean table; returns the clean table."""
     t = Tables(spark, tables_dir)
-    root = work_dir(spark, "clean_transactions")
-    result = upsert.upsert_transactions(
-        spark,
-        t.transactions,
-        t.merchants,
-        t.terminals,
-        None,
-        os.path.join(root, "table"),
-        os.path.join(root, "quarantine"),
-    )
-    return result.target
+    table = work_dir(spark, "clean_transactions")
+    return upsert.upsert_transactions(spark, t.transactions, t.merchants, t.terminals, table).target
 
 
 def materialize_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Merging the raw transaction feed into a clean table keyed by ``transaction_id``.
+"""Merging the raw transaction feed into the clean table keyed by ``transaction_id``.
 
 The feed repeats rows and sends corrections (same id, later ``received_at``).
 The clean table holds, per id, the valid row that arrived last.  Invalid
 rows are kept apart in a quarantine with the names of the rules they break.
 
-"Latest per id" is a ``max`` over a struct led by ``received_at``: one hash
-aggregation with partial maxima per task, so an id repeated many times
-costs no more than any other, and the merge is idempotent (merging the same
-feed twice changes nothing, and a stored row is only replaced by a strictly
-later arrival).
+A merge validates the feed, reduces it to the latest valid arrival per id
+and appends that as one new batch of the clean table (see
+:mod:`merchant_analytics.plans.clean_table`): only the feed's rows are
+written, a stored row is replaced only by a later arrival, and merging the
+same feed again changes nothing.
 """
 
 from __future__ import annotations
@@ -18,15 +18,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql import types as T
-
 from merchant_analytics.functions.validation import DOMAINS
-from merchant_analytics.operators.common import with_reference_flags, with_totals
-from merchant_analytics.sources.files import read_parquet_or_empty
-from merchant_analytics.sources.schemas import CLEAN_TRANSACTION_COLUMNS, TRANSACTIONS_FEED
-
-CLEAN_SCHEMA = T.StructType([TRANSACTIONS_FEED[c] for c in CLEAN_TRANSACTION_COLUMNS])
-NON_KEY = [c for c in CLEAN_TRANSACTION_COLUMNS if c not in ("transaction_id", "received_at")]
+from merchant_analytics.operators.common import with_reference_flags
+from merchant_analytics.plans.clean_table import (
+    batch_folder,
+    changes_dir,
+    last_batch_id,
+    latest_per_id,
+    quarantine_dir,
+    read_clean_table,
+    write_batch,
+)
+from merchant_analytics.sources.schemas import CLEAN_TRANSACTION_COLUMNS
 
 
 def rule_checks(merchant_known: Column, terminal_known: Column) -> list[tuple[str, Column]]:
@@ -46,9 +49,7 @@ def split_valid_rows(feed: DataFrame, merchants: DataFrame, terminals: DataFrame
         [("merchant_id", merchants, "merchant_id"), ("terminal_id", terminals, "terminal_id")],
     )
     checks = rule_checks(F.col("_known_merchant_id"), F.col("_known_terminal_id"))
-    broken = F.filter(
-        F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]), lambda x: x.isNotNull()
-    )
+    broken = F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]), lambda x: x.isNotNull())
     return rows.select(*CLEAN_TRANSACTION_COLUMNS, broken.alias("broken_rules"))
 
 
@@ -60,25 +61,6 @@ def split_valid(feed: DataFrame, merchants: DataFrame, terminals: DataFrame) ->
     return valid, quarantined
 
 
-def _unpack(grouped: DataFrame) -> DataFrame:
-    return grouped.select("transaction_id", *[F.col(f"_r.{c}").alias(c) for c in CLEAN_TRANSACTION_COLUMNS[1:]])
-
-
-def latest_per_id(rows: DataFrame) -> DataFrame:
-    """Per transaction_id, the row with the greatest received_at."""
-    latest = rows.groupBy("transaction_id").agg(F.max(F.struct("received_at", *NON_KEY)).alias("_r"))
-    return _unpack(latest).select(*CLEAN_TRANSACTION_COLUMNS)
-
-
-def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Stored rows updated by incoming ones; a stored row survives ties and later arrivals."""
-    s = stored.select(*CLEAN_TRANSACTION_COLUMNS).withColumn("_src", F.lit(1))
-    i = incoming.select(*CLEAN_TRANSACTION_COLUMNS).withColumn("_src", F.lit(0))
-    both = s.unionByName(i)
-    pick = both.groupBy("transaction_id").agg(F.max(F.struct("received_at", "_src", *NON_KEY)).alias("_r"))
-    return _unpack(pick).select(*CLEAN_TRANSACTION_COLUMNS)
-
-
 @dataclass
 class UpsertResult:
     target: DataFrame
@@ -91,35 +73,39 @@ def upsert_transactions(
     feed: DataFrame,
     merchants: DataFrame,
     terminals: DataFrame,
-    stored_path: str | None,
-    output_path: str,
-    quarantine_path: str,
+    table_dir: str,
+    snapshot_path: str | None = None,
 ) -> UpsertResult:
-    """Merge ``feed`` into the clean table at ``stored_path`` and write the new table to ``output_path``.
+    """Merge ``feed`` into the clean table in ``table_dir`` (created when missing).
 
-    The new version goes to a new folder (a table is never overwritten while
-    it is read); quarantined rows are appended to ``quarantine_path``.
-    Counts of inserted, updated and quarantined rows are returned.
+    Returns the table after the merge, this merge's quarantined rows, and the
+    counts of inserted, updated and quarantined rows.  ``snapshot_path``
+    names the table's latest compaction, if any, so less history is read.
     """
-    stored = (
-        read_parquet_or_empty(spark, stored_path, CLEAN_SCHEMA)
-        if stored_path
-        else spark.createDataFrame([], CLEAN_SCHEMA)
-    )
     valid, quarantined = split_valid(feed, merchants, terminals)
     incoming = latest_per_id(valid)
-    merged = merge_latest(stored, incoming)
-    merged.write.mode("errorifexists").parquet(output_path)
-    quarantined.write.mode("append").parquet(quarantine_path)
-    target = spark.read.schema(CLEAN_SCHEMA).parquet(output_path)
-
-    before = stored.select("transaction_id", F.col("received_at").alias("_old"))
-    compared = target.join(before, "transaction_id", "left")
-    changes = compared.agg(
-        F.count_if(F.col("_old").isNull()).cast("bigint").alias("inserted"),
-        F.count_if(F.col("_old").isNotNull() & (F.col("received_at") > F.col("_old"))).cast("bigint").alias(
-            "updated"
-        ),
+    last = last_batch_id(spark, table_dir)
+    batch_id = 0 if last is None else last + 1
+
+    # Counts against the table before the merge; only the feed's ids are looked up.
+    before = read_clean_table(spark, table_dir, snapshot_path).select(
+        "transaction_id", F.col("received_at").alias("_old")
+    )
+    before = before.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
+    changes = (
+        incoming.join(before, "transaction_id", "left")
+        .agg(
+            F.count_if(F.col("_old").isNull()).alias("inserted"),
+            F.count_if(F.col("_old").isNotNull() & (F.col("received_at") > F.col("_old"))).alias("updated"),
+        )
+        .first()
+    )
+
+    write_batch(incoming, changes_dir(table_dir), batch_id)
+    write_batch(quarantined, quarantine_dir(table_dir), batch_id)
+    stored_quarantine = spark.read.parquet(batch_folder(quarantine_dir(table_dir), batch_id))
+    counts = spark.createDataFrame(
+        [(int(changes["inserted"]), int(changes["updated"]), stored_quarantine.count())],
+        "inserted bigint, updated bigint, quarantined bigint",
     )
-    counts = with_totals(changes, quarantined.agg(F.count(F.lit(1)).cast("bigint").alias("quarantined")))
-    return UpsertResult(target, quarantined, counts)
+    return UpsertResult(read_clean_table(spark, table_dir, snapshot_path), stored_quarantine, counts)

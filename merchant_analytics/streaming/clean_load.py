@@ -3,28 +3,28 @@
 Each micro-batch is validated against the merchants and terminals (static
 tables joined to the batch), invalid rows go to a quarantine sink with the
 names of the rules they break, and the valid rows are reduced to the latest
-arrival per id within the batch.  The clean table is merge-on-read: its
-current content is the latest arrival per id over all batch folders, which
+arrival per id within the batch.  The clean table has the layout of
+:mod:`merchant_analytics.plans.clean_table`: each micro-batch is one batch
+folder, and the table is the latest arrival per id over all of them, which
 is exactly the batch upsert of every row seen so far, however late a
-correction arrives.  Replaying a batch after a crash rewrites the same
-folder, so nothing is lost or doubled.  A compaction writes the merged
-table as of a batch to a snapshot folder; later reads combine the snapshot
-with only the newer batch folders.
+correction arrives.  Replaying a micro-batch after a crash rewrites the same
+folder, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from merchant_analytics.plans.upsert import CLEAN_SCHEMA, latest_per_id, split_valid_rows
-from merchant_analytics.streaming.feed import read_batches, read_feed, run_to_end, write_batch
 
-BATCHED_CLEAN = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-SNAPSHOT_SCHEMA = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("upto_batch", T.LongType())])
+from merchant_analytics.plans.clean_table import (
+    changes_dir,
+    latest_per_id,
+    quarantine_dir,
+    read_clean_table,
+    write_batch,
+)
+from merchant_analytics.plans.upsert import split_valid_rows
+from merchant_analytics.streaming.feed import read_feed, run_to_end
 
 
 def start_clean_load(
@@ -38,8 +38,8 @@ def start_clean_load(
     max_files_per_trigger: int | None = None,
 ):
     """Start the streaming load; returns the running query."""
-    changes = os.path.join(target_dir, "changes")
-    quarantine = os.path.join(target_dir, "quarantine")
+    changes = changes_dir(target_dir)
+    quarantine = quarantine_dir(target_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # Two sinks read the same checked rows, so they are computed once per
@@ -59,52 +59,8 @@ def start_clean_load(
     return writer.start()
 
 
-def _merged(spark: SparkSession, target_dir: str, snapshot_path: str | None, upto: int | None) -> DataFrame:
-    """Latest valid arrival per id over the snapshot (if any) and the batches after it, up to ``upto``."""
-    batches = read_batches(spark, os.path.join(target_dir, "changes"), BATCHED_CLEAN)
-    if upto is not None:
-        batches = batches.where(F.col("batch_id") <= F.lit(upto))
-    if snapshot_path is None:
-        return latest_per_id(batches.drop("batch_id"))
-    snapshot = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path)
-    done = snapshot.select("upto_batch").first()
-    if done is not None:
-        batches = batches.where(F.col("batch_id") > F.lit(done["upto_batch"]))
-    return latest_per_id(snapshot.drop("upto_batch").unionByName(batches.drop("batch_id")))
-
-
-def read_clean_table(spark: SparkSession, target_dir: str, snapshot_path: str | None = None) -> DataFrame:
-    """The clean table now: per id, the latest valid arrival over all batches.
-
-    With a snapshot written by :func:`compact_clean_table`, only the batch
-    folders after the snapshot are read (the ``batch_id`` partition filter
-    prunes the older ones), so reading stays proportional to the table plus
-    the recent batches.
-    """
-    return _merged(spark, target_dir, snapshot_path, None)
-
-
-def compact_clean_table(
-    spark: SparkSession, target_dir: str, new_snapshot_path: str, snapshot_path: str | None = None
-) -> int:
-    """Write the clean table as of the last finished batch to ``new_snapshot_path``; returns that batch id.
-
-    Pass the previous snapshot to build on it.  The stream may keep running:
-    batches finished later are simply read after the snapshot.  Nothing is
-    deleted; older batch folders stay and are skipped by reads that use the
-    new snapshot.
-    """
-    batches = read_batches(spark, os.path.join(target_dir, "changes"), BATCHED_CLEAN)
-    upto = batches.agg(F.max("batch_id").alias("m")).first()["m"]
-    if upto is None:
-        raise ValueError("the clean table has no batches to compact")
-    view = _merged(spark, target_dir, snapshot_path, int(upto))
-    view.withColumn("upto_batch", F.lit(int(upto)).cast("long")).write.mode("errorifexists").parquet(new_snapshot_path)
-    return int(upto)
-
-
 def read_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target_dir, "quarantine"))
+    return spark.read.parquet(quarantine_dir(target_dir))
 
 
 def stream_clean_load(

@@ -6,9 +6,10 @@ checkpoint which files were processed, so a restarted query continues
 exactly where it stopped.
 
 Sinks written from ``foreachBatch`` put each micro-batch in its own folder
-named by the batch id and overwrite that folder when the batch is replayed
-after a failure, so every sink is idempotent and the whole job is
-exactly-once together with the checkpoint.  Readers merge the batch folders.
+named by the batch id (``merchant_analytics.plans.clean_table.write_batch``)
+and overwrite that folder when the batch is replayed after a failure, so
+every sink is idempotent and the whole job is exactly-once together with
+the checkpoint.  Readers merge the batch folders.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from merchant_analytics.sources.files import read_parquet_or_empty
 from merchant_analytics.sources.schemas import TRANSACTIONS_FEED
 
 
@@ -37,20 +37,6 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={batch_id}")
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
-
-
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All micro-batch folders of a sink, with their ``batch_id``."""
-    return read_parquet_or_empty(spark, root, schema)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to process everything and stop; re-raise its failure."""
     query.awaitTermination()

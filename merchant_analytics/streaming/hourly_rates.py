@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from merchant_analytics.functions.columns import APPROVED, status_is
-from merchant_analytics.streaming.feed import read_batches, read_feed, run_to_end, write_batch
+from merchant_analytics.plans.clean_table import read_batches, write_batch
+from merchant_analytics.streaming.feed import read_feed, run_to_end
 
 UPDATE_SCHEMA = T.StructType(
     [

@@ -91,40 +91,67 @@ def test_load_counts_first_row_of_a_repeated_key_as_valid(spark):
 
 
 def test_upsert_keeps_latest_valid_arrival_and_is_idempotent(spark, t):
-    out1, out2, q = fresh("clean1"), fresh("clean2"), fresh("quarantine")
-    first = upsert.upsert_transactions(spark, t.transactions, t.merchants, t.terminals, None, out1, q)
-    target = first.target
-    assert target.count() == target.select("transaction_id").distinct().count()
+    table = fresh("clean")
+    first = upsert.upsert_transactions(spark, t.transactions, t.merchants, t.terminals, table)
+    target = multiset(first.target)
+    assert first.target.count() == first.target.select("transaction_id").distinct().count()
     counts = first.counts.first()
-    assert counts.inserted == target.count() and counts.updated == 0 and counts.quarantined > 0
+    assert counts.inserted == first.target.count() and counts.updated == 0 and counts.quarantined > 0
     rules = first.quarantine.select(F.explode("broken_rules").alias("r")).distinct().collect()
     assert all(":" in r.r for r in rules)
-    again = upsert.upsert_transactions(spark, t.transactions, t.merchants, t.terminals, out1, out2, fresh("q2"))
-    assert multiset(again.target) == multiset(target)
-    assert again.counts.first().updated == 0
+    again = upsert.upsert_transactions(spark, t.transactions, t.merchants, t.terminals, table)
+    assert multiset(again.target) == target
+    assert (again.counts.first().inserted, again.counts.first().updated) == (0, 0)
     # Brute force: latest valid row per id.
     valid, _ = upsert.split_valid(t.transactions, t.merchants, t.terminals)
     best = {}
     for r in valid.collect():
         if r.transaction_id not in best or r.received_at > best[r.transaction_id].received_at:
             best[r.transaction_id] = r
-    assert multiset(target) == Counter(tuple(r) for r in best.values())
+    assert target == Counter(tuple(r) for r in best.values())
 
 
 def test_upsert_replaces_only_on_a_later_arrival(spark, t):
-    base = t.transactions.limit(1).collect()[0].asDict()
-    m = t.merchants.where(F.col("merchant_id") == base["merchant_id"]).count()
-    assert m == 1 or base["merchant_id"] is None
+    known = t.transactions.join(t.merchants.select("merchant_id"), "merchant_id", "left_semi").join(
+        t.terminals.select("terminal_id"), "terminal_id", "left_semi"
+    )
+    base = (
+        known.where(F.col("transaction_status") == "Approved")
+        .where(F.col("transaction_amount").isNotNull() & F.col("fee_amount").isNotNull())
+        .where(F.col("transaction_timestamp").isNotNull() & F.col("payment_method").isin("Visa", "Amex"))
+        .where(F.col("transaction_channel").isin("InPerson", "MOTO"))
+        .limit(1)
+        .collect()[0]
+        .asDict()
+    )
     later = dict(base, received_at=base["received_at"] + dt.timedelta(days=2), transaction_status="Declined")
-    feed1 = spark.createDataFrame([base], TRANSACTIONS_FEED)
-    feed2 = spark.createDataFrame([later, base], TRANSACTIONS_FEED)
-    a, b = fresh("a"), fresh("b")
-    upsert.upsert_transactions(spark, feed1, t.merchants, t.terminals, None, a, fresh("q"))
-    result = upsert.upsert_transactions(spark, feed2, t.merchants, t.terminals, a, b, fresh("q"))
-    row = result.target.first()
-    if base["transaction_status"] in ("Approved", "Declined", "Refunded") and result.target.count():
-        assert row.transaction_status == "Declined"
-        assert result.counts.first().updated == 1
+    earlier = dict(base, received_at=base["received_at"] - dt.timedelta(days=2), transaction_status="Refunded")
+    table = fresh("clean")
+    upsert.upsert_transactions(spark, spark.createDataFrame([base], TRANSACTIONS_FEED), t.merchants, t.terminals, table)
+    result = upsert.upsert_transactions(
+        spark, spark.createDataFrame([later], TRANSACTIONS_FEED), t.merchants, t.terminals, table
+    )
+    assert result.target.first().transaction_status == "Declined"
+    assert result.counts.first().updated == 1
+    stale = upsert.upsert_transactions(
+        spark, spark.createDataFrame([earlier], TRANSACTIONS_FEED), t.merchants, t.terminals, table
+    )
+    assert stale.target.first().transaction_status == "Declined"
+    assert (stale.counts.first().inserted, stale.counts.first().updated) == (0, 0)
+
+
+def test_compacted_upsert_table_reads_the_same(spark, t):
+    from merchant_analytics.plans import clean_table
+
+    table = fresh("clean")
+    halves = t.transactions.randomSplit([0.5, 0.5], seed=4)
+    upsert.upsert_transactions(spark, halves[0], t.merchants, t.terminals, table)
+    snapshot = fresh("snapshot")
+    assert clean_table.compact_clean_table(spark, table, snapshot) == 0
+    merged = upsert.upsert_transactions(spark, halves[1], t.merchants, t.terminals, table, snapshot)
+    whole = upsert.upsert_transactions(spark, t.transactions, t.merchants, t.terminals, fresh("clean"))
+    assert multiset(merged.target) == multiset(whole.target)
+    assert multiset(clean_table.read_clean_table(spark, table)) == multiset(whole.target)
 
 
 def test_materialize_refuses_repeated_keys_and_writes_nothing(spark, t):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from merchant_analytics.functions.columns import month_start
-from merchant_analytics.plans import upsert
+from merchant_analytics.plans import clean_table, upsert
 from merchant_analytics.streaming import clean_load, hourly_rates, monthly_totals
 from merchant_analytics.sources.schemas import TRANSACTIONS_FEED
 from merchant_analytics.sources.tables import Tables
@@ -72,7 +72,7 @@ def test_clean_load_survives_restart_and_equals_batch_upsert(spark, feed_parts):
     grow(feed, parts, 4)
     result = clean_load.stream_clean_load(spark, feed, t.merchants, t.terminals, target, ckpt, max_files_per_trigger=1)
     valid, quarantined = upsert.split_valid(t.transactions, t.merchants, t.terminals)
-    assert multiset(result) == multiset(upsert.latest_per_id(valid))
+    assert multiset(result) == multiset(clean_table.latest_per_id(valid))
     assert clean_load.read_quarantine(spark, target).count() == quarantined.count()
 
 
@@ -90,7 +90,7 @@ def test_replayed_batch_does_not_double(spark, feed_parts):
             os.remove(path)
     result = clean_load.stream_clean_load(spark, feed, t.merchants, t.terminals, target, ckpt, max_files_per_trigger=2)
     valid, quarantined = upsert.split_valid(t.transactions, t.merchants, t.terminals)
-    assert multiset(result) == multiset(upsert.latest_per_id(valid))
+    assert multiset(result) == multiset(clean_table.latest_per_id(valid))
     assert clean_load.read_quarantine(spark, target).count() == quarantined.count()
 
 
@@ -199,12 +199,12 @@ def test_compacted_clean_table_reads_the_same(spark, feed_parts):
     target, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
     clean_load.stream_clean_load(spark, feed, t.merchants, t.terminals, target, ckpt, max_files_per_trigger=1)
     first = os.path.join(out, "snapshot-1")
-    upto = clean_load.compact_clean_table(spark, target, first)
-    assert multiset(clean_load.read_clean_table(spark, target, first)) == multiset(clean_load.read_clean_table(spark, target))
+    upto = clean_table.compact_clean_table(spark, target, first)
+    assert multiset(clean_table.read_clean_table(spark, target, first)) == multiset(clean_table.read_clean_table(spark, target))
     grow(feed, parts, 4)
     result = clean_load.stream_clean_load(spark, feed, t.merchants, t.terminals, target, ckpt, max_files_per_trigger=1)
     second = os.path.join(out, "snapshot-2")
-    assert clean_load.compact_clean_table(spark, target, second, first) > upto
+    assert clean_table.compact_clean_table(spark, target, second, first) > upto
     expected = multiset(result)
-    assert multiset(clean_load.read_clean_table(spark, target, first)) == expected
-    assert multiset(clean_load.read_clean_table(spark, target, second)) == expected
+    assert multiset(clean_table.read_clean_table(spark, target, first)) == expected
+    assert multiset(clean_table.read_clean_table(spark, target, second)) == expected

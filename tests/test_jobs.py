@@ -78,6 +78,7 @@ def test_load_defaults_absent_status_to_active(spark):
 
 
 def test_load_counts_first_row_of_a_repeated_key_as_valid(spark):
+    # Made-up merchant rows: a repeated id, a dirty model and a malformed id without a name.
     rows = [
         ("11111111-1111-4111-8111-111111111111", "A", "SFR", "Gold", dt.date(2021, 1, 1), "Active"),
         ("11111111-1111-4111-8111-111111111111", "A", "SFR", "Gold", dt.date(2021, 1, 1), "Active"),

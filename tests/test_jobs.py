@@ -85,8 +85,11 @@ def test_load_counts_first_row_of_a_repeated_key_as_valid(spark):
         ("22222222-2222-4222-8222-222222222222", "B", "sfr", "Gold", dt.date(2021, 1, 1), "Active"),
         ("not-a-uuid", None, "SFR", "Gold", dt.date(2021, 1, 1), "Active"),
     ]
-    batch = spark.createDataFrame(rows, MERCHANTS.simpleString().replace("struct<", "").rstrip(">").replace(":", " ")
-                                  .replace("industry string,city string,state string,", ""))
+    batch = spark.createDataFrame(
+        rows,
+        "merchant_id string, merchant_name string, pricing_model string, merchant_tier string, "
+        "start_date date, status string",
+    )
     summary = loads.load_merchants(spark, batch, fresh("merchants")).summary.first()
     assert (summary.rows_received, summary.rows_violating, summary.rows_loaded) == (4, 3, 0)
 

@@ -208,3 +208,15 @@ def test_compacted_clean_table_reads_the_same(spark, feed_parts):
     expected = multiset(result)
     assert multiset(clean_table.read_clean_table(spark, target, first)) == expected
     assert multiset(clean_table.read_clean_table(spark, target, second)) == expected
+
+
+def test_streams_over_an_empty_feed_return_empty_results(spark, feed_parts):
+    t, _ = feed_parts
+    feed = tempfile.mkdtemp(prefix="ma-stream-empty-")
+    out = tempfile.mkdtemp(prefix="ma-stream-out-")
+    clean = clean_load.stream_clean_load(
+        spark, feed, t.merchants, t.terminals, os.path.join(out, "a"), os.path.join(out, "ca")
+    )
+    totals = monthly_totals.stream_monthly_totals(spark, feed, os.path.join(out, "b"), os.path.join(out, "cb"))
+    hourly = hourly_rates.stream_hourly_rates(spark, feed, os.path.join(out, "c"), os.path.join(out, "cc"))
+    assert clean.count() == totals.count() == hourly.count() == 0

@@ -419,3 +419,23 @@ def test_top_k_sum_matches_brute_force_with_ties(spark):
         values = sorted((r[1] for r in rows if r[0] == g), reverse=True)
         k = next(r[2] for r in rows if r[0] == g)
         assert got[g] == (sum(values[:k]), sum(values[: max(1, k - 3)]))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda tx, m: merchants.merchant_rank(tx, m),
+        lambda tx, m: merchants.merchant_scorecard(tx, m),
+        lambda tx, m: merchants.merchant_value_concentration(tx),
+        lambda tx, m: trends.monthly_retention_cohorts(tx),
+        lambda tx, m: trends.merchant_churn(tx),
+        lambda tx, m: trends.volume_anomalies(tx),
+        lambda tx, m: kpis.executive_dashboard(tx),
+        lambda tx, m: overview.latest_transactions(tx),
+    ],
+)
+def test_reports_accept_empty_input(spark, report):
+    tx = tx_rows(spark, [])
+    m = merchant_rows(spark, [(M1, "one", "Gold", "SFR", None)])
+    out = report(tx, m).collect()
+    assert all(r is not None for r in out)

@@ -98,15 +98,25 @@ def orphan_rows(
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
 
 
+def _references_of(table: str) -> list[tuple[str, str, str]]:
+    return [(col, parent, pcol) for c, col, parent, pcol in FOREIGN_KEYS if c == table]
+
+
+def _reference_parts(tables: dict[str, DataFrame], table: str, counted: DataFrame) -> list[DataFrame]:
+    parts = []
+    for column, parent, parent_column in _references_of(table):
+        orphans = orphan_rows(tables[table], column, tables[parent], parent_column, counted)
+        parts.append(_labelled(orphans, table, "foreign_key", column))
+    return parts
+
+
 def foreign_key_counts(tables: dict[str, DataFrame]) -> list[DataFrame]:
     """Orphan counts of every reference, one grouped pass per child table."""
     parts = []
     for child in dict.fromkeys(c for c, _, _, _ in FOREIGN_KEYS):
-        refs = [(col, parent, pcol) for c, col, parent, pcol in FOREIGN_KEYS if c == child]
-        counted = tables[child].groupBy(*[col for col, _, _ in refs]).agg(F.count(F.lit(1)).alias("_n"))
-        for column, parent, parent_column in refs:
-            counts = orphan_rows(tables[child], column, tables[parent], parent_column, counted)
-            parts.append(_labelled(counts, child, "foreign_key", column))
+        columns = [col for col, _, _ in _references_of(child)]
+        counted = tables[child].groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+        parts.extend(_reference_parts(tables, child, counted))
     return parts
 
 
@@ -128,10 +138,23 @@ def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table in ["merchants", "terminals", "price_profiles", "transactions"]:
         df = tables[table]
-        parts.append(column_rule_counts(df, table))
+        rules = column_rules(table)
+        columns = [col for col, _, _ in _references_of(table)]
+        if columns:
+            # One grouped pass per table: rule counts per combination of its
+            # reference columns feed both the rule totals and the orphan counts.
+            counted = df.groupBy(*columns).agg(
+                F.count(F.lit(1)).alias("_n"), *[F.count_if(pred).alias(f"{rule}:{c}") for rule, c, pred in rules]
+            )
+            totals = counted.agg(
+                *[F.coalesce(F.sum(F.col(f"`{rule}:{c}`")), F.lit(0)).alias(f"{rule}:{c}") for rule, c, _ in rules]
+            )
+            parts.append(_report_rows(totals, table, [(rule, c) for rule, c, _ in rules]))
+            parts.extend(_reference_parts(tables, table, counted))
+        else:
+            parts.append(column_rule_counts(df, table))
         key = PRIMARY_KEYS[table]
         parts.append(_labelled(duplicate_key_rows(df, key), table, "primary_key", key))
-    parts.extend(foreign_key_counts(tables))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

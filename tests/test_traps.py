@@ -439,3 +439,12 @@ def test_reports_accept_empty_input(spark, report):
     m = merchant_rows(spark, [(M1, "one", "Gold", "SFR", None)])
     out = report(tx, m).collect()
     assert all(r is not None for r in out)
+
+
+def test_quality_report_on_empty_tables_counts_zero(spark):
+    from merchant_analytics.operators.quality import data_quality_report
+    from merchant_analytics.sources.schemas import TABLE_SCHEMAS
+
+    tables = {t: spark.createDataFrame([], TABLE_SCHEMAS[t]) for t in ["merchants", "terminals", "price_profiles", "transactions"]}
+    rows = data_quality_report(tables).collect()
+    assert rows and all(r.violations == 0 for r in rows)

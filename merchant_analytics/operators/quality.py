@@ -1,12 +1,12 @@
 """Data-quality checks: the table constraints, counted instead of enforced.
 
 Parquet tables do not enforce ``NOT NULL``, keys, references or value lists,
-so each rule is counted as data.  All single-column rules of a table are
-counted in one pass (one ``count_if`` per rule in a single aggregation);
-key rules need one grouping per key; reference rules first count the child
-rows per combination of its reference columns, in one pass per table
-(partial aggregation absorbs a hot key), and then anti-join the distinct
-keys to the parent.
+so each rule is counted as data.  A table with references is read once for
+its single-column rules and its references together: rows are counted per
+combination of the reference columns (partial aggregation absorbs a hot
+key), with one ``count_if`` per rule, and those few rows give both the rule
+totals and, anti-joined to the parents' keys, the orphan counts.  Key rules
+need one grouping per key.
 """
 
 from __future__ import annotations

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchant_analytics.operators.anonymize import clean_report, pseudonym_mapping, pseudonymize
+from merchant_analytics.operators.anonymize import clean_report, normalize_report, pseudonym_mapping, pseudonymize
 from merchant_analytics.session import checkpoint_root
-from merchant_analytics.sources.files import append_parquet, read_parquet_or_empty
+from merchant_analytics.sources.files import CSV_OPTIONS, append_parquet, read_parquet_or_empty
 
 
 class ReportMonthError(ValueError):
@@ -62,3 +62,20 @@ def ingest_external_report(
     cleaned = clean_report(pseudonymize(report, mapping), month_format)
     append_parquet(cleaned, table_path)
     return cleaned
+
+
+def ingest_report_file(
+    spark: SparkSession,
+    csv_path: str,
+    salt: str,
+    mapping_path: str,
+    table_path: str,
+    month_format: str = "yyyy-MM-dd",
+) -> DataFrame:
+    """The whole monthly job from the file as received: read the CSV, rename its headers, then ingest.
+
+    Every field is read as text (no type guessing), so leading zeros in ids
+    and codes survive.
+    """
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(csv_path)
+    return ingest_external_report(spark, normalize_report(raw), salt, mapping_path, table_path, month_format)

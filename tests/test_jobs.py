@@ -315,3 +315,23 @@ def test_command_line_lists_and_runs_a_report(spark, capsys):
     out = fresh("dashboard")
     assert main(["executive_dashboard", tables_dir("sf0.01"), out, "--format", "csv"]) == 0
     assert spark.read.option("header", "true").csv(out).count() == 13
+
+
+def test_report_file_with_received_headers_is_ingested(spark):
+    from merchant_analytics.operators.anonymize import REPORT_HEADERS
+
+    # A made-up report file with the headers as a sender would write them.
+    rows = [
+        ("0012345678", "Corner Deli", "$1,234.50", "($2.10)", "$20.00", "1,024", " $12.06 ", "0742", "Vets", "2025-03-01"),
+        ("0012345678", "Corner Deli", "-", "n/a", "$5.00", "7", None, "0742", "Vets", "2025-04-01"),
+    ]
+    folder = fresh("report-csv")
+    spark.createDataFrame(rows, ", ".join(f"`{h}` string" for h in REPORT_HEADERS)).coalesce(1).write.option(
+        "header", "true"
+    ).csv(folder)
+    out = report_ingest.ingest_report_file(spark, folder, "s", fresh("mapping"), fresh("external"))
+    got = sorted(out.collect(), key=lambda r: r.month)
+    assert [r.value_of_transactions for r in got] == [D("1234.5"), None]
+    assert [r.msf_margin for r in got] == [D("-2.1"), None]
+    assert [r.number_of_transactions for r in got] == [1024, 7]
+    assert got[0].mcc == "0742" and got[0].mid.startswith("MI") and got[0].mid == got[1].mid

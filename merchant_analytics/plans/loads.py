@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from merchant_analytics.functions.validation import DOMAINS, bad_uuid, outside_domain, too_long
 from merchant_analytics.operators.common import with_reference_flags
+from merchant_analytics.plans.exports import write_staged_transactions
 from merchant_analytics.sources.files import append_parquet, read_parquet_or_empty
 from merchant_analytics.sources.schemas import MERCHANTS, TERMINALS, TRANSACTIONS
 
@@ -195,3 +196,20 @@ def load_transactions(
     return load_batch(
         spark, batch, TRANSACTION_SPEC, table_path, {"merchants": merchants, "terminals": terminals}
     )
+
+
+def stage_and_load_transactions(
+    spark: SparkSession,
+    raw_feed: DataFrame,
+    terminals: DataFrame,
+    merchants: DataFrame,
+    staged_csv_path: str,
+    table_path: str,
+) -> LoadResult:
+    """The feed's whole way in: resolve owners and price fees, publish the staged CSV, then load it.
+
+    The load reads the published file back, so what lands in the table is
+    exactly what was published.
+    """
+    staged = write_staged_transactions(spark, raw_feed, terminals, merchants, staged_csv_path)
+    return load_transactions(spark, staged, table_path, merchants, terminals)

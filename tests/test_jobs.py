@@ -335,3 +335,26 @@ def test_report_file_with_received_headers_is_ingested(spark):
     assert [r.msf_margin for r in got] == [D("-2.1"), None]
     assert [r.number_of_transactions for r in got] == [1024, 7]
     assert got[0].mcc == "0742" and got[0].mid.startswith("MI") and got[0].mid == got[1].mid
+
+
+def test_stage_and_load_lands_the_published_rows(spark, t):
+    clean_feed = (
+        t.transactions.join(t.terminals.select("terminal_id"), "terminal_id", "left_semi")
+        .where(F.col("transaction_status").isin("Approved", "Declined", "Refunded"))
+        .where(F.col("payment_method").isin("Visa", "Mastercard", "Amex", "EFTPOS"))
+        .where(F.col("transaction_channel").isin("InPerson", "MOTO"))
+        .where(F.col("transaction_timestamp").isNotNull() & F.col("transaction_amount").isNotNull())
+        .dropDuplicates(["transaction_id"])
+    )
+    owners_known = clean_feed.join(
+        t.terminals.join(t.merchants.select("merchant_id"), "merchant_id", "left_semi").select("terminal_id"),
+        "terminal_id",
+        "left_semi",
+    )
+    table = fresh("transactions")
+    result = loads.stage_and_load_transactions(spark, owners_known, t.terminals, t.merchants, fresh("staged"), table)
+    summary = result.summary.first()
+    n = owners_known.count()
+    assert tuple(summary) == (0, n, 0, n, n)
+    stored = spark.read.parquet(table)
+    assert stored.columns == loads.TRANSACTIONS.fieldNames()

@@ -4,8 +4,9 @@ A transaction counts once, by its latest arrival, and only if that arrival is
 Approved, so a correction can move a transaction out of a total (a reversal)
 or change its amount.  The totals are kept incrementally, without Python:
 
-* a streaming aggregation keeps, per ``transaction_id``, the list of its
-  arrivals, each tagged with the time of the micro-batch that brought it
+* copies of a row are dropped, and a streaming aggregation keeps, per
+  ``transaction_id``, the list of its distinct arrivals (usually one to
+  three), each tagged with the time of the micro-batch that brought it
   (``current_timestamp()`` is the batch time in a stream, and it is restored
   with the batch when a batch is replayed);
 * in update mode each micro-batch emits the lists of the ids it touched;
@@ -93,7 +94,13 @@ def start_monthly_totals(
 ):
     # The batch time is projected first: an aggregate may only take
     # deterministic arguments, and a column reference is one.
-    feed = read_feed(spark, feed_path, max_files_per_trigger).withColumn("_seen", F.current_timestamp())
+    # Copies (equal in id and arrival time) are dropped first, so the list kept
+    # per id has one entry per distinct arrival however often a row is resent.
+    feed = (
+        read_feed(spark, feed_path, max_files_per_trigger)
+        .dropDuplicates(["transaction_id", "received_at"])
+        .withColumn("_seen", F.current_timestamp())
+    )
     arrival = F.struct(
         F.col("received_at").alias("received_at"),
         F.col("_seen").alias("seen"),

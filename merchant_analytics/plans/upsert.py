@@ -83,25 +83,29 @@ def upsert_transactions(
     names the table's latest compaction, if any, so less history is read.
     """
     valid, quarantined = split_valid(feed, merchants, terminals)
-    incoming = latest_per_id(valid)
-    last = last_batch_id(spark, table_dir)
-    batch_id = 0 if last is None else last + 1
-
-    # Counts against the table before the merge; only the feed's ids are looked up.
-    before = read_clean_table(spark, table_dir, snapshot_path).select(
-        "transaction_id", F.col("received_at").alias("_old")
-    )
-    before = before.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
-    changes = (
-        incoming.join(before, "transaction_id", "left")
-        .agg(
-            F.count_if(F.col("_old").isNull()).alias("inserted"),
-            F.count_if(F.col("_old").isNotNull() & (F.col("received_at") > F.col("_old"))).alias("updated"),
+    # Used twice (the counts and the write), so computed once; its size is the
+    # feed's, spilling to disk when needed.
+    incoming = latest_per_id(valid).persist()
+    try:
+        last = last_batch_id(spark, table_dir)
+        batch_id = 0 if last is None else last + 1
+
+        # Counts against the table before the merge; only the feed's ids are looked up.
+        before = read_clean_table(spark, table_dir, snapshot_path).select(
+            "transaction_id", F.col("received_at").alias("_old")
         )
-        .first()
-    )
-
-    write_batch(incoming, changes_dir(table_dir), batch_id)
+        before = before.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
+        changes = (
+            incoming.join(before, "transaction_id", "left")
+            .agg(
+                F.count_if(F.col("_old").isNull()).alias("inserted"),
+                F.count_if(F.col("_old").isNotNull() & (F.col("received_at") > F.col("_old"))).alias("updated"),
+            )
+            .first()
+        )
+        write_batch(incoming, changes_dir(table_dir), batch_id)
+    finally:
+        incoming.unpersist()
     write_batch(quarantined, quarantine_dir(table_dir), batch_id)
     stored_quarantine = spark.read.parquet(batch_folder(quarantine_dir(table_dir), batch_id))
     counts = spark.createDataFrame(

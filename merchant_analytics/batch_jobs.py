@@ -12,9 +12,11 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchant_analytics.plans import exports, loads, profitability_jobs, report_ingest, upsert
 from merchant_analytics.session import work_dir
+from merchant_analytics.sources.schemas import MERCHANT_MONTHLY_PROFITABILITY
 from merchant_analytics.sources.tables import Tables
 
 SALT_SETTING = "spark.merchant_analytics.pseudonym_salt"
@@ -70,10 +72,18 @@ def refresh_profitability_month(spark: SparkSession, tables_dir: str, as_of: dt.
 def backfill_profitability(
     spark: SparkSession,
     tables_dir: str,
-    first_month: dt.date = dt.date(2025, 1, 1),
-    last_month: dt.date = dt.date(2025, 12, 1),
+    first_month: dt.date | None = None,
+    last_month: dt.date | None = None,
 ) -> DataFrame:
+    """Rebuild the profitability table month by month; by default over every month with transactions."""
     t = Tables(spark, tables_dir)
+    if first_month is None or last_month is None:
+        event_day = F.col("transaction_timestamp").cast("date")
+        span = t.transactions.agg(F.min(event_day).alias("lo"), F.max(event_day).alias("hi")).first()
+        if span["lo"] is None:
+            return spark.createDataFrame([], MERCHANT_MONTHLY_PROFITABILITY)
+        first_month = first_month or span["lo"].replace(day=1)
+        last_month = last_month or span["hi"].replace(day=1)
     table = work_dir(spark, "merchant_monthly_profitability")
     return profitability_jobs.backfill_profitability(
         spark, t.transactions, t.price_profiles, table, first_month, last_month

@@ -31,7 +31,7 @@ def _features(tx: DataFrame) -> DataFrame:
     """Cell keys with a fixed, small range of values, so the rate table has a proven size bound.
 
     Text outside the known value lists falls into one ``other`` value and the
-    amount band is clamped, so the table holds at most 5 x 3 x 44 rows.
+    amount band is clamped to -2..40, so the table holds at most 5 x 3 x 43 rows.
     """
     band = F.when(F.col(AMOUNT) > 0, F.floor(F.log2(F.col(AMOUNT).cast("double")))).otherwise(F.lit(-1))
     band = F.least(F.greatest(F.coalesce(band, F.lit(-2)), F.lit(-2)), F.lit(MAX_BAND))

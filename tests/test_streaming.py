@@ -220,3 +220,18 @@ def test_streams_over_an_empty_feed_return_empty_results(spark, feed_parts):
     totals = monthly_totals.stream_monthly_totals(spark, feed, os.path.join(out, "b"), os.path.join(out, "cb"))
     hourly = hourly_rates.stream_hourly_rates(spark, feed, os.path.join(out, "c"), os.path.join(out, "cc"))
     assert clean.count() == totals.count() == hourly.count() == 0
+
+
+def test_hourly_rates_replayed_batch_does_not_double(spark, feed_parts):
+    t, parts = feed_parts
+    feed = feed_folder(parts, 4)
+    out = tempfile.mkdtemp(prefix="ma-stream-out-")
+    target, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
+    first = multiset(hourly_rates.stream_hourly_rates(spark, feed, target, ckpt, max_files_per_trigger=1))
+    commits = sorted(int(n) for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit())
+    for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+        path = os.path.join(ckpt, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    again = hourly_rates.stream_hourly_rates(spark, feed, target, ckpt, max_files_per_trigger=1)
+    assert multiset(again) == first

@@ -448,3 +448,26 @@ def test_quality_report_on_empty_tables_counts_zero(spark):
     tables = {t: spark.createDataFrame([], TABLE_SCHEMAS[t]) for t in ["merchants", "terminals", "price_profiles", "transactions"]}
     rows = data_quality_report(tables).collect()
     assert rows and all(r.violations == 0 for r in rows)
+
+
+def test_reference_flags_handle_nulls_and_unknown_pairs(spark):
+    from merchant_analytics.operators.common import with_reference_flags
+
+    rows = spark.createDataFrame(
+        [("a", "m1", "t1"), ("b", "m1", "t9"), ("c", None, "t1"), ("d", "m9", None), ("e", "m1", "t1")],
+        "id string, merchant_id string, terminal_id string",
+    )
+    parent_m = spark.createDataFrame([("m1",)], "merchant_id string")
+    parent_t = spark.createDataFrame([("t1",)], "terminal_id string")
+    flagged = with_reference_flags(
+        rows, [("merchant_id", parent_m, "merchant_id"), ("terminal_id", parent_t, "terminal_id")]
+    )
+    got = {r.id: (r._known_merchant_id, r._known_terminal_id) for r in flagged.collect()}
+    assert got == {
+        "a": (True, True),
+        "b": (True, False),
+        "c": (False, True),
+        "d": (False, False),
+        "e": (True, True),
+    }
+    assert flagged.count() == rows.count()

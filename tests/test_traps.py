@@ -471,3 +471,14 @@ def test_reference_flags_handle_nulls_and_unknown_pairs(spark):
         "e": (True, True),
     }
     assert flagged.count() == rows.count()
+
+
+def test_global_totals_attach_to_every_row(spark):
+    from merchant_analytics.operators.common import with_totals
+
+    df = spark.createDataFrame([(1, D("2.50")), (2, D("7.50")), (3, None)], "k int, v decimal(10,2)")
+    totals = df.agg(F.sum("v").alias("total"), F.count("v").alias("n"))
+    rows = with_totals(df, totals).orderBy("k").collect()
+    assert [(r.k, r.total, r.n) for r in rows] == [(1, D("10.00"), 2), (2, D("10.00"), 2), (3, D("10.00"), 2)]
+    empty = df.where(F.lit(False))
+    assert with_totals(empty, empty.agg(F.count(F.lit(1)).alias("n"))).count() == 0

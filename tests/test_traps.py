@@ -482,3 +482,13 @@ def test_global_totals_attach_to_every_row(spark):
     assert [(r.k, r.total, r.n) for r in rows] == [(1, D("10.00"), 2), (2, D("10.00"), 2), (3, D("10.00"), 2)]
     empty = df.where(F.lit(False))
     assert with_totals(empty, empty.agg(F.count(F.lit(1)).alias("n"))).count() == 0
+
+
+def test_report_months_parse_with_another_format(spark):
+    from merchant_analytics.operators.anonymize import REPORT_HEADERS, clean_report
+
+    # A made-up report row whose month is written day first.
+    values = ["0000000001", "Shop", "$1.00", "$0.10", "$0.20", "3", "$0.33", "5411", "Food", "01/03/2025"]
+    report = spark.createDataFrame([tuple(values)], ", ".join(f"{c} string" for c in REPORT_HEADERS.values()))
+    row = clean_report(report, "dd/MM/yyyy").first()
+    assert row.month == dt.datetime(2025, 3, 1)

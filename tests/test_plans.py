@@ -52,3 +52,11 @@ def test_month_refresh_filter_reaches_the_scan(spark):
 def test_count_reads_no_payload_columns(spark):
     plan = plan_of(reports.total_fees(spark, tables_dir("sf0.01")))
     assert "ReadSchema: struct<fee_amount:decimal(10,2)>" in plan
+
+
+def test_scan_table_reads_only_the_chosen_columns(spark):
+    from merchant_analytics.sources.tables import scan_table
+
+    df = scan_table(spark, tables_dir("sf0.01"), "merchants", ["merchant_id", "merchant_tier"])
+    assert df.columns == ["merchant_id", "merchant_tier"]
+    assert "ReadSchema: struct<merchant_id:string,merchant_tier:string>" in plan_of(df)

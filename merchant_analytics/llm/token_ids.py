@@ -27,10 +27,11 @@ ODD_SPACE = re.compile("[\x1c-\x1f\x85᠎]")
 class TextEncoder:
     """Encodes texts with a word-wise tokenizer: lower case, white space dropped, tokens that end words marked.
 
-    remembered: how many words a worker keeps before it starts afresh, which bounds its memory.
+    remembered: how many words a worker collects before it lets go of those
+    not met since the last time, which bounds its memory.
     """
 
-    def __init__(self, definition: str, remembered: int = 700_000) -> None:
+    def __init__(self, definition: str, remembered: int = 400_000) -> None:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -46,17 +47,24 @@ class TextEncoder:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.remembered = remembered
         self.memory: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.cores: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian integers of ``dtype``."""
-        texts = list(texts)
+        return [ids for some in batched(texts, 256) for ids in self._encode(some)]
+
+    def _encode(self, texts: tuple[str, ...]) -> list[bytes]:
+        """Of a few texts, as all their words are held at once."""
         words = [None if ODD_SPACE.search(t) else t.split() for t in texts]
         if len(self.memory) > self.remembered:
-            self.memory = {}
+            self.older, self.memory = self.memory, {}
         if len(self.cores) > self.remembered:
             self.cores = {}
-        self._learn(set().union(*filter(None, words)) - self.memory.keys())
+        fresh = set().union(*filter(None, words)) - self.memory.keys()
+        again = fresh & self.older.keys()
+        self.memory.update((w, self.older[w]) for w in again)
+        self._learn(fresh - again)
         ids = self.memory.__getitem__
         return [self._exactly([t])[0] if w is None else b"".join(map(ids, w)) for t, w in zip(texts, words)]
 

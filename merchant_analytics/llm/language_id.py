@@ -100,7 +100,8 @@ def predictor(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]:
                 found.append((names[best], min(1.0, max(0.0, float(cosines[best])))))
         return pd.DataFrame(found, columns=["lang", "score"])
 
-    return predict
+    # Else a filter on the result would compute it a second time.
+    return predict.asNondeterministic()
 
 
 def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], min_score: float = 0.02) -> DataFrame:

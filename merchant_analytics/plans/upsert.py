@@ -17,20 +17,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from merchant_analytics.functions.validation import DOMAINS
 from merchant_analytics.operators.common import with_reference_flags
 from merchant_analytics.plans.clean_table import (
+    BATCH_FIELDS,
     batch_folder,
     changes_dir,
-    last_batch_id,
+    commits_dir,
     latest_per_id,
+    next_upsert_id,
     quarantine_dir,
+    read_batches,
     read_clean_table,
     write_batch,
+    writer_folder,
 )
 from merchant_analytics.sources.schemas import CLEAN_TRANSACTION_COLUMNS
 
+#: The batch upsert's name among the clean table's writers.
+UPSERT = "upsert"
+
 
 def rule_checks(merchant_known: Column, terminal_known: Column) -> list[tuple[str, Column]]:
     """(rule name, violation predicate) for a feed row."""
@@ -79,37 +87,43 @@ def upsert_transactions(
     """Merge ``feed`` into the clean table in ``table_dir`` (created when missing).
 
     Returns the table after the merge, this merge's quarantined rows, and the
-    counts of inserted, updated and quarantined rows.  ``snapshot_path``
-    names the table's latest compaction, if any, so less history is read.
+    counts of inserted, updated and quarantined rows.  Only rows that insert or
+    update are stored, and only invalid rows that no earlier merge has
+    quarantined, so merging the same feed again changes nothing.
+    ``snapshot_path`` names the table's latest compaction, if any, so less
+    history is read.
     """
-    valid, quarantined = split_valid(feed, merchants, terminals)
-    # Used twice (the counts and the write), so computed once; its size is the
-    # feed's, spilling to disk when needed.
-    incoming = latest_per_id(valid).persist()
+    # Used more than once, so computed once; its size is the feed's, spilling to disk when needed.
+    checked = split_valid_rows(feed, merchants, terminals).persist()
     try:
-        last = last_batch_id(spark, table_dir)
-        batch_id = 0 if last is None else last + 1
-
-        # Counts against the table before the merge; only the feed's ids are looked up.
-        before = read_clean_table(spark, table_dir, snapshot_path).select(
+        batch_id = next_upsert_id(spark, table_dir)
+        incoming = latest_per_id(checked.where(F.size("broken_rules") == 0).drop("broken_rules"))
+        before = read_clean_table(spark, table_dir, snapshot_path, incoming.select("transaction_id")).select(
             "transaction_id", F.col("received_at").alias("_old")
         )
-        before = before.join(incoming.select("transaction_id"), "transaction_id", "left_semi")
-        changes = (
-            incoming.join(before, "transaction_id", "left")
-            .agg(
-                F.count_if(F.col("_old").isNull()).alias("inserted"),
-                F.count_if(F.col("_old").isNotNull() & (F.col("received_at") > F.col("_old"))).alias("updated"),
-            )
-            .first()
+        changed = incoming.join(before, "transaction_id", "left").where(
+            F.col("_old").isNull() | (F.col("received_at") > F.col("_old"))
         )
-        write_batch(incoming, changes_dir(table_dir), batch_id)
+        changes = writer_folder(changes_dir(table_dir), UPSERT)
+        # Kept until the end: once the rows are stored, they no longer count as new.
+        changed = changed.withColumn("_new", F.col("_old").isNull()).drop("_old").persist()
+        counts = changed.agg(F.count_if("_new").alias("inserted"), F.count_if(~F.col("_new")).alias("updated")).first()
+        write_batch(changed.select(*CLEAN_TRANSACTION_COLUMNS), changes, batch_id)
+        changed.unpersist()
+
+        quarantine = writer_folder(quarantine_dir(table_dir), UPSERT)
+        invalid = checked.where(F.size("broken_rules") > 0)
+        known = read_batches(spark, quarantine, T.StructType([*invalid.schema.fields, BATCH_FIELDS[1]]))
+        known = known.where(F.col("batch_id") < batch_id)
+        same = [invalid[c].eqNullSafe(known[c]) for c in invalid.columns]
+        write_batch(invalid.join(known, same, "left_anti"), quarantine, batch_id)
     finally:
-        incoming.unpersist()
-    write_batch(quarantined, quarantine_dir(table_dir), batch_id)
-    stored_quarantine = spark.read.parquet(batch_folder(quarantine_dir(table_dir), batch_id))
-    counts = spark.createDataFrame(
-        [(int(changes["inserted"]), int(changes["updated"]), stored_quarantine.count())],
+        checked.unpersist()
+    stored_quarantine = spark.read.schema(invalid.schema).parquet(batch_folder(quarantine, batch_id))
+    summary = spark.createDataFrame(
+        [(int(counts["inserted"]), int(counts["updated"]), stored_quarantine.count())],
         "inserted bigint, updated bigint, quarantined bigint",
     )
-    return UpsertResult(read_clean_table(spark, table_dir, snapshot_path), stored_quarantine, counts)
+    # Last, so that a merge that stopped half-way is done again under the same number.
+    write_batch(summary, writer_folder(commits_dir(table_dir), UPSERT), batch_id)
+    return UpsertResult(read_clean_table(spark, table_dir, snapshot_path), stored_quarantine, summary)

@@ -22,9 +22,10 @@ from merchant_analytics.plans.clean_table import (
     quarantine_dir,
     read_clean_table,
     write_batch,
+    writer_folder,
 )
 from merchant_analytics.plans.upsert import split_valid_rows
-from merchant_analytics.streaming.feed import read_feed, run_to_end
+from merchant_analytics.streaming.feed import FILES_PER_BATCH, read_feed, run_to_end
 
 
 def start_clean_load(
@@ -35,13 +36,16 @@ def start_clean_load(
     target_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ):
     """Start the streaming load; returns the running query."""
-    changes = changes_dir(target_dir)
-    quarantine = quarantine_dir(target_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # The query's id lasts as long as its checkpoint, so a restart goes on
+        # in its own folders and never writes over another writer's.
+        writer = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        changes = writer_folder(changes_dir(target_dir), writer)
+        quarantine = writer_folder(quarantine_dir(target_dir), writer)
         # Two sinks read the same checked rows, so they are computed once per
         # micro-batch (the batch's size is bounded by the trigger).
         checked = split_valid_rows(batch, merchants, terminals).persist()
@@ -70,7 +74,7 @@ def stream_clean_load(
     terminals: DataFrame,
     target_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Process everything available in the feed, then return the clean table."""
     run_to_end(

@@ -151,7 +151,7 @@ def test_compacted_upsert_table_reads_the_same(spark, t):
     halves = t.transactions.randomSplit([0.5, 0.5], seed=4)
     upsert.upsert_transactions(spark, halves[0], t.merchants, t.terminals, table)
     snapshot = fresh("snapshot")
-    assert clean_table.compact_clean_table(spark, table, snapshot) == 0
+    assert clean_table.compact_clean_table(spark, table, snapshot) == {"upsert": 0}
     merged = upsert.upsert_transactions(spark, halves[1], t.merchants, t.terminals, table, snapshot)
     whole = upsert.upsert_transactions(spark, t.transactions, t.merchants, t.terminals, fresh("clean"))
     assert multiset(merged.target) == multiset(whole.target)

@@ -28,6 +28,7 @@ from merchant_analytics.operators.common import with_reference_flags
 from merchant_analytics.plans.exports import write_staged_transactions
 from merchant_analytics.sources.files import append_parquet, read_parquet_or_empty
 from merchant_analytics.sources.schemas import MERCHANTS, TERMINALS, TRANSACTIONS
+from merchant_analytics.session import checkpoint_root
 
 SUMMARY_SCHEMA = (
     "rows_before bigint, rows_received bigint, rows_violating bigint, rows_loaded bigint, rows_after bigint"
@@ -115,7 +116,10 @@ def flag_violations(
         flags[f"max_length:{c}"] = too_long(F.col(c), limit)
 
     key = spec.key
-    tagged = batch.withColumn("_row", F.monotonically_increasing_id())
+    # Row numbers are written down before they are used twice: computed again,
+    # rows out of a shuffle could come in another order and get other numbers.
+    checkpoint_root(batch.sparkSession)
+    tagged = batch.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     # Per batch key: its first row, and whether it is already stored.  Only
     # stored keys that occur in the batch are looked up (a semi-join, which
     # Spark can broadcast or pre-filter), so a large stored table is not

@@ -21,6 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from merchant_analytics.sources.schemas import TRANSACTIONS_FEED
 
+#: Files that one micro-batch takes unless told otherwise, so a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 100
+
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed at ``path`` as a stream: a folder that receives files, or a single file.
@@ -31,7 +34,8 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None
     reader = spark.readStream.schema(TRANSACTIONS_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from merchant_analytics.functions.columns import APPROVED, status_is
 from merchant_analytics.plans.clean_table import read_batches, write_batch
-from merchant_analytics.streaming.feed import read_feed, run_to_end
+from merchant_analytics.streaming.feed import FILES_PER_BATCH, read_feed, run_to_end
 
 UPDATE_SCHEMA = T.StructType(
     [
@@ -39,28 +39,14 @@ def start_hourly_rates(
     target_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-    arrival_horizon: str | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ):
     """Start the hourly-rate stream.
 
-    ``arrival_horizon`` (e.g. ``"1 day"``) bounds the deduplication state by
-    arrival time: a copy arriving later than that after the newest arrival
-    seen is no longer recognised.  Left unset, every key is kept and the
-    count is exact however late a copy arrives.
+    Every key is kept, so the count is exact however late a row or a copy arrives.
     """
     feed = read_feed(spark, feed_path, max_files_per_trigger).where(F.col("transaction_timestamp").isNotNull())
-    if arrival_horizon is None:
-        unique = feed.dropDuplicates(["transaction_id", "received_at"])
-    else:
-        # Copies share their arrival time, so keys only need keeping for as long
-        # as a copy can trail its original in the feed.
-        # Watermarks need a zoned timestamp; the arrival time is only compared
-        # with itself, so the session zone does not change the result.
-        arrivals = feed.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        unique = arrivals.withWatermark("_arrival", arrival_horizon).dropDuplicatesWithinWatermark(
-            ["transaction_id", "received_at"]
-        )
+    unique = feed.dropDuplicates(["transaction_id", "received_at"])
     hourly = unique.groupBy(F.window("transaction_timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.count_if(status_is(APPROVED)).alias("approved_count"),
@@ -97,7 +83,7 @@ def read_hourly_rates(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def stream_hourly_rates(
-    spark: SparkSession, feed_path: str, target_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, feed_path: str, target_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     run_to_end(start_hourly_rates(spark, feed_path, target_dir, checkpoint_dir, True, max_files_per_trigger))
     return read_hourly_rates(spark, target_dir)

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from merchant_analytics.functions.columns import AMOUNT, APPROVED, FEE, month_start
 from merchant_analytics.plans.clean_table import read_batches, write_batch
-from merchant_analytics.streaming.feed import read_feed, run_to_end
+from merchant_analytics.streaming.feed import FILES_PER_BATCH, read_feed, run_to_end
 
 DELTA_SCHEMA = T.StructType(
     [
@@ -90,7 +90,7 @@ def start_monthly_totals(
     target_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ):
     # The batch time is projected first: an aggregate may only take
     # deterministic arguments, and a column reference is one.
@@ -141,7 +141,7 @@ def read_monthly_totals(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def stream_monthly_totals(
-    spark: SparkSession, feed_path: str, target_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, feed_path: str, target_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     run_to_end(start_monthly_totals(spark, feed_path, target_dir, checkpoint_dir, True, max_files_per_trigger))
     return read_monthly_totals(spark, target_dir)

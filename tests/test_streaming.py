@@ -139,21 +139,6 @@ def test_feed_schema_is_the_staged_feed():
     assert TRANSACTIONS_FEED.fieldNames()[-1] == "received_at"
 
 
-def test_hourly_rates_with_an_arrival_horizon_match_the_exact_count(spark, feed_parts):
-    t, parts = feed_parts
-    feed = feed_folder(parts, 4)
-    out = tempfile.mkdtemp(prefix="ma-stream-out-")
-    target, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
-    query = hourly_rates.start_hourly_rates(spark, feed, target, ckpt, True, 1, arrival_horizon="1 day")
-    query.awaitTermination()
-    bounded = {r.window_start: tuple(r)[1:] for r in hourly_rates.read_hourly_rates(spark, target).collect()}
-    exact_out = tempfile.mkdtemp(prefix="ma-stream-out-")
-    exact = hourly_rates.stream_hourly_rates(
-        spark, feed, os.path.join(exact_out, "table"), os.path.join(exact_out, "ckpt"), max_files_per_trigger=1
-    )
-    assert bounded == {r.window_start: tuple(r)[1:] for r in exact.collect()}
-
-
 def test_monthly_totals_replayed_batch_does_not_double(spark, feed_parts):
     t, parts = feed_parts
     feed = feed_folder(parts, 4)
@@ -204,7 +189,7 @@ def test_compacted_clean_table_reads_the_same(spark, feed_parts):
     grow(feed, parts, 4)
     result = clean_load.stream_clean_load(spark, feed, t.merchants, t.terminals, target, ckpt, max_files_per_trigger=1)
     second = os.path.join(out, "snapshot-2")
-    assert clean_table.compact_clean_table(spark, target, second, first) > upto
+    assert max(clean_table.compact_clean_table(spark, target, second, first).values()) > max(upto.values())
     expected = multiset(result)
     assert multiset(clean_table.read_clean_table(spark, target, first)) == expected
     assert multiset(clean_table.read_clean_table(spark, target, second)) == expected

@@ -11,6 +11,8 @@ with a null month last.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,8 +157,11 @@ def rolling_average(tx: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def volume_anomalies(tx: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
-    """Merchant-months far below or above the mean of the three previous months present."""
+def volume_anomalies(tx: DataFrame, low: Decimal = Decimal("0.5"), high: Decimal = Decimal("2.0")) -> DataFrame:
+    """Merchant-months far below or above the mean of the three previous months present.
+
+    Compared as exact decimals, so a ratio equal to a limit is no anomaly.
+    """
     rows = tx.where(
         status_is(APPROVED) & F.col("merchant_id").isNotNull() & F.col("transaction_timestamp").isNotNull()
     )
@@ -167,15 +172,16 @@ def volume_anomalies(tx: DataFrame, low: float = 0.5, high: float = 2.0) -> Data
         "merchant_id", "month", "monthly_value", *[lag.alias(f"_p{i}") for i, lag in enumerate(lags, 1)]
     ).where(F.col("_p1").isNotNull() & F.col("_p2").isNotNull() & F.col("_p3").isNotNull())
     base_sum = F.col("_p1") + F.col("_p2") + F.col("_p3")
+    tripled = F.col("monthly_value") * 3
     scored = with_base.where(base_sum > 0).select(
         "merchant_id",
         "month",
         "monthly_value",
         (base_sum.cast("double") / 3).alias("baseline"),
         (F.col("monthly_value").cast("double") * 3 / base_sum.cast("double")).alias("ratio"),
+        F.when(tripled < base_sum * F.lit(low), "drop").when(tripled > base_sum * F.lit(high), "spike").alias("direction"),
     )
-    direction = F.when(F.col("ratio") < low, "drop").when(F.col("ratio") > high, "spike")
-    return scored.withColumn("direction", direction).where(F.col("direction").isNotNull())
+    return scored.where(F.col("direction").isNotNull())
 
 
 def _active_months(tx: DataFrame) -> DataFrame:
@@ -343,11 +349,12 @@ WITH m AS (
   FROM m WINDOW w AS (PARTITION BY merchant_id ORDER BY month)
 ), s AS (
   SELECT merchant_id, month, monthly_value, (p1 + p2 + p3)::DOUBLE / 3 AS baseline,
-         monthly_value::DOUBLE * 3 / (p1 + p2 + p3)::DOUBLE AS ratio
+         monthly_value::DOUBLE * 3 / (p1 + p2 + p3)::DOUBLE AS ratio, p1 + p2 + p3 AS base_sum
   FROM l WHERE p1 IS NOT NULL AND p2 IS NOT NULL AND p3 IS NOT NULL AND (p1 + p2 + p3) > 0
 )
-SELECT *, CASE WHEN ratio < 0.5 THEN 'drop' ELSE 'spike' END AS direction
-FROM s WHERE ratio < 0.5 OR ratio > 2.0
+SELECT merchant_id, month, monthly_value, baseline, ratio,
+       CASE WHEN 6 * monthly_value < base_sum THEN 'drop' ELSE 'spike' END AS direction
+FROM s WHERE 6 * monthly_value < base_sum OR 3 * monthly_value > 2 * base_sum
 """
 
 MERCHANT_CHURN_SQL = """

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 MONEY_TYPE = "decimal(18,4)"
 
-_PLAIN_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_WHOLE_NUMBER = r"^-?[0-9]+$"
+_PLAIN_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_WHOLE_NUMBER = r"^-?[0-9]+\z"
 
 
 def _strip(c: Column) -> Column:

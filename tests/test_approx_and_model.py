@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import duck_for, tables_dir
 from merchant_analytics import reports
-from merchant_analytics.functions.validation import DOMAINS, MAX_LENGTHS, UUID_PATTERN
+from merchant_analytics.functions.validation import DOMAINS, MAX_LENGTHS
 from merchant_analytics.operators import approximate
 from merchant_analytics.operators.decline_model import area_under_roc, decline_model
 from merchant_analytics.functions.rules import decline_risk_score
@@ -118,14 +118,14 @@ KEYS = {
 def _brute_force_quality(folder):
     """Every rule counted row by row in pandas."""
     frames = {t: pd.read_parquet(f"{folder}/{t}.parquet") for t in SCHEMA_COLUMNS}
-    uuid = re.compile(UUID_PATTERN)
+    uuid = re.compile("[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
     out = {}
     for t, df in frames.items():
         for c in SCHEMA_COLUMNS[t]:
             if not (t == "merchants" and c in ("industry", "city", "state")):
                 out[(t, "not_null", c)] = int(df[c].isna().sum())
         for c in ID_COLUMNS[t]:
-            out[(t, "uuid", c)] = sum(1 for v in df[c] if v is not None and not uuid.match(v))
+            out[(t, "uuid", c)] = sum(1 for v in df[c] if v is not None and not uuid.fullmatch(v))
         for c in CHECKED_DOMAINS[t]:
             out[(t, "domain", c)] = sum(1 for v in df[c] if v is not None and v not in DOMAINS[c])
         for c, limit in MAX_LENGTHS[t].items():

@@ -18,8 +18,10 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import SparkSession
 
-#: A word of Latin letters, perhaps followed by ASCII punctuation: always two pieces, whatever stands around it.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: ASCII punctuation without the apostrophe.  After letters it is a piece of its own, whatever stands around the word.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Letters that normalization leaves alone and whose lower case is one letter.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: Characters that Python takes for white space but tokenizers may not.
 ODD_SPACE = re.compile("[\x1c-\x1f\x85᠎]")
 
@@ -73,13 +75,22 @@ class TextEncoder:
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
     def _learn(self, fresh: set[str]) -> None:
-        parts = {w: (m[1].lower(), m[2]) for w in fresh if (m := PLAIN_WORD.fullmatch(w))}
-        self._learn_cores({core for core, _ in parts.values()} - self.cores.keys())
-        others = [w for w in fresh if w not in parts]
-        tails = list({tail for _, tail in parts.values()})
-        after = dict(zip(tails, self._exactly(tails)))
+        plain, cores, others = [], [], []
+        for word in fresh:
+            core = word.rstrip(MARKS)
+            if core.isalpha() and (core.isascii() or LATIN.fullmatch(core)):
+                plain.append(word)
+                cores.append(core.lower())
+            else:
+                others.append(word)
+        self._learn_cores(set(cores) - self.cores.keys())
         self.memory.update(zip(others, self._exactly(others)))
-        self.memory.update((w, self.cores[core] + after[tail]) for w, (core, tail) in parts.items())
+        known, tails = self.cores, {"": b""}
+        for word, core in zip(plain, cores):
+            tail = word[len(core) :]
+            if tail not in tails:
+                tails[tail] = self._exactly([tail])[0]
+            self.memory[word] = known[core] + tails[tail]
 
     def _learn_cores(self, cores: set[str]) -> None:
         lines = list(batched(cores, 100))

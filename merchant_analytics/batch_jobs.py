@@ -9,40 +9,67 @@ caller can inspect or count it.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchant_analytics.plans import exports, loads, profitability_jobs, report_ingest, upsert
+from merchant_analytics.plans import exports, loads, payment_database, profitability_jobs, report_ingest, upsert
 from merchant_analytics.session import work_dir
 from merchant_analytics.sources.schemas import MERCHANT_MONTHLY_PROFITABILITY
 from merchant_analytics.sources.tables import Tables
 
 SALT_SETTING = "spark.merchant_analytics.pseudonym_salt"
 DEFAULT_SALT = "merchant-analytics"
+LOG = logging.getLogger(__name__)
 
 
 def _salt(spark: SparkSession) -> str:
-    return spark.conf.get(SALT_SETTING, DEFAULT_SALT)
+    salt = spark.conf.get(SALT_SETTING, None)
+    if salt is None:
+        LOG.warning("%s is not set: pseudonyms made with the default salt can be guessed", SALT_SETTING)
+    return salt or DEFAULT_SALT
+
+
+def _reported(result: loads.LoadResult, table: str) -> loads.LoadResult:
+    """A load's result, with its violations per rule written beside the table."""
+    result.rule_counts.write.parquet(f"{table}-violations")
+    return result
 
 
 def load_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the merchants table as an incoming batch and load it into a new merchant table."""
     t = Tables(spark, tables_dir)
-    return loads.load_merchants(spark, t.merchants, work_dir(spark, "merchants")).summary
+    table = work_dir(spark, "merchants")
+    return _reported(loads.load_merchants(spark, t.merchants, table), table).summary
 
 
 def load_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return loads.load_terminals(spark, t.terminals, work_dir(spark, "terminals"), t.merchants).summary
+    table = work_dir(spark, "terminals")
+    return _reported(loads.load_terminals(spark, t.terminals, table, t.merchants), table).summary
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return loads.load_transactions(
-        spark, t.transactions, work_dir(spark, "transactions"), t.merchants, t.terminals
-    ).summary
+    table = work_dir(spark, "transactions")
+    return _reported(loads.load_transactions(spark, t.transactions, table, t.merchants, t.terminals), table).summary
+
+
+def load_refund_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the refund notices into a new table if all are right; returns the violations per rule and column."""
+    t = Tables(spark, tables_dir)
+    table = work_dir(spark, "refund_notices")
+    return _reported(loads.load_refund_notices(spark, t.refund_notices, table, t.transactions), table).rule_counts
+
+
+def build_payment_database(
+    spark: SparkSession, tables_dir: str, database: str = "payments", reset: bool = True
+) -> DataFrame:
+    """Store the rows that meet every constraint as tables of a catalog database; returns the counts per table."""
+    t = Tables(spark, tables_dir)
+    rows = {name: t.read(name) for name in payment_database.TABLES}
+    return payment_database.build_payment_database(spark, rows, database, work_dir(spark, "payment_database"), reset)
 
 
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,11 +149,11 @@ def pseudonym_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_external_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    root = work_dir(spark, "external_report")
+    # The mapping undoes the pseudonyms, so it has a folder of its own to guard.
     return report_ingest.ingest_external_report(
         spark,
         t.external_report,
         _salt(spark),
-        os.path.join(root, "pseudonym_mapping"),
-        os.path.join(root, "merchant_monthly_profitability_external"),
+        work_dir(spark, "pseudonym_mapping"),
+        work_dir(spark, "merchant_monthly_profitability_external"),
     )

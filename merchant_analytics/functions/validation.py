@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # 8-4-4-4-12 hexadecimal digits, either case.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
@@ -80,6 +81,22 @@ def bad_uuid(c: Column) -> Column:
     return c.isNotNull() & ~is_uuid(c)
 
 
+def not_of_type(text: Column, kind: T.DataType) -> Column:
+    """Text that is no value of a type.
+
+    Dates are existing days as yyyy-MM-dd from year 1, decimals have no more
+    digits than their type and no signs but a minus; for other types, text is
+    right if Spark can cast it.
+    """
+    if isinstance(kind, T.DateType):
+        right = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~text.startswith("0000") & text.try_cast(kind).isNotNull()
+    elif isinstance(kind, T.DecimalType):
+        right = text.rlike(rf"^-?[0-9]{{1,{kind.precision - kind.scale}}}(\.[0-9]{{1,{kind.scale}}})?\z")
+    else:
+        right = text.try_cast(kind).isNotNull()
+    return text.isNotNull() & ~right
+
+
 def outside_domain(c: Column, values: list[str]) -> Column:
     return c.isNotNull() & ~c.isin(*values)
 

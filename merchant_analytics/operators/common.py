@@ -46,3 +46,9 @@ def with_reference_flags(rows: DataFrame, references: list[tuple[str, DataFrame,
         cond = F.col(c).eqNullSafe(F.col(f"_ref_{c}"))
         on = cond if on is None else on & cond
     return rows.join(combos, on, "left").drop(*[f"_ref_{c}" for c in columns])
+
+
+def latest_arrivals(tx: DataFrame, *columns: str) -> DataFrame:
+    """Every transaction once, with ``columns`` as its last arrival in the feed has them."""
+    latest = tx.groupBy("transaction_id").agg(F.max(F.struct("received_at", *columns)).alias("_r"))
+    return latest.select("transaction_id", *[F.col(f"_r.{c}").alias(c) for c in columns])

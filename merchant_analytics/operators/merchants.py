@@ -175,8 +175,7 @@ def high_refund_merchants(tx: DataFrame, merchants: DataFrame) -> DataFrame:
     """Merchants whose refund rate is strictly above the pooled rate.
 
     The pooled rate is rebuilt from the per-merchant counts (one scan of the
-    transactions) and attached through a one-row aggregate joined on a
-    constant key; Spark broadcasts that single row.
+    transactions) and put beside every row as a single value, without a join.
     """
     per_merchant = tx.groupBy("merchant_id").agg(
         count_where(status_is(REFUNDED)).alias("_refunded"), _rows().alias("_rows")

@@ -7,7 +7,6 @@ Grouped sums are exact ``decimal(20,2)``; counts are ``bigint``.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,36 +51,18 @@ def count_by_channel(tx: DataFrame) -> DataFrame:
     )
 
 
-def _newest_pairs_per_partition(n: int):
-    """Per input partition, its ``n`` newest distinct (id, timestamp) pairs."""
-
-    def newest(batches):
-        best = None
-        for batch in batches:
-            pool = batch if best is None else pd.concat([best, batch], ignore_index=True)
-            best = (
-                pool.drop_duplicates()
-                .sort_values([EVENT_TIME, "transaction_id"], ascending=[False, True], na_position="first")
-                .head(n)
-            )
-        if best is not None:
-            yield best
-
-    return newest
-
-
 def latest_transactions(tx: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest distinct (id, timestamp) pairs; a null timestamp counts as newest.
 
-    A global ``distinct`` would shuffle every pair to find ten.  Instead each
-    task keeps only its own ``n`` newest distinct pairs (any pair of the
-    answer is among the ``n`` newest of every task that holds it), so at
-    most ``n`` rows per task are shuffled before the final distinct top-n.
+    A ``distinct`` over all pairs would shuffle every one to find ten.  The
+    pairs sought have one of the ``n`` newest timestamps, so those are found
+    first and only rows at these times are compared.
     """
     pairs = tx.select("transaction_id", EVENT_TIME)
-    candidates = pairs.mapInPandas(_newest_pairs_per_partition(n), pairs.schema)
+    newest = tx.select(F.col(EVENT_TIME).alias("_time")).distinct().orderBy(F.col("_time").desc_nulls_first()).limit(n)
     return (
-        candidates.distinct()
+        pairs.join(F.broadcast(newest), F.col(EVENT_TIME).eqNullSafe(F.col("_time")), "left_semi")
+        .distinct()
         .orderBy(F.col(EVENT_TIME).desc_nulls_first(), F.col("transaction_id").asc_nulls_first())
         .limit(n)
     )

@@ -7,7 +7,8 @@ are read from the stored table, so the report shows what really landed.
 
 Per-row rule flags are built from joins and aggregations only:
 
-* required, format, value-list and length rules are column expressions;
+* required, type, value-list and length rules are column expressions; text
+  that is no value of its column's type counts as a violation like any other;
 * the key rule groups the batch by key (partial aggregation absorbs a hot
   key), looks its keys up among the stored keys with a semi-join, and joins
   the per-key first-row tag and "already stored" flag back to the rows;
@@ -23,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from merchant_analytics.functions.validation import DOMAINS, bad_uuid, outside_domain, too_long
+from merchant_analytics.functions.validation import DOMAINS, bad_uuid, not_of_type, outside_domain, too_long
 from merchant_analytics.operators.common import with_reference_flags
 from merchant_analytics.plans.exports import write_staged_transactions
 from merchant_analytics.sources.files import append_parquet, read_parquet_or_empty
-from merchant_analytics.sources.schemas import MERCHANTS, TERMINALS, TRANSACTIONS
+from merchant_analytics.sources.schemas import MERCHANTS, REFUND_NOTICES, TERMINALS, TRANSACTIONS
 from merchant_analytics.session import checkpoint_root
 
 SUMMARY_SCHEMA = (
@@ -45,8 +46,8 @@ class TableSpec:
     uuid_columns: list[str]
     domains: list[str]
     max_lengths: dict[str, int]
-    # (column, parent table name) pairs; parents are passed to the load.
-    references: list[tuple[str, str]]
+    # (column, parent table name, parent column); parents are passed to the load.
+    references: list[tuple[str, str, str]]
     defaults: dict[str, str]
 
 
@@ -68,7 +69,7 @@ TERMINAL_SPEC = TableSpec(
     uuid_columns=["terminal_id", "merchant_id"],
     domains=["terminal_type"],
     max_lengths={},
-    references=[("merchant_id", "merchants")],
+    references=[("merchant_id", "merchants", "merchant_id")],
     defaults={},
 )
 
@@ -79,37 +80,62 @@ TRANSACTION_SPEC = TableSpec(
     uuid_columns=["transaction_id"],
     domains=["payment_method", "transaction_channel", "transaction_status"],
     max_lengths={},
-    references=[("merchant_id", "merchants"), ("terminal_id", "terminals")],
+    references=[("merchant_id", "merchants", "merchant_id"), ("terminal_id", "terminals", "terminal_id")],
     defaults={},
 )
 
+REFUND_NOTICE_SPEC = TableSpec(
+    schema=REFUND_NOTICES,
+    key="refund_transaction_id",
+    required=["refund_transaction_id", "refund_date", "refund_amount"],
+    uuid_columns=["refund_transaction_id", "original_transaction_id"],
+    domains=[],
+    max_lengths={},
+    references=[
+        ("refund_transaction_id", "transactions", "transaction_id"),
+        ("original_transaction_id", "transactions", "transaction_id"),
+    ],
+    defaults={},
+)
+
+#: Prefix of the columns that mark text which is no value of a column's type.
+MALFORMED = "_malformed_"
+
 
 def conform_to_schema(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the schema's columns by name and cast them; extra columns are dropped.
 
     A column absent from the batch takes its default (e.g. ``status`` is
     ``Active``) or null; an explicit null in a present column stays null.
+    Text that is no value of its column's type becomes null, and a boolean
+    column ``_malformed_<column>`` beside it says so.
     """
-    present = set(batch.columns)
-    cols = []
+    given = {f.name: f.dataType for f in batch.schema.fields}
+    cols, malformed = [], []
     for f in spec.schema.fields:
-        if f.name in present:
+        if isinstance(given.get(f.name), T.StringType) and not isinstance(f.dataType, T.StringType):
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+            malformed.append(not_of_type(F.col(f.name), f.dataType).alias(MALFORMED + f.name))
+        elif f.name in given:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             default = spec.defaults.get(f.name)
             cols.append(F.lit(default).cast(f.dataType).alias(f.name))
-    return batch.select(*cols)
+    return batch.select(*cols, *malformed)
 
 
 def flag_violations(
     batch: DataFrame, spec: TableSpec, stored: DataFrame, parents: dict[str, DataFrame]
 ) -> tuple[DataFrame, list[str]]:
-    """The batch with one boolean column per rule, and the list of those rule columns."""
+    """The conformed batch with one boolean column per rule, and the list of those rule columns."""
+    malformed = {c.removeprefix(MALFORMED): F.col(c) for c in batch.columns if c.startswith(MALFORMED)}
     flags: dict[str, Column] = {}
     for c in spec.required:
-        flags[f"not_null:{c}"] = F.col(c).isNull()
+        flags[f"not_null:{c}"] = F.col(c).isNull() & ~malformed.get(c, F.lit(False))
     for c in spec.uuid_columns:
-        flags[f"uuid:{c}"] = bad_uuid(F.col(c))
+        flags[f"type:{c}"] = bad_uuid(F.col(c))
+    for c, wrong in malformed.items():
+        flags[f"type:{c}"] = wrong
     for c in spec.domains:
         flags[f"domain:{c}"] = outside_domain(F.col(c), DOMAINS[c])
     for c, limit in spec.max_lengths.items():
@@ -135,8 +161,8 @@ def flag_violations(
     )
 
     if spec.references:
-        keyed = with_reference_flags(keyed, [(column, parents[parent], column) for column, parent in spec.references])
-    for column, _ in spec.references:
+        keyed = with_reference_flags(keyed, [(c, parents[parent], key_of) for c, parent, key_of in spec.references])
+    for column, _, _ in spec.references:
         flags[f"foreign_key:{column}"] = F.col(column).isNotNull() & ~F.col(f"_known_{column}")
 
     names = list(flags)
@@ -172,7 +198,7 @@ def load_batch(
     received, violating = totals["rows_received"], totals["rows_violating"]
     loaded = 0
     if violating == 0 and received > 0:
-        append_parquet(conformed, table_path)
+        append_parquet(conformed.select(*spec.schema.fieldNames()), table_path)
         loaded = received
     rows_after = read_parquet_or_empty(spark, table_path, spec.schema).count()
     summary = spark.createDataFrame(
@@ -202,6 +228,11 @@ def load_transactions(
     )
 
 
+def load_refund_notices(spark: SparkSession, batch: DataFrame, table_path: str, transactions: DataFrame) -> LoadResult:
+    """Load refund notices, received as text, into a table with real dates and amounts."""
+    return load_batch(spark, batch, REFUND_NOTICE_SPEC, table_path, {"transactions": transactions})
+
+
 def stage_and_load_transactions(
     spark: SparkSession,
     raw_feed: DataFrame,

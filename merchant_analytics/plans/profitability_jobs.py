@@ -29,8 +29,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchant_analytics.functions.columns import EVENT_TIME
+from merchant_analytics.functions.columns import EVENT_TIME, month_start
 from merchant_analytics.operators.profitability import PROFITABILITY_COLUMNS, merchant_monthly_profitability
+from merchant_analytics.session import checkpoint_root
 from merchant_analytics.sources.files import read_parquet_or_empty
 from merchant_analytics.sources.schemas import MERCHANT_MONTHLY_PROFITABILITY
 
@@ -77,11 +78,17 @@ def _stored(spark: SparkSession, table_path: str) -> DataFrame:
     return read_parquet_or_empty(spark, table_path, MERCHANT_MONTHLY_PROFITABILITY)
 
 
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """The merchant-month rows, written down since the key checks and the write all read them."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize_profitability(
     spark: SparkSession, tx: DataFrame, price_profiles: DataFrame, table_path: str
 ) -> DataFrame:
     """Build all months and append them, or fail without writing on a repeated key."""
-    rows = merchant_monthly_profitability(tx, price_profiles)
+    rows = _computed_once(merchant_monthly_profitability(tx, price_profiles))
     _check_keys(rows, _stored(spark, table_path))
     rows.write.mode("append").partitionBy("month").parquet(table_path)
     return rows
@@ -95,7 +102,7 @@ def replace_month(
     spark: SparkSession, tx: DataFrame, price_profiles: DataFrame, table_path: str, month: dt.date
 ) -> DataFrame:
     """Recompute one month and replace exactly its partition; fail without change on a repeated key."""
-    rows = merchant_monthly_profitability(tx, price_profiles, month_filter=month_range(month))
+    rows = _computed_once(merchant_monthly_profitability(tx, price_profiles, month_filter=month_range(month)))
     _check_keys(rows, None)
     rows.drop("month").write.mode("overwrite").parquet(_partition_path(table_path, month))
     return rows.select(*PROFITABILITY_COLUMNS)
@@ -108,12 +115,10 @@ def refresh_profitability_month(
     return replace_month(spark, tx, price_profiles, table_path, previous_month(as_of))
 
 
-def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
-    out, m = [], first.replace(day=1)
-    while m <= last:
-        out.append(m)
-        m = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
-    return out
+def months_present(first: dt.date, last: dt.date, *tables: DataFrame) -> list[dt.date]:
+    """Months from that of ``first`` to that of ``last`` that occur in a ``month`` column of the tables."""
+    found = {r["month"] for t in tables for r in t.select("month").distinct().collect()}
+    return sorted(m for m in found if m is not None and first.replace(day=1) <= m <= last)
 
 
 def finished_months(spark: SparkSession, table_path: str) -> set[dt.date]:
@@ -132,12 +137,14 @@ def backfill_profitability(
 ) -> DataFrame:
     """Rebuild each month of the range in order, recording progress; returns the range's stored rows.
 
+    Only months with transactions or stored rows are visited.
     A month recorded as done is skipped, so a restart resumes after the last
     finished month.  A repeated key stops the job at that month (it is not
     written and not recorded); earlier months stay.
     """
     done = finished_months(spark, table_path)
-    for month in months_between(first_month, last_month):
+    traded = tx.select(month_start().alias("month"))
+    for month in months_present(first_month, last_month, traded, _stored(spark, table_path)):
         if month in done:
             continue
         try:

@@ -3,7 +3,9 @@
 These are the command-line and scheduler entry points of the read-only
 reports.  They read the Parquet tables of one folder with their declared
 schemas and apply the operator of the same name with its default
-parameters.  Nothing runs until the caller acts on the result.
+parameters.  Nothing runs until the caller acts on the result, but for
+``merchant_rank``, ``merchant_scorecard``, ``repricing_impact`` and
+``churn_risk``, which write down intermediate sums at the call.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from merchant_analytics.operators import (
     anonymize,
     approximate,
+    churn_model,
     decline_model as decline_models,
     kpis,
     merchants,
@@ -22,6 +25,9 @@ from merchant_analytics.operators import (
     profiling,
     profitability,
     quality,
+    refunds,
+    repricing,
+    settlement,
     trends,
 )
 from merchant_analytics.sources.tables import Tables
@@ -334,6 +340,36 @@ def decline_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decline_models.decline_model(_t(spark, tables_dir).transactions)
 
 
+def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn_model.churn_risk(_t(spark, tables_dir).transactions)
+
+
+# Refunds and settlement
+
+
+def refund_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return refunds.refund_reconciliation(t.transactions, t.refund_notices)
+
+
+def chargeback_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return refunds.chargeback_exposure(t.transactions, t.refund_notices)
+
+
+def daily_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return settlement.daily_settlement(_t(spark, tables_dir).transactions)
+
+
+def duplicate_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return settlement.duplicate_charges(_t(spark, tables_dir).transactions)
+
+
+def repricing_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return repricing.repricing_impact(t.transactions, t.price_profiles)
+
+
 # External report
 
 

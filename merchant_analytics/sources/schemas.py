@@ -101,6 +101,17 @@ EXTERNAL_REPORT = T.StructType(
     ]
 )
 
+# Refund notices arrive as text; the stored table has real dates and amounts.
+REFUND_NOTICES = T.StructType(
+    [
+        T.StructField("refund_transaction_id", S),
+        T.StructField("original_transaction_id", S),
+        T.StructField("refund_date", T.DateType()),
+        T.StructField("refund_amount", MONEY),
+    ]
+)
+REFUND_NOTICES_TEXT = T.StructType([T.StructField(name, S) for name in REFUND_NOTICES.fieldNames()])
+
 MERCHANT_MONTHLY_PROFITABILITY = T.StructType(
     [
         T.StructField("merchant_id", S),
@@ -119,4 +130,5 @@ TABLE_SCHEMAS = {
     "price_profiles": PRICE_PROFILES,
     "transactions": TRANSACTIONS_FEED,
     "external_profitability": EXTERNAL_REPORT,
+    "refund_notices": REFUND_NOTICES_TEXT,
 }

@@ -58,3 +58,7 @@ class Tables:
     @property
     def external_report(self) -> DataFrame:
         return self.read("external_profitability")
+
+    @property
+    def refund_notices(self) -> DataFrame:
+        return self.read("refund_notices")

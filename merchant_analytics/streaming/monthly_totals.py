@@ -6,9 +6,10 @@ or change its amount.  The totals are kept incrementally, without Python:
 
 * copies of a row are dropped, and a streaming aggregation keeps, per
   ``transaction_id``, the list of its distinct arrivals (usually one to
-  three), each tagged with the time of the micro-batch that brought it
-  (``current_timestamp()`` is the batch time in a stream, and it is restored
-  with the batch when a batch is replayed);
+  three), each tagged with the number of the run and the time of the
+  micro-batch that brought it (``current_timestamp()`` is the batch time in a
+  stream).  Runs are counted in the target folder, so a restart on a clock
+  that is behind still tags its arrivals as newer;
 * in update mode each micro-batch emits the lists of the ids it touched;
   the latest arrival before this batch and the latest arrival now give the
   old and the new contribution of the id, and their difference (a
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 
 from merchant_analytics.functions.columns import AMOUNT, APPROVED, FEE, month_start
 from merchant_analytics.plans.clean_table import read_batches, write_batch
+from merchant_analytics.sources.files import read_parquet_or_empty
 from merchant_analytics.streaming.feed import FILES_PER_BATCH, read_feed, run_to_end
 
 DELTA_SCHEMA = T.StructType(
@@ -84,6 +86,15 @@ def batch_deltas(touched: DataFrame) -> DataFrame:
     )
 
 
+def _next_run(spark: SparkSession, target_dir: str) -> int:
+    """Number of this run of the query, recorded for the next."""
+    runs = os.path.join(target_dir, "runs")
+    last = read_parquet_or_empty(spark, runs, "run bigint").agg(F.max("run")).first()[0]
+    run = 0 if last is None else last + 1
+    spark.createDataFrame([(run,)], "run bigint").coalesce(1).write.mode("append").parquet(runs)
+    return run
+
+
 def start_monthly_totals(
     spark: SparkSession,
     feed_path: str,
@@ -99,7 +110,7 @@ def start_monthly_totals(
     feed = (
         read_feed(spark, feed_path, max_files_per_trigger)
         .dropDuplicates(["transaction_id", "received_at"])
-        .withColumn("_seen", F.current_timestamp())
+        .withColumn("_seen", F.struct(F.lit(_next_run(spark, target_dir)).alias("run"), F.current_timestamp().alias("time")))
     )
     arrival = F.struct(
         F.col("received_at").alias("received_at"),

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["merchants", "terminals", "price_profiles", "transactions", "external_profitability"]
+TABLES = ["merchants", "terminals", "price_profiles", "transactions", "external_profitability", "refund_notices"]
 
 
 def data_root() -> str:

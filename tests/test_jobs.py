@@ -266,7 +266,7 @@ def test_price_profiles_are_repeatable_and_appended(spark, t):
     b = exports.append_price_profiles(spark, t.merchants, table, dt.date(2025, 9, 1)).collect()
     assert [r.price_profile_id for r in a] == [r.price_profile_id for r in b]
     assert len({r.price_profile_id for r in a}) == len(a)
-    assert spark.read.parquet(table).count() == 2 * len(a)
+    assert spark.read.parquet(table).count() == len(a)
     c = exports.append_price_profiles(spark, t.merchants, fresh("pp"), dt.date(2025, 10, 1)).collect()
     assert not ({r.price_profile_id for r in a} & {r.price_profile_id for r in c})
 

@@ -17,8 +17,6 @@ READ_ONLY = sorted(
     for name in dir(reports)
     if not name.startswith("_") and callable(getattr(reports, name)) and getattr(reports, name).__module__ == reports.__name__
 )
-# The one report that runs Python inside tasks: a vectorised per-task top-n.
-PYTHON_ALLOWED = {"latest_transactions": "MapInPandas"}
 
 
 def plan_of(df) -> str:
@@ -28,10 +26,9 @@ def plan_of(df) -> str:
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_report_plan_shape(spark, name):
     plan = plan_of(getattr(reports, name)(spark, tables_dir("sf0.001")))
-    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+    python = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "MapInArrow")
+    for forbidden in (*python, "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan, (name, forbidden)
-    python_nodes = [n for n in ("MapInPandas", "FlatMapGroupsInPandas", "MapInArrow") if n in plan]
-    assert python_nodes == ([PYTHON_ALLOWED[name]] if name in PYTHON_ALLOWED else [])
 
 
 def test_month_refresh_filter_reaches_the_scan(spark):

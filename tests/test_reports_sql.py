@@ -16,10 +16,13 @@ from merchant_analytics.operators import (
     profiles,
     profiling,
     profitability,
+    refunds,
+    repricing,
+    settlement,
     trends,
 )
 
-SQL_MODULES = [overview, kpis, merchants, trends, profitability, pricing, profiles, profiling, anonymize]
+SQL_MODULES = [refunds, repricing, settlement, overview, kpis, merchants, trends, profitability, pricing, profiles, profiling, anonymize]
 
 
 def _cases():

@@ -25,6 +25,8 @@ BLOCK = 16
 CAUTION = 2.1
 #: Rows of a list that one task scans at a time.
 SCANNED = 1 << 14
+#: Queries that one task answers at a time.
+ASKED = 1 << 16
 #: Rows compared before the bound on the distance is tightened.
 CHUNK = 1024
 
@@ -138,8 +140,12 @@ def nearest(vectors: DataFrame, query_every: int = 50, k: int = 5, probed: float
 
     block_of = F.array(*[F.lit(int(b)) for b in blocks]) if blocks.max() > 1 else None
     block = F.pmod(F.xxhash64("vec_id"), F.get(block_of, F.col("list"))) if block_of is not None else F.lit(0)
-    queries = index.where(F.col("vec_id") % query_every == 0).mapInPandas(probe, "query_id long, query array<double>, list int, block long")
-    rows = index.withColumn("block", block.cast("long"))
-    found = rows.groupBy("list", "block").cogroup(queries.groupBy("list", "block")).applyInPandas(scan, "query_id long, vec_id long, score double")
+    asked = index.where(F.col("vec_id") % query_every == 0)
+    # Many queries may look into one list, so they take turns, and each turn meets the list's rows.
+    turns = max(1, -(-asked.count() // ASKED))
+    queries = asked.mapInPandas(probe, "query_id long, query array<double>, list int, block long").withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)))
+    rows = index.withColumn("block", block.cast("long")).withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))))
+    group = ["list", "block", "turn"]
+    found = rows.groupBy(*group).cogroup(queries.groupBy(*group)).applyInPandas(scan, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -58,3 +58,12 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 300
     assert vector_search.nearest(spark.createDataFrame(rows[:3], "vec_id long, embedding array<double>")).count() == 2
     assert vector_search.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_queries_taking_turns_find_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = spark.createDataFrame([(i, rng.standard_normal(8).tolist()) for i in range(400)], "vec_id long, embedding array<double>")
+    found = lambda: sorted(map(tuple, vector_search.nearest(rows, query_every=10, probed=1.0).collect()))
+    at_once = found()
+    monkeypatch.setattr(vector_search, "ASKED", 7)
+    assert len(at_once) == 200 and found() == at_once

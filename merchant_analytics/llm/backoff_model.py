@@ -1,13 +1,18 @@
 """Score texts with a word n-gram model run as a weighted backoff automaton.
 
-All word counts of the corpus are kept in a table.  Word sequences that make
-up at least a fixed share of the corpus become arcs of an automaton: a state
-stands for the last words read, an arc for a next word seen often after them,
-and a failure arc leads to the state of one word less at the price of its
-backoff weight.  As shares cannot add up to more than one, the automaton has
-a fixed greatest size whatever the corpus, and every task can hold it.  A text
-is read once from left to right.  Rare words, which no arc names, are looked up
-in the table of counts by a join.
+A stored table holds every word of the corpus and every sequence of up to three
+words seen at least twice, with its probability and backoff weight, so the
+model grows with the corpus.  The most frequent of them also become arcs of an
+automaton: a state stands for the last words read, an arc for a next word, and
+a failure arc leads to the state of one word less at the price of its backoff
+weight.  As shares of the corpus cannot add up to more than one, the automaton
+has a fixed greatest size, and every task can hold it.
+
+The log-probability of a text is a sum over the sequences in it: each one adds
+what its own probability changes against that of the sequence without its first
+word.  The automaton adds up the frequent ones while it reads; the others are
+looked up in the table by a join.  Sequences are known by 64-bit hashes and
+travel in blocks, one for each range of hashes.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -22,6 +28,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from merchant_analytics.llm.shared import stored
 
@@ -29,6 +36,10 @@ from merchant_analytics.llm.shared import stored
 END = 1
 #: Multiplier that joins a state and a word into one key: above the number of words.
 BASE = 1 << 21
+#: Odd multiplier that joins the hashes of two sequences.
+JOIN = np.uint64(0x9E3779B97F4A7C15)
+#: Tokens whose sequences are sorted at a time.
+BLOCK = 2_000_000
 
 
 @dataclass
@@ -86,21 +97,22 @@ class Automaton:
         return 10 ** (weight + arc[1])
 
 
-def build_automaton(words: dict[bytes, int], counts: list[int], longer: list[dict[tuple[int, ...], int]], totals: Totals, discount: float = 0.75) -> Automaton:
+def build_automaton(words: dict[bytes, int], counts: list[int], longer: list[dict[tuple[int, ...], int]], totals: Totals, discount: float = 0.75, weights: dict[tuple[int, ...], float] | None = None) -> Automaton:
     """words: number of each frequent word; counts: by number; longer: counts of kept n-grams for n = 2, 3, ...
 
     A word's probability after a context is its discounted share there.  The
     backoff weight hands what is left to the words without an arc, so that the
-    probabilities after every state add up to one.
+    probabilities after every state add up to one.  ``weights`` has the log10
+    backoff weights of a larger model of which these n-grams are a part.
     """
     made = Automaton(words, counts)
-    contexts = {gram[:-1] for grams in longer for gram in grams}
+    contexts = {gram[:-1] for grams in longer for gram in grams} | set(weights or ())
     state = {(): 0}
     for context in sorted(contexts, key=len):
         if context:
             state[context] = len(made.fail)
             made.fail.append(next(state[context[i:]] for i in range(1, len(context) + 1) if context[i:] in state))
-            made.back.append(0.0)
+            made.back.append(weights[context] if weights else 0.0)
 
     def after(gram: tuple[int, ...]) -> int:
         return next(state[gram[i:]] for i in range(len(gram) + 1) if gram[i:] in state)
@@ -116,8 +128,9 @@ def build_automaton(words: dict[bytes, int], counts: list[int], longer: list[dic
         for context, nexts in following.items():
             s = state[context]
             here = {word: (count - discount) / seen[context] for word, count in nexts}
-            below = sum(made.probability(made.fail[s], word) for word in here)
-            made.back[s] = math.log10(max(1 - sum(here.values()), 1e-12) / max(1 - below, 1e-12))
+            if not weights:
+                below = sum(made.probability(made.fail[s], word) for word in here)
+                made.back[s] = math.log10(max(1 - sum(here.values()), 1e-12) / max(1 - below, 1e-12))
             for word, p in here.items():
                 made.arcs[s * BASE + word] = (0 if word == END else after((*context, word)), math.log10(p))
         seen |= grams
@@ -126,9 +139,27 @@ def build_automaton(words: dict[bytes, int], counts: list[int], longer: list[dic
 
 @dataclass
 class Model:
-    counts: DataFrame
+    """``values``: by hash, what a sequence outside the automaton adds to ``score`` and, if a word, to ``base``."""
+
+    values: DataFrame
     totals: Totals
     automaton: Automaton
+    #: Sorted hashes of the sequences in the automaton.
+    frequent: np.ndarray
+    order: int
+
+
+class Hashes(dict):
+    """64-bit hash of every word asked for; the end token is the empty word."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > BLOCK:
+            self.clear()
+        found = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return found
+
+
+END_HASH = Hashes()[b""]
 
 
 def word_list(text: Column) -> Column:
@@ -136,112 +167,218 @@ def word_list(text: Column) -> Column:
     return F.split(F.translate(text, ascii_uppercase, ascii_lowercase), "[\\x20\\x09-\\x0D]+")
 
 
-def learn(texts: DataFrame, order: int = 3, word_share: float = 1e-6, gram_share: float = 1e-5) -> Model:
+def sequences(words: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For n = 2, 3, ...: the hashes of the first and of the last n - 1 words of each sequence, and where it starts.
+
+    No sequence goes on after an end token.
+    """
+    going_on = words != np.uint64(END_HASH)
+    codes, whole = words, np.ones(len(words), bool)
+    for n in range(2, order + 1):
+        whole = whole[:-1] & going_on[n - 2 : -1]
+        at = np.flatnonzero(whole)
+        yield n, codes[at], codes[at + 1], at
+        codes = codes[:-1] * JOIN + codes[1:]
+
+
+def _range_bits(tokens: int) -> int:
+    """Hashes are dealt by so many leading bits: few for little text, then one range per BLOCK tokens."""
+    return min(16, max(1, min(8, (tokens >> 15).bit_length()), (tokens // BLOCK).bit_length()))
+
+
+def _range(code: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(code, 64 - bits).cast("int")
+
+
+def _count_sequences(texts: DataFrame, order: int, least: int, bits: int) -> DataFrame:
+    """n, code, first, last and count c of all sequences of 2 to ``order`` words seen at least so often."""
+
+    def summed(first: np.ndarray, last: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, ...]:
+        codes = first * JOIN + last
+        by_code = np.argsort(codes)
+        codes = codes[by_code]
+        starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        one = by_code[starts]
+        return codes[starts], first[one], last[one], np.add.reduceat(c[by_code], starts)
+
+    def blocks(words: list[int]) -> Iterator[pd.DataFrame]:
+        for n, first, last, _ in sequences(np.array(words, np.uint64), order):
+            if len(first):
+                codes, first, last, c = summed(first, last, np.ones(len(first), np.uint32))
+                part = (codes >> np.uint64(64 - bits)).astype(np.int64)
+                cuts = [*np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist(), len(part)]
+                data = [b"".join(x[i:j].tobytes() for x in (first, last, c.astype(np.uint32))) for i, j in zip(cuts, cuts[1:])]
+                yield pd.DataFrame({"n": n, "part": part[cuts[:-1]], "data": data})
+
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, words = Hashes(), []
+        for frame in frames:
+            for text in frame["text"]:
+                words.extend(map(hashes.__getitem__, text.lower().split()))
+                words.append(END_HASH)
+                if len(words) >= BLOCK:
+                    yield from blocks(words)
+                    words = []
+        yield from blocks(words)
+
+    def merge(frame: pd.DataFrame) -> pd.DataFrame:
+        sides = [(np.frombuffer(d, np.uint64, len(d) // 20 * 2), np.frombuffer(d, np.uint32, offset=len(d) // 20 * 16)) for d in frame["data"]]
+        first, last = (np.concatenate([np.split(x, 2)[k] for x, _ in sides]) for k in (0, 1))
+        codes, first, last, c = summed(first, last, np.concatenate([c for _, c in sides]).astype(np.int64))
+        kept = c >= least
+        return pd.DataFrame({"n": frame["n"].iloc[0], "code": codes[kept].view(np.int64), "first": first[kept].view(np.int64), "last": last[kept].view(np.int64), "c": c[kept]})
+
+    rows = texts.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")).mapInPandas(read, "n int, part int, data binary")
+    return rows.groupBy("n", "part").applyInPandas(merge, "n int, code long, first long, last long, c long")
+
+
+@F.pandas_udf(LongType())
+def _word_hash(words: pd.Series) -> pd.Series:
+    hashes = Hashes()
+    return pd.Series(np.array([hashes[bytes(w)] for w in words], np.uint64).view(np.int64))
+
+
+def learn(texts: DataFrame, order: int = 3, word_share: float = 1e-6, gram_share: float = 1e-5, least: int = 2, discount: float = 0.75) -> Model:
     """Learn from the ``text`` of all rows; null texts count as empty.
 
-    Words with at least ``word_share`` of all tokens and sequences of up to
-    ``order`` words with at least ``gram_share`` (and seen twice) go into the
-    automaton, at most one over the share of each length.
+    All words and all sequences of up to ``order`` words seen ``least`` times
+    are kept.  Words with at least ``word_share`` of all tokens and sequences
+    with at least ``gram_share`` are read by the automaton, which changes the
+    work but not the scores.
     """
     each = texts.select(F.explode(word_list(F.col("text"))).alias("word")).where("word <> ''")
-    counts = stored(each.groupBy(F.col("word").cast("binary").alias("word")).agg(F.count("*").alias("c")), "word-counts")
+    counted = each.groupBy(F.col("word").cast("binary").alias("word")).agg(F.count("*").alias("c"))
+    counts = stored(counted.select("word", "c", _word_hash("word").alias("code")), "word-counts")
     ends = texts.count()
     row = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once")).first()
     totals = Totals(row["n"] + ends, row["v"] + (ends > 0), row["once"] + (ends == 1))
-    often = counts.where(F.col("c") >= word_share * totals.tokens).toPandas().sort_values(["c", "word"], ascending=[False, True])
+    word_limit = word_share * totals.tokens
+    limit = max(least, word_limit, gram_share * totals.tokens)
+
+    grams = stored(_count_sequences(texts, order, least, _range_bits(totals.tokens)), "sequence-counts")
+    end = texts.sparkSession.createDataFrame([(END_HASH - (END_HASH >> 63 << 64), ends)], "code long, c long")
+    p = (F.col("c") + 1) * ((1 - totals.unseen) / max(1, totals.tokens + totals.types))
+    shorter = counts.select("code", "c").union(end).withColumn("p", p)
+    unseen = math.log10(totals.unseen)
+    nothing = F.lit(0.0)
+    parts = [counts.where(F.col("c") < word_limit).select("code", (F.log10(p) - unseen).alias("score"), F.log10(F.col("c") + 1).alias("base"))]
+    weights = []
+    for n in range(2, order + 1):
+        whole = shorter.select(F.col("code").alias("first"), F.col("c").alias("whole"))
+        below = shorter.select(F.col("code").alias("last"), F.col("p").alias("below"))
+        own = grams.where(F.col("n") == n).join(whole, "first").join(below, "last")
+        shorter = stored(own.select("code", "first", "c", "whole", ((F.col("c") - discount) / F.col("whole")).alias("p"), "below"), "sequence-shares")
+        left = lambda x: F.greatest(1 - F.sum(x), F.lit(1e-12))
+        back = stored(shorter.groupBy("first").agg(F.log10(left("p") / left("below")).alias("back"), F.first("whole").alias("whole")), "backoff-weights")
+        often = F.col("whole") >= (word_limit if n == 2 else limit)
+        weights.append({r["first"]: r["back"] for r in back.where(often).toLocalIterator()})
+        parts.append(back.where(~often).select("first", "back", nothing))
+        parts.append(shorter.where(F.col("c") < limit).join(back.drop("whole"), "first").select("code", F.log10(F.col("p") / F.col("below")) - F.col("back"), nothing))
+    values = parts[0]
+    for part in parts[1:]:
+        values = values.union(part)
+
+    often = counts.where(F.col("c") >= word_limit).toPandas().sort_values(["c", "word"], ascending=[False, True])
     words = {bytes(w): i for i, w in enumerate(often["word"], END + 1)}
-    by_number = [0, ends, *often["c"].tolist()]
+    known = {end.first()["code"]: (END,)} | {code: (i,) for i, code in enumerate(often["code"].tolist(), END + 1)}
+    top = grams.where(F.col("c") >= limit).toPandas()
     longer: list[dict[tuple[int, ...], int]] = []
-    least = max(2.0, gram_share * totals.tokens)
     for n in range(2, order + 1):
-        common = {i for i, c in enumerate(by_number) if i and c >= least}
-        grams = _count_sequences(texts, n, {w: i for w, i in words.items() if i in common}, longer[-1] if longer else None, least)
-        if not grams:
-            break
-        longer.append(grams)
-    return Model(counts, totals, build_automaton(words, by_number, longer, totals))
-
-
-def _count_sequences(texts: DataFrame, n: int, words: dict[bytes, int], shorter: dict[tuple[int, ...], int] | None, least: float) -> dict[tuple[int, ...], int]:
-    """Counts of all sequences of n words seen at least so often.
-
-    Both parts of one word less must be frequent too, so others are not counted.
-    """
-    sent = texts.sparkSession.sparkContext.broadcast((words, sorted(shorter) if shorter else None))
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, kept = sent.value
-        known = np.array([_code(g) for g in kept], np.int64) if kept else None
-        for frame in frames:
-            ids: list[int] = []
-            for text in frame["text"]:
-                ids.extend(numbers.get(w, 0) for w in text.lower().split())
-                ids += (END, 0)
-            flat = np.array(ids, np.int64)
-            codes, whole = flat, flat > 0
-            for k in range(1, n):
-                codes, whole = codes[:-1] * BASE + flat[k:], whole[:-1] & (flat[k:] > 0)
-                if k == n - 2 and known is not None:
-                    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-                    whole &= known[at] == codes
-                    good = whole
-            if known is not None:
-                whole &= good[1:]
-            found, times = np.unique(codes[whole], return_counts=True)
-            yield pd.DataFrame({"code": found, "c": times})
-
-    rows = texts.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")).mapInPandas(count, "code long, c long")
-    frequent = rows.groupBy("code").agg(F.sum("c").alias("c")).where(F.col("c") >= least).toPandas()
-    return {tuple(code // BASE**k % BASE for k in reversed(range(n))): c for code, c in zip(frequent["code"].tolist(), frequent["c"].tolist())}
-
-
-def _code(gram: tuple[int, ...]) -> int:
-    code = 0
-    for word in gram:
-        code = code * BASE + word
-    return code
+        some = top[top["n"] == n]
+        named = {code: (*known[first], known[last][-1]) for code, first, last in zip(some["code"].tolist(), some["first"].tolist(), some["last"].tolist())}
+        longer.append(dict(zip(named.values(), some["c"].tolist())))
+        known |= named
+    given = {known[code]: back for found in weights for code, back in found.items()}
+    automaton = build_automaton(words, [0, ends, *often["c"].tolist()], longer, totals, discount, given)
+    return Model(stored(values, "sequence-values"), totals, automaton, np.sort(top["code"].to_numpy(np.int64).view(np.uint64)), order)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every row.
 
     Tokens are the words and one end.  ``base_score`` adds up the log10 of
-    add-one word probabilities, ``score`` is the automaton's log10 probability.
+    add-one word probabilities, ``score`` is the model's log10 probability.
     Null and empty texts consist of their end; repeated rows are scored each;
     other columns are ignored.
     """
-    totals = model.totals
-    sent = docs.sparkSession.sparkContext.broadcast(model.automaton)
+    totals, order = model.totals, model.order
+    sent = docs.sparkSession.sparkContext.broadcast((model.automaton, model.frequent))
+    unseen = math.log10(totals.unseen)
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    letters = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = _range_bits(max(totals.tokens, letters // 6))
+
+    def asked(words: list[int], sizes: list[int], rare: list[int], rare_rows: list[int], start: int) -> Iterator[pd.DataFrame]:
+        """The sequences that the automaton doesn't know, by range of hashes, with the rows they stand in."""
+        frequent = sent.value[1]
+        codes, places = [np.array(rare, np.uint64)], [np.array(rare_rows, np.uint32)]
+        of = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
+        for _, first, last, at in sequences(np.array(words, np.uint64), order):
+            code = first * JOIN + last
+            if len(frequent):
+                new = frequent[np.minimum(np.searchsorted(frequent, code), len(frequent) - 1)] != code
+                code, at = code[new], at[new]
+            codes.append(code)
+            places.append(of[at])
+        code, place = np.concatenate(codes), np.concatenate(places)
+        if len(code):
+            part = (code >> np.uint64(64 - bits)).astype(np.uint16)
+            by_part = np.argsort(part, kind="stable")
+            code, place, part = code[by_part], place[by_part], part[by_part]
+            cuts = [*np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist(), len(part)]
+            data = [code[i:j].tobytes() + place[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
+            yield pd.DataFrame({"part": part[cuts[:-1]].astype(np.int32), "row": start, "data": data}).reindex(columns=columns).astype(whole_numbers)
+
+    columns = ["part", "row", "doc_id", "n", "known", "base", "total", "data"]
+    whole_numbers = {"doc_id": "Int64", "n": "Int64", "known": "Int64", "base": "float64", "total": "float64"}
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton: Automaton = sent.value
+        automaton: Automaton = sent.value[0]
         logs = dict(zip(automaton.words, np.log10(np.array(automaton.counts[END + 1 :], float) + 1).tolist()))
         end_log, end_known = math.log10(automaton.counts[END] + 1), int(automaton.counts[END] > 0)
-        row = TaskContext.get().partitionId() << 40
+        hashes = Hashes()
+        start = row = TaskContext.get().partitionId() << 40
+        flat, sizes, rare_words, rare_rows = [], [], [], []
         for frame in frames:
             out: list[tuple] = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 words = text.lower().split()
                 total, rare = automaton.read(words)
                 base = end_log + sum([logs[w] for w in words if w in logs]) if rare else end_log + sum(map(logs.__getitem__, words))
-                # White space keeps the text's own row from meeting any word in the join.
-                out.append((row, doc_id, b" %d" % row, len(words) + 1, len(words) - len(rare) + end_known, base, total))
-                out.extend((row, doc_id, word, None, None, None, None) for word in rare)
+                out.append((row % (1 << bits), row, doc_id, len(words) + 1, len(words) - len(rare) + end_known, base, total + unseen * len(rare), None))
+                flat.extend(map(hashes.__getitem__, words))
+                flat.append(END_HASH)
+                sizes.append(len(words) + 1)
+                rare_words.extend(map(hashes.__getitem__, rare))
+                rare_rows.extend([row - start] * len(rare))
                 row += 1
-            yield pd.DataFrame(out, columns=["row", "doc_id", "word", "n", "known", "base", "total"]).astype({"doc_id": "Int64", "n": "Int64", "known": "Int64"})
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    parts = rows.mapInPandas(read, "row long, doc_id long, word binary, n long, known long, base double, total double")
-    c, unseen = F.col("c"), math.log10(totals.unseen)
-    seen = math.log10((1 - totals.unseen) / max(1, totals.tokens + totals.types))
-    looked_up = parts.join(model.counts, "word", "left").select(
-        "row",
-        "doc_id",
-        "n",
-        F.coalesce("known", F.when(c.isNotNull(), 1).otherwise(0)).alias("known"),
-        F.coalesce("base", F.log10(c + 1), F.lit(0.0)).alias("base"),
-        F.coalesce("total", F.log10(c + 1) + seen, F.lit(unseen)).alias("total"),
-    )
-    summed = looked_up.groupBy("row", "doc_id").agg(*[F.sum(x).alias(x) for x in ("n", "known", "base", "total")])
+                if len(flat) >= BLOCK:
+                    yield from asked(flat, sizes, rare_words, rare_rows, start)
+                    start, flat, sizes, rare_words, rare_rows = row, [], [], [], []
+            yield pd.DataFrame(out, columns=columns).astype(whole_numbers)
+        yield from asked(flat, sizes, rare_words, rare_rows, start)
+
+    def answer(asks: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        """Rows of texts as they are, and for each block the sums of its texts."""
+        names = columns[1:-1]
+        found = [asks.loc[asks["data"].isna(), names]]
+        values = values.groupby("code", as_index=False).sum()
+        codes, scores, bases = values["code"].to_numpy(np.int64), values["score"].to_numpy(), values["base"].to_numpy()
+        blocks = asks[asks["data"].notna()] if len(codes) else asks[:0]
+        for start, data in zip(blocks["row"], blocks["data"]):
+            n = len(data) // 12
+            code, place = np.frombuffer(data, np.int64, n), np.frombuffer(data, np.uint32, offset=8 * n)
+            at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+            hit = codes[at] == code
+            at, place = at[hit], place[hit]
+            texts = np.flatnonzero(np.bincount(place))
+            sums = [np.bincount(place, x)[texts] for x in (bases[at] > 0, bases[at], scores[at])]
+            found.append(pd.DataFrame({"row": start + texts, "known": sums[0].astype(np.int64), "base": sums[1], "total": sums[2]}).reindex(columns=names))
+        return pd.concat([f for f in found if len(f)] or found[:1]).astype(whole_numbers)
+
+    asks = rows.mapInPandas(read, "part int, row long, doc_id long, n long, known long, base double, total double, data binary")
+    values = model.values.withColumn("part", _range(F.col("code"), bits))
+    answered = asks.groupBy("part").cogroup(values.groupBy("part")).applyInPandas(answer, "row long, doc_id long, n long, known long, base double, total double")
+    summed = answered.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(x).alias(x) for x in ("n", "known", "base", "total")])
     whole = math.log10(totals.tokens + totals.types + 1)
     return summed.select("doc_id", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"), (F.col("base") - F.col("n") * whole).alias("base_score"), F.col("total").alias("score"))

@@ -170,6 +170,21 @@ def test_likelihoods(docs):
         assert r.score < 0
 
 
+def test_sequences_seen_twice_count_however_small_their_share(docs):
+    """All in the automaton, all in the table and part in each give the scores of the whole model built in one place."""
+    model = backoff_model.learn(docs, word_share=0, gram_share=0)
+    texts = [[w.encode() for w in re.findall(WORD, lower(t))] for t in TEXTS]
+    number = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}), 2)}
+    lines = [[*(number[w] for w in t), 1] for t in texts]
+    grams = [Counter(tuple(x[i : i + n]) for x in lines for i in range(len(x) - n + 1)) for n in (1, 2, 3)]
+    longer = [{g: c for g, c in found.items() if c >= 2} for found in grams[1:]]
+    brute = backoff_model.build_automaton(number, [0, *(grams[0][i,] for i in range(1, len(number) + 2))], longer, model.totals)
+    expected = {i: brute.read(t)[0] for i, t in enumerate(texts)}
+    for word_share, gram_share in ((0, 0), (0.002, 0.01), (0.002, 1), (1, 1)):
+        some = backoff_model.learn(docs, word_share=word_share, gram_share=gram_share)
+        assert {r.doc_id: r.score for r in backoff_model.score(docs, some).collect()} == pytest.approx(expected)
+
+
 def test_probabilities_add_up_after_every_state():
     words = {b"a": 2, b"b": 3, b"c": 4}
     counts = [0, 10, 50, 30, 9]

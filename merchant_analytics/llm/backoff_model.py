@@ -39,7 +39,7 @@ BASE = 1 << 21
 #: Odd multiplier that joins the hashes of two sequences.
 JOIN = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens whose sequences are sorted at a time.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 
 
 @dataclass
@@ -153,7 +153,7 @@ class Hashes(dict):
     """64-bit hash of every word asked for; the end token is the empty word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > BLOCK:
+        if len(self) >= BLOCK // 2:
             self.clear()
         found = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
         return found

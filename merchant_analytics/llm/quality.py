@@ -4,11 +4,15 @@ Ordinary prose of a language uses kinds of characters and common words in
 steady proportions.  Each document's two histograms are compared with the mean
 histograms of the languages in the corpus by the Jensen-Shannon distance (0
 equal, 1 disjoint).  A document far from every language in either is rejected,
-and so are very short and very repetitive ones.
+and so are very short and very repetitive ones.  Common words scatter more in
+short texts, so their limit is a multiple of the usual distance of documents
+of that language and length.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +97,8 @@ def measure(docs: DataFrame, *kept: Column) -> DataFrame:
     )
 
 
-def references(measured: DataFrame, min_words: int = 50, least_share: float = 0.001) -> list[tuple[list[float], list[float]]]:
-    """Mean histograms of each language's documents with enough words.
+def references(measured: DataFrame, min_words: int = 50, least_share: float = 0.001) -> list[tuple[list[float], list[float], str | None]]:
+    """Mean histograms of each language's documents with enough words, and the language.
 
     Languages with less than ``least_share`` of the documents give no
     reference, so there are at most one over that share.
@@ -107,7 +111,7 @@ def references(measured: DataFrame, min_words: int = 50, least_share: float = 0.
         .where(F.col("n") >= least_share * long.count())
         .orderBy("_lang")
     )
-    return [(r["c"], r["w"]) for r in rows.collect()]
+    return [(r["c"], r["w"], r["_lang"]) for r in rows.collect()]
 
 
 def divergence(shares: Column, reference: list[float]) -> Column:
@@ -118,7 +122,25 @@ def divergence(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(sides, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def judge(measured: DataFrame, most_characters: float = 0.3, most_words: float = 0.4, min_words: int = 50) -> DataFrame:
+def word_limits(long: DataFrame, languages: list[str | None], spread: float, most: float, least_docs: int = 20) -> list[list[float]]:
+    """For each language, the largest word distance by ``_size`` of the text.
+
+    It is ``spread`` times the median of the language's own documents of that
+    size, or of all languages' if it has few.  Sizes with few documents in all
+    take the limit of the next shorter one.
+    """
+    medians = long.rollup("_size", "_lang").agg(F.grouping_id().alias("all"), F.count("*").alias("n"), F.percentile_approx("_word_distance", 0.5, 1000).alias("m"))
+    found = {(r["_size"], r["all"], r["_lang"]): spread * r["m"] for r in medians.where(F.col("n") >= least_docs).collect()}
+    limits = []
+    for language in languages:
+        line = [most]
+        for size in range(1, 64):
+            line.append(min(most, found.get((size, 0, language), found.get((size, 1, None), line[-1]))))
+        limits.append(line)
+    return limits
+
+
+def judge(measured: DataFrame, most_characters: float = 0.3, most_words: float = 0.4, min_words: int = 50, spread: float = 1.8) -> DataFrame:
     """Add ``_base_failed``, the distances to the nearest reference, and ``_kept``.
 
     Texts under ``min_words`` words are too short for histograms to mean
@@ -126,10 +148,17 @@ def judge(measured: DataFrame, most_characters: float = 0.3, most_words: float =
     language has a reference.
     """
     known = references(measured, min_words)
-    nearest = lambda column, side: F.least(*[divergence(F.col(column), r[side]) for r in known], F.lit(1.0)) if known else F.lit(0.0)
     failed = (F.col("_n_words") < 20) | (100 * F.col("_n_repeat_words") > 30 * F.col("_n_words"))
-    judged = measured.select("*", failed.alias("_base_failed"), nearest("_characters", 0).alias("_character_distance"), nearest("_common_words", 1).alias("_word_distance"))
-    near = (F.col("_character_distance") <= most_characters) & (F.col("_word_distance") <= most_words)
+    characters = F.least(*[divergence(F.col("_characters"), c) for c, _, _ in known], F.lit(1.0)) if known else F.lit(0.0)
+    words = [F.struct(divergence(F.col("_common_words"), w).alias("d"), F.lit(i).alias("i")) for i, (_, w, _) in enumerate(known)]
+    nearest = F.array_min(F.array(*words)) if known else F.struct(F.lit(0.0).alias("d"), F.lit(0).alias("i"))
+    size = F.floor(2 * F.log2(F.greatest(F.col("_n_words"), F.lit(1)))).cast("int")
+    judged = measured.select("*", failed.alias("_base_failed"), characters.alias("_character_distance"), nearest.alias("_nearest"), size.alias("_size"))
+    judged = judged.withColumns({"_word_distance": F.col("_nearest.d"), "_near": F.col("_nearest.i")})
+    long = judged.where(~F.col("_base_failed") & (F.col("_n_words") >= min_words))
+    limits = word_limits(long, [lang for _, _, lang in known], spread, most_words) if known else [[most_words] * 64]
+    limit = F.from_json(F.lit(json.dumps(limits)), "array<array<double>>")[F.col("_near")][F.col("_size")]
+    near = (F.col("_character_distance") <= most_characters) & (F.col("_word_distance") <= limit)
     return judged.withColumn("_kept", ~F.col("_base_failed") & ((F.col("_n_words") < min_words) | near))
 
 

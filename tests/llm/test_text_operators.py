@@ -250,6 +250,17 @@ def test_quality_keeps_good_and_drops_junk(real):
     assert not [i for i in kept if i >= 10**6]
 
 
+def test_texts_without_common_words_are_rejected(spark):
+    rows = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    good = quality.assess(rows).where("kept and n_words >= 150").select("doc_id")
+    clean = rows.join(good, "doc_id")
+    # Made-up junk: good texts whose common words are swapped for others of the same letters.
+    swapped = clean.limit(20).select(F.col("doc_id") + 10**9, F.regexp_replace("text", rf"(?<!\S)({'|'.join(quality.COMMON_WORDS)})(?!\S)", "$1$1"), "lang")
+    kept = [r.doc_id for r in quality.keep_good(rows.union(swapped)).collect()]
+    assert not [i for i in kept if i >= 10**9]
+    assert len(set(kept) & {r.doc_id for r in good.collect()}) >= 0.98 * good.count()
+
+
 def test_mix_meets_target_weights(spark):
     rows = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
     counts = {r["source"]: r["count"] for r in mixing.mix(rows, {"small": 1, "large": 1}).groupBy("source").count().collect()}

@@ -104,12 +104,24 @@ def predictor(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]:
     return predict.asNondeterministic()
 
 
-def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray], min_score: float = 0.02) -> DataFrame:
+def least_score(letters: Column, dimensions: int) -> Column:
+    """The lowest score that tells a language.
+
+    Labelled texts of n letters score about 1 / sqrt(1 + 170 / n), and half of
+    that is asked for.  Unrelated vectors have a cosine of 0 with a standard
+    deviation of 1 / sqrt(dimensions), and no score under 4.5 times that counts.
+    """
+    return F.greatest(0.5 / F.sqrt(1 + 170 / F.greatest(letters, F.lit(1))), F.lit(4.5 / dimensions**0.5))
+
+
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """Documents whose language can be told, with the prediction in ``lang`` where that was null.
 
     Texts without letters, and texts that resemble no learned language, go.
+    So do some texts of a few words, which resemble one no more than by chance.
     """
+    dimensions = len(next(iter(prototypes.values()), [0]))
     whole = docs.select(F.struct("*").alias("doc"), predictor(prototypes)(F.col("text")).alias("found"))
-    sure = whole.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score))
+    sure = whole.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= least_score(F.length("doc.text"), dimensions)))
     lang = F.coalesce("doc.lang", "found.lang").alias("lang")
     return sure.select(*[lang if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -208,6 +208,16 @@ def test_language_of_held_out_texts(real, docs):
     assert all(0 <= p.score <= 1 for p in odd.values())
 
 
+def test_texts_of_an_unlearned_language_go(spark, real):
+    prototypes = language_id.learn(real)
+    words = "мы вчера долго говорили о новой книге которую написал старый учитель из маленького города на берегу реки".split()
+    # Made-up texts from Russian words.
+    foreign = [(i, " ".join(words[(i * j + j * j) % len(words)] for j in range(1, 10 + i)), None) for i in range(1, 300)]
+    assert language_id.keep_identified(spark.createDataFrame(foreign, "doc_id long, text string, lang string"), prototypes).count() == 0
+    clean = real.where(F.length("text") > 100)
+    assert language_id.keep_identified(clean, prototypes).count() >= 0.97 * clean.count()
+
+
 def test_licenses(docs):
     got = {r.doc_id: r for r in licenses.scan(docs).collect()}
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}

@@ -5,6 +5,8 @@ a host are aligned with the richest of them by simple tree matching.  An
 aligned node with the same text in nearly all pages belongs to the template; a
 slot whose text varies is content.  Menus, forms, adverts, comments and the
 like are told by their tags and class names, since their text may vary too.
+Names are only a hint: a part that is or holds the article, or has most of the
+page's text, stays whatever its name.
 """
 
 from __future__ import annotations
@@ -62,9 +64,13 @@ class Page:
     def __init__(self, source: str) -> None:
         self.root = Node("")
         self.blocks: list[tuple[Node, str, bool]] = []
-        self._words: list[str] = []
-        # Open elements: name, node, whether outside the article text, whether inside an article.
-        self._open: list[tuple[str, Node, bool, bool]] = [("", self.root, False, False)]
+        # Blocks and words as read, each word with the part it stands in.
+        self._read: list[tuple[Node, list[tuple[int, str]], bool]] = []
+        self._words: list[tuple[int, str]] = []
+        # Parts: the part around, whether named like no article text, and article or main if it is one.
+        self._parts: list[tuple[int, bool, str]] = [(0, False, "")]
+        # Open elements: name, node, whether outside the article text, whether inside an article, part.
+        self._open: list[tuple[str, Node, bool, bool, int]] = [("", self.root, False, False, 0)]
         at, end = 0, len(source)
         while at < end:
             m = TOKEN.search(source, at)
@@ -83,23 +89,43 @@ class Page:
                     self._start(name, m[3])
         self._say(source[at:])
         self._flush()
+        self._choose()
         if any(inside for _, _, inside in self.blocks):
             self.blocks = [b for b in self.blocks if b[2]]
 
     def _say(self, text: str) -> None:
         if text and not self._open[-1][2]:
-            self._words.append(text)
+            self._words.append((self._open[-1][4], text))
 
     def _flush(self) -> None:
         """End the block of text."""
         if self._words:
-            _, node, _, inside = self._open[-1]
-            text = "".join(self._words)
+            self._read.append((self._open[-1][1], self._words, self._open[-1][3]))
+            self._words = []
+
+    def _choose(self) -> None:
+        """Make the blocks of text, without the parts whose names tell that they are no article text."""
+        sizes = [0] * len(self._parts)
+        for _, words, _ in self._read:
+            for part, text in words:
+                sizes[part] += len(text) - text.count(" ")
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self._parts[i][0]] += sizes[i]
+        needed = {i for i, size in enumerate(sizes) if 2 * size > sizes[0]}
+        for kind in ("article", "main"):
+            at = max((i for i, part in enumerate(self._parts) if part[2] == kind), key=sizes.__getitem__, default=0)
+            while at:
+                needed.add(at)
+                at = self._parts[at][0]
+        gone = [False] * len(sizes)
+        for i, (around, named, _) in enumerate(self._parts):
+            gone[i] = gone[around] or named and i not in needed
+        for node, words, inside in self._read:
+            text = "".join([text for part, text in words if not gone[part]])
             text = " ".join((html.unescape(text) if "&" in text else text).split())
             if text:
                 self.blocks.append((node, text, inside))
                 node.texts.append(text)
-            self._words = []
 
     def _close(self, depth: int) -> None:
         """Close the elements from a depth on."""
@@ -133,21 +159,24 @@ class Page:
                     break
                 if other in BLOCK and other != "p" and not (ended and other in ("td", "th")):
                     break
-        _, parent, outside, inside = self._open[-1]
+        _, parent, outside, inside, part = self._open[-1]
         named = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
+        kind = name if name in ("article", "main") else "main" if named == "main" else ""
         if not outside:
-            here = name in CHROME or name == "header" and not inside or bool(attributes and HIDDEN.search(attributes))
-            if not here and named and name not in ("html", "body", "main"):
+            outside = name in CHROME or name == "header" and not inside or bool(attributes and HIDDEN.search(attributes))
+            hint = False
+            if named and name not in ("html", "body", "main"):
                 words = {w.lower() for w in NAME_WORD.findall(named)}
-                here = not words.isdisjoint(CHROME_NAMES) or "header" in words and not inside and name != "article"
-            outside = here
-        if name in ("article", "main") or "main" == named:
-            inside = True
+                hint = not words.isdisjoint(CHROME_NAMES) or "header" in words and not inside and name != "article"
+            if not outside and (hint or kind):
+                self._parts.append((part, hint, kind))
+                part = len(self._parts) - 1
+        inside = inside or bool(kind)
         node = parent
         if block and not outside and len(self._open) < DEEPEST:
             node = Node(f"{name} {named}")
             parent.children.append(node)
-        self._open.append((name, node, outside, inside))
+        self._open.append((name, node, outside, inside, part))
 
 
 def slots(node: Node) -> list[Node]:

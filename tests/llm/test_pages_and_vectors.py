@@ -19,6 +19,17 @@ def test_article_text():
     assert page_text.main_texts([PAGE]) == ["Fish & chips\nOne two three\nFour five six.\na\nb"]
 
 
+def test_names_are_only_a_hint():
+    body = "<h1>Title</h1><p>Long text of the article.</p>"
+    comments = "<div id='comments'><article class='comment'><p>First!</p></article></div>"
+    pages = [
+        f"<div class='content has-sidebar'>{body}</div><div class='sidebar'>Side</div>",
+        f"<div class='content-sidebar-wrap'><article>{body}</article><div class='widget'>Side</div></div>",
+        f"<main><article class='post comments-open'>{body}</article>{comments}</main>",
+    ]
+    assert [page_text.main_texts([p]) for p in pages] == [["Title\nLong text of the article."]] * 3
+
+
 def test_constant_slots_are_template():
     pages = [f"<body><div class='x'>Our motto</div><h1>Title {i}</h1><p>Text {i}</p><p>Same</p></body>" for i in range(6)]
     assert page_text.main_texts(pages) == [f"Title {i}\nText {i}\nSame" for i in range(6)]

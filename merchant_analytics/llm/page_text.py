@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 PEERS = 64
 #: A template text stands in at least this share of the aligned pages, and in so many different ones.
 CONSTANT, LEAST_PAGES = 0.8, 5
+#: Siblings of one kind are items of a list, not parts of a template, if they are paragraphs or the like or more than so many.
+ITEMS, MOST_PARTS = set("p li dt dd tr".split()), 20
 #: Elements nested deeper are read but not aligned.
 DEEPEST = 100
 
@@ -179,17 +181,29 @@ class Page:
         self._open.append((name, node, outside, inside, part))
 
 
-def slots(node: Node) -> list[Node]:
-    """Children that can be aligned: siblings of the same kind repeat like the paragraphs of a text and are content."""
+def slots(node: Node) -> tuple[list[Node], list[Node]]:
+    """Children that can be aligned, and items that repeat like the paragraphs of a text."""
     kinds = Counter(c.label for c in node.children)
-    return [c for c in node.children if kinds[c.label] == 1]
+    parts, items = [], []
+    for c in node.children:
+        count = kinds[c.label]
+        (items if count > MOST_PARTS or count > 1 and c.label.split(" ", 1)[0] in ITEMS else parts).append(c)
+    return parts, items
+
+
+def with_items(node: Node) -> list[Node]:
+    """A node and all nodes in its items, which are template or content together."""
+    return [node, *(n for item in slots(node)[1] for n in _nodes(item))]
 
 
 def match(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest number of node pairs that keep order and ancestry, and the pairs."""
+    """Simple tree matching: the node pairs that keep order and ancestry and are most in number, and their score.
+
+    A pair with the same text counts twice, so that equal siblings find their like.
+    """
     if one.label != other.label:
         return 0, []
-    rows, columns = slots(one), slots(other)
+    rows, columns = slots(one)[0], slots(other)[0]
     best: list[tuple[int, list]] = [(0, [])] * (len(columns) + 1)
     for a in rows:
         line = [(0, [])]
@@ -201,7 +215,8 @@ def match(one: Node, other: Node) -> tuple[int, list[tuple[Node, Node]]]:
                     found = (best[j][0] + score, [*best[j][1], pairs])
             line.append(found)
         best = line
-    return best[-1][0] + 1, [(one, other), *(p for pairs in best[-1][1] for p in pairs)]
+    same = bool(one.texts) and one.texts == other.texts
+    return best[-1][0] + 1 + same, [(one, other), *(p for pairs in best[-1][1] for p in pairs)]
 
 
 def main_texts(sources: list[str]) -> list[str]:
@@ -210,18 +225,20 @@ def main_texts(sources: list[str]) -> list[str]:
     dropped: set[int] = set()
     if len(pages) >= LEAST_PAGES:
         richest = max(pages, key=lambda p: sum(1 for _ in _nodes(p.root)))
-        aligned: dict[int, list[tuple[int, Node]]] = {}
+        # Texts of a node alone, and together with its items.
+        aligned: dict[tuple[int, bool], list[tuple[int, list[Node], tuple[str, ...]]]] = {}
         for k, page in enumerate(pages):
             for a, b in match(richest.root, page.root)[1]:
-                if b.texts:
-                    aligned.setdefault(id(a), []).append((k, b))
+                for items, nodes in ((False, [b]), (True, with_items(b))):
+                    if texts := tuple(t for n in nodes for t in n.texts):
+                        aligned.setdefault((id(a), items), []).append((k, nodes, texts))
         # Copies of one page agree everywhere, which tells nothing about a template.
-        different = {tuple(t for _, t, _ in p.blocks): k for k, p in enumerate(pages)}
-        for nodes in aligned.values():
-            single = [tuple(b.texts) for k, b in nodes if k in different.values()] if len(nodes) >= LEAST_PAGES else []
+        different = set({tuple(t for _, t, _ in p.blocks): k for k, p in enumerate(pages)}.values())
+        for found in aligned.values():
+            single = [texts for k, _, texts in found if k in different] if len(found) >= LEAST_PAGES else []
             text, count = Counter(single).most_common(1)[0] if single else ((), 0)
             if count >= max(LEAST_PAGES, CONSTANT * len(different)):
-                dropped |= {id(b) for _, b in nodes if tuple(b.texts) == text}
+                dropped |= {id(n) for _, nodes, texts in found if texts == text for n in nodes}
     return ["\n".join(text for node, text, _ in p.blocks if id(node) not in dropped) for p in pages]
 
 

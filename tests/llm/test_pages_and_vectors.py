@@ -36,6 +36,15 @@ def test_constant_slots_are_template():
     assert page_text.main_texts(pages[:1] * 6) == ["Our motto\nTitle 0\nText 0\nSame"] * 6
 
 
+def test_equal_siblings_are_aligned():
+    notice = "<div>We moved</div>"
+    pages = [
+        f"<body><div><div>Our site</div><div>Since 1990</div></div>{notice if i % 7 else ''}<div><h1>Title {i}</h1><p>Text {i}</p><p>Same</p></div><div><p>Imprint</p><p>Contact</p></div></body>"
+        for i in range(12)
+    ]
+    assert page_text.main_texts(pages) == [f"Title {i}\nText {i}\nSame" for i in range(12)]
+
+
 def test_odd_pages(spark):
     # Made-up damaged pages.
     odd = [None, "", "plain text", "<p>open", "a < b > c", "<div " * 50, "<div>" * 3000 + "deep", "<!-- never closed", "<script>x", "</p></div>end"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchant_analytics.llm import backoff_model, language_id, licenses, mixing, packing, page_text, quality, simhash, token_store, vector_search
+from merchant_analytics.llm import backoff_model, language_id, licenses, mixing, packing, page_text, quality, simhash, token_store, url_filter, vector_search
 from merchant_analytics.llm.shared import fold, table
 from merchant_analytics.session import work_dir
 
@@ -72,3 +72,10 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality figures and verdict of every document."""
     return quality.assess(table(spark, tables_dir, "documents", "doc_id", "text", "lang"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed, by the host rule that fits or else by unwanted words in it."""
+    judged = url_filter.judge(table(spark, tables_dir, "pages", "page_id", "url"))
+    of_host = F.col("rule").isin([rule.pattern for rule in url_filter.HOST_RULES])
+    return judged.select("page_id", "host", "path", F.when(of_host, F.col("rule")).alias("rule"), "verdict", F.col("rule").alias("pattern"))

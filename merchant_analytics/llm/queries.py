@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchant_analytics.llm import backoff_model, language_id, licenses, mixing, packing, page_text, quality, simhash, token_store, url_filter, vector_search
+from merchant_analytics.llm import backoff_model, collocations, language_id, licenses, mixing, packing, page_text, quality, simhash, token_store, url_filter, vector_search
 from merchant_analytics.llm.shared import fold, table
 from merchant_analytics.session import work_dir
 
@@ -79,3 +79,8 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = url_filter.judge(table(spark, tables_dir, "pages", "page_id", "url"))
     of_host = F.col("rule").isin([rule.pattern for rule in url_filter.HOST_RULES])
     return judged.select("page_id", "host", "path", F.when(of_host, F.col("rule")).alias("rule"), "verdict", F.col("rule").alias("pattern"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most."""
+    return collocations.collocations(table(spark, tables_dir, "documents", "text", "lang"))

@@ -3,13 +3,14 @@
 A sample proposes frequent phrases.  One pass over all texts counts the proposed
 phrases and their border exactly: the border holds all phrases that weren't
 proposed although both parts, without the first and without the last word, were.
-A phrase of the border that turns out frequent may have longer frequent phrases,
-so another pass counts those, until none is left.
+A phrase of the border that turns out frequent may have longer frequent phrases
+around it, so another pass counts those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from merchant_analytics.llm.shared import stored
 
 LONGEST = 5
 #: Text read at a time; a longer document is read whole.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 _LETTER, _BLANK, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -31,8 +32,6 @@ _KIND[[ord(c) for c in ".,;:!?\n\v\f\r"]] = _BREAK
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-COUNTED = "lang string, phrase string, proposed boolean, count long"
-
 
 class PhraseFilter:
     """A set of phrases as one bit each; it may hold a few more than were added."""
@@ -41,20 +40,13 @@ class PhraseFilter:
         self.bits = bits
 
     @classmethod
-    def of(cls, phrases: DataFrame, expected: int, most_bits: int) -> PhraseFilter:
-        """The bits that ``phrases`` (lang, phrase) set, 32 for each of ``expected`` phrases up to ``most_bits``."""
-        size = min(most_bits, 1 << max(16, (32 * expected - 1).bit_length()))
-
-        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                at = phrase_hashes(batch["lang"].to_pylist(), batch["phrase"].to_pylist()) & np.uint64(size - 1)
-                yield pa.RecordBatch.from_arrays([pa.array((at // 64).astype(np.int64)), pa.array((at % 64).astype(np.int32))], ["word", "bit"])
-
-        set_bits = phrases.select("lang", "phrase").mapInArrow(places, "word long, bit int")
-        words = set_bits.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-        bits = np.zeros(size // 64, np.int64)
-        bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-        return cls(bits.view(np.uint64))
+    def of(cls, phrases: DataFrame, bits: int) -> PhraseFilter:
+        """The bits, a power of two, that the column ``hash`` of ``phrases`` sets."""
+        place, bit = F.expr(f"shiftright(hash & {bits - 1}L, 6)"), F.expr("shiftleft(1L, cast(hash & 63L as int))")
+        words = phrases.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        found = np.zeros(bits // 64, np.int64)
+        found[words["place"].to_numpy()] = words["bits"].to_numpy()
+        return cls(found.view(np.uint64))
 
     def __or__(self, other: PhraseFilter) -> PhraseFilter:
         return PhraseFilter(self.bits | other.bits)
@@ -64,135 +56,146 @@ class PhraseFilter:
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _joined(start: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hash of a phrase from those of its start and of its last word."""
-    mixed = (start ^ start >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + word
-    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def _word_hashes(lang: str, words: list[bytes]) -> np.ndarray:
-    seed = xxhash.xxh3_64_intdigest(lang)
-    return np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
-
+class Words(NamedTuple):
+    """Words of some texts in order: their number among the distinct ones, these with their hashes, and the number of the piece."""
 
-def phrase_hashes(langs: list[str], phrases: list[str]) -> np.ndarray:
-    found = np.zeros(len(phrases), np.uint64)
-    for i, (lang, phrase) in enumerate(zip(langs, phrases)):
-        words = _word_hashes(lang, phrase.encode().split(b" "))
-        found[i] = words[0]
-        for k in range(1, len(words)):
-            found[i : i + 1] = _joined(found[i : i + 1], words[k : k + 1])
-    return found
+    code: np.ndarray
+    distinct: pa.Array
+    hashes: np.ndarray
+    piece: np.ndarray
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Of all words in order: number among the distinct ones, these distinct words, and the number of the piece."""
+def split_words(lang: str, texts: pa.Array) -> Words:
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
     kind = _KIND[raw]
     letter = kind == _LETTER
     starts_text = np.zeros(len(raw) + 1, bool)
     starts_text[ends - ends[0]] = True
-    first = letter.copy()
-    first[1:] &= ~letter[:-1] | starts_text[1:-1]
-    first = np.flatnonzero(first)
+    # Letters of different texts don't join.
+    apart = ~(letter[:-1] & letter[1:]) | starts_text[1:-1]
+    first = np.flatnonzero(letter & np.append(True, apart)[: len(letter)])
+    end = np.flatnonzero(letter & np.append(apart, True)[: len(letter)])
     # A word's letters follow each other once all others are taken out.
-    before = np.cumsum(letter, dtype=np.int64)
-    offsets = np.append(before[first] - 1, before[-1] if len(before) else 0)
+    offsets = np.append(0, np.cumsum(end - first + 1, dtype=np.int64))
     data = _LOWER[raw[letter]]
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     coded = words.dictionary_encode()
     new_piece = np.flatnonzero((kind == _BREAK) | starts_text[:-1])
-    return coded.indices.to_numpy().astype(np.int64), coded.dictionary, np.searchsorted(new_piece, first, "right")
+    seed = xxhash.xxh3_64_intdigest(lang)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    return Words(coded.indices.to_numpy().astype(np.int64), coded.dictionary, hashes, np.searchsorted(new_piece, first, "right"))
+
+
+def _joined(start: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of a phrase from those of its start and of its last word."""
+    mixed = (start ^ start >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + word
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def count_slice(lang: str, texts: pa.Array, known: PhraseFilter | None, earlier: PhraseFilter | None) -> Iterator[pa.RecordBatch]:
-    """Exact counts in some texts of one language.
+def longer_phrases(words: Words, known: PhraseFilter, earlier: PhraseFilter | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct phrases whose parts, without the first and without the last word, are both in ``known``.
 
-    Without ``known`` these are the words, and under the empty phrase their number.  Else they are
-    the longer phrases with both parts in ``known``, but not in ``earlier``, whose phrases are counted.
+    Yields their length, places of one occurrence each, hashes and counts.  With ``earlier``, phrases that it
+    already led to are left out, and all others lead to longer ones, so nothing around them is missed.
     """
-    code, distinct, piece = split_words(texts)
-    if not len(code):
-        return
-    hashes = _word_hashes(lang, distinct.to_pylist())
-
-    def batch(words: list[pa.Array], proposed: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())) if len(words) > 1 else words[0]
-        columns = [pa.repeat(lang, len(counts)), phrase.cast(pa.large_string()).cast(pa.string()), pa.array(proposed), pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "proposed", "count"])
-
-    if known is None:
-        yield batch([distinct], np.zeros(len(distinct), bool), np.bincount(code))
-        yield batch([pa.array([b""], pa.large_binary())], np.zeros(1, bool), np.array([len(code)]))
-        return
+    code, last = words.code, len(words.code)
     # Of the phrase that starts at each word: its number, its hash, and whether it is in the filters.
-    number, mixed = code, hashes[code]
-    inside = known.has(hashes)[code]
-    was = earlier.has(hashes)[code] if earlier else np.zeros(len(code), bool)
+    number, mixed = code, words.hashes[code]
+    inside = known.has(words.hashes)[code]
+    was = earlier.has(words.hashes)[code] if earlier else np.zeros(len(code), bool)
     for length in range(2, LONGEST + 1):
-        last = len(code) - length + 1
-        if last < 1:
-            return
-        at = np.flatnonzero(inside[:last] & inside[1 : last + 1] & (piece[:last] == piece[length - 1 :]))
+        last -= 1
+        at = np.flatnonzero(inside[:-1][:last] & inside[1:][:last] & (words.piece[:last] == words.piece[length - 1 :])) if last > 0 else []
         if not len(at):
             return
-        _, one, own, counts = np.unique(number[at] * len(distinct) + code[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
+        _, one, own, counts = np.unique(number[at] * len(words.distinct) + code[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
         example = at[one]
-        found = _joined(mixed[example], hashes[code[example + length - 1]])
+        hashes = _joined(mixed[example], words.hashes[code[example + length - 1]])
         new = ~(was[example] & was[example + 1])
-        proposed = known.has(found)
-        if new.any():
-            yield batch([distinct.take(pa.array(code[example[new] + k])) for k in range(length)], proposed[new], counts[new])
+        yield length, example[new], hashes[new], counts[new]
+        leads = known.has(hashes) | new if earlier else known.has(hashes)
+        led = earlier.has(hashes) & ~new if earlier else np.zeros(len(new), bool)
         number, mixed = np.zeros(len(code), np.int64), np.zeros(len(code), np.uint64)
-        inside, was_longer = np.zeros(len(code), bool), np.zeros(len(code), bool)
-        number[at], mixed[at], inside[at] = own, found[own], proposed[own]
-        if earlier:
-            was_longer[at] = earlier.has(found)[own] & was[at] & was[at + 1]
-        was = was_longer
+        inside, was = np.zeros(len(code), bool), np.zeros(len(code), bool)
+        number[at], mixed[at], inside[at], was[at] = own, hashes[own], leads[own], led[own]
 
 
-def _count(docs: DataFrame, least: int, known: PhraseFilter | None, earlier: PhraseFilter | None) -> DataFrame:
-    """Phrases of this pass that occur at least ``least`` times, written once."""
-    sent = docs.sparkSession.sparkContext.broadcast((known, earlier))
+def _per_slice(docs: DataFrame, schema: str, read: Callable[[str, Words], Iterator[list[pa.Array]]]) -> DataFrame:
+    """Rows that ``read`` makes of the words of a few texts in one language."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.table({"lang": batch["lang"], "text": batch["text"].cast(pa.large_binary())})
-            for lang in pc.unique(table["lang"]).to_pylist():
-                texts = table.filter(pc.equal(table["lang"], lang))["text"].combine_chunks()
-                part = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
-                cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-                for start, end in zip(cuts, cuts[1:]):
-                    yield from count_slice(lang, texts[start:end], *sent.value)
-
-    counted = docs.mapInArrow(read, COUNTED).groupBy("lang", "phrase", "proposed").agg(F.sum("count").alias("count"))
-    return stored(counted.where((F.col("count") >= least) | (F.col("phrase") == "")), "phrase-counts")
+            part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                some = batch.slice(start, end - start)
+                for lang in some["lang"].unique().to_pylist():
+                    words = split_words(lang, some.filter(pc.equal(some["lang"], lang))["text"].cast(pa.large_binary()))
+                    for columns in read(lang, words) if len(words.code) else ():
+                        yield pa.RecordBatch.from_arrays(columns, names)
+
+    return docs.mapInArrow(run, schema)
+
+
+def _frequent_hashes(docs: DataFrame, least: int, known: PhraseFilter | None = None, earlier: PhraseFilter | None = None) -> DataFrame:
+    """Length and hash of the words, or with ``known`` of the longer phrases it leads to, that occur ``least`` times."""
+    sent = docs.sparkSession.sparkContext.broadcast((known, earlier))
+
+    def read(lang: str, words: Words) -> Iterator[list[pa.Array]]:
+        alone = [(1, None, words.hashes, np.bincount(words.code))]
+        for length, _, hashes, counts in longer_phrases(words, *sent.value) if sent.value[0] else alone:
+            yield [pa.repeat(pa.scalar(length, pa.int32()), len(counts)), pa.array(hashes.view(np.int64)), pa.array(counts)]
+
+    counted = _per_slice(docs, "length int, hash long, count long", read).groupBy("length", "hash").agg(F.sum("count").alias("count"))
+    return stored(counted.where(F.col("count") >= least).select("length", "hash"), "phrase-hashes")
+
+
+def _mine(docs: DataFrame, least: int, most_bits: int, proposed: DataFrame | None = None) -> DataFrame:
+    """Length and hash of all phrases that occur ``least`` times; phrases whose hashes agree count together."""
+    words = _frequent_hashes(docs, least)
+    start = words if proposed is None else words.unionByName(proposed.where(F.col("length").between(2, LONGEST - 1)))
+    bits = _filter_bits(4 * start.count(), most_bits)
+    known = PhraseFilter.of(start, bits)
+    found = _frequent_hashes(docs, least, known)
+    wider = known | PhraseFilter.of(found.where(F.col("length") < LONGEST), bits)
+    if (wider.bits != known.bits).any():
+        # The border has frequent phrases: count what they lead to, whatever its length, which closes the set.
+        found = found.unionByName(_frequent_hashes(docs, least, wider, known))
+    return words.unionByName(found)
+
+
+def _filter_bits(phrases: int, most: int) -> int:
+    return min(most, 1 << max(16, (32 * phrases).bit_length()))
 
 
 def frequent_phrases(docs: DataFrame, least: int, sample: DataFrame | None = None, sample_least: int = 1, most_bits: int = 1 << 28) -> DataFrame:
     """lang, phrase and exact count of all phrases of up to five words in ``docs`` (lang, text) that occur ``least`` times.
 
     The empty phrase has each language's number of words.  Phrases that occur ``sample_least``
-    times in ``sample`` are the first proposals.  Without a sample, words are counted first, then
-    longer phrases a word at a time.  ``most_bits`` bounds the filter that every task gets; a full
-    filter only lets more phrases be counted.
+    times in ``sample`` are proposed first.  While mining, hashes stand for phrases; a last pass counts
+    the texts behind the frequent ones.  ``most_bits``, a power of two, bounds the filter that every
+    task gets; a full filter only lets more phrases be counted.
     """
-    found = _count(docs, least, None, None)
-    words = found.where(F.col("phrase") != "")
-    proposals = words.select("lang", "phrase")
-    if sample is not None:
-        in_sample = frequent_phrases(sample, sample_least, most_bits=most_bits)
-        proposals = proposals.unionByName(in_sample.where(F.instr("phrase", " ") > 0).select("lang", "phrase"))
-    known, earlier = PhraseFilter.of(proposals, 4 * proposals.count(), most_bits), None
-    for _ in range(LONGEST):
-        counted = _count(docs, least, known, earlier)
-        found = found.unionByName(counted)
-        missed = counted.where(~F.col("proposed") & (F.size(F.split("phrase", " ")) < LONGEST) & (F.col("phrase") != ""))
-        if missed.isEmpty():
-            break
-        earlier, known = known, known | PhraseFilter.of(missed, len(known.bits) * 2, most_bits)
-    return found.drop("proposed")
+    mined = _mine(docs, least, most_bits, None if sample is None else _mine(sample, sample_least, most_bits))
+    sent = docs.sparkSession.sparkContext.broadcast(PhraseFilter.of(mined, _filter_bits(mined.count(), most_bits)))
+    blank = pa.scalar(b" ", pa.large_binary())
+
+    def read(lang: str, words: Words) -> Iterator[list[pa.Array]]:
+        def rows(phrases: pa.Array, counts: np.ndarray) -> list[pa.Array]:
+            return [pa.repeat(lang, len(counts)), phrases.cast(pa.large_string()).cast(pa.string()), pa.array(counts)]
+
+        yield rows(pa.array([b""]), np.array([len(words.code)]))
+        keep = sent.value.has(words.hashes)
+        yield rows(words.distinct.filter(pa.array(keep)), np.bincount(words.code)[keep])
+        for length, example, hashes, counts in longer_phrases(words, sent.value):
+            keep = sent.value.has(hashes)
+            parts = [words.distinct.take(pa.array(words.code[example[keep] + k])) for k in range(length)]
+            yield rows(pc.binary_join_element_wise(*parts, blank), counts[keep])
+
+    counted = _per_slice(docs, "lang string, phrase string, count long", read).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return stored(counted.where((F.col("count") >= least) | (F.col("phrase") == "")), "phrase-counts")
 
 
 def collocations(

@@ -27,7 +27,7 @@ def _transactions(tx: DataFrame) -> DataFrame:
     return latest_arrivals(tx, "merchant_id", EVENT_TIME, AMOUNT, STATUS)
 
 
-def _refunds(latest: DataFrame, notices: DataFrame) -> DataFrame:
+def refunds_with_sales(latest: DataFrame, notices: DataFrame) -> DataFrame:
     """Every refund with its value and the sale that its notice names, null without one."""
     named = notices.groupBy("refund_transaction_id").agg(
         F.max("original_transaction_id").alias("original_transaction_id")
@@ -41,7 +41,7 @@ def _refunds(latest: DataFrame, notices: DataFrame) -> DataFrame:
     return refunds.join(named, "refund_transaction_id", "left")
 
 
-def _refunded_per_sale(refunds: DataFrame) -> DataFrame:
+def refunded_per_sale(refunds: DataFrame) -> DataFrame:
     return (
         refunds.where(F.col("original_transaction_id").isNotNull())
         .groupBy(F.col("original_transaction_id").alias("_sale"))
@@ -58,8 +58,8 @@ def refund_reconciliation(tx: DataFrame, notices: DataFrame) -> DataFrame:
     the sale exceed its amount) and ``matched``.
     """
     latest = _transactions(tx)
-    refunds = _refunds(latest, notices)
-    sales = latest.join(_refunded_per_sale(refunds), F.col("transaction_id") == F.col("_sale")).select(
+    refunds = refunds_with_sales(latest, notices)
+    sales = latest.join(refunded_per_sale(refunds), F.col("transaction_id") == F.col("_sale")).select(
         "_sale",
         "_refunded",
         F.col("merchant_id").alias("_merchant_id"),
@@ -90,7 +90,7 @@ def chargeback_exposure(tx: DataFrame, notices: DataFrame) -> DataFrame:
     The change is taken to the merchant's previous month with sales.
     """
     latest = _transactions(tx)
-    refunded = _refunded_per_sale(_refunds(latest, notices))
+    refunded = refunded_per_sale(refunds_with_sales(latest, notices))
     sales = latest.where(status_is(APPROVED) & F.col("merchant_id").isNotNull() & F.col(EVENT_TIME).isNotNull())
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(SUM_TYPE)
     monthly = (

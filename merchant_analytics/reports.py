@@ -4,8 +4,9 @@ These are the command-line and scheduler entry points of the read-only
 reports.  They read the Parquet tables of one folder with their declared
 schemas and apply the operator of the same name with its default
 parameters.  Nothing runs until the caller acts on the result, but for
-``merchant_rank``, ``merchant_scorecard``, ``repricing_impact`` and
-``churn_risk``, which write down intermediate sums at the call.
+``merchant_rank``, ``merchant_scorecard``, ``repricing_impact``,
+``churn_risk`` and ``match_unlinked_refunds``, which write down intermediate
+rows at the call.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from merchant_analytics.operators import (
     anonymize,
     approximate,
+    as_of,
     churn_model,
     decline_model as decline_models,
     kpis,
+    level_shifts,
     merchants,
     overview,
     pricing,
@@ -25,6 +28,7 @@ from merchant_analytics.operators import (
     profiling,
     profitability,
     quality,
+    refund_matching,
     refunds,
     repricing,
     settlement,
@@ -370,6 +374,20 @@ def repricing_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repricing.repricing_impact(t.transactions, t.price_profiles)
 
 
+def price_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return as_of.price_in_force(t.transactions, t.price_profiles)
+
+
+def match_unlinked_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return refund_matching.match_unlinked_refunds(t.transactions, t.refund_notices)
+
+
+def sales_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return level_shifts.sales_level_shifts(_t(spark, tables_dir).transactions)
+
+
 # External report
 
 

@@ -9,6 +9,7 @@ from conftest import duck_for, tables_dir
 from merchant_analytics import batch_jobs, reports
 from merchant_analytics.operators import (
     anonymize,
+    as_of,
     kpis,
     merchants,
     overview,
@@ -22,7 +23,7 @@ from merchant_analytics.operators import (
     trends,
 )
 
-SQL_MODULES = [refunds, repricing, settlement, overview, kpis, merchants, trends, profitability, pricing, profiles, profiling, anonymize]
+SQL_MODULES = [as_of, refunds, repricing, settlement, overview, kpis, merchants, trends, profitability, pricing, profiles, profiling, anonymize]
 
 
 def _cases():

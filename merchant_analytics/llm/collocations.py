@@ -24,6 +24,8 @@ from merchant_analytics.llm.shared import stored
 LONGEST = 5
 #: Text read at a time; a longer document is read whole.
 SLICE_BYTES = 4 << 20
+#: Counts that a task holds back to add up those of later texts.
+MOST_WAITING = 1 << 19
 
 _LETTER, _BLANK, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -122,10 +124,23 @@ def longer_phrases(words: Words, known: PhraseFilter, earlier: PhraseFilter | No
 
 
 def _per_slice(docs: DataFrame, schema: str, read: Callable[[str, Words], Iterator[list[pa.Array]]]) -> DataFrame:
-    """Rows that ``read`` makes of the words of a few texts in one language."""
+    """Counts that ``read`` makes of the words of a few texts in one language, those of a task added up as far as they fit."""
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for found in slices(batches):
+            waiting.append(found)
+            rows += found.num_rows
+            if rows > MOST_WAITING:
+                total = pa.Table.from_batches(waiting).group_by(names[:-1]).aggregate([("count", "sum")]).rename_columns(names)
+                if total.num_rows > MOST_WAITING // 2:
+                    yield from total.to_batches()
+                    total = total.slice(0, 0)
+                waiting, rows = total.to_batches(), total.num_rows
+        yield from waiting
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]

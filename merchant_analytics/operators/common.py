@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchant_analytics.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared one and read it back, so that later steps don't compute it again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a global (ungrouped) aggregate to every row.

@@ -15,20 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchant_analytics.functions.columns import AMOUNT, APPROVED, EVENT_TIME, REFUNDED, STATUS, status_is
-from merchant_analytics.operators.common import latest_arrivals
+from merchant_analytics.operators.common import latest_arrivals, stored
 from merchant_analytics.operators.refunds import refunded_per_sale, refunds_with_sales
-from merchant_analytics.session import work_dir
 
 _STRETCH = ["merchant_id", "stretch"]
 _PAIRS = "merchant_id string, stretch long, transaction_id string, sale_transaction_id string, cents long"
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def choose_sales(group: pd.DataFrame) -> pd.DataFrame:
     """Let the refunds of one stretch choose in the order of time; ``cents`` is a sale's balance or a refund's value."""
     sales = group[~group["is_refund"]].sort_values([EVENT_TIME, "transaction_id"], ascending=[True, False])
@@ -75,7 +68,7 @@ def match_unlinked_refunds(tx: DataFrame, notices: DataFrame, stretch_size: int
     A sale can be charged up to its amount less the refunds that name it.  ``stretch_size`` bounds the
     transactions that a task looks at together, beside those of one hour; it changes no result.
     """
-    latest = _stored(latest_arrivals(tx, "merchant_id", EVENT_TIME, AMOUNT, STATUS).where(status_is(APPROVED, REFUNDED)), "refund-matching")
+    latest = stored(latest_arrivals(tx, "merchant_id", EVENT_TIME, AMOUNT, STATUS).where(status_is(APPROVED, REFUNDED)), "refund-matching")
     refunds = refunds_with_sales(latest, notices)
     unlinked = refunds.where(F.col("original_transaction_id").isNull()).drop("original_transaction_id")
     named = refunded_per_sale(refunds)
@@ -87,7 +80,7 @@ def match_unlinked_refunds(tx: DataFrame, notices: DataFrame, stretch_size: int
     )
     complete = F.col("merchant_id").isNotNull() & F.col(EVENT_TIME).isNotNull() & F.col("cents").isNotNull()
     numbered, stretches = _in_stretches(events.where(complete), stretch_size)
-    numbered, stretches = _stored(numbered, "refund-stretches"), _stored(stretches, "refund-stretch-balances")
+    numbered, stretches = stored(numbered, "refund-stretches"), stored(stretches, "refund-stretch-balances")
     offered, waiting = numbered.where(~F.col("is_refund")), numbered.where("is_refund")
     pairs = None
     while True:
@@ -95,7 +88,7 @@ def match_unlinked_refunds(tx: DataFrame, notices: DataFrame, stretch_size: int
         if pairs is not None:
             charged = pairs.groupBy(F.col("sale_transaction_id").alias("transaction_id")).agg(F.sum("cents").alias("charged"))
             open_now = open_now.join(charged, "transaction_id", "left").withColumn("cents", F.col("cents") - F.coalesce("charged", F.lit(0))).drop("charged")
-        tried = _stored(open_now.unionByName(waiting).groupBy(*_STRETCH).applyInPandas(choose_sales, _PAIRS), "refund-choices")
+        tried = stored(open_now.unionByName(waiting).groupBy(*_STRETCH).applyInPandas(choose_sales, _PAIRS), "refund-choices")
         found = tried.where(F.col("sale_transaction_id").isNotNull())
         pairs = found if pairs is None else pairs.unionByName(found)
         # Only refunds that some earlier sale may cover go on.

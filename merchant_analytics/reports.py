@@ -5,7 +5,7 @@ reports.  They read the Parquet tables of one folder with their declared
 schemas and apply the operator of the same name with its default
 parameters.  Nothing runs until the caller acts on the result, but for
 ``merchant_rank``, ``merchant_scorecard``, ``repricing_impact``,
-``churn_risk`` and ``match_unlinked_refunds``, which write down intermediate
+``churn_risk``, ``match_unlinked_refunds`` and ``trading_name_groups``, which write down intermediate
 rows at the call.
 """
 
@@ -32,6 +32,7 @@ from merchant_analytics.operators import (
     refunds,
     repricing,
     settlement,
+    trading_names,
     trends,
 )
 from merchant_analytics.sources.tables import Tables
@@ -393,3 +394,7 @@ def sales_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def external_report_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anonymize.external_report_by_industry(_t(spark, tables_dir).external_report)
+
+
+def trading_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trading_names.trading_name_groups(_t(spark, tables_dir).external_report)

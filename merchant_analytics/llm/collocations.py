@@ -24,7 +24,7 @@ from merchant_analytics.llm.shared import stored
 LONGEST = 5
 #: Text read at a time; a longer document is read whole.
 SLICE_BYTES = 4 << 20
-#: Counts that a task holds back to add up those of later texts.
+#: Counts of frequent phrases that a task holds back to add up those of later texts.
 MOST_WAITING = 1 << 19
 
 _LETTER, _BLANK, _BREAK = 0, 1, 2
@@ -123,18 +123,24 @@ def longer_phrases(words: Words, known: PhraseFilter, earlier: PhraseFilter | No
         number[at], mixed[at], inside[at], was[at] = own, hashes[own], leads[own], led[own]
 
 
-def _per_slice(docs: DataFrame, schema: str, read: Callable[[str, Words], Iterator[list[pa.Array]]]) -> DataFrame:
-    """Counts that ``read`` makes of the words of a few texts in one language, those of a task added up as far as they fit."""
+def _per_slice(docs: DataFrame, schema: str, read: Callable[[str, Words], Iterator[list[pa.Array]]], most_waiting: int = 0) -> DataFrame:
+    """Counts that ``read`` makes of the words of a few texts in one language.
+
+    A task adds up the counts of several texts while these are at most ``most_waiting`` rows.
+    """
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not most_waiting:
+            yield from slices(batches)
+            return
         waiting, rows = [], 0
         for found in slices(batches):
             waiting.append(found)
             rows += found.num_rows
-            if rows > MOST_WAITING:
+            if rows > most_waiting:
                 total = pa.Table.from_batches(waiting).group_by(names[:-1]).aggregate([("count", "sum")]).rename_columns(names)
-                if total.num_rows > MOST_WAITING // 2:
+                if total.num_rows > most_waiting // 2:
                     yield from total.to_batches()
                     total = total.slice(0, 0)
                 waiting, rows = total.to_batches(), total.num_rows
@@ -209,7 +215,7 @@ def frequent_phrases(docs: DataFrame, least: int, sample: DataFrame | None = Non
             parts = [words.distinct.take(pa.array(words.code[example[keep] + k])) for k in range(length)]
             yield rows(pc.binary_join_element_wise(*parts, blank), counts[keep])
 
-    counted = _per_slice(docs, "lang string, phrase string, count long", read).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    counted = _per_slice(docs, "lang string, phrase string, count long", read, MOST_WAITING).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     return stored(counted.where((F.col("count") >= least) | (F.col("phrase") == "")), "phrase-counts")
 
 

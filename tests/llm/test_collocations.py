@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from merchant_analytics.llm import collocations as collocation_module
 from merchant_analytics.llm import queries
 from merchant_analytics.llm.collocations import collocations, frequent_phrases
 
@@ -73,6 +74,13 @@ def test_equals_counting_everything(spark, rows, least, share, slack):
     assert sorted(map(tuple, found.collect())) == best_phrases(rows, least, 150)
 
 
+def test_counts_of_several_texts_are_added_up(spark, rows, monkeypatch):
+    monkeypatch.setattr(collocation_module, "SLICE_BYTES", 500)
+    monkeypatch.setattr(collocation_module, "MOST_WAITING", 60)
+    found = collocations(with_extras(spark, rows), 10, 150)
+    assert sorted(map(tuple, found.collect())) == best_phrases(rows, 10, 150)
+
+
 def test_nearly_covered_phrases_can_go_too(spark, rows):
     found = collocations(with_extras(spark, rows), 10, 50, absorbed=60)
     assert sorted(map(tuple, found.collect())) == best_phrases(rows, 10, 50, absorbed=60)

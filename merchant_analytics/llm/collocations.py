@@ -10,13 +10,14 @@ around it, so another pass counts those.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchant_analytics.llm.shared import stored
@@ -24,6 +25,7 @@ from merchant_analytics.llm.shared import stored
 LONGEST = 5
 #: Text read at a time; a longer document is read whole.
 SLICE_BYTES = 4 << 20
+TEXTS_PER_BATCH = 1500
 #: Counts of frequent phrases that a task holds back to add up those of later texts.
 MOST_WAITING = 1 << 19
 
@@ -160,6 +162,18 @@ def _per_slice(docs: DataFrame, schema: str, read: Callable[[str, Words], Iterat
     return docs.mapInArrow(run, schema)
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python in batches of ``TEXTS_PER_BATCH`` while a table is written."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(TEXTS_PER_BATCH))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _frequent_hashes(docs: DataFrame, least: int, known: PhraseFilter | None = None, earlier: PhraseFilter | None = None) -> DataFrame:
     """Length and hash of the words, or with ``known`` of the longer phrases it leads to, that occur ``least`` times."""
     sent = docs.sparkSession.sparkContext.broadcast((known, earlier))
@@ -170,7 +184,8 @@ def _frequent_hashes(docs: DataFrame, least: int, known: PhraseFilter | None = N
             yield [pa.repeat(pa.scalar(length, pa.int32()), len(counts)), pa.array(hashes.view(np.int64)), pa.array(counts)]
 
     counted = _per_slice(docs, "length int, hash long, count long", read).groupBy("length", "hash").agg(F.sum("count").alias("count"))
-    return stored(counted.where(F.col("count") >= least).select("length", "hash"), "phrase-hashes")
+    with _small_batches(docs.sparkSession):
+        return stored(counted.where(F.col("count") >= least).select("length", "hash"), "phrase-hashes")
 
 
 def _mine(docs: DataFrame, least: int, most_bits: int, proposed: DataFrame | None = None) -> DataFrame:
@@ -216,7 +231,8 @@ def frequent_phrases(docs: DataFrame, least: int, sample: DataFrame | None = Non
             yield rows(pc.binary_join_element_wise(*parts, blank), counts[keep])
 
     counted = _per_slice(docs, "lang string, phrase string, count long", read, MOST_WAITING).groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return stored(counted.where((F.col("count") >= least) | (F.col("phrase") == "")), "phrase-counts")
+    with _small_batches(docs.sparkSession):
+        return stored(counted.where((F.col("count") >= least) | (F.col("phrase") == "")), "phrase-counts")
 
 
 def collocations(

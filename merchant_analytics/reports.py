@@ -19,6 +19,7 @@ from merchant_analytics.operators import (
     as_of,
     churn_model,
     decline_model as decline_models,
+    fee_cube,
     kpis,
     level_shifts,
     merchants,
@@ -31,6 +32,7 @@ from merchant_analytics.operators import (
     refund_matching,
     refunds,
     repricing,
+    sessions,
     settlement,
     trading_names,
     trends,
@@ -389,6 +391,15 @@ def sales_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return level_shifts.sales_level_shifts(_t(spark, tables_dir).transactions)
 
 
+def terminal_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.terminal_sessions(_t(spark, tables_dir).transactions)
+
+
+def fee_revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return fee_cube.fee_revenue_cube(t.transactions, t.merchants)
+
+
 # External report
 
 

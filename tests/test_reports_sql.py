@@ -10,6 +10,7 @@ from merchant_analytics import batch_jobs, reports
 from merchant_analytics.operators import (
     anonymize,
     as_of,
+    fee_cube,
     kpis,
     merchants,
     overview,
@@ -19,11 +20,12 @@ from merchant_analytics.operators import (
     profitability,
     refunds,
     repricing,
+    sessions,
     settlement,
     trends,
 )
 
-SQL_MODULES = [as_of, refunds, repricing, settlement, overview, kpis, merchants, trends, profitability, pricing, profiles, profiling, anonymize]
+SQL_MODULES = [as_of, fee_cube, sessions, refunds, repricing, settlement, overview, kpis, merchants, trends, profitability, pricing, profiles, profiling, anonymize]
 
 
 def _cases():

@@ -145,7 +145,8 @@ def judge(measured: DataFrame, most_characters: float = 0.3, most_words: float =
 
     Texts under ``min_words`` words are too short for histograms to mean
     anything and are only held to the base rules.  So are all texts when no
-    language has a reference.
+    language has a reference.  Texts in a language too rare for one are held to
+    the base rules and to their characters.
     """
     known = references(measured, min_words)
     failed = (F.col("_n_words") < 20) | (100 * F.col("_n_repeat_words") > 30 * F.col("_n_words"))
@@ -158,7 +159,9 @@ def judge(measured: DataFrame, most_characters: float = 0.3, most_words: float =
     long = judged.where(~F.col("_base_failed") & (F.col("_n_words") >= min_words))
     limits = word_limits(long, [lang for _, _, lang in known], spread, most_words) if known else [[most_words] * 64]
     limit = F.from_json(F.lit(json.dumps(limits)), "array<array<double>>")[F.col("_near")][F.col("_size")]
-    near = (F.col("_character_distance") <= most_characters) & (F.col("_word_distance") <= limit)
+    # The common words of other languages say nothing about a text in a language without a reference.
+    foreign = F.coalesce(~F.col("_lang").isin([lang for _, _, lang in known if lang is not None]), F.lit(False))
+    near = (F.col("_character_distance") <= most_characters) & (foreign | (F.col("_word_distance") <= limit))
     return judged.withColumn("_kept", ~F.col("_base_failed") & ((F.col("_n_words") < min_words) | near))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -252,6 +253,20 @@ def test_quality_figures(docs):
         assert not (r.kept and r.base_failed)
 
 
+@pytest.mark.parametrize("count", [1, 40])
+def test_quality_keeps_texts_of_rare_languages(spark, real, count):
+    # Made-up Polish sentences in another order for each text.
+    words = "wczoraj rano poszedłem do lasu nad rzeką żeby zebrać grzyby ale padał deszcz więc wróciłem domu gdzie czekała na mnie gorąca herbata oraz stary przyjaciel z miasta".split()
+    rng = random.Random(1)
+    texts = [" ".join(rng.choice(words) for _ in range(120)) + "." for _ in range(count)]
+    rows = real.select("doc_id", "text", "lang")
+    # So many other documents that a single one is too few for a reference.
+    rows = rows.unionByName(rows).unionByName(rows).unionByName(rows).unionByName(rows).unionByName(rows).unionByName(rows).unionByName(rows)
+    polish = spark.createDataFrame([(10**9 + i, t, "pl") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = quality.keep_good(rows.unionByName(polish)).where("lang = 'pl'")
+    assert kept.count() == count
+
+
 def test_quality_keeps_good_and_drops_junk(real):
     rows = real.where(F.length("text") > 400)
     shouted = rows.select(F.col("doc_id") + 10**6, F.upper("text").alias("text"), "lang", "source", "n_chars")  # made-up junk

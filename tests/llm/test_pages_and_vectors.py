@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -87,3 +89,26 @@ def test_queries_taking_turns_find_the_same(spark, monkeypatch):
     at_once = found()
     monkeypatch.setattr(vector_search, "ASKED", 7)
     assert len(at_once) == 200 and found() == at_once
+
+
+def test_articles_of_unusual_pages():
+    post = "<h1>Title</h1><p>A long text, which is what the page is about and what readers came for.</p><p>It goes on.</p>"
+    pages = [
+        f"<html><head><title>T</title><meta name='a'><body><div>{post}</div></body></html>",
+        f"<body><form action='x'><input type='hidden'><div>{post}</div><footer>Us</footer></form></body>",
+        f"<body><div class='wrap hidden sm:block'>{post}</div><div hidden>Gone</div><div style='color:red; display: none'>Gone</div></body>",
+        f"<body><div>{post}</div><section><article><p>First!</p></article><article><p>Me too.</p></article></section></body>",
+        f"<body><article><p>Read this next</p></article><div>{post}</div></body>",
+        f"<body><article>{post}</article><div>Some of our other pages</div></body>",
+    ]
+    expected = "Title\nA long text, which is what the page is about and what readers came for.\nIt goes on."
+    assert [page_text.main_texts([p]) for p in pages] == [[expected]] * len(pages)
+
+
+def test_long_rows_of_siblings_are_aligned():
+    rows = lambda i: "".join(f"<div id='part{k}'>Fixed {k}</div>" for k in range(i, 3000))
+    pages = [f"<body>{rows(i)}<div id='post'>Text {i}</div></body>" for i in range(6)]
+    started = time.monotonic()
+    assert [t.split("\n")[-1] for t in page_text.main_texts(pages)] == [f"Text {i}" for i in range(6)]
+    assert all(len(t.split("\n")) <= 6 for t in page_text.main_texts(pages))
+    assert time.monotonic() - started < 10

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from merchant_analytics.llm.shared import stored
+from merchant_analytics.llm.shared import id_text, stored
 
 #: Number of the end token in the automaton; 0 stands for rare words.
 END = 1
@@ -304,7 +304,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     totals, order = model.totals, model.order
     sent = docs.sparkSession.sparkContext.broadcast((model.automaton, model.frequent))
     unseen = math.log10(totals.unseen)
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    rows = docs.select(id_text("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     letters = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = _range_bits(max(totals.tokens, letters // 6))
 
@@ -330,7 +330,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             yield pd.DataFrame({"part": part[cuts[:-1]].astype(np.int32), "row": start, "data": data}).reindex(columns=columns).astype(whole_numbers)
 
     columns = ["part", "row", "doc_id", "n", "known", "base", "total", "data"]
-    whole_numbers = {"doc_id": "Int64", "n": "Int64", "known": "Int64", "base": "float64", "total": "float64"}
+    whole_numbers = {"doc_id": object, "n": "Int64", "known": "Int64", "base": "float64", "total": "float64"}
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton: Automaton = sent.value[0]
@@ -376,9 +376,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             found.append(pd.DataFrame({"row": start + texts, "known": sums[0].astype(np.int64), "base": sums[1], "total": sums[2]}).reindex(columns=names))
         return pd.concat([f for f in found if len(f)] or found[:1]).astype(whole_numbers)
 
-    asks = rows.mapInPandas(read, "part int, row long, doc_id long, n long, known long, base double, total double, data binary")
+    asks = rows.mapInPandas(read, "part int, row long, doc_id string, n long, known long, base double, total double, data binary")
     values = model.values.withColumn("part", _range(F.col("code"), bits))
-    answered = asks.groupBy("part").cogroup(values.groupBy("part")).applyInPandas(answer, "row long, doc_id long, n long, known long, base double, total double")
+    answered = asks.groupBy("part").cogroup(values.groupBy("part")).applyInPandas(answer, "row long, doc_id string, n long, known long, base double, total double")
     summed = answered.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(x).alias(x) for x in ("n", "known", "base", "total")])
     whole = math.log10(totals.tokens + totals.types + 1)
-    return summed.select("doc_id", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"), (F.col("base") - F.col("n") * whole).alias("base_score"), F.col("total").alias("score"))
+    return summed.select(F.col("doc_id").cast("long"), F.col("n").alias("n_tokens"), F.col("known").alias("n_known"), (F.col("base") - F.col("n") * whole).alias("base_score"), F.col("total").alias("score"))

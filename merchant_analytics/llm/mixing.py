@@ -77,8 +77,9 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, flatten: fl
     rates = stored(repetition_rates(docs, weights, flatten), "repetition-rates").select(F.col("source").alias("of"), "rate")
     whole = docs.select(F.struct("*").alias("doc"))
     rated = whole.join(rates, F.col("doc.source").eqNullSafe(F.col("of")))
-    key = (F.col("doc.doc_id"), F.lit(seed))
-    copies = rated.withColumn("copies", poisson_count(F.col("rate"), *key)).where("copies > 0")
-    each = copies.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    placed = each.withColumn("place", F.xxhash64(*key, "copy", F.lit("place")))
+    # With the text, rows without an id draw numbers of their own.
+    keyed = rated.withColumn("key", F.xxhash64("doc.doc_id", "doc.text", F.lit(seed)))
+    copies = keyed.withColumn("copies", poisson_count(F.col("rate"), F.col("key"))).where("copies > 0")
+    each = copies.select("doc", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    placed = each.withColumn("place", F.xxhash64("key", "copy", F.lit("place")))
     return placed.repartition("place").sortWithinPartitions("place").select("doc.*")

@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchant_analytics.llm.shared import stored, with_part_start
+from merchant_analytics.llm.shared import id_number, id_text, stored, with_part_start
 from merchant_analytics.llm.token_ids import SharedEncoder, default_tokenizer
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -39,8 +39,8 @@ def encoded(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             )
             place += int(n.sum())
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInPandas(encode, "part int, doc_id long, n long, place long, width int, ids binary")
+    rows = docs.select(id_text("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInPandas(encode, "part int, doc_id string, n long, place long, width int, ids binary")
 
 
 def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 4096, end_id: int = 2) -> DataFrame:
@@ -68,7 +68,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = 4096,
             within = start - begin[doc]
             checks = [zlib.crc32(wide[d][a : a + k]) for d, a, k in zip(doc, within, stop - start)]
             yield pd.DataFrame(
-                {"doc_id": frame["doc_id"].astype("Int64").array[doc], "start": within, "length": stop - start, "ids_crc32": checks, "doc_tokens": n[doc], "sequence_id": sequence, "offset": start - sequence * length}
+                {"doc_id": frame["doc_id"].array[doc], "start": within, "length": stop - start, "ids_crc32": checks, "doc_tokens": n[doc], "sequence_id": sequence, "offset": start - sequence * length}
             )
 
-    return with_part_start(ids, "part", "n", "part_start").mapInPandas(cut, PIECES)
+    return id_number(with_part_start(ids, "part", "n", "part_start").mapInPandas(cut, PIECES))

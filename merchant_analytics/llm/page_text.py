@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchant_analytics.llm.shared import stored
+from merchant_analytics.llm.shared import id_number, id_text, stored
 
 #: Pages aligned at a time; the last group of a host may have twice as many.
 PEERS = 64
@@ -355,6 +355,5 @@ def extract(pages: DataFrame) -> DataFrame:
             some, run = run[:size], run[size:]
             yield pd.DataFrame({"page_id": some["page_id"], "url": some["url"], "text": main_texts(some["html"].tolist())})
 
-    near = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "page_id").withColumn("page_id", F.col("page_id").cast("string"))
-    found = near.mapInPandas(read, "page_id string, url string, text string")
-    return found.withColumn("page_id", F.col("page_id").cast("long"))
+    near = dealt.repartition("host", "part").sortWithinPartitions("host", "part", "page_id").withColumn("page_id", id_text("page_id"))
+    return id_number(near.mapInPandas(read, "page_id string, url string, text string"), "page_id")

@@ -22,6 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_text(name: str) -> Column:
+    """An integer id as text, for the way through pandas, where a null would turn its neighbours into floats."""
+    return F.col(name).cast("long").cast("string").alias(name)
+
+
+def id_number(df: DataFrame, name: str = "doc_id") -> DataFrame:
+    """The ids as integers again."""
+    return df.withColumn(name, F.col(name).cast("long"))
+
+
 def fold(key: Column, folds: int) -> Column:
     """Fold of a row from the CRC-32 of its key as text; null keys are in no fold."""
     return F.crc32(key.cast("string").cast("binary")) % folds

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchant_analytics.llm.components import components
-from merchant_analytics.llm.shared import stored
+from merchant_analytics.llm.shared import id_number, id_text, stored
 
 SEGMENTS = 8
 #: Up to so many fingerprints with a common key are compared pair by pair at once.
@@ -50,8 +50,8 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "fingerprint": bits.view(np.int64)})
 
     # As bytes the text reaches Python as it is, even if it is no valid UTF-8.
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    return rows.mapInPandas(compute, "doc_id long, fingerprint long")
+    rows = docs.select(id_text("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    return id_number(rows.mapInPandas(compute, "doc_id string, fingerprint long"))
 
 
 def chain_budgets(distance: int) -> list[int]:

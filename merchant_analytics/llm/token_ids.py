@@ -18,10 +18,12 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import SparkSession
 
-#: ASCII punctuation without the apostrophe.  After letters it is a piece of its own, whatever stands around the word.
-MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: ASCII punctuation, without the apostrophe, after a letter.  A new piece starts there, as it would after a space.
+MARK = re.compile(r"""[!"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)""")
 #: Letters that normalization leaves alone and whose lower case is one letter.
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+#: Texts without these can be put in lower case as a whole.
+OTHER = re.compile("[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
 #: Characters that Python takes for white space but tokenizers may not.
 ODD_SPACE = re.compile("[\x1c-\x1f\x85᠎]")
 
@@ -50,7 +52,8 @@ class TextEncoder:
         self.remembered = remembered
         self.memory: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.cores: dict[str, bytes] = {}
+        #: How special tokens start; they are looked for in the whole text.
+        self.special = {t.content[:2] for t in self.exact.get_added_tokens_decoder().values()}
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian integers of ``dtype``."""
@@ -58,11 +61,9 @@ class TextEncoder:
 
     def _encode(self, texts: tuple[str, ...]) -> list[bytes]:
         """Of a few texts, as all their words are held at once."""
-        words = [None if ODD_SPACE.search(t) else t.split() for t in texts]
+        words = [*map(self._words, texts)]
         if len(self.memory) > self.remembered:
             self.older, self.memory = self.memory, {}
-        if len(self.cores) > self.remembered:
-            self.cores = {}
         fresh = set().union(*filter(None, words)) - self.memory.keys()
         again = fresh & self.older.keys()
         self.memory.update((w, self.older[w]) for w in again)
@@ -70,36 +71,31 @@ class TextEncoder:
         ids = self.memory.__getitem__
         return [self._exactly([t])[0] if w is None else b"".join(map(ids, w)) for t, w in zip(texts, words)]
 
+    def _words(self, text: str) -> list[str] | None:
+        """Parts of a text that can be encoded one by one, or None if it has to stay whole."""
+        if ODD_SPACE.search(text) or any(start in text for start in self.special):
+            return None
+        parted = MARK.sub(r" \g<0>", text)
+        if not OTHER.search(text):
+            return parted.lower().split()
+        return [w.lower() if w.isascii() or LATIN.fullmatch(w) else w for w in parted.split()]
+
     def _exactly(self, texts: list[str]) -> list[bytes]:
         found = self.exact.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
     def _learn(self, fresh: set[str]) -> None:
-        plain, cores, others = [], [], []
-        for word in fresh:
-            core = word.rstrip(MARKS)
-            if core.isalpha() and (core.isascii() or LATIN.fullmatch(core)):
-                plain.append(word)
-                cores.append(core.lower())
-            else:
-                others.append(word)
-        self._learn_cores(set(cores) - self.cores.keys())
+        """Encode new words, those of plain letters many at a time."""
+        plain = [w for w in fresh if w.isalpha() and (w.isascii() or LATIN.fullmatch(w))]
+        others = [*fresh.difference(plain)]
         self.memory.update(zip(others, self._exactly(others)))
-        known, tails = self.cores, {"": b""}
-        for word, core in zip(plain, cores):
-            tail = word[len(core) :]
-            if tail not in tails:
-                tails[tail] = self._exactly([tail])[0]
-            self.memory[word] = known[core] + tails[tail]
-
-    def _learn_cores(self, cores: set[str]) -> None:
-        lines = list(batched(cores, 100))
+        lines = list(batched(plain, 100))
         size = self.dtype.itemsize
         for line, e in zip(lines, self.words.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
             ids = np.array(e.ids, self.dtype)
             raw, at = ids.tobytes(), 0
-            for core, end in zip(line, ((np.flatnonzero(self.ends_word[ids]) + 1) * size).tolist(), strict=True):
-                self.cores[core] = raw[at:end]
+            for word, end in zip(line, ((np.flatnonzero(self.ends_word[ids]) + 1) * size).tolist(), strict=True):
+                self.memory[word] = raw[at:end]
                 at = end
 
 

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchant_analytics.llm.shared import with_part_start
+from merchant_analytics.llm.shared import id_number, id_text, with_part_start
 from merchant_analytics.llm.token_ids import SharedEncoder, default_tokenizer
 
 MAGIC = b"WMX1"
@@ -44,7 +44,8 @@ class WaveletMatrix:
             zeros.append(int(len(ids) - sums.sum()))
             planes.append(plane)
             ranks.append((np.cumsum(sums) - sums).astype("<u4"))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            # Places are much faster to follow than a mask.
+            ids = ids.take(np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)]))
         return cls(len(ids), zeros, planes, ranks)
 
     def to_bytes(self) -> bytes:
@@ -122,8 +123,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.zeros))):
             ones = np.unpackbits(self.planes[level], count=self.n).view(bool)
             before = np.empty_like(ids)
-            before[~ones] = ids[: self.zeros[level]]
-            before[ones] = ids[self.zeros[level] :] | 1 << len(self.zeros) - 1 - level
+            before[np.flatnonzero(~ones)] = ids[: self.zeros[level]]
+            before[np.flatnonzero(ones)] = ids[self.zeros[level] :] | 1 << len(self.zeros) - 1 - level
             ids = before
         return ids
 
@@ -140,7 +141,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     def shards(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         text_ids = encoder.get()
         end = np.array([end_id], text_ids.dtype).tobytes()
-        doc_ids: list[int | None] = []
+        doc_ids: list[str | None] = []
         ids: list[bytes] = []
         size = written = 0
 
@@ -150,7 +151,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
             return pd.DataFrame(row)
 
         for frame in frames:
-            keys = [None if pd.isna(x) else int(x) for x in frame["doc_id"]]
+            keys = frame["doc_id"].tolist()
             for start in range(0, len(frame), 256):
                 for key, x in zip(keys[start : start + 256], text_ids.encode(frame["text"][start : start + 256])):
                     doc_ids.append(key)
@@ -166,7 +167,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
         docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInPandas(shards, "part int, before long, n long, doc_ids array<long>, lengths array<long>, matrix binary")
+        .withColumn("doc_id", id_text("doc_id"))
+        .mapInPandas(shards, "part int, before long, n long, doc_ids array<string>, lengths array<long>, matrix binary")
+        .withColumn("doc_ids", F.col("doc_ids").cast("array<long>"))
         .write.option("compression", "zstd")
         .parquet(path)
     )
@@ -184,8 +187,8 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
                 for some in np.array_split(np.arange(len(n)), -(-len(n) // 1000)):
                     own = [ids[ends[i] - n[i] : ends[i]] for i in some]
                     yield pd.DataFrame(
-                        {"doc_id": pd.array([row.doc_ids[i] for i in some], "Int64") if row.doc_ids is not None else None, "start": row.part_start + row.before + ends[some] - n[some], "n_tokens": n[some], "ids_crc32": [zlib.crc32(x) for x in own]} | ({"ids": own} if with_ids else {})
+                        {"doc_id": row.doc_ids[some], "start": row.part_start + row.before + ends[some] - n[some], "n_tokens": n[some], "ids_crc32": [zlib.crc32(x) for x in own]} | ({"ids": own} if with_ids else {})
                     )
 
-    shards = with_part_start(spark.read.parquet(path), "part", "n", "part_start")
-    return shards.mapInPandas(documents, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
+    shards = with_part_start(spark.read.parquet(path), "part", "n", "part_start").withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    return id_number(shards.mapInPandas(documents, "doc_id string, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids))

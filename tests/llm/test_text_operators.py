@@ -9,14 +9,15 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from merchant_analytics.llm import backoff_model, language_id, licenses, mixing, packing, quality, simhash, token_store
+from merchant_analytics.llm import backoff_model, language_id, licenses, mixing, packing, page_text, quality, simhash, token_store
 from merchant_analytics.llm.components import components
 from merchant_analytics.llm.shared import stored
-from merchant_analytics.llm.token_ids import default_tokenizer
+from merchant_analytics.llm.token_ids import TextEncoder, default_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, w string"
 WORD = "[^\x20\x09-\x0d]+"
@@ -82,8 +83,6 @@ def test_stored_tokens_read_back(spark, docs, real, scratch):
 
 
 def test_wavelet_matrix_lookups():
-    import numpy as np
-
     ids = np.random.default_rng(1).integers(0, 50, 1500)
     matrix = token_store.WaveletMatrix.from_bytes(token_store.WaveletMatrix.build(ids).to_bytes())
     assert matrix.ids().tolist() == ids.tolist()
@@ -308,6 +307,36 @@ def test_no_rows(empty, spark, scratch):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+def test_large_ids_stay_exact_beside_null_ids(spark, scratch):
+    large = [2**60 + 1, 2**60 + 3]
+    rows = spark.createDataFrame([(i, f"text of {i}") for i in (None, *large)], "doc_id long, text string").coalesce(1)
+    path = os.path.join(scratch, "large-ids")
+    token_store.write_tokens(rows, path)
+    pages = page_text.extract(rows.select(F.col("doc_id").alias("page_id"), F.lit("http://h/").alias("url"), F.col("text").alias("html")))
+    found = [token_store.read_tokens(spark, path), packing.pack(rows), simhash.near_duplicates(rows), backoff_model.score(rows, backoff_model.learn(rows)), pages]
+    for result in found:
+        assert {r[0] for r in result.collect()} == {None, *large}
+
+
+def test_mixing_draws_anew_for_every_row_without_an_id(spark):
+    rows = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.format_string("text %05d", "id").alias("text"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"))
+    counts = {r["source"]: r["count"] for r in mixing.mix(rows, {"a": 1, "b": 1}).groupBy("source").count().collect()}
+    assert counts["a"] == pytest.approx(1000, rel=0.15) and counts["b"] == pytest.approx(1000, rel=0.15)
+
+
+def test_texts_are_encoded_as_a_whole_would_be():
+    from tokenizers import Tokenizer
+
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    # Made-up texts of letters, marks and odd characters.
+    parts = [*"aBs tTé ÉßÿÄ''.,!-_&$<|>\n\t 1２9İΣς\u0301\u200d \u0085’“”…日яЖ\x1c\xadµª😀", "'s", "'LL ", "the ", "<|endoftext|>", "a,b", "x.'s "]
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
+    whole = Tokenizer.from_file(default_tokenizer()).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == [e.ids for e in whole]
+
+
 def test_stages_keep_all_columns(docs):
     for stage in (simhash.keep_one_each, quality.keep_good, mixing.mix, lambda d: language_id.keep_identified(d, language_id.learn(d))):
         assert stage(docs).columns == docs.columns

@@ -5,8 +5,8 @@ reports.  They read the Parquet tables of one folder with their declared
 schemas and apply the operator of the same name with its default
 parameters.  Nothing runs until the caller acts on the result, but for
 ``merchant_rank``, ``merchant_scorecard``, ``repricing_impact``,
-``churn_risk``, ``match_unlinked_refunds`` and ``trading_name_groups``, which write down intermediate
-rows at the call.
+``churn_risk``, ``match_unlinked_refunds``, ``sales_forecast``, ``rolling_active_merchants`` and
+``trading_name_groups``, which write down intermediate rows at the call.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from merchant_analytics.operators import (
+    active_days,
     anonymize,
     approximate,
     as_of,
     churn_model,
     decline_model as decline_models,
     fee_cube,
+    forecast,
     kpis,
     level_shifts,
     merchants,
@@ -29,6 +31,7 @@ from merchant_analytics.operators import (
     profiling,
     profitability,
     quality,
+    reconciliation,
     refund_matching,
     refunds,
     repricing,
@@ -37,6 +40,7 @@ from merchant_analytics.operators import (
     trading_names,
     trends,
 )
+from merchant_analytics.session import work_dir
 from merchant_analytics.sources.tables import Tables
 
 
@@ -400,6 +404,17 @@ def fee_revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fee_cube.fee_revenue_cube(t.transactions, t.merchants)
 
 
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.sales_forecast(_t(spark, tables_dir).transactions)
+
+
+def rolling_active_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise every day of the feed in a new folder and answer from these summaries."""
+    path = work_dir(spark, "daily-merchants")
+    active_days.add_daily_summaries(_t(spark, tables_dir).transactions, path)
+    return active_days.rolling_active_merchants(spark.read.parquet(path))
+
+
 # External report
 
 
@@ -409,3 +424,8 @@ def external_report_by_industry(spark: SparkSession, tables_dir: str) -> DataFra
 
 def trading_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trading_names.trading_name_groups(_t(spark, tables_dir).external_report)
+
+
+def reconcile_external_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reconciliation.reconcile_external_report(t.external_report, t.transactions, t.merchants)

@@ -18,6 +18,7 @@ from merchant_analytics.operators import (
     profiles,
     profiling,
     profitability,
+    reconciliation,
     refunds,
     repricing,
     sessions,
@@ -25,7 +26,7 @@ from merchant_analytics.operators import (
     trends,
 )
 
-SQL_MODULES = [as_of, fee_cube, sessions, refunds, repricing, settlement, overview, kpis, merchants, trends, profitability, pricing, profiles, profiling, anonymize]
+SQL_MODULES = [reconciliation, as_of, fee_cube, sessions, refunds, repricing, settlement, overview, kpis, merchants, trends, profitability, pricing, profiles, profiling, anonymize]
 
 
 def _cases():

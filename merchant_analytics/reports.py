@@ -5,8 +5,8 @@ reports.  They read the Parquet tables of one folder with their declared
 schemas and apply the operator of the same name with its default
 parameters.  Nothing runs until the caller acts on the result, but for
 ``merchant_rank``, ``merchant_scorecard``, ``repricing_impact``,
-``churn_risk``, ``match_unlinked_refunds``, ``sales_forecast``, ``rolling_active_merchants`` and
-``trading_name_groups``, which write down intermediate rows at the call.
+``churn_risk``, ``match_unlinked_refunds``, ``sales_forecast``, ``rolling_active_merchants``,
+``merchant_segments`` and ``trading_name_groups``, which write down intermediate rows at the call.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from merchant_analytics.operators import (
     anonymize,
     approximate,
     as_of,
+    benchmarks,
     churn_model,
     decline_model as decline_models,
     fee_cube,
@@ -35,6 +36,7 @@ from merchant_analytics.operators import (
     refund_matching,
     refunds,
     repricing,
+    segments,
     sessions,
     settlement,
     trading_names,
@@ -415,6 +417,15 @@ def rolling_active_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active_days.rolling_active_merchants(spark.read.parquet(path))
 
 
+def merchant_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.merchant_segments(_t(spark, tables_dir).transactions)
+
+
+def publish_industry_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return benchmarks.publish_industry_benchmarks(t.transactions, t.merchants)
+
+
 # External report
 
 

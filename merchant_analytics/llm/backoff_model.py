@@ -1,384 +1,284 @@
 """Score texts with a word n-gram model run as a weighted backoff automaton.
 
-A stored table holds every word of the corpus and every sequence of up to three
-words seen at least twice, with its probability and backoff weight, so the
-model grows with the corpus.  The most frequent of them also become arcs of an
-automaton: a state stands for the last words read, an arc for a next word, and
-a failure arc leads to the state of one word less at the price of its backoff
-weight.  As shares of the corpus cannot add up to more than one, the automaton
-has a fixed greatest size, and every task can hold it.
-
-The log-probability of a text is a sum over the sequences in it: each one adds
-what its own probability changes against that of the sequence without its first
-word.  The automaton adds up the frequent ones while it reads; the others are
-looked up in the table by a join.  Sequences are known by 64-bit hashes and
-travel in blocks, one for each range of hashes.
+The texts are read in blocks.  A block hands over each of its different
+sequences of up to three words once, with how often it stands in the block's
+training texts, and gets back how often it stands in all of them.  From these
+counts it builds an automaton of all it will read: a state stands for the last
+words read, an arc for a next word, and a failure arc leads to the state of one
+word less at the price of its backoff weight.  No sequence is too rare to
+count, and no task ever holds the model of the whole corpus.
+
+To keep the exchange small, words are numbered.  Every word with a
+millionth of all training words has a number of its own, so there can't be more
+than a million of them; the others share a million classes.  Sequences count by
+number, and a word's share of its class counts exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from hashlib import blake2b
 from string import ascii_lowercase, ascii_uppercase
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from merchant_analytics.llm.shared import id_text, stored
+from merchant_analytics.llm.shared import id_number, id_text, stored
 
-#: Number of the end token in the automaton; 0 stands for rare words.
+#: Number of the end of a text.
 END = 1
-#: Multiplier that joins a state and a word into one key: above the number of words.
-BASE = 1 << 21
-#: Odd multiplier that joins the hashes of two sequences.
-JOIN = np.uint64(0x9E3779B97F4A7C15)
-#: Tokens whose sequences are sorted at a time.
-BLOCK = 1_000_000
+#: Bits of a number, so that three fit into one key.  The upper half of the numbers are classes.
+BITS = 21
+CLASSES = 1 << BITS - 1
+#: Tokens of a block; only a longer text makes a longer block.
+BLOCK = 500_000
+#: Odd multiplier that spreads keys over ranges.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
-class Totals:
-    """Figures of the training tokens: all, distinct and seen once."""
+class Vocabulary:
+    """Training tokens by number, and how many there are: all, distinct and seen once."""
 
+    numbers: dict[bytes, int]
+    counts: np.ndarray
     tokens: int
     types: int
     singletons: int
 
     @property
     def unseen(self) -> float:
-        """Probability of a word never seen, from the share of words seen once."""
+        """Probability of a word never seen, from the share of words seen once.  All unseen words are one type."""
         return (self.singletons + 1) / (self.tokens + 2)
 
-    def probability(self, count: int) -> float:
-        """Of one word by its count.  All unseen words are one type, as in the add-one formula."""
-        return (1 - self.unseen) * (count + 1) / (self.tokens + self.types) if count else self.unseen
+    def number(self, word: bytes) -> int:
+        return self.numbers.get(word) or CLASSES + crc32(word) % CLASSES
+
+
+def learn_vocabulary(texts: DataFrame, own_number: float = 1e-6) -> Vocabulary:
+    """Count the words of all texts; those with at least a share ``own_number`` of all get numbers of their own."""
+    if own_number < 1 / (CLASSES - 2):
+        raise ValueError(f"own_number must be at least {1 / (CLASSES - 2)}, as there are too few numbers otherwise")
+    words = F.split(F.translate("text", ascii_uppercase, ascii_lowercase), "[\\x20\\x09-\\x0D]+")
+    each = texts.select(F.explode(words).alias("word")).where("word <> ''")
+    counted = stored(each.groupBy(F.col("word").cast("binary").alias("word")).agg(F.count("*").alias("c")), "word-counts")
+    ends = texts.count()
+    row = counted.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once")).first()
+    often = F.col("c") >= own_number * max(1, row["n"])
+    own = counted.where(often).toPandas().sort_values(["c", "word"], ascending=[False, True])
+    shared = counted.where(~often).groupBy((F.crc32("word") % CLASSES).alias("k")).agg(F.sum("c").alias("c")).toPandas()
+    counts = np.zeros(2 * CLASSES, np.int64)
+    counts[END] = ends
+    counts[END + 1 : END + 1 + len(own)] = own["c"]
+    counts[CLASSES + shared["k"].to_numpy(np.int64)] = shared["c"]
+    return Vocabulary({bytes(w): i for i, w in enumerate(own["word"], END + 1)}, counts, row["n"] + ends, row["v"] + (ends > 0), row["once"] + (ends == 1))
 
 
 @dataclass
 class Automaton:
     """States with arcs by word, failure arcs and their log10 weights; state 0 has read nothing."""
 
-    words: dict[bytes, int]
-    counts: list[int]
-    arcs: dict[int, tuple[int, float]] = field(default_factory=dict)
-    fail: list[int] = field(default_factory=lambda: [0])
-    back: list[float] = field(default_factory=lambda: [0.0])
-
-    def read(self, words: list[bytes]) -> tuple[float, list[bytes]]:
-        """log10 probability of a text's words and its end, without that of the rare words, which are returned."""
-        state, total, rare = 0, 0.0, []
-        arcs, fail, back, number = self.arcs, self.fail, self.back, self.words.get
-        for i, word in zip([*map(number, words), END], [*words, b""]):
-            if i is None:
-                while state:
-                    total += back[state]
-                    state = fail[state]
-                rare.append(word)
-                continue
-            while (arc := arcs.get(state * BASE + i)) is None:
-                total += back[state]
-                state = fail[state]
-            state = arc[0]
-            total += arc[1]
-        return total, rare
-
-    def probability(self, state: int, word: int) -> float:
-        """Of a frequent word after a state, over failure arcs if need be."""
-        weight = 0.0
-        while (arc := self.arcs.get(state * BASE + word)) is None:
-            weight += self.back[state]
+    words: int
+    arcs: dict[int, int]
+    target: list[int]
+    weight: list[float]
+    fail: list[int]
+    back: list[float]
+    unseen: float
+
+    def step(self, state: int, word: int) -> tuple[int, float]:
+        """The next state and the log10 probability of a word, over failure arcs if need be."""
+        total = 0.0
+        while (arc := self.arcs.get(state * self.words + word)) is None:
+            if not state:
+                return 0, total + self.unseen
+            total += self.back[state]
             state = self.fail[state]
-        return 10 ** (weight + arc[1])
-
-
-def build_automaton(words: dict[bytes, int], counts: list[int], longer: list[dict[tuple[int, ...], int]], totals: Totals, discount: float = 0.75, weights: dict[tuple[int, ...], float] | None = None) -> Automaton:
-    """words: number of each frequent word; counts: by number; longer: counts of kept n-grams for n = 2, 3, ...
-
-    A word's probability after a context is its discounted share there.  The
-    backoff weight hands what is left to the words without an arc, so that the
-    probabilities after every state add up to one.  ``weights`` has the log10
-    backoff weights of a larger model of which these n-grams are a part.
+        return self.target[arc], total + self.weight[arc]
+
+    def read(self, text: list[int]) -> float:
+        """log10 probability of a text, read once from left to right."""
+        state, total = 0, 0.0
+        find, words, target, weight = self.arcs.get, self.words, self.target, self.weight
+        for word in text:
+            arc = find(state * words + word)
+            if arc is None:
+                state, log = self.step(state, word)
+                total += log
+            else:
+                state = target[arc]
+                total += weight[arc]
+        return total
+
+
+def build_automaton(singles: np.ndarray, pairs: np.ndarray, triples: np.ndarray, counts: list[np.ndarray], vocabulary: Vocabulary, strength: tuple[float, float]) -> Automaton:
+    """singles: sorted numbers of words; pairs, triples: sorted keys of sequences of them; counts: of each of the three.
+
+    A word's probability after a context of count c is (its count there +
+    s * its probability after a context of one word less) / (c + s), with a
+    strength s for each length.  Without a count there, only the second
+    part is left: the failure arc's weight is s / (c + s).  So the
+    probabilities after every state add up to one.  A word's place in
+    ``singles`` is its number in the automaton; the number after the last
+    stands for all words never seen.
     """
-    made = Automaton(words, counts)
-    contexts = {gram[:-1] for grams in longer for gram in grams} | set(weights or ())
-    state = {(): 0}
-    for context in sorted(contexts, key=len):
-        if context:
-            state[context] = len(made.fail)
-            made.fail.append(next(state[context[i:]] for i in range(1, len(context) + 1) if context[i:] in state))
-            made.back.append(weights[context] if weights else 0.0)
-
-    def after(gram: tuple[int, ...]) -> int:
-        return next(state[gram[i:]] for i in range(len(gram) + 1) if gram[i:] in state)
-
-    for i, count in enumerate(counts):
-        if i >= END:
-            made.arcs[i] = (0 if i == END else after((i,)), math.log10(totals.probability(count)))
-    seen: dict[tuple[int, ...], int] = {(i,): count for i, count in enumerate(counts)}
-    for grams in longer:
-        following: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-        for gram, count in grams.items():
-            following.setdefault(gram[:-1], []).append((gram[-1], count))
-        for context, nexts in following.items():
-            s = state[context]
-            here = {word: (count - discount) / seen[context] for word, count in nexts}
-            if not weights:
-                below = sum(made.probability(made.fail[s], word) for word in here)
-                made.back[s] = math.log10(max(1 - sum(here.values()), 1e-12) / max(1 - below, 1e-12))
-            for word, p in here.items():
-                made.arcs[s * BASE + word] = (0 if word == END else after((*context, word)), math.log10(p))
-        seen |= grams
-    return made
-
-
-@dataclass
-class Model:
-    """``values``: by hash, what a sequence outside the automaton adds to ``score`` and, if a word, to ``base``."""
-
-    values: DataFrame
-    totals: Totals
-    automaton: Automaton
-    #: Sorted hashes of the sequences in the automaton.
-    frequent: np.ndarray
-    order: int
-
-
-class Hashes(dict):
-    """64-bit hash of every word asked for; the end token is the empty word."""
+    one, two, three = (c.astype(float) for c in counts)
+    mask, n = (1 << BITS) - 1, len(singles)
+    first, last = np.searchsorted(singles, pairs >> BITS), np.searchsorted(singles, pairs & mask)
+    p1 = (1 - vocabulary.unseen) * one / max(1, vocabulary.tokens)
+    p2 = (two + strength[0] * p1[last]) / (one[first] + strength[0])
+    context, shorter = np.searchsorted(pairs, triples >> BITS), np.searchsorted(pairs, triples & (1 << 2 * BITS) - 1)
+    p3 = (three + strength[1] * p2[shorter]) / (two[context] + strength[1])
+
+    # States: nothing read, one for each word, one for each pair.  The end of a text leads back to the first.
+    after_one = np.where(singles == END, 0, np.arange(1, n + 1))
+    after_two = np.where(pairs & mask == END, 0, np.arange(n + 1, n + 1 + len(pairs)))
+    keys = np.concatenate([np.arange(n), (first + 1) * (n + 1) + last, (context + n + 1) * (n + 1) + last[shorter]])
+    # A pair never seen in training is no context: its state is that of its last word.
+    after_two = np.where(two > 0, after_two, after_one[last])
+    seen = np.concatenate([one, two, three]) > 0
+    targets = np.concatenate([after_one, after_two, after_two[shorter]])[seen]
+    weights = np.log10(np.concatenate([p1, p2, p3])[seen])
+    fail = np.concatenate([[0], np.zeros(n, np.int64), last + 1])
+    back = np.concatenate([[0.0], np.log10(strength[0] / (one + strength[0])), np.log10(strength[1] / (two + strength[1]))])
+    return Automaton(n + 1, dict(zip(keys[seen].tolist(), range(len(targets)))), targets.tolist(), weights.tolist(), fail.tolist(), back.tolist(), math.log10(vocabulary.unseen))
+
+
+class Places(dict):
+    """Numbers words in the order in which they are first asked for."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= BLOCK // 2:
-            self.clear()
-        found = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        found = self[word] = len(self)
         return found
 
 
-END_HASH = Hashes()[b""]
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte, as most of their upper bytes are alike."""
+    return pa.compress(np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes(), codec="zstd", asbytes=True)
 
 
-def word_list(text: Column) -> Column:
-    """Words between ASCII white space, A-Z in lower case."""
-    return F.split(F.translate(text, ascii_uppercase, ascii_lowercase), "[\\x20\\x09-\\x0D]+")
-
-
-def sequences(words: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For n = 2, 3, ...: the hashes of the first and of the last n - 1 words of each sequence, and where it starts.
-
-    No sequence goes on after an end token.
-    """
-    going_on = words != np.uint64(END_HASH)
-    codes, whole = words, np.ones(len(words), bool)
-    for n in range(2, order + 1):
-        whole = whole[:-1] & going_on[n - 2 : -1]
-        at = np.flatnonzero(whole)
-        yield n, codes[at], codes[at + 1], at
-        codes = codes[:-1] * JOIN + codes[1:]
+def unpack_numbers(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
 
 
-def _range_bits(tokens: int) -> int:
-    """Hashes are dealt by so many leading bits: few for little text, then one range per BLOCK tokens."""
-    return min(16, max(1, min(8, (tokens >> 15).bit_length()), (tokens // BLOCK).bit_length()))
+def sequence_keys(numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of all sequences of two and of three words, and where they start.  None goes on after an end."""
+    going_on = numbers != END
+    at = np.flatnonzero(going_on[:-1])
+    yield numbers[at] << BITS | numbers[at + 1], at
+    at = np.flatnonzero(going_on[:-2] & going_on[1:-1])
+    yield numbers[at] << 2 * BITS | numbers[at + 1] << BITS | numbers[at + 2], at
 
 
-def _range(code: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(code, 64 - bits).cast("int")
+def by_range(keys: np.ndarray, ranges: int) -> list[np.ndarray]:
+    """Places of the keys dealt to each range, in order."""
+    part = (keys.view(np.uint64) * SPREAD >> np.uint64(32)) % np.uint64(ranges)
+    return np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part.astype(np.int64), minlength=ranges))[:-1])
 
 
-def _count_sequences(texts: DataFrame, order: int, least: int, bits: int) -> DataFrame:
-    """n, code, first, last and count c of all sequences of 2 to ``order`` words seen at least so often."""
+def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength: tuple[float, float] = (100.0, 10.0)) -> DataFrame:
+    """doc_id, n_tokens, n_known, train_tokens, base_score and score of every row.
 
-    def summed(first: np.ndarray, last: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, ...]:
-        codes = first * JOIN + last
-        by_code = np.argsort(codes)
-        codes = codes[by_code]
-        starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-        one = by_code[starts]
-        return codes[starts], first[one], last[one], np.add.reduceat(c[by_code], starts)
-
-    def blocks(words: list[int]) -> Iterator[pd.DataFrame]:
-        for n, first, last, _ in sequences(np.array(words, np.uint64), order):
-            if len(first):
-                codes, first, last, c = summed(first, last, np.ones(len(first), np.uint32))
-                part = (codes >> np.uint64(64 - bits)).astype(np.int64)
-                cuts = [*np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist(), len(part)]
-                data = [b"".join(x[i:j].tobytes() for x in (first, last, c.astype(np.uint32))) for i, j in zip(cuts, cuts[1:])]
-                yield pd.DataFrame({"n": n, "part": part[cuts[:-1]], "data": data})
-
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, words = Hashes(), []
-        for frame in frames:
-            for text in frame["text"]:
-                words.extend(map(hashes.__getitem__, text.lower().split()))
-                words.append(END_HASH)
-                if len(words) >= BLOCK:
-                    yield from blocks(words)
-                    words = []
-        yield from blocks(words)
-
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        sides = [(np.frombuffer(d, np.uint64, len(d) // 20 * 2), np.frombuffer(d, np.uint32, offset=len(d) // 20 * 16)) for d in frame["data"]]
-        first, last = (np.concatenate([np.split(x, 2)[k] for x, _ in sides]) for k in (0, 1))
-        codes, first, last, c = summed(first, last, np.concatenate([c for _, c in sides]).astype(np.int64))
-        kept = c >= least
-        return pd.DataFrame({"n": frame["n"].iloc[0], "code": codes[kept].view(np.int64), "first": first[kept].view(np.int64), "last": last[kept].view(np.int64), "c": c[kept]})
-
-    rows = texts.select(F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")).mapInPandas(read, "n int, part int, data binary")
-    return rows.groupBy("n", "part").applyInPandas(merge, "n int, code long, first long, last long, c long")
-
-
-@F.pandas_udf(LongType())
-def _word_hash(words: pd.Series) -> pd.Series:
-    hashes = Hashes()
-    return pd.Series(np.array([hashes[bytes(w)] for w in words], np.uint64).view(np.int64))
-
-
-def learn(texts: DataFrame, order: int = 3, word_share: float = 1e-6, gram_share: float = 1e-5, least: int = 2, discount: float = 0.75) -> Model:
-    """Learn from the ``text`` of all rows; null texts count as empty.
-
-    All words and all sequences of up to ``order`` words seen ``least`` times
-    are kept.  Words with at least ``word_share`` of all tokens and sequences
-    with at least ``gram_share`` are read by the automaton, which changes the
-    work but not the scores.
+    The model learns from the rows where ``training`` is true; to score one
+    table by another, pass both.  Tokens are the words and one end.
+    ``base_score`` adds up the log10 of add-one word probabilities, ``score`` is
+    the model's log10 probability.  Null and empty texts consist of their end;
+    repeated rows are counted and scored each; other columns are ignored.
     """
-    each = texts.select(F.explode(word_list(F.col("text"))).alias("word")).where("word <> ''")
-    counted = each.groupBy(F.col("word").cast("binary").alias("word")).agg(F.count("*").alias("c"))
-    counts = stored(counted.select("word", "c", _word_hash("word").alias("code")), "word-counts")
-    ends = texts.count()
-    row = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once")).first()
-    totals = Totals(row["n"] + ends, row["v"] + (ends > 0), row["once"] + (ends == 1))
-    word_limit = word_share * totals.tokens
-    limit = max(least, word_limit, gram_share * totals.tokens)
-
-    grams = stored(_count_sequences(texts, order, least, _range_bits(totals.tokens)), "sequence-counts")
-    end = texts.sparkSession.createDataFrame([(END_HASH - (END_HASH >> 63 << 64), ends)], "code long, c long")
-    p = (F.col("c") + 1) * ((1 - totals.unseen) / max(1, totals.tokens + totals.types))
-    shorter = counts.select("code", "c").union(end).withColumn("p", p)
-    unseen = math.log10(totals.unseen)
-    nothing = F.lit(0.0)
-    parts = [counts.where(F.col("c") < word_limit).select("code", (F.log10(p) - unseen).alias("score"), F.log10(F.col("c") + 1).alias("base"))]
-    weights = []
-    for n in range(2, order + 1):
-        whole = shorter.select(F.col("code").alias("first"), F.col("c").alias("whole"))
-        below = shorter.select(F.col("code").alias("last"), F.col("p").alias("below"))
-        own = grams.where(F.col("n") == n).join(whole, "first").join(below, "last")
-        shorter = stored(own.select("code", "first", "c", "whole", ((F.col("c") - discount) / F.col("whole")).alias("p"), "below"), "sequence-shares")
-        left = lambda x: F.greatest(1 - F.sum(x), F.lit(1e-12))
-        back = stored(shorter.groupBy("first").agg(F.log10(left("p") / left("below")).alias("back"), F.first("whole").alias("whole")), "backoff-weights")
-        often = F.col("whole") >= (word_limit if n == 2 else limit)
-        weights.append({r["first"]: r["back"] for r in back.where(often).toLocalIterator()})
-        parts.append(back.where(~often).select("first", "back", nothing))
-        parts.append(shorter.where(F.col("c") < limit).join(back.drop("whole"), "first").select("code", F.log10(F.col("p") / F.col("below")) - F.col("back"), nothing))
-    values = parts[0]
-    for part in parts[1:]:
-        values = values.union(part)
-
-    often = counts.where(F.col("c") >= word_limit).toPandas().sort_values(["c", "word"], ascending=[False, True])
-    words = {bytes(w): i for i, w in enumerate(often["word"], END + 1)}
-    known = {end.first()["code"]: (END,)} | {code: (i,) for i, code in enumerate(often["code"].tolist(), END + 1)}
-    top = grams.where(F.col("c") >= limit).toPandas()
-    longer: list[dict[tuple[int, ...], int]] = []
-    for n in range(2, order + 1):
-        some = top[top["n"] == n]
-        named = {code: (*known[first], known[last][-1]) for code, first, last in zip(some["code"].tolist(), some["first"].tolist(), some["last"].tolist())}
-        longer.append(dict(zip(named.values(), some["c"].tolist())))
-        known |= named
-    given = {known[code]: back for found in weights for code, back in found.items()}
-    automaton = build_automaton(words, [0, ends, *often["c"].tolist()], longer, totals, discount, given)
-    return Model(stored(values, "sequence-values"), totals, automaton, np.sort(top["code"].to_numpy(np.int64).view(np.uint64)), order)
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """doc_id, n_tokens, n_known, base_score and score of every row.
-
-    Tokens are the words and one end.  ``base_score`` adds up the log10 of
-    add-one word probabilities, ``score`` is the model's log10 probability.
-    Null and empty texts consist of their end; repeated rows are scored each;
-    other columns are ignored.
-    """
-    totals, order = model.totals, model.order
-    sent = docs.sparkSession.sparkContext.broadcast((model.automaton, model.frequent))
-    unseen = math.log10(totals.unseen)
-    rows = docs.select(id_text("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    rows = docs.select(id_text("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    vocabulary = learn_vocabulary(docs.where(training).select("text"), own_number)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     letters = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    bits = _range_bits(max(totals.tokens, letters // 6))
-
-    def asked(words: list[int], sizes: list[int], rare: list[int], rare_rows: list[int], start: int) -> Iterator[pd.DataFrame]:
-        """The sequences that the automaton doesn't know, by range of hashes, with the rows they stand in."""
-        frequent = sent.value[1]
-        codes, places = [np.array(rare, np.uint64)], [np.array(rare_rows, np.uint32)]
-        of = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
-        for _, first, last, at in sequences(np.array(words, np.uint64), order):
-            code = first * JOIN + last
-            if len(frequent):
-                new = frequent[np.minimum(np.searchsorted(frequent, code), len(frequent) - 1)] != code
-                code, at = code[new], at[new]
-            codes.append(code)
-            places.append(of[at])
-        code, place = np.concatenate(codes), np.concatenate(places)
-        if len(code):
-            part = (code >> np.uint64(64 - bits)).astype(np.uint16)
-            by_part = np.argsort(part, kind="stable")
-            code, place, part = code[by_part], place[by_part], part[by_part]
-            cuts = [*np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist(), len(part)]
-            data = [code[i:j].tobytes() + place[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]
-            yield pd.DataFrame({"part": part[cuts[:-1]].astype(np.int32), "row": start, "data": data}).reindex(columns=columns).astype(whole_numbers)
-
-    columns = ["part", "row", "doc_id", "n", "known", "base", "total", "data"]
-    whole_numbers = {"doc_id": object, "n": "Int64", "known": "Int64", "base": "float64", "total": "float64"}
+    ranges = 8 + letters // (24 * BLOCK)
+
+    def different(words: np.ndarray, numbers: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For words in classes, pairs and triples: the different keys in order, that of each occurrence and where it starts."""
+        shared = np.flatnonzero(numbers[words] >= CLASSES)
+        for n, (keys, at) in enumerate([(hashes[words[shared]], shared), *sequence_keys(numbers[words])], 1):
+            found, which = np.unique(keys, return_inverse=True)
+            yield n, found, which, at
+
+    def hand_over(texts: list[tuple[str | None, int, bool]], words: list[int], known: list[bytes]) -> Iterator[pd.DataFrame]:
+        """A block's texts, as places in a list of its words, and its sequences with their training counts, by range."""
+        words = np.array(words, np.int64)
+        numbers = np.array([END, *map(sent.value.number, known[1:])], np.int64)
+        hashes = np.array([int.from_bytes(blake2b(w, digest_size=8).digest(), "little", signed=True) if n >= CLASSES else 0 for w, n in zip(known, numbers.tolist())], np.int64)
+        ids, sizes, learned = zip(*texts)
+        own = [pack_numbers(x) for x in (words, numbers, hashes, np.array(sizes))]
+        # Named after its contents: if lost work is done again in another order, parts of different blocks never mix.
+        name = blake2b(repr((TaskContext.get().partitionId(), texts)).encode() + b"".join(own), digest_size=8)
+        block = int.from_bytes(name.digest(), "little", signed=True)
+        yield pd.DataFrame({"n": [0], "part": [block], "block": [block], "sizes": [[len(words), len(known), len(known), len(sizes)]], "data": [own], "ids": [list(ids)]})
+        count = np.repeat(np.array(learned, float), sizes)
+        for n, found, which, at in different(words, numbers, hashes):
+            c = np.bincount(which, count[at], len(found))
+            parts = [(r, x) for r, x in enumerate(by_range(found, ranges)) if len(x)]
+            yield pd.DataFrame([(n, r, block, [len(x)], [pack_numbers(found[x]), pack_numbers(c[x])], None) for r, x in parts], columns=columns)
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton: Automaton = sent.value[0]
-        logs = dict(zip(automaton.words, np.log10(np.array(automaton.counts[END + 1 :], float) + 1).tolist()))
-        end_log, end_known = math.log10(automaton.counts[END] + 1), int(automaton.counts[END] > 0)
-        hashes = Hashes()
-        start = row = TaskContext.get().partitionId() << 40
-        flat, sizes, rare_words, rare_rows = [], [], [], []
+        texts, words, places = [], [], Places({b"": 0})
         for frame in frames:
-            out: list[tuple] = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                words = text.lower().split()
-                total, rare = automaton.read(words)
-                base = end_log + sum([logs[w] for w in words if w in logs]) if rare else end_log + sum(map(logs.__getitem__, words))
-                out.append((row % (1 << bits), row, doc_id, len(words) + 1, len(words) - len(rare) + end_known, base, total + unseen * len(rare), None))
-                flat.extend(map(hashes.__getitem__, words))
-                flat.append(END_HASH)
-                sizes.append(len(words) + 1)
-                rare_words.extend(map(hashes.__getitem__, rare))
-                rare_rows.extend([row - start] * len(rare))
-                row += 1
-                if len(flat) >= BLOCK:
-                    yield from asked(flat, sizes, rare_words, rare_rows, start)
-                    start, flat, sizes, rare_words, rare_rows = row, [], [], [], []
-            yield pd.DataFrame(out, columns=columns).astype(whole_numbers)
-        yield from asked(flat, sizes, rare_words, rare_rows, start)
-
-    def answer(asks: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        """Rows of texts as they are, and for each block the sums of its texts."""
-        names = columns[1:-1]
-        found = [asks.loc[asks["data"].isna(), names]]
-        values = values.groupby("code", as_index=False).sum()
-        codes, scores, bases = values["code"].to_numpy(np.int64), values["score"].to_numpy(), values["base"].to_numpy()
-        blocks = asks[asks["data"].notna()] if len(codes) else asks[:0]
-        for start, data in zip(blocks["row"], blocks["data"]):
-            n = len(data) // 12
-            code, place = np.frombuffer(data, np.int64, n), np.frombuffer(data, np.uint32, offset=8 * n)
-            at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-            hit = codes[at] == code
-            at, place = at[hit], place[hit]
-            texts = np.flatnonzero(np.bincount(place))
-            sums = [np.bincount(place, x)[texts] for x in (bases[at] > 0, bases[at], scores[at])]
-            found.append(pd.DataFrame({"row": start + texts, "known": sums[0].astype(np.int64), "base": sums[1], "total": sums[2]}).reindex(columns=names))
-        return pd.concat([f for f in found if len(f)] or found[:1]).astype(whole_numbers)
-
-    asks = rows.mapInPandas(read, "part int, row long, doc_id string, n long, known long, base double, total double, data binary")
-    values = model.values.withColumn("part", _range(F.col("code"), bits))
-    answered = asks.groupBy("part").cogroup(values.groupBy("part")).applyInPandas(answer, "row long, doc_id string, n long, known long, base double, total double")
-    summed = answered.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(x).alias(x) for x in ("n", "known", "base", "total")])
-    whole = math.log10(totals.tokens + totals.types + 1)
-    return summed.select(F.col("doc_id").cast("long"), F.col("n").alias("n_tokens"), F.col("known").alias("n_known"), (F.col("base") - F.col("n") * whole).alias("base_score"), F.col("total").alias("score"))
+            for doc_id, text, learned in zip(frame["doc_id"], frame["text"], frame["training"]):
+                before = len(words)
+                words.extend(map(places.__getitem__, text.lower().split()))
+                words.append(0)
+                texts.append((doc_id, len(words) - before, bool(learned)))
+                if len(words) >= BLOCK:
+                    yield from hand_over(texts, words, list(places))
+                    texts, words, places = [], [], Places({b"": 0})
+        if texts:
+            yield from hand_over(texts, words, list(places))
+
+    def add_up(frame: pd.DataFrame) -> pd.DataFrame:
+        """The counts of a range's sequences over all blocks, for each block in its order."""
+        if frame["n"].iloc[0] == 0:
+            return frame
+        sizes = [s[0] for s in frame["sizes"]]
+        keys, counts = (np.concatenate([unpack_numbers(d[i], size) for d, size in zip(frame["data"], sizes)]) for i in (0, 1))
+        _, which = np.unique(keys, return_inverse=True)
+        whole = np.bincount(which, counts)[which]
+        return frame.assign(data=[[pack_numbers(x)] for x in np.split(whole, np.cumsum(sizes)[:-1])])
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        """Build a block's automaton from the counts it got back, and read its texts."""
+        known: Vocabulary = sent.value
+        own = frame[frame["n"] == 0].iloc[0]
+        words, numbers, hashes, sizes = map(unpack_numbers, own["data"], own["sizes"])
+        answers = {(n, part): data[0] for n, part, data in zip(frame["n"], frame["part"], frame["data"])}
+        of_word = known.counts[numbers]
+        keys, counts = [], []
+        for n, found, which, at in different(words, numbers, hashes):
+            c = np.zeros(len(found), np.int64)
+            for r, x in enumerate(by_range(found, ranges)):
+                if len(x):
+                    c[x] = unpack_numbers(answers[n, r], len(x))
+            if n == 1:
+                of_word[words[at]] = c[which]
+            else:
+                keys.append(found)
+                counts.append(c)
+        singles = np.unique(numbers)
+        automaton = build_automaton(singles, *keys, [known.counts[singles], *counts], known, strength)
+        seen = of_word > 0
+        text = np.where(seen, np.searchsorted(singles, numbers), len(singles))[words].tolist()
+        share = np.log10(np.where(seen, of_word / np.maximum(known.counts[numbers], 1), 1))
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        in_class, base, n_known = (np.add.reduceat(x[words], starts) for x in (share, np.log10(of_word + 1), seen.astype(np.int64)))
+        scores = [automaton.read(text[i:j]) for i, j in zip(starts.tolist(), ends.tolist())]
+        whole = math.log10(known.tokens + known.types + 1)
+        return pd.DataFrame({"doc_id": own["ids"], "n_tokens": sizes, "n_known": n_known, "train_tokens": known.tokens, "base_score": base - sizes * whole, "score": scores + in_class})
+
+    columns = ["n", "part", "block", "sizes", "data", "ids"]
+    schema = "n int, part long, block long, sizes array<long>, data array<binary>, ids array<string>"
+    counted = rows.mapInPandas(read, schema).groupBy("n", "part").applyInPandas(add_up, schema)
+    scored = counted.groupBy("block").applyInPandas(run, "doc_id string, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return id_number(scored)

@@ -35,11 +35,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a word model learned from six sevenths of them."""
     docs = table(spark, tables_dir, "documents", "doc_id", "text")
     held_out = fold(F.col("doc_id"), 7) == 2
-    model = backoff_model.learn(docs.where(~held_out))
-    scored = backoff_model.score(docs, model)
-    return scored.select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", F.lit(model.totals.tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    scored = backoff_model.score(docs, ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,47 +155,82 @@ def test_chains_of_links_and_crowded_keys(spark):
         assert len({root.get(x, x) for x in members}) == 1
 
 
-def test_likelihoods(docs):
-    train = [t for i, t in enumerate(TEXTS) if i != 1]
-    model = backoff_model.learn(docs.where("doc_id <> 1"), word_share=0.002, gram_share=0.002)
-    counts = Counter(w for t in train for w in re.findall(WORD, lower(t)))
-    n, v = sum(counts.values()) + len(train), len(counts) + 1
-    assert (model.totals.tokens, model.totals.types) == (n, v)
-    log = lambda c: math.log10((c + 1) / (n + v + 1))
-    for r in backoff_model.score(docs, model).collect():
-        words = re.findall(WORD, lower(TEXTS[r.doc_id]))
-        assert r.n_tokens == len(words) + 1
-        assert r.n_known == 1 + sum(w in counts for w in words)
-        assert r.base_score == pytest.approx(log(len(train)) + sum(log(counts[w]) for w in words))
-        assert r.score < 0
-
-
-def test_sequences_seen_twice_count_however_small_their_share(docs):
-    """All in the automaton, all in the table and part in each give the scores of the whole model built in one place."""
-    model = backoff_model.learn(docs, word_share=0, gram_share=0)
-    texts = [[w.encode() for w in re.findall(WORD, lower(t))] for t in TEXTS]
-    number = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}), 2)}
-    lines = [[*(number[w] for w in t), 1] for t in texts]
-    grams = [Counter(tuple(x[i : i + n]) for x in lines for i in range(len(x) - n + 1)) for n in (1, 2, 3)]
-    longer = [{g: c for g, c in found.items() if c >= 2} for found in grams[1:]]
-    brute = backoff_model.build_automaton(number, [0, *(grams[0][i,] for i in range(1, len(number) + 2))], longer, model.totals)
-    expected = {i: brute.read(t)[0] for i, t in enumerate(texts)}
-    for word_share, gram_share in ((0, 0), (0.002, 0.01), (0.002, 1), (1, 1)):
-        some = backoff_model.learn(docs, word_share=word_share, gram_share=gram_share)
-        assert {r.doc_id: r.score for r in backoff_model.score(docs, some).collect()} == pytest.approx(expected)
+def likelihoods(texts, train, number, strength=(100.0, 10.0)):
+    """Scores by the formula, word by word: known words, add-one score and the model's."""
+    words = [[*re.findall(WORD, lower(t)), ""] for t in texts]
+    learned = [w for w, t in zip(words, train) if t]
+    of_word = Counter(w for t in learned for w in t)
+    symbols = [[number(w) for w in t] for t in learned]
+    grams = Counter(tuple(t[i : i + n]) for t in symbols for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    n, once = sum(of_word.values()), sum(c == 1 for c in of_word.values())
+    unseen = (once + 1) / (n + 2)
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (1 - unseen) * grams[gram] / n
+        s = strength[len(gram) - 2]
+        return (grams[gram] + s * probability(gram[1:])) / (grams[gram[:-1]] + s)
+
+    for text in words:
+        score, before = 0.0, ()
+        for w in text:
+            gram = (*before[-2:], number(w))
+            # A pair never seen is no context, as nothing followed it; after an unseen word there is none at all.
+            if len(gram) == 3 and not grams[gram[:-1]]:
+                gram = gram[1:]
+            score += math.log10(probability(gram) * of_word[w] / grams[gram[-1:]]) if of_word[w] else weight(gram[:-1], grams, strength) + math.log10(unseen)
+            before = gram if of_word[w] else ()
+        yield sum(w in of_word for w in text), sum(math.log10((of_word[w] + 1) / (n + len(of_word) + 1)) for w in text), score
+
+
+def weight(context, grams, strength):
+    """What it costs to leave a context for the empty one."""
+    return sum(math.log10(strength[n - 1] / (grams[context[-n:]] + strength[n - 1])) for n in range(1, len(context) + 1))
+
+
+@pytest.mark.parametrize("own_number", [1e-6, 0.01, 1])
+def test_likelihoods(docs, own_number):
+    """However few words have a number of their own, even if all share classes."""
+    train = [i not in (1, 8) for i in range(len(TEXTS))]
+    vocabulary = backoff_model.learn_vocabulary(docs.where("doc_id not in (1, 8)").select("text"), own_number)
+    number = lambda w: vocabulary.number(w.encode()) if w else backoff_model.END
+    expected = list(likelihoods(TEXTS, train, number))
+    got = {r.doc_id: r for r in backoff_model.score(docs, F.expr("doc_id not in (1, 8)"), own_number).collect()}
+    for i, (text, (known, base, score)) in enumerate(zip(TEXTS, expected)):
+        assert (got[i].n_tokens, got[i].n_known) == (len(re.findall(WORD, lower(text))) + 1, known)
+        assert got[i].base_score == pytest.approx(base)
+        assert got[i].score == pytest.approx(score)
+
+
+def test_sequences_count_over_all_blocks_however_small_their_share(spark, monkeypatch):
+    """Two rare words, each text in a block of its own: the pair is likelier where another text has it too."""
+    monkeypatch.setattr(backoff_model, "BLOCK", 10)
+    # Made-up texts: the same words throughout, and a pair of rare words in two of them.
+    common = [(i, " ".join(f"w{(i * j) % 50}" for j in range(1, 100))) for i in range(40)]
+    rows = [*common, (100, "rare pair"), (101, "rare pair"), (102, "pair rare")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.score for r in backoff_model.score(frame, F.col("doc_id") != 101).collect()}
+    vocabulary = backoff_model.learn_vocabulary(frame.where("doc_id <> 101").select("text"))
+    number = lambda w: vocabulary.number(w.encode()) if w else backoff_model.END
+    expected = likelihoods([t for _, t in rows], [i != 101 for i, _ in rows], number)
+    assert got == pytest.approx({i: e[2] for (i, _), e in zip(rows, expected)})
+    assert got[101] == pytest.approx(got[100])
 
 
 def test_probabilities_add_up_after_every_state():
-    words = {b"a": 2, b"b": 3, b"c": 4}
-    counts = [0, 10, 50, 30, 9]
-    totals = backoff_model.Totals(100, 5, 1)  # one more word, seen once, has no arc
-    made = backoff_model.build_automaton(words, counts, [{(2, 3): 20, (3, 2): 15, (2, 1): 5}, {(2, 3, 2): 12}], totals)
-    rest = totals.probability(1) + totals.unseen
-    for state in range(len(made.fail)):
-        weight, s = 0.0, state
+    # Numbers 1 to 4, of which 1 ends a text; one more word, seen once, is in no sequence here.
+    vocabulary = backoff_model.Vocabulary({}, np.zeros(0), 100, 5, 1)
+    key = lambda *words: sum(w << backoff_model.BITS * i for i, w in enumerate(reversed(words)))
+    singles, pairs, triples = np.array([1, 2, 3, 4]), np.array([key(2, 1), key(2, 3), key(3, 2), key(4, 4)]), np.array([key(2, 3, 2), key(3, 2, 1)])
+    counts = [np.array([10, 50, 30, 9]), np.array([30, 20, 30, 9]), np.array([20, 30])]
+    made = backoff_model.build_automaton(singles, pairs, triples, counts, vocabulary, (3.0, 2.0))
+    rest = (1 - vocabulary.unseen) / 100
+    for state, whole in ((0, None), (2, 50), (3, 30), (4, 9), (6, 20), (7, 30)):
+        to_root, s = 0.0, state
         while s:
-            weight, s = weight + made.back[s], made.fail[s]
-        assert sum(made.probability(state, i) for i in range(1, 5)) + 10**weight * rest == pytest.approx(1)
+            to_root, s = to_root + made.back[s], made.fail[s]
+        total = sum(10 ** made.step(state, word)[1] for word in range(5)) + 10**to_root * rest
+        assert total == pytest.approx(1)
 
 
 def test_language_of_held_out_texts(real, docs):
@@ -301,9 +336,8 @@ def test_poisson_counts_have_their_mean_and_variance(spark):
 def test_no_rows(empty, spark, scratch):
     path = os.path.join(scratch, "no-tokens")
     token_store.write_tokens(empty, path)
-    model = backoff_model.learn(empty)
     predict = language_id.predictor(language_id.learn(empty))
-    results = [token_store.read_tokens(spark, path), packing.pack(empty), simhash.near_duplicates(empty), simhash.keep_one_each(empty), backoff_model.score(empty, model), licenses.scan(empty), quality.assess(empty), quality.keep_good(empty), mixing.mix(empty), empty.select(predict(F.col("text")))]
+    results = [token_store.read_tokens(spark, path), packing.pack(empty), simhash.near_duplicates(empty), simhash.keep_one_each(empty), backoff_model.score(empty, F.lit(True)), licenses.scan(empty), quality.assess(empty), quality.keep_good(empty), mixing.mix(empty), empty.select(predict(F.col("text")))]
     assert [r.count() for r in results] == [0] * len(results)
 
 
@@ -313,7 +347,7 @@ def test_large_ids_stay_exact_beside_null_ids(spark, scratch):
     path = os.path.join(scratch, "large-ids")
     token_store.write_tokens(rows, path)
     pages = page_text.extract(rows.select(F.col("doc_id").alias("page_id"), F.lit("http://h/").alias("url"), F.col("text").alias("html")))
-    found = [token_store.read_tokens(spark, path), packing.pack(rows), simhash.near_duplicates(rows), backoff_model.score(rows, backoff_model.learn(rows)), pages]
+    found = [token_store.read_tokens(spark, path), packing.pack(rows), simhash.near_duplicates(rows), backoff_model.score(rows, F.lit(True)), pages]
     for result in found:
         assert {r[0] for r in result.collect()} == {None, *large}
 

@@ -9,8 +9,8 @@ word less at the price of its backoff weight.  No sequence is too rare to
 count, and no task ever holds the model of the whole corpus.
 
 To keep the exchange small, words are numbered.  Every word with a
-millionth of all training words has a number of its own, so there can't be more
-than a million of them; the others share a million classes.  Sequences count by
+millionth of all training words has a so there can't be more
+than a million of them; the others share classes.  Sequences count by
 number, and a word's share of its class counts exactly.
 """
 
@@ -34,11 +34,16 @@ from merchant_analytics.llm.shared import id_number, id_text, stored
 
 #: Number of the end of a text.
 END = 1
-#: Bits of a number, so that three fit into one key.  The upper half of the numbers are classes.
+#: Bits of a number, so that three fit into one key.
 BITS = 21
-CLASSES = 1 << BITS - 1
+MASK = (1 << BITS) - 1
+#: First number of a class, and how many classes there are.
+SHARED = 1 << 20
+CLASSES = 1 << 18
 #: Tokens of a block; only a longer text makes a longer block.
-BLOCK = 500_000
+BLOCK = 700_000
+#: Bytes of text whose sequences are added up in one range.
+RANGE = 12_000_000
 #: Odd multiplier that spreads keys over ranges.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,13 +64,13 @@ class Vocabulary:
         return (self.singletons + 1) / (self.tokens + 2)
 
     def number(self, word: bytes) -> int:
-        return self.numbers.get(word) or CLASSES + crc32(word) % CLASSES
+        return self.numbers.get(word) or SHARED + crc32(word) % CLASSES
 
 
 def learn_vocabulary(texts: DataFrame, own_number: float = 1e-6) -> Vocabulary:
     """Count the words of all texts; those with at least a share ``own_number`` of all get numbers of their own."""
-    if own_number < 1 / (CLASSES - 2):
-        raise ValueError(f"own_number must be at least {1 / (CLASSES - 2)}, as there are too few numbers otherwise")
+    if own_number * (SHARED - 2) < 1:
+        raise ValueError(f"there are too few numbers for all words with a share of {own_number}")
     words = F.split(F.translate("text", ascii_uppercase, ascii_lowercase), "[\\x20\\x09-\\x0D]+")
     each = texts.select(F.explode(words).alias("word")).where("word <> ''")
     counted = stored(each.groupBy(F.col("word").cast("binary").alias("word")).agg(F.count("*").alias("c")), "word-counts")
@@ -74,10 +79,10 @@ def learn_vocabulary(texts: DataFrame, own_number: float = 1e-6) -> Vocabulary:
     often = F.col("c") >= own_number * max(1, row["n"])
     own = counted.where(often).toPandas().sort_values(["c", "word"], ascending=[False, True])
     shared = counted.where(~often).groupBy((F.crc32("word") % CLASSES).alias("k")).agg(F.sum("c").alias("c")).toPandas()
-    counts = np.zeros(2 * CLASSES, np.int64)
+    counts = np.zeros(SHARED + CLASSES, np.int64)
     counts[END] = ends
     counts[END + 1 : END + 1 + len(own)] = own["c"]
-    counts[CLASSES + shared["k"].to_numpy(np.int64)] = shared["c"]
+    counts[SHARED + shared["k"].to_numpy(np.int64)] = shared["c"]
     return Vocabulary({bytes(w): i for i, w in enumerate(own["word"], END + 1)}, counts, row["n"] + ends, row["v"] + (ends > 0), row["once"] + (ends == 1))
 
 
@@ -130,8 +135,8 @@ def build_automaton(singles: np.ndarray, pairs: np.ndarray, triples: np.ndarray,
     stands for all words never seen.
     """
     one, two, three = (c.astype(float) for c in counts)
-    mask, n = (1 << BITS) - 1, len(singles)
-    first, last = np.searchsorted(singles, pairs >> BITS), np.searchsorted(singles, pairs & mask)
+    n = len(singles)
+    first, last = np.searchsorted(singles, pairs >> BITS), np.searchsorted(singles, pairs & MASK)
     p1 = (1 - vocabulary.unseen) * one / max(1, vocabulary.tokens)
     p2 = (two + strength[0] * p1[last]) / (one[first] + strength[0])
     context, shorter = np.searchsorted(pairs, triples >> BITS), np.searchsorted(pairs, triples & (1 << 2 * BITS) - 1)
@@ -139,7 +144,7 @@ def build_automaton(singles: np.ndarray, pairs: np.ndarray, triples: np.ndarray,
 
     # States: nothing read, one for each word, one for each pair.  The end of a text leads back to the first.
     after_one = np.where(singles == END, 0, np.arange(1, n + 1))
-    after_two = np.where(pairs & mask == END, 0, np.arange(n + 1, n + 1 + len(pairs)))
+    after_two = np.where(pairs & MASK == END, 0, np.arange(n + 1, n + 1 + len(pairs)))
     keys = np.concatenate([np.arange(n), (first + 1) * (n + 1) + last, (context + n + 1) * (n + 1) + last[shorter]])
     # A pair never seen in training is no context: its state is that of its last word.
     after_two = np.where(two > 0, after_two, after_one[last])
@@ -169,6 +174,16 @@ def unpack_numbers(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys: steps between their first parts, then their last words."""
+    return pack_numbers(np.concatenate([np.diff(keys >> BITS, prepend=0), keys & MASK]))
+
+
+def unpack_keys(data: bytes, n: int) -> np.ndarray:
+    steps, last = np.split(unpack_numbers(data, 2 * n), 2)
+    return np.cumsum(steps) << BITS | last
+
+
 def sequence_keys(numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The keys of all sequences of two and of three words, and where they start.  None goes on after an end."""
     going_on = numbers != END
@@ -178,10 +193,18 @@ def sequence_keys(numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]
     yield numbers[at] << 2 * BITS | numbers[at + 1] << BITS | numbers[at + 2], at
 
 
+def distinct(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and how often each stands in training texts."""
+    both = np.sort(keys.view(np.uint64) << np.uint64(1) | learned.astype(np.uint64))
+    keys = (both >> np.uint64(1)).view(np.int64)
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat((both & np.uint64(1)).view(np.int64), starts) if len(starts) else starts
+
+
 def by_range(keys: np.ndarray, ranges: int) -> list[np.ndarray]:
     """Places of the keys dealt to each range, in order."""
-    part = (keys.view(np.uint64) * SPREAD >> np.uint64(32)) % np.uint64(ranges)
-    return np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part.astype(np.int64), minlength=ranges))[:-1])
+    part = ((keys.view(np.uint64) * SPREAD >> np.uint64(32)) % np.uint64(ranges)).astype(np.min_scalar_type(ranges))
+    return np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=ranges))[:-1])
 
 
 def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength: tuple[float, float] = (100.0, 10.0)) -> DataFrame:
@@ -197,31 +220,39 @@ def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength:
     vocabulary = learn_vocabulary(docs.where(training).select("text"), own_number)
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
     letters = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    ranges = 8 + letters // (24 * BLOCK)
-
-    def different(words: np.ndarray, numbers: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For words in classes, pairs and triples: the different keys in order, that of each occurrence and where it starts."""
-        shared = np.flatnonzero(numbers[words] >= CLASSES)
-        for n, (keys, at) in enumerate([(hashes[words[shared]], shared), *sequence_keys(numbers[words])], 1):
-            found, which = np.unique(keys, return_inverse=True)
-            yield n, found, which, at
+    ranges = 8 + letters // RANGE
 
     def hand_over(texts: list[tuple[str | None, int, bool]], words: list[int], known: list[bytes]) -> Iterator[pd.DataFrame]:
         """A block's texts, as places in a list of its words, and its sequences with their training counts, by range."""
-        words = np.array(words, np.int64)
         numbers = np.array([END, *map(sent.value.number, known[1:])], np.int64)
-        hashes = np.array([int.from_bytes(blake2b(w, digest_size=8).digest(), "little", signed=True) if n >= CLASSES else 0 for w, n in zip(known, numbers.tolist())], np.int64)
+        # Words in classes come last and in the order in which their own counts will come back.
+        shared = np.flatnonzero(numbers >= SHARED)
+        hashes = np.array([int.from_bytes(blake2b(known[i], digest_size=7).digest(), "little") for i in shared.tolist()], np.int64)
+        by_hash = np.argsort(hashes)
+        hashes, shared = hashes[by_hash], shared[by_hash]
+        dealt = by_range(hashes, ranges)
+        order = np.concatenate([np.flatnonzero(numbers < SHARED), *(shared[x] for x in dealt)])
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        words, numbers = place[np.array(words)], numbers[order]
+
         ids, sizes, learned = zip(*texts)
-        own = [pack_numbers(x) for x in (words, numbers, hashes, np.array(sizes))]
+        own = [pack_numbers(x) for x in (words, numbers, np.array(sizes))]
         # Named after its contents: if lost work is done again in another order, parts of different blocks never mix.
         name = blake2b(repr((TaskContext.get().partitionId(), texts)).encode() + b"".join(own), digest_size=8)
         block = int.from_bytes(name.digest(), "little", signed=True)
-        yield pd.DataFrame({"n": [0], "part": [block], "block": [block], "sizes": [[len(words), len(known), len(known), len(sizes)]], "data": [own], "ids": [list(ids)]})
-        count = np.repeat(np.array(learned, float), sizes)
-        for n, found, which, at in different(words, numbers, hashes):
-            c = np.bincount(which, count[at], len(found))
-            parts = [(r, x) for r, x in enumerate(by_range(found, ranges)) if len(x)]
-            yield pd.DataFrame([(n, r, block, [len(x)], [pack_numbers(found[x]), pack_numbers(c[x])], None) for r, x in parts], columns=columns)
+        yield pd.DataFrame({"n": [0], "part": [block], "block": [block], "sizes": [[len(words), len(known), len(sizes)]], "data": [own], "ids": [list(ids)]})
+
+        learned = np.repeat(np.array(learned), sizes)
+        of_shared = np.empty(len(hashes), np.int64)
+        if len(hashes):
+            of_shared[np.concatenate(dealt)] = np.bincount(words[learned], minlength=len(known))[-len(hashes) :]
+        found = [(hashes, of_shared, dealt)]
+        for keys, at in sequence_keys(numbers[words]):
+            keys, c = distinct(keys, learned[at])
+            found.append((keys, c, by_range(keys, ranges)))
+        for n, (keys, c, dealt) in enumerate(found, 1):
+            yield pd.DataFrame([(n, r, block, [len(x)], [pack_keys(keys[x]), pack_numbers(c[x])], None) for r, x in enumerate(dealt) if len(x)], columns=columns)
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, words, places = [], [], Places({b"": 0})
@@ -242,8 +273,8 @@ def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength:
         if frame["n"].iloc[0] == 0:
             return frame
         sizes = [s[0] for s in frame["sizes"]]
-        keys, counts = (np.concatenate([unpack_numbers(d[i], size) for d, size in zip(frame["data"], sizes)]) for i in (0, 1))
-        _, which = np.unique(keys, return_inverse=True)
+        keys, counts = (np.concatenate([unpack(d[i], size) for d, size in zip(frame["data"], sizes)]) for i, unpack in enumerate((unpack_keys, unpack_numbers)))
+        which, _ = pd.factorize(keys)
         whole = np.bincount(which, counts)[which]
         return frame.assign(data=[[pack_numbers(x)] for x in np.split(whole, np.cumsum(sizes)[:-1])])
 
@@ -251,20 +282,20 @@ def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength:
         """Build a block's automaton from the counts it got back, and read its texts."""
         known: Vocabulary = sent.value
         own = frame[frame["n"] == 0].iloc[0]
-        words, numbers, hashes, sizes = map(unpack_numbers, own["data"], own["sizes"])
-        answers = {(n, part): data[0] for n, part, data in zip(frame["n"], frame["part"], frame["data"])}
+        words, numbers, sizes = map(unpack_numbers, own["data"], own["sizes"])
+        answers = {(n, part): unpack_numbers(data[0], size[0]) for n, part, size, data in zip(frame["n"], frame["part"], frame["sizes"], frame["data"]) if n}
         of_word = known.counts[numbers]
+        if numbers[-1] >= SHARED:
+            of_word[numbers >= SHARED] = np.concatenate([answers[key] for key in sorted(answers) if key[0] == 1])
         keys, counts = [], []
-        for n, found, which, at in different(words, numbers, hashes):
+        for n, (found, _) in enumerate(sequence_keys(numbers[words]), 2):
+            found = np.unique(found)
             c = np.zeros(len(found), np.int64)
             for r, x in enumerate(by_range(found, ranges)):
                 if len(x):
-                    c[x] = unpack_numbers(answers[n, r], len(x))
-            if n == 1:
-                of_word[words[at]] = c[which]
-            else:
-                keys.append(found)
-                counts.append(c)
+                    c[x] = answers[n, r]
+            keys.append(found)
+            counts.append(c)
         singles = np.unique(numbers)
         automaton = build_automaton(singles, *keys, [known.counts[singles], *counts], known, strength)
         seen = of_word > 0

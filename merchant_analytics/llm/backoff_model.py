@@ -289,7 +289,8 @@ def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength:
             of_word[numbers >= SHARED] = np.concatenate([answers[key] for key in sorted(answers) if key[0] == 1])
         keys, counts = [], []
         for n, (found, _) in enumerate(sequence_keys(numbers[words]), 2):
-            found = np.unique(found)
+            found = np.sort(found)
+            found = found[np.diff(found, prepend=-1) > 0]
             c = np.zeros(len(found), np.int64)
             for r, x in enumerate(by_range(found, ranges)):
                 if len(x):

@@ -1,13 +1,14 @@
 """Merchant monthly profitability and the reports over price profiles.
 
-A transaction is paired with *every* price profile of its merchant, so a
+The reports pair a transaction with *every* price profile of its merchant, so a
 merchant with two profiles under one model counts each transaction twice.
 Rather than joining the (skewed, large) transactions to the profiles row by
 row, the transactions are first summed per merchant and month, and the
 profiles are counted per merchant and model.  Joining those two small tables
 and scaling the sums and counts by the profile multiplicity gives exactly
 the paired-row result, while only one row per merchant-month is shuffled for
-the join.
+the join.  The stored profitability table instead takes one profile per
+merchant and month, see :func:`profitability_at_month_end`.
 """
 
 from __future__ import annotations
@@ -47,6 +48,18 @@ def approved_merchant_months(tx: DataFrame, month_filter: Column | None = None)
     )
 
 
+def _figures(k: Column) -> list[Column]:
+    """The report's figures from a merchant-month's sums, each transaction counted ``k`` times."""
+    return [
+        (F.col("_rows") * k).cast("int").alias("number_of_transactions"),
+        (F.col("_amount") * k).cast("decimal(14,2)").alias("total_transaction_value"),
+        (F.col("_fee") * k).cast("decimal(14,2)").alias("merchant_service_fee"),
+        F.round(F.try_divide(F.col("_amount"), F.col("_amount_rows").cast("decimal(20,0)")), 2)
+        .cast("decimal(10,2)")
+        .alias("avg_transaction_value"),
+    ]
+
+
 def merchant_monthly_profitability(
     tx: DataFrame, price_profiles: DataFrame, month_filter: Column | None = None
 ) -> DataFrame:
@@ -59,18 +72,27 @@ def merchant_monthly_profitability(
     """
     monthly = approved_merchant_months(tx, month_filter)
     paired = monthly.join(profile_multiplicity(price_profiles), "merchant_id")
-    k = F.col("_profiles")
-    return paired.select(
-        "merchant_id",
-        "month",
-        (F.col("_rows") * k).cast("int").alias("number_of_transactions"),
-        (F.col("_amount") * k).cast("decimal(14,2)").alias("total_transaction_value"),
-        (F.col("_fee") * k).cast("decimal(14,2)").alias("merchant_service_fee"),
-        F.round(F.try_divide(F.col("_amount"), F.col("_amount_rows").cast("decimal(20,0)")), 2)
-        .cast("decimal(10,2)")
-        .alias("avg_transaction_value"),
-        "pricing_model",
-    )
+    return paired.select("merchant_id", "month", *_figures(F.col("_profiles")), "pricing_model")
+
+
+def profitability_at_month_end(
+    tx: DataFrame, price_profiles: DataFrame, month_filter: Column | None = None
+) -> DataFrame:
+    """Approved count, value, fee and mean value per merchant and month, with the pricing model then in force.
+
+    That is the model of the merchant's latest profile created by the end of
+    the month, or of its first profile if all came later (ties: greatest
+    profile id).  Each transaction counts once, and (merchant, month) never
+    repeats.  Merchants without a profile and rows without a timestamp are
+    left out.
+    """
+    monthly = approved_merchant_months(tx, month_filter).where(F.col("month").isNotNull())
+    profiles = price_profiles.select("merchant_id", "created_at", "price_profile_id", "pricing_model")
+    in_time = F.col("created_at") <= F.last_day("month")
+    day = F.unix_date("created_at")
+    preference = F.struct(in_time, F.when(in_time, day).otherwise(-day), "price_profile_id", "pricing_model")
+    chosen = monthly.join(profiles, "merchant_id").groupBy(*monthly.columns).agg(F.max(preference).alias("_profile"))
+    return chosen.select("merchant_id", "month", *_figures(F.lit(1)), F.col("_profile.pricing_model").alias("pricing_model"))
 
 
 def monthly_volume_by_pricing_model(tx: DataFrame, price_profiles: DataFrame) -> DataFrame:
@@ -141,6 +163,28 @@ SELECT merchant_id, month, n::INTEGER AS number_of_transactions, amt::DECIMAL(14
 FROM c
 """
 
+MATERIALIZE_PROFITABILITY_SQL = """
+WITH m AS (
+  SELECT merchant_id, date_trunc('month', transaction_timestamp)::DATE AS month, count(*) AS n,
+         sum(transaction_amount) AS amt, sum(fee_amount) AS fee, count(transaction_amount) AS na
+  FROM transactions WHERE transaction_status = 'Approved' AND transaction_timestamp IS NOT NULL GROUP BY 1, 2
+), p AS (
+  SELECT m.*, pp.pricing_model, (amt * 100)::HUGEINT AS ac, row_number() OVER (
+           PARTITION BY m.merchant_id, m.month
+           ORDER BY pp.created_at > last_day(m.month),
+                    CASE WHEN pp.created_at <= last_day(m.month) THEN pp.created_at END DESC,
+                    pp.created_at, pp.price_profile_id DESC) AS choice
+  FROM m JOIN price_profiles pp ON m.merchant_id = pp.merchant_id
+)
+SELECT merchant_id, month, n::INTEGER AS number_of_transactions, amt::DECIMAL(14,2) AS total_transaction_value,
+       fee::DECIMAL(14,2) AS merchant_service_fee,
+       CASE WHEN na = 0 THEN NULL
+            ELSE (sign(ac) * ((2 * abs(ac) + na) // (2 * na)))::DECIMAL(38,0) / 100 END::DECIMAL(10,2)
+           AS avg_transaction_value,
+       pricing_model
+FROM p WHERE choice = 1
+"""
+
 MONTHLY_VOLUME_BY_PRICING_MODEL_SQL = """
 SELECT date_trunc('month', t.transaction_timestamp)::DATE AS month, pp.pricing_model,
        sum(t.transaction_amount)::DECIMAL(20,2) AS total_transaction_value,

@@ -3,9 +3,7 @@
 The table is a Parquet folder partitioned by ``month``.  Three jobs keep it:
 
 * :func:`materialize_profitability` builds every month and appends it, but
-  refuses to write anything when the table key (merchant, month) would
-  repeat - inside the new rows (a merchant with profiles under two pricing
-  models), against stored rows, or when a month is null;
+  refuses to write anything when a merchant and month is already stored;
 * :func:`refresh_profitability_month` recomputes the last completed calendar
   month before a date and replaces exactly that month's partition, also
   when the month has no rows any more;
@@ -15,28 +13,24 @@ The table is a Parquet folder partitioned by ``month``.  Three jobs keep it:
 A month is selected with a half-open range on the event timestamp, which
 Spark pushes down to the Parquet scan; ``trunc(ts) = month`` would not be.
 
-Every transaction is paired with every profile of its merchant, so a
-merchant holding profiles under two pricing models makes the key repeat and
-the jobs refuse.  To keep one row per merchant and month, pass the profiles
-in force instead, ``current_price_profiles(price_profiles)``.
+A merchant's month takes the price profile in force at its end, so the table
+has one row per merchant and month, also when the pricing model changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchant_analytics.functions.columns import EVENT_TIME, month_start
-from merchant_analytics.operators.profitability import PROFITABILITY_COLUMNS, merchant_monthly_profitability
+from merchant_analytics.operators.profitability import PROFITABILITY_COLUMNS, profitability_at_month_end
 from merchant_analytics.session import checkpoint_root
 from merchant_analytics.sources.files import read_parquet_or_empty
 from merchant_analytics.sources.schemas import MERCHANT_MONTHLY_PROFITABILITY
 
 PROGRESS_DIR = "_backfill_progress"
-LOG = logging.getLogger(__name__)
 
 
 class RepeatedKeyError(RuntimeError):
@@ -57,21 +51,11 @@ def previous_month(as_of: dt.date) -> dt.date:
     return (first - dt.timedelta(days=1)).replace(day=1)
 
 
-def _check_keys(rows: DataFrame, stored: DataFrame | None) -> None:
-    """Raise when a key repeats among ``rows``, collides with ``stored``, or a month is null."""
-    per_key = rows.groupBy("merchant_id", "month").agg(F.count(F.lit(1)).alias("_n"))
-    problems = per_key.agg(
-        F.count_if(F.col("_n") > 1).alias("repeated"),
-        F.count_if(F.col("month").isNull()).alias("null_month"),
-    ).first()
-    collisions = 0
-    if stored is not None:
-        collisions = per_key.join(stored.select("merchant_id", "month").distinct(), ["merchant_id", "month"]).count()
-    if problems["repeated"] or problems["null_month"] or collisions:
-        raise RepeatedKeyError(
-            f"profitability key would repeat: {problems['repeated']} repeated keys, "
-            f"{problems['null_month']} null months, {collisions} keys already stored"
-        )
+def _check_keys(rows: DataFrame, stored: DataFrame) -> None:
+    """Raise when a merchant and month of ``rows`` is already stored."""
+    collisions = rows.join(stored.select("merchant_id", "month"), ["merchant_id", "month"], "left_semi").count()
+    if collisions:
+        raise RepeatedKeyError(f"profitability key would repeat: {collisions} keys already stored")
 
 
 def _stored(spark: SparkSession, table_path: str) -> DataFrame:
@@ -79,7 +63,7 @@ def _stored(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _computed_once(rows: DataFrame) -> DataFrame:
-    """The merchant-month rows, written down since the key checks and the write all read them."""
+    """The merchant-month rows, written down since the key check, the write and the caller all read them."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
@@ -87,8 +71,8 @@ def _computed_once(rows: DataFrame) -> DataFrame:
 def materialize_profitability(
     spark: SparkSession, tx: DataFrame, price_profiles: DataFrame, table_path: str
 ) -> DataFrame:
-    """Build all months and append them, or fail without writing on a repeated key."""
-    rows = _computed_once(merchant_monthly_profitability(tx, price_profiles))
+    """Build all months and append them, or fail without writing if a merchant and month is already stored."""
+    rows = _computed_once(profitability_at_month_end(tx, price_profiles))
     _check_keys(rows, _stored(spark, table_path))
     rows.write.mode("append").partitionBy("month").parquet(table_path)
     return rows
@@ -101,9 +85,8 @@ def _partition_path(table_path: str, month: dt.date) -> str:
 def replace_month(
     spark: SparkSession, tx: DataFrame, price_profiles: DataFrame, table_path: str, month: dt.date
 ) -> DataFrame:
-    """Recompute one month and replace exactly its partition; fail without change on a repeated key."""
-    rows = _computed_once(merchant_monthly_profitability(tx, price_profiles, month_filter=month_range(month)))
-    _check_keys(rows, None)
+    """Recompute one month and replace exactly its partition."""
+    rows = _computed_once(profitability_at_month_end(tx, price_profiles, month_filter=month_range(month)))
     rows.drop("month").write.mode("overwrite").parquet(_partition_path(table_path, month))
     return rows.select(*PROFITABILITY_COLUMNS)
 
@@ -139,19 +122,14 @@ def backfill_profitability(
 
     Only months with transactions or stored rows are visited.
     A month recorded as done is skipped, so a restart resumes after the last
-    finished month.  A repeated key stops the job at that month (it is not
-    written and not recorded); earlier months stay.
+    finished month.
     """
     done = finished_months(spark, table_path)
     traded = tx.select(month_start().alias("month"))
     for month in months_present(first_month, last_month, traded, _stored(spark, table_path)):
         if month in done:
             continue
-        try:
-            replace_month(spark, tx, price_profiles, table_path, month)
-        except RepeatedKeyError as err:
-            LOG.warning("backfill stopped at %s: %s", month.isoformat(), err)
-            break
+        replace_month(spark, tx, price_profiles, table_path, month)
         marker = spark.createDataFrame([(month,)], "month date")
         marker.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{PROGRESS_DIR}/done={month.isoformat()}")
     stored = _stored(spark, table_path)

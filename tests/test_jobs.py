@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from merchant_analytics.operators.anonymize import clean_report, pseudonym_mapping
+from merchant_analytics.operators.profiles import current_price_profiles
 from merchant_analytics.operators.profitability import merchant_monthly_profitability
 from merchant_analytics.plans import exports, loads, profitability_jobs, report_ingest, upsert
 from merchant_analytics.sources.schemas import MERCHANTS, TRANSACTIONS_FEED
@@ -160,9 +161,33 @@ def test_compacted_upsert_table_reads_the_same(spark, t):
 
 def test_materialize_refuses_repeated_keys_and_writes_nothing(spark, t):
     table = fresh("mmp")
+    written = multiset(profitability_jobs.materialize_profitability(spark, t.transactions, t.price_profiles, table))
+    assert len({r[:2] for r in written}) == sum(written.values()) > 0
     with pytest.raises(profitability_jobs.RepeatedKeyError):
         profitability_jobs.materialize_profitability(spark, t.transactions, t.price_profiles, table)
-    assert not os.path.exists(table)
+    assert multiset(spark.read.parquet(table).select(*profitability_jobs.PROFITABILITY_COLUMNS)) == written
+
+
+def test_a_month_takes_the_profile_in_force_at_its_end(spark):
+    # Made-up sales of merchants whose profiles changed within and after a month, or came late.
+    sale = lambda merchant, month: ("t", merchant, "x", "Visa", "MOTO", dt.datetime(2025, month, 9), D("10.00"), None, D("0.10"), "Approved", dt.datetime(2025, 9, 9))
+    tx = spark.createDataFrame([sale(m, month) for m in ("changed", "late", "none") for month in (1, 2, 3)], TRANSACTIONS_FEED)
+    profiles = [
+        ("p1", "changed", "SFR", dt.date(2024, 5, 1)),
+        ("p2", "changed", "SmartCharge", dt.date(2025, 2, 28)),
+        ("p3", "changed", "SFR", dt.date(2025, 3, 31)),
+        ("p4", "changed", "Other", dt.date(2025, 3, 31)),
+        ("p5", "late", "SFR", dt.date(2025, 7, 1)),
+        ("p6", "late", "SmartCharge", dt.date(2025, 7, 1)),
+        ("p7", "late", "SFR", dt.date(2025, 8, 1)),
+    ]
+    profiles = spark.createDataFrame(profiles, "price_profile_id string, merchant_id string, pricing_model string, created_at date")
+    written = profitability_jobs.materialize_profitability(spark, tx, profiles, fresh("mmp")).collect()
+    assert {(r.merchant_id, r.month.month): r.pricing_model for r in written} == {
+        ("changed", 1): "SFR", ("changed", 2): "SmartCharge", ("changed", 3): "Other",
+        ("late", 1): "SmartCharge", ("late", 2): "SmartCharge", ("late", 3): "SmartCharge",
+    }
+    assert len(written) == 6 and all(r.number_of_transactions == 1 for r in written)
 
 
 def test_materialize_writes_partitions_and_rejects_a_second_run(spark, t):
@@ -191,7 +216,7 @@ def test_refresh_replaces_one_month_and_is_idempotent(spark, t):
     )
     may_only = tx.where(~late_may)
     new_rows = profitability_jobs.refresh_profitability_month(spark, may_only, profiles, table, dt.date(2025, 6, 15))
-    expected = month_rows(merchant_monthly_profitability(may_only, profiles), may)
+    expected = month_rows(merchant_monthly_profitability(may_only, current_price_profiles(profiles)), may)
     assert multiset(new_rows) == multiset(expected)
     after = spark.read.parquet(table).select(*columns)
     assert multiset(month_rows(after, may, equal=False)) == others_before
@@ -215,7 +240,7 @@ def test_backfill_resumes_after_the_last_finished_month(spark, t):
     nothing = t.transactions.where(F.lit(False))
     result = profitability_jobs.backfill_profitability(spark, nothing, profiles, table, dt.date(2025, 1, 1), dt.date(2025, 4, 1))
     assert multiset(result) == multiset(first)
-    expected = merchant_monthly_profitability(t.transactions, profiles).where(F.col("month") <= F.lit(dt.date(2025, 3, 1)))
+    expected = merchant_monthly_profitability(t.transactions, current_price_profiles(profiles)).where(F.col("month") <= F.lit(dt.date(2025, 3, 1)))
     assert multiset(first) == multiset(expected.where(F.col("month").isNotNull()))
 
 
@@ -225,8 +250,9 @@ def test_backfill_stops_at_a_repeated_key(spark, t):
         spark, t.transactions, t.price_profiles, table, dt.date(2025, 1, 1), dt.date(2025, 12, 1)
     )
     done = profitability_jobs.finished_months(spark, table)
-    assert done and max(done) < dt.date(2025, 12, 1)
+    assert done == {dt.date(2025, m, 1) for m in range(1, 13)}
     assert {r.month for r in result.select("month").distinct().collect()} == done
+    assert result.count() == result.select("merchant_id", "month").distinct().count()
 
 
 def test_csv_export_round_trips_odd_text(spark):
@@ -299,8 +325,6 @@ def test_report_ingest_fails_on_a_bad_month_before_writing(spark):
 
 
 def test_current_profiles_make_the_table_key_unique(spark, t):
-    from merchant_analytics.operators.profiles import current_price_profiles
-
     tx = t.transactions.where(F.col("transaction_timestamp").isNotNull())
     table = fresh("mmp")
     written = profitability_jobs.materialize_profitability(spark, tx, current_price_profiles(t.price_profiles), table)

@@ -56,20 +56,32 @@ def _longer_keys(name: str) -> set[str]:
 def close_names(names: DataFrame) -> DataFrame:
     """Pairs ``a`` and ``b`` of different ``bare`` names with the same digits and few enough typing errors.
 
-    Only names that share a key are compared; the keys miss no pair.
+    Only names that share a key are compared; the keys miss no pair.  Names
+    meet as numbers, and their texts are compared once, however many keys
+    they share.
     """
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [(b, d, longer, key) for b, d in zip(frame["bare"], frame["digits"]) for longer, of in ((False, _shorter_keys), (True, _longer_keys)) for key in of(b)]
-            yield pd.DataFrame(found, columns=["bare", "digits", "longer", "key"])
+            found = [
+                (number, len(bare), digits, longer, key)
+                for number, bare, digits in zip(frame["number"], frame["bare"], frame["digits"])
+                for longer, of in ((False, _shorter_keys), (True, _longer_keys))
+                for key in of(bare)
+            ]
+            yield pd.DataFrame(found, columns=["number", "size", "digits", "longer", "key"])
 
     long_enough = names.select("bare", F.regexp_replace("bare", r"\P{Nd}", "").alias("digits")).where(F.length("bare") >= PER_ERROR)
-    keyed = stored(long_enough.mapInPandas(keys, "bare string, digits string, longer boolean, key string"), "name-keys")
-    side = lambda longer, name: keyed.where(F.col("longer") == longer).select("digits", "key", F.col("bare").alias(name))
-    errors = F.floor(F.length("a") / PER_ERROR)
-    pairs = side(False, "a").join(side(True, "b"), ["digits", "key"]).where((F.col("a") != F.col("b")) & (F.length("b") - F.length("a")).between(0, errors))
-    return pairs.select("a", "b").distinct().where(F.levenshtein("a", "b") <= errors)
+    numbered = stored(long_enough.withColumn("number", F.monotonically_increasing_id()), "numbered-names")
+    keyed = stored(numbered.mapInPandas(keys, "number long, size int, digits string, longer boolean, key string"), "name-keys")
+    side = lambda longer, name: keyed.where(F.col("longer") == longer).select("digits", "key", F.col("number").alias(name), F.col("size").alias(f"{name}_size"))
+    near = (F.col("first") != F.col("second")) & (F.col("second_size") - F.col("first_size")).between(0, F.floor(F.col("first_size") / PER_ERROR))
+    pairs = side(False, "first").join(side(True, "second"), ["digits", "key"]).where(near).select("first", "second").distinct()
+    # Comparing texts is the long part, so even few pairs are spread over all cores.
+    pairs = pairs.repartition(4 * names.sparkSession.sparkContext.defaultParallelism)
+    text = lambda number, name: numbered.select(F.col("number").alias(number), F.col("bare").alias(name))
+    compared = pairs.join(text("first", "a"), "first").join(text("second", "b"), "second")
+    return compared.where(F.expr(f"levenshtein(a, b, int(length(a) / {PER_ERROR})) >= 0")).select("a", "b")
 
 
 def trading_name_groups(report: DataFrame) -> DataFrame:

@@ -62,13 +62,21 @@ def _in_stretches(events: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     return numbered.drop("hour"), stretches.select(*_STRETCH, "highest_before")
 
 
+def _worth_matching(events: DataFrame) -> DataFrame:
+    """The refunds, and the sales that are old and large enough for at least one refund of their merchant."""
+    known = events.where(F.col("merchant_id").isNotNull() & F.col(EVENT_TIME).isNotNull() & F.col("cents").isNotNull())
+    bounds = known.where("is_refund").groupBy("merchant_id").agg(F.max(EVENT_TIME).alias("last"), F.min("cents").alias("least"))
+    fits = (F.col(EVENT_TIME) <= F.col("last")) & (F.col("cents") >= F.col("least"))
+    return known.join(stored(bounds, "refund-bounds"), "merchant_id").where(F.col("is_refund") | fits).select(*events.columns)
+
+
 def match_unlinked_refunds(tx: DataFrame, notices: DataFrame, stretch_size: int = 100_000) -> DataFrame:
     """Every refund whose notice is missing or names no sale, with the sale it is charged to, else null.
 
     A sale can be charged up to its amount less the refunds that name it.  ``stretch_size`` bounds the
     transactions that a task looks at together, beside those of one hour; it changes no result.
     """
-    latest = stored(latest_arrivals(tx, "merchant_id", EVENT_TIME, AMOUNT, STATUS).where(status_is(APPROVED, REFUNDED)), "refund-matching")
+    latest = latest_arrivals(tx, "merchant_id", EVENT_TIME, AMOUNT, STATUS).where(status_is(APPROVED, REFUNDED))
     refunds = refunds_with_sales(latest, notices)
     unlinked = refunds.where(F.col("original_transaction_id").isNull()).drop("original_transaction_id")
     named = refunded_per_sale(refunds)
@@ -78,8 +86,9 @@ def match_unlinked_refunds(tx: DataFrame, notices: DataFrame, stretch_size: int
     events = sales.select(*columns, cents(F.coalesce(AMOUNT, F.lit(0)) - F.coalesce("_refunded", F.lit(0))), F.lit(False).alias("is_refund")).unionByName(
         unlinked.withColumnRenamed("refund_transaction_id", "transaction_id").select(*columns, cents(F.col("refund_value")), F.lit(True).alias("is_refund"))
     )
-    complete = F.col("merchant_id").isNotNull() & F.col(EVENT_TIME).isNotNull() & F.col("cents").isNotNull()
-    numbered, stretches = _in_stretches(events.where(complete), stretch_size)
+    # All of this is by transaction, so written down in one go it moves the transactions once.
+    events = stored(events, "refund-matching")
+    numbered, stretches = _in_stretches(stored(_worth_matching(events), "refund-candidates"), stretch_size)
     numbered, stretches = stored(numbered, "refund-stretches"), stored(stretches, "refund-stretch-balances")
     offered, waiting = numbered.where(~F.col("is_refund")), numbered.where("is_refund")
     pairs = None
@@ -97,5 +106,7 @@ def match_unlinked_refunds(tx: DataFrame, notices: DataFrame, stretch_size: int
             break
         waiting = left.select(*_STRETCH, "transaction_id").withColumn("stretch", F.col("stretch") - 1)
         waiting = waiting.join(numbered.where("is_refund").drop("stretch", "merchant_id"), "transaction_id").select(*numbered.columns)
-    matched = pairs.select(F.col("transaction_id").alias("refund_transaction_id"), "sale_transaction_id")
-    return unlinked.join(matched, "refund_transaction_id", "left").select("refund_transaction_id", "merchant_id", "refund_value", "sale_transaction_id")
+    matched = pairs.select("transaction_id", "sale_transaction_id")
+    value = (F.col("cents").cast("decimal(12,0)") / 100).cast("decimal(10,2)").alias("refund_value")
+    refunds = events.where("is_refund").join(matched, "transaction_id", "left")
+    return refunds.select(F.col("transaction_id").alias("refund_transaction_id"), "merchant_id", value, "sale_transaction_id")

@@ -13,7 +13,7 @@ import pytest
 from conftest import tables_dir
 from merchant_analytics.operators.as_of import price_in_force
 from merchant_analytics.operators.level_shifts import find_shifts, sales_level_shifts
-from merchant_analytics.operators.refund_matching import match_unlinked_refunds
+from merchant_analytics.operators.refund_matching import _worth_matching, match_unlinked_refunds
 from merchant_analytics.sources.schemas import PRICE_PROFILES, REFUND_NOTICES_TEXT, TRANSACTIONS_FEED
 from merchant_analytics.sources.tables import Tables
 
@@ -141,3 +141,11 @@ def test_shifts_of_sales(spark):
     assert {(r.merchant_id, r.month) for r in found if r.merchant_id == "a"} == {("a", dt.date(2025, 7, 1))}
     shift = next(r for r in found if r.merchant_id == "a")
     assert shift.share_before > 0.15 and shift.share_after < 0.02
+
+
+def test_only_sales_that_a_refund_could_reverse_are_matched(spark):
+    # Made-up events of two merchants, one without a refund.
+    event = lambda merchant, name, day, cents, refund=False: (merchant, name, dt.datetime(2025, 1, day), cents, refund)
+    rows = [event("a", "fits", 1, 500), event("a", "small", 1, 499), event("a", "late", 3, 900), event("a", "refund", 2, 500, True), event("b", "alone", 1, 900), event("a", "unknown", 1, None)]
+    events = spark.createDataFrame(rows, "merchant_id string, transaction_id string, transaction_timestamp timestamp_ntz, cents long, is_refund boolean")
+    assert {r.transaction_id for r in _worth_matching(events).collect()} == {"fits", "refund"}

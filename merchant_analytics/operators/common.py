@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +34,11 @@ def with_reference_flags(rows: DataFrame, references: list[tuple[str, DataFrame,
     """Add ``_known_<column>`` (true when the value exists in its parent) for each reference.
 
     ``references`` holds (column, parent table, parent column).  The lookups
-    run on the distinct combinations of the reference columns - a small
-    table - and the flags are joined back on the whole combination, so a
-    merchant with many terminals spreads its rows over many join keys instead
-    of one hot merchant key.
+    run on the distinct combinations of the reference columns.  Those with an
+    unknown value are written down, so that Spark knows how few they are and
+    need not move all rows to join their flags.  They are joined on the whole
+    combination, so a merchant with many terminals spreads its rows over many
+    join keys instead of one hot merchant key.
     """
     columns = [c for c, _, _ in references]
     combos = rows.select(*columns).distinct()
@@ -48,13 +52,15 @@ def with_reference_flags(rows: DataFrame, references: list[tuple[str, DataFrame,
         combos = combos.join(known, column, "left")
     combos = combos.select(
         *[F.col(c).alias(f"_ref_{c}") for c in columns],
-        *[F.coalesce(F.col(f"_known_{c}"), F.lit(False)).alias(f"_known_{c}") for c in columns],
+        *[F.coalesce(F.col(f"_known_{c}"), F.lit(False)).alias(f"_found_{c}") for c in columns],
     )
+    unknown = stored(combos.where(~reduce(and_, [F.col(f"_found_{c}") for c in columns])), "unknown-references")
     on = None
     for c in columns:
         cond = F.col(c).eqNullSafe(F.col(f"_ref_{c}"))
         on = cond if on is None else on & cond
-    return rows.join(combos, on, "left").drop(*[f"_ref_{c}" for c in columns])
+    flags = [F.coalesce(F.col(f"_found_{c}"), F.lit(True)).alias(f"_known_{c}") for c in columns]
+    return rows.join(unknown, on, "left").select(*[rows[c] for c in rows.columns], *flags)
 
 
 def latest_arrivals(tx: DataFrame, *columns: str) -> DataFrame:

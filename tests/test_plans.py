@@ -9,7 +9,9 @@ import pytest
 from conftest import tables_dir
 from merchant_analytics import reports
 from merchant_analytics.operators.profitability import merchant_monthly_profitability
+from merchant_analytics.operators.trading_names import close_names
 from merchant_analytics.plans.profitability_jobs import month_range
+from merchant_analytics.plans.upsert import split_valid_rows, upsert_transactions
 from merchant_analytics.sources.tables import Tables
 
 READ_ONLY = sorted(
@@ -57,3 +59,29 @@ def test_scan_table_reads_only_the_chosen_columns(spark):
     df = scan_table(spark, tables_dir("sf0.01"), "merchants", ["merchant_id", "merchant_tier"])
     assert df.columns == ["merchant_id", "merchant_tier"]
     assert "ReadSchema: struct<merchant_id:string,merchant_tier:string>" in plan_of(df)
+
+
+def test_texts_of_close_names_are_compared_once(spark):
+    # Made-up long names that share many pieces, as a chain's branches would.
+    names = spark.createDataFrame([(f"harbourkitchen{ending}" * 4,) for ending in ("north", "south", "east")], "bare string")
+    close = close_names(names)
+    plan = plan_of(close)
+    assert plan.index("levenshtein") < plan.index("HashAggregate")
+    assert close.isEmpty()
+
+
+def test_known_references_are_checked_without_moving_the_feed(spark):
+    t = Tables(spark, tables_dir("sf0.001"))
+    checked = split_valid_rows(t.transactions, t.merchants, t.terminals)
+    assert "Exchange hashpartitioning" not in plan_of(checked)
+    assert checked.count() == t.transactions.count()
+
+
+def test_a_table_of_one_batch_is_read_without_merging(spark, tmp_path):
+    t = Tables(spark, tables_dir("sf0.001"))
+    table = str(tmp_path)
+    once = upsert_transactions(spark, t.transactions, t.merchants, t.terminals, table).target
+    assert "Exchange" not in plan_of(once)
+    before = sorted(once.collect())
+    twice = upsert_transactions(spark, t.transactions, t.merchants, t.terminals, table).target
+    assert sorted(twice.collect()) == before

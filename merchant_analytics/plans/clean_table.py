@@ -109,8 +109,12 @@ def _merged(
         if done is not None:
             batches = batches.where(F.col("batch_id") > _last_of_writer(done["upto_batch"]))
         rows = snapshot.drop("upto_batch").unionByName(batches.drop("writer", "batch_id"))
+    # A single batch has every id once already.
+    merged = snapshot_path is None and len({os.path.dirname(file) for file in batches.inputFiles()}) <= 1
     rows = rows.select(*CLEAN_TRANSACTION_COLUMNS)
-    return latest_per_id(rows if ids is None else rows.join(ids, "transaction_id", "left_semi"))
+    if ids is not None:
+        rows = rows.join(ids, "transaction_id", "left_semi")
+    return rows if merged else latest_per_id(rows)
 
 
 def _last_of_writer(upto: dict[str, int]) -> Column:

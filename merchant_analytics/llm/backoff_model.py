@@ -26,6 +26,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ SHARED = 1 << 20
 CLASSES = 1 << 18
 #: Tokens of a block; only a longer text makes a longer block.
 BLOCK = 700_000
+#: Texts split at once.
+ROWS = 500
 #: Bytes of text whose sequences are added up in one range.
 RANGE = 12_000_000
 #: Odd multiplier that spreads keys over ranges.
@@ -86,41 +89,55 @@ def learn_vocabulary(texts: DataFrame, own_number: float = 1e-6) -> Vocabulary:
     return Vocabulary({bytes(w): i for i, w in enumerate(own["word"], END + 1)}, counts, row["n"] + ends, row["v"] + (ends > 0), row["once"] + (ends == 1))
 
 
+def places_of(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each wanted key stands, or would stand, among sorted keys; asked in order, as near keys are found faster."""
+    order = np.argsort(wanted)
+    places = np.empty(len(wanted), np.int64)
+    places[order] = np.searchsorted(keys, wanted[order])
+    return places
+
+
 @dataclass
 class Automaton:
-    """States with arcs by word, failure arcs and their log10 weights; state 0 has read nothing."""
+    """States with sorted arcs by word, failure arcs and their log10 weights; state 0 has read nothing."""
 
     words: int
-    arcs: dict[int, int]
-    target: list[int]
-    weight: list[float]
-    fail: list[int]
-    back: list[float]
+    arcs: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray
+    fail: np.ndarray
+    back: np.ndarray
     unseen: float
 
-    def step(self, state: int, word: int) -> tuple[int, float]:
-        """The next state and the log10 probability of a word, over failure arcs if need be."""
-        total = 0.0
-        while (arc := self.arcs.get(state * self.words + word)) is None:
-            if not state:
-                return 0, total + self.unseen
-            total += self.back[state]
-            state = self.fail[state]
-        return self.target[arc], total + self.weight[arc]
-
-    def read(self, text: list[int]) -> float:
-        """log10 probability of a text, read once from left to right."""
-        state, total = 0, 0.0
-        find, words, target, weight = self.arcs.get, self.words, self.target, self.weight
-        for word in text:
-            arc = find(state * words + word)
-            if arc is None:
-                state, log = self.step(state, word)
-                total += log
-            else:
-                state = target[arc]
-                total += weight[arc]
-        return total
+    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next state and the log10 probability of a word in each state, over failure arcs if need be."""
+        states, words = np.array(states, ndmin=1), np.array(words, ndmin=1)
+        after, total = np.zeros(len(words), np.int64), np.zeros(len(words))
+        left = np.arange(len(words))
+        while len(left):
+            wanted = states * self.words + words[left]
+            arcs = places_of(wanted, self.arcs)
+            found = np.append(self.arcs, -1)[arcs] == wanted
+            after[left[found]] = self.target[arcs[found]]
+            total[left[found]] += self.weight[arcs[found]]
+            total[left[~found & (states == 0)]] += self.unseen
+            further = ~found & (states > 0)
+            left, states = left[further], states[further]
+            total[left] += self.back[states]
+            states = self.fail[states]
+        return after, total
+
+    def read(self, words: np.ndarray) -> np.ndarray:
+        """log10 probability of every word of texts that stand one after another.
+
+        All places are read at once.  A state stands for two words at most, so
+        the one before a word is reached from state 0 over the two words before.
+        """
+        states = np.zeros(len(words), np.int64)
+        for _ in range(2):
+            after, _ = self.step(states, words)
+            states = np.concatenate([states[:1], after[:-1]])
+        return self.step(states, words)[1]
 
 
 def build_automaton(singles: np.ndarray, pairs: np.ndarray, triples: np.ndarray, counts: list[np.ndarray], vocabulary: Vocabulary, strength: tuple[float, float]) -> Automaton:
@@ -136,10 +153,10 @@ def build_automaton(singles: np.ndarray, pairs: np.ndarray, triples: np.ndarray,
     """
     one, two, three = (c.astype(float) for c in counts)
     n = len(singles)
-    first, last = np.searchsorted(singles, pairs >> BITS), np.searchsorted(singles, pairs & MASK)
+    first, last = np.searchsorted(singles, pairs >> BITS), places_of(pairs & MASK, singles)
     p1 = (1 - vocabulary.unseen) * one / max(1, vocabulary.tokens)
     p2 = (two + strength[0] * p1[last]) / (one[first] + strength[0])
-    context, shorter = np.searchsorted(pairs, triples >> BITS), np.searchsorted(pairs, triples & (1 << 2 * BITS) - 1)
+    context, shorter = np.searchsorted(pairs, triples >> BITS), places_of(triples & (1 << 2 * BITS) - 1, pairs)
     p3 = (three + strength[1] * p2[shorter]) / (two[context] + strength[1])
 
     # States: nothing read, one for each word, one for each pair.  The end of a text leads back to the first.
@@ -153,15 +170,16 @@ def build_automaton(singles: np.ndarray, pairs: np.ndarray, triples: np.ndarray,
     weights = np.log10(np.concatenate([p1, p2, p3])[seen])
     fail = np.concatenate([[0], np.zeros(n, np.int64), last + 1])
     back = np.concatenate([[0.0], np.log10(strength[0] / (one + strength[0])), np.log10(strength[1] / (two + strength[1]))])
-    return Automaton(n + 1, dict(zip(keys[seen].tolist(), range(len(targets)))), targets.tolist(), weights.tolist(), fail.tolist(), back.tolist(), math.log10(vocabulary.unseen))
-
+    return Automaton(n + 1, keys[seen], targets, weights, fail, back, math.log10(vocabulary.unseen))
 
-class Places(dict):
-    """Numbers words in the order in which they are first asked for."""
 
-    def __missing__(self, word: bytes) -> int:
-        found = self[word] = len(self)
-        return found
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """How many tokens each text has, and all of them: its lower-case words and an empty one, which is its end."""
+    # Arrow splits strings only.  It looks for ASCII white space and leaves all other bytes as they are.
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.view(pa.string())))
+    with_end = pc.binary_join_element_wise(texts, "", " ")
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), "", with_end))
+    return pc.list_value_length(lists).to_numpy().astype(np.int64), lists.flatten()
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
@@ -222,8 +240,11 @@ def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength:
     letters = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = 8 + letters // RANGE
 
-    def hand_over(texts: list[tuple[str | None, int, bool]], words: list[int], known: list[bytes]) -> Iterator[pd.DataFrame]:
+    def hand_over(texts: list[tuple[str | None, int, bool]], found: list[pa.Array]) -> Iterator[pd.DataFrame]:
         """A block's texts, as places in a list of its words, and its sequences with their training counts, by range."""
+        # The end of a text comes first in the list.
+        coded = pa.concat_arrays([pa.array([""]), *found]).dictionary_encode()
+        words, known = coded.indices.to_numpy()[1:], coded.dictionary.view(pa.binary()).to_pylist()
         numbers = np.array([END, *map(sent.value.number, known[1:])], np.int64)
         # Words in classes come last and in the order in which their own counts will come back.
         shared = np.flatnonzero(numbers >= SHARED)
@@ -234,7 +255,7 @@ def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength:
         order = np.concatenate([np.flatnonzero(numbers < SHARED), *(shared[x] for x in dealt)])
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        words, numbers = place[np.array(words)], numbers[order]
+        words, numbers = place[words], numbers[order]
 
         ids, sizes, learned = zip(*texts)
         own = [pack_numbers(x) for x in (words, numbers, np.array(sizes))]
@@ -255,18 +276,22 @@ def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength:
             yield pd.DataFrame([(n, r, block, [len(x)], [pack_keys(keys[x]), pack_numbers(c[x])], None) for r, x in enumerate(dealt) if len(x)], columns=columns)
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts, words, places = [], [], Places({b"": 0})
+        texts, found, size = [], [], 0
         for frame in frames:
-            for doc_id, text, learned in zip(frame["doc_id"], frame["text"], frame["training"]):
-                before = len(words)
-                words.extend(map(places.__getitem__, text.lower().split()))
-                words.append(0)
-                texts.append((doc_id, len(words) - before, bool(learned)))
-                if len(words) >= BLOCK:
-                    yield from hand_over(texts, words, list(places))
-                    texts, words, places = [], [], Places({b"": 0})
+            for at in range(0, len(frame), ROWS):
+                some = frame.iloc[at : at + ROWS]
+                sizes, words = split_words(pa.array(some["text"], pa.binary()))
+                begin = end = 0
+                for text in zip(some["doc_id"], sizes.tolist(), some["training"].tolist()):
+                    texts.append(text)
+                    end += text[1]
+                    size += text[1]
+                    if size >= BLOCK:
+                        yield from hand_over(texts, [*found, words[begin:end]])
+                        texts, found, size, begin = [], [], 0, end
+                found.append(words[begin:])
         if texts:
-            yield from hand_over(texts, words, list(places))
+            yield from hand_over(texts, found)
 
     def add_up(frame: pd.DataFrame) -> pd.DataFrame:
         """The counts of a range's sequences over all blocks, for each block in its order."""
@@ -297,17 +322,15 @@ def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength:
                     c[x] = answers[n, r]
             keys.append(found)
             counts.append(c)
-        singles = np.unique(numbers)
+        singles, _ = distinct(numbers, np.zeros(len(numbers), bool))
         automaton = build_automaton(singles, *keys, [known.counts[singles], *counts], known, strength)
         seen = of_word > 0
-        text = np.where(seen, np.searchsorted(singles, numbers), len(singles))[words].tolist()
+        text = np.where(seen, np.searchsorted(singles, numbers), len(singles))[words]
         share = np.log10(np.where(seen, of_word / np.maximum(known.counts[numbers], 1), 1))
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        in_class, base, n_known = (np.add.reduceat(x[words], starts) for x in (share, np.log10(of_word + 1), seen.astype(np.int64)))
-        scores = [automaton.read(text[i:j]) for i, j in zip(starts.tolist(), ends.tolist())]
+        each = (automaton.read(text) + share[words], np.log10(of_word + 1)[words], seen[words].astype(np.int64))
+        scores, base, n_known = (np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in each)
         whole = math.log10(known.tokens + known.types + 1)
-        return pd.DataFrame({"doc_id": own["ids"], "n_tokens": sizes, "n_known": n_known, "train_tokens": known.tokens, "base_score": base - sizes * whole, "score": scores + in_class})
+        return pd.DataFrame({"doc_id": own["ids"], "n_tokens": sizes, "n_known": n_known, "train_tokens": known.tokens, "base_score": base - sizes * whole, "score": scores})
 
     columns = ["n", "part", "block", "sizes", "data", "ids"]
     schema = "n int, part long, block long, sizes array<long>, data array<binary>, ids array<string>"

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -233,6 +234,35 @@ def test_probabilities_add_up_after_every_state():
         assert total == pytest.approx(1)
 
 
+def test_reading_all_places_at_once_is_reading_word_by_word():
+    # Made-up texts of few words, so that many sequences repeat; some were in no training text.  1 ends a text.
+    draw = np.random.default_rng(7)
+    numbers = draw.integers(1, 9, 3000)
+    numbers[-1] = 1
+    learned = np.arange(3000) < 600
+    pairs, triples = (backoff_model.distinct(keys, learned[at]) for keys, at in backoff_model.sequence_keys(numbers))
+    singles = np.arange(1, 9)
+    ones = np.bincount(numbers[learned], minlength=9)[1:]
+    vocabulary = backoff_model.Vocabulary({}, np.zeros(0), 600, 8, 1)
+    made = backoff_model.build_automaton(singles, pairs[0], triples[0], [ones, pairs[1], triples[1]], vocabulary, (3.0, 2.0))
+    # Words by their places; the last place is that of words never seen.
+    words = np.where(draw.random(3000) < 0.1, 8, numbers - 1)
+    state, expected = 0, []
+    for word in words:
+        (state,), (log,) = made.step(state, word)
+        expected.append(log)
+    assert made.read(words) == pytest.approx(np.array(expected))
+
+
+def test_words_are_split_at_ascii_white_space_only():
+    # Made-up texts: other white space, bytes that are no UTF-8, and texts without a word.
+    texts = [b"", b" \t\n", b"One", b"  two\x0b\x0cWORDS \r\n", "no\u00a0break \u2003 \u00c4\x1c\x00\x85".encode(), b"\xff\xc0 A\xe2\x82 b", b""]
+    sizes, words = backoff_model.split_words(pa.array(texts, pa.binary()))
+    expected = [[*text.lower().split(), b""] for text in texts]
+    assert sizes.tolist() == [len(x) for x in expected]
+    assert words.view(pa.binary()).to_pylist() == [w for x in expected for w in x]
+
+
 def test_language_of_held_out_texts(real, docs):
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     predict = language_id.predictor(language_id.learn(real.where(~held_out)))

@@ -244,7 +244,7 @@ def score(docs: DataFrame, training: Column, own_number: float = 1e-6, strength:
         """A block's texts, as places in a list of its words, and its sequences with their training counts, by range."""
         # The end of a text comes first in the list.
         coded = pa.concat_arrays([pa.array([""]), *found]).dictionary_encode()
-        words, known = coded.indices.to_numpy()[1:], coded.dictionary.view(pa.binary()).to_pylist()
+        words, known = coded.indices.to_numpy()[1:], coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
         numbers = np.array([END, *map(sent.value.number, known[1:])], np.int64)
         # Words in classes come last and in the order in which their own counts will come back.
         shared = np.flatnonzero(numbers >= SHARED)

@@ -9,6 +9,7 @@ from decimal import Decimal as D
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from merchant_analytics.operators.as_of import price_in_force
@@ -96,17 +97,25 @@ def test_the_price_of_the_day_of_sale(spark):
     assert got == {"s1": none, "s2": p1, "s3": p1, "s4": p3, "s5": p3, "s6": none, "s7": none}
 
 
-def test_steps_are_found_and_trends_are_not():
+def shifts_in(spark, *series):
+    """The shifts found in each series."""
+    rows = [(i, [float(v) for v in values]) for i, values in enumerate(series)]
+    frame = spark.createDataFrame(rows, "i int, values array<double>").select("i", find_shifts(F.col("values")).alias("found"))
+    found = {r.i: [tuple(x) for x in r.found] for r in frame.collect()}
+    return [found[i] for i in range(len(series))]
+
+
+def test_steps_are_found_and_trends_are_not(spark):
     rng = np.random.default_rng(3)
     noise = lambda n: rng.normal(0, 0.01, n)
     step = np.repeat([1.0, 5.0, 6.0], [5, 6, 4]) + noise(15)
-    assert sorted(cut for cut, _, _ in find_shifts(step)) == [5, 11]
-    assert list(find_shifts(np.linspace(1, 3, 14) + noise(14))) == []
+    assert sorted(cut for cut, _, _ in shifts_in(spark, step)[0]) == [5, 11]
+    assert shifts_in(spark, np.linspace(1, 3, 14) + noise(14)) == [[]]
     peak = np.ones(12)
     peak[-1] = 5
-    assert list(find_shifts(peak)) == []
+    assert shifts_in(spark, peak) == [[]]
     for constant in (np.full(12, 0.1), np.zeros(12), np.ones(5)):
-        assert list(find_shifts(constant)) == []
+        assert shifts_in(spark, constant) == [[]]
 
 
 def slow_shifts(values, start=0):
@@ -122,12 +131,16 @@ def slow_shifts(values, start=0):
     return [(start + cut, values[:cut].mean(), values[cut:].mean()), *slow_shifts(values[:cut], start), *slow_shifts(values[cut:], start + cut)]
 
 
-def test_search_equals_its_definition():
+def test_search_equals_its_definition(spark):
     rng = np.random.default_rng(8)
+    series = []
     for _ in range(300):
         values = np.repeat(rng.random(4), rng.integers(2, 8, 4)) + rng.normal(0, 0.05, 1)
-        values = values + rng.normal(0, 0.03, len(values))
-        assert [x[0] for x in sorted(find_shifts(values))] == [x[0] for x in sorted(slow_shifts(values))]
+        series.append(values + rng.normal(0, 0.03, len(values)))
+    for values, found in zip(series, shifts_in(spark, *series), strict=True):
+        expected = sorted(slow_shifts(values))
+        assert [x[0] for x in sorted(found)] == [x[0] for x in expected]
+        assert [x[1:] for x in sorted(found)] == [pytest.approx(x[1:]) for x in expected]
 
 
 def test_shifts_of_sales(spark):

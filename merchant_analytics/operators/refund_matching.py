match_unlinked_refunds: match refunds on Arrow tables instead of pandas frames

Symptom: Most of the query's CPU time went into pandas while refunds chose their sales, although most stretches of time hold only a few dozen rows.
Evidence: The matching stage took 13 of about 21 task seconds; Python used 134 CPU seconds a GB. Sorting and filtering a small frame took pandas about 6 ms a stretch.
Fix: Filter and sort each stretch as an Arrow table, which has no such fixed cost. The rule by which refunds choose is unchanged.
Effect: at 1 GB of input CPU 975 -> 819 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.02 GB, longest task 42 -> 12 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 4414 -> 3113 s, shuffle 40.69 -> 40.69 GB, spill 0.00 -> 0.00 GB, read 37.09 -> 37.09 GB, longest task 174 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1095 -> 793 s, shuffle 5.08 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 5.52 GB, longest task 68 -> 12 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -10,7 +10,8 @@ refunds in the order of time, which gives the same pairs as one pass over the me
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +23,13 @@ _STRETCH = ["merchant_id", "stretch"]
 _PAIRS = "merchant_id string, stretch long, transaction_id string, sale_transaction_id string, cents long"
 
 
-def choose_sales(group: pd.DataFrame) -> pd.DataFrame:
+def choose_sales(group: pa.Table) -> pa.Table:
     """Let the refunds of one stretch choose in the order of time; ``cents`` is a sale's balance or a refund's value."""
-    sales = group[~group["is_refund"]].sort_values([EVENT_TIME, "transaction_id"], ascending=[True, False])
-    refunds = group[group["is_refund"]].sort_values([EVENT_TIME, "transaction_id"])
-    balance, ids = sales["cents"].to_numpy(copy=True), sales["transaction_id"].to_numpy()
+    sales = group.filter(pc.invert(group["is_refund"])).sort_by([(EVENT_TIME, "ascending"), ("transaction_id", "descending")])
+    refunds = group.filter(group["is_refund"]).sort_by([(EVENT_TIME, "ascending"), ("transaction_id", "ascending")])
+    balance = sales["cents"].to_numpy().copy()
     ends = np.searchsorted(sales[EVENT_TIME].to_numpy(), refunds[EVENT_TIME].to_numpy(), "right")
-    chosen: list[str | None] = []
+    chosen: list[int | None] = []
     for value, end in zip(refunds["cents"].to_numpy(), ends):
         found, size = None, 64
         while end > 0 and found is None:
@@ -36,10 +37,11 @@ def choose_sales(group: pd.DataFrame) -> pd.DataFrame:
             if len(fits := np.flatnonzero(balance[start:end] >= value)):
                 found = start + fits[-1]
             end, size = start, 4 * size
-        chosen.append(None if found is None else ids[found])
+        chosen.append(found)
         if found is not None:
             balance[found] -= value
-    return refunds.assign(sale_transaction_id=chosen)[["merchant_id", "stretch", "transaction_id", "sale_transaction_id", "cents"]]
+    ids = sales["transaction_id"].take(pa.array(chosen, pa.int64()))
+    return refunds.select(["merchant_id", "stretch", "transaction_id", "cents"]).add_column(3, "sale_transaction_id", ids)
 
 
 def _in_stretches(events: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +99,7 @@ def match_unlinked_refunds(tx: DataFrame, notices: DataFrame, stretch_size: int
         if pairs is not None:
             charged = pairs.groupBy(F.col("sale_transaction_id").alias("transaction_id")).agg(F.sum("cents").alias("charged"))
             open_now = open_now.join(charged, "transaction_id", "left").withColumn("cents", F.col("cents") - F.coalesce("charged", F.lit(0))).drop("charged")
-        tried = stored(open_now.unionByName(waiting).groupBy(*_STRETCH).applyInPandas(choose_sales, _PAIRS), "refund-choices")
+        tried = stored(open_now.unionByName(waiting).groupBy(*_STRETCH).applyInArrow(choose_sales, _PAIRS), "refund-choices")
         found = tried.where(F.col("sale_transaction_id").isNotNull())
         pairs = found if pairs is None else pairs.unionByName(found)
         # Only refunds that some earlier sale may cover go on.

@@ -8,13 +8,14 @@ from collections import defaultdict
 from decimal import Decimal as D
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from merchant_analytics.operators.as_of import price_in_force
 from merchant_analytics.operators.level_shifts import find_shifts, sales_level_shifts
-from merchant_analytics.operators.refund_matching import _worth_matching, match_unlinked_refunds
+from merchant_analytics.operators.refund_matching import _worth_matching, choose_sales, match_unlinked_refunds
 from merchant_analytics.sources.schemas import PRICE_PROFILES, REFUND_NOTICES_TEXT, TRANSACTIONS_FEED
 from merchant_analytics.sources.tables import Tables
 
@@ -85,6 +86,17 @@ def test_refunds_of_whole_tables(spark, name):
     assert matched(t.transactions.limit(0), t.refund_notices) == {}
 
 
+def test_equally_old_sales_are_chosen_by_their_id():
+    day, none = dt.datetime(2025, 3, 1), dt.datetime(2025, 2, 1)
+    rows = [("b", day, 5, False), ("a", day, 5, False), ("r2", day, 5, True), ("r1", day, 5, True), ("r3", day, 5, True), ("r0", none, 5, True)]
+    names = ["transaction_id", "transaction_timestamp", "cents", "is_refund"]
+    group = pa.Table.from_pylist([dict(zip(names, r), merchant_id="m", stretch=1) for r in rows])
+    found = choose_sales(group).select(["transaction_id", "sale_transaction_id"]).to_pylist()
+    assert [tuple(r.values()) for r in found] == [("r0", None), ("r1", "a"), ("r2", "b"), ("r3", None)]
+    alone = choose_sales(group.filter(group["is_refund"]))
+    assert alone["sale_transaction_id"].to_pylist() == [None] * 4
+
+
 def test_the_price_of_the_day_of_sale(spark):
     day = dt.date
     profiles = [("p1", "a", "SFR", "Gold", D("0.0065"), day(2025, 1, 31)), ("p2", "a", "SFR", "Gold", D("0.0100"), day(2025, 3, 5)), ("p3", "a", "SFR", "Gold", D("0.0200"), day(2025, 3, 5))]

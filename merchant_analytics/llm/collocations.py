@@ -28,6 +28,9 @@ SLICE_BYTES = 4 << 20
 TEXTS_PER_BATCH = 1500
 #: Counts of frequent phrases that a task holds back to add up those of later texts.
 MOST_WAITING = 1 << 19
+#: Bits of a phrase's hash that are sent to be counted: random bits don't compress, and most phrases sent are rare.
+#: A filter reads its places from the same bits, so it can't have more than two to this power.
+SENT_BITS = 40
 
 _LETTER, _BLANK, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -45,7 +48,7 @@ class PhraseFilter:
 
     @classmethod
     def of(cls, phrases: DataFrame, bits: int) -> PhraseFilter:
-        """The bits, a power of two, that the column ``hash`` of ``phrases`` sets."""
+        """The bits, a power of two, that the column ``hash`` of ``phrases`` sets; only the lowest bits of a hash count."""
         place, bit = F.expr(f"shiftright(hash & {bits - 1}L, 6)"), F.expr("shiftleft(1L, cast(hash & 63L as int))")
         words = phrases.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bits")).toArrow()
         found = np.zeros(bits // 64, np.int64)
@@ -181,7 +184,8 @@ def _frequent_hashes(docs: DataFrame, least: int, known: PhraseFilter | None = N
     def read(lang: str, words: Words) -> Iterator[list[pa.Array]]:
         alone = [(1, None, words.hashes, np.bincount(words.code))]
         for length, _, hashes, counts in longer_phrases(words, *sent.value) if sent.value[0] else alone:
-            yield [pa.repeat(pa.scalar(length, pa.int32()), len(counts)), pa.array(hashes.view(np.int64)), pa.array(counts)]
+            sent_hashes = (hashes & np.uint64((1 << SENT_BITS) - 1)).view(np.int64)
+            yield [pa.repeat(pa.scalar(length, pa.int32()), len(counts)), pa.array(sent_hashes), pa.array(counts)]
 
     counted = _per_slice(docs, "length int, hash long, count long", read).groupBy("length", "hash").agg(F.sum("count").alias("count"))
     with _small_batches(docs.sparkSession):

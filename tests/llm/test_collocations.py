@@ -93,6 +93,14 @@ def test_a_full_filter_changes_no_count(spark, rows):
     assert {(r.lang, r.phrase): r["count"] for r in found.where("count >= 5 or phrase = ''").collect()} == expected
 
 
+def test_phrases_that_share_a_hash_keep_their_counts(spark, rows, monkeypatch):
+    monkeypatch.setattr(collocation_module, "SENT_BITS", 10)
+    some = [(t, lang or "und") for t, lang in rows[:200] if t]
+    expected = {(lang, p): c for lang, f in all_phrases(some).items() for p, c in f.items() if c >= 5 or not p}
+    found = frequent_phrases(with_extras(spark, some).select("lang", "text"), 5, most_bits=1 << 10)
+    assert {(r.lang, r.phrase): r["count"] for r in found.collect()} == expected
+
+
 def test_no_texts(spark):
     assert collocations(with_extras(spark, [("a b", "en")]).limit(0)).collect() == []
 
